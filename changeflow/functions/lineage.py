@@ -41,3 +41,27 @@ def stamp_loads(rows: DataFrame, loads: DataFrame, load_col: str = "load_no") ->
     return rows.join(manifest, load_col, "left").withColumn(EVENT_ID, new_id()).select(
         *rows.columns, GROUP_ID, EVENT_ID
     )
+
+
+def derived_id(token: str, *cols: Column | str) -> Column:
+    """A UUID-formatted id derived from a run token and column values.
+
+    Unlike :func:`new_id`, it gives the same value every time the plan is
+    evaluated, so a generated group id stays one id per load however often
+    the load's rows are read, and a rerun with the same token reproduces it.
+    """
+    parts = [F.lit(token)] + [(F.col(c) if isinstance(c, str) else c).cast("string") for c in cols]
+    h = F.sha2(F.concat_ws("\u001f", *parts), 256)
+    return F.concat_ws(
+        "-",
+        F.substring(h, 1, 8),
+        F.substring(h, 9, 4),
+        F.substring(h, 13, 4),
+        F.substring(h, 17, 4),
+        F.substring(h, 21, 12),
+    )
+
+
+def resolve_group_ids_derived(loads: DataFrame, token: str, load_col: str = "load_no") -> DataFrame:
+    """Configured group id per load, else one derived from ``token`` and the load number."""
+    return loads.withColumn(GROUP_ID, F.coalesce(F.col(GROUP_ID), derived_id(token, load_col)))
