@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 TOPIC_FIELD = "kafka_topic"
 TIME_FIELD = "kafka_timestamp"
 DEFAULT_TOPIC = "input-topic"
+# Times in messages are written and read as UTC, whatever the session time zone.
+JSON_OPTIONS = {"timeZone": "UTC"}
 
 
 def envelope_struct(df: DataFrame, topic: str, publish_time: Column | None = None) -> Column:
@@ -29,7 +31,7 @@ def envelope_struct(df: DataFrame, topic: str, publish_time: Column | None = Non
 def to_message(df: DataFrame, topic: str = DEFAULT_TOPIC, publish_time: Column | None = None,
                keep: list[str] | None = None) -> DataFrame:
     """One ``value`` JSON string per row; ``keep`` columns are carried alongside."""
-    value = F.to_json(envelope_struct(df, topic, publish_time)).alias("value")
+    value = F.to_json(envelope_struct(df, topic, publish_time), JSON_OPTIONS).alias("value")
     return df.select(*[F.col(c).alias(c) for c in (keep or [])], value)
 
 
@@ -44,5 +46,5 @@ def message_schema(row_schema: T.StructType) -> T.StructType:
 def decode(messages: DataFrame, row_schema: T.StructType, value_col: str = "value") -> DataFrame:
     """Parse ``value`` back into typed columns; a missing field reads as NULL."""
     schema = message_schema(row_schema)
-    parsed = messages.select(F.from_json(F.col(value_col), schema).alias("_m"))
+    parsed = messages.select(F.from_json(F.col(value_col), schema, JSON_OPTIONS).alias("_m"))
     return parsed.select("_m.*")

@@ -72,20 +72,33 @@ def union_schemas(*schemas: T.StructType) -> T.StructType:
             out.append(T.StructField(f.name, f.dataType, True, f.metadata))
     return T.StructType(out)
 
+_TYPES = {
+    "string": T.StringType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "timestamp": T.TimestampType(),
+    "boolean": T.BooleanType(),
+}
+
+
+def schema_of(spec: str) -> T.StructType:
+    """A nullable StructType from ``"name type, name type, ..."`` (simple types only)."""
+    fields = []
+    for part in spec.split(","):
+        name, type_ = part.split()
+        fields.append(T.StructField(name, _TYPES[type_], True))
+    return T.StructType(fields)
+
+
 # Declared schemas of the two employee feeds: column names, order and types.
 ENTITY_FEED = FeedSpec(
     "emp",
-    T._parse_datatype_string(
-        "id string, name string, email string, age int, salary double, "
-        "created_at timestamp, is_active boolean"
-    ),
+    schema_of("id string, name string, email string, age int, salary double, created_at timestamp, is_active boolean"),
 )
 LOCATION_FEED = FeedSpec(
     "emp_location",
-    T._parse_datatype_string(
-        "id string, location string, address1 string, address2 string, "
-        "city string, state string, zip string"
-    ),
+    schema_of("id string, location string, address1 string, address2 string, city string, state string, zip string"),
 )
 FEEDS = {ENTITY_FEED.name: ENTITY_FEED, LOCATION_FEED.name: LOCATION_FEED}
 

@@ -61,6 +61,7 @@ def classify_loads(
     prior: DataFrame | None,
     feed: FeedSpec,
     load_col: str = "load_no",
+    size_check: bool = True,
 ) -> Classified:
     """Classify the rows of one or more loads of ``feed`` against a prior state.
 
@@ -86,7 +87,8 @@ def classify_loads(
     )
     seq = keyed
     if prior is not None:
-        keys = broadcast_if_bounded(keyed.select(F.col("_k").alias("_pk")).distinct())
+        keys = keyed.select(F.col("_k").alias("_pk")).distinct()
+        keys = broadcast_if_bounded(keys) if size_check else keys
         matched = prior.join(keys, prior[key] == keys["_pk"], "left_semi")
         seq = keyed.unionByName(
             matched.select(
@@ -185,13 +187,18 @@ def fold_into_master(
     staged: dict[FeedSpec, DataFrame],
     key: str = "id",
     load_col: str = "load_no",
+    size_check: bool = True,
 ) -> MasterFold:
     """Apply the staged changes (inserts and post-images) of several feeds, in load
     order, to the wide master; each feed compares and writes only its columns.
 
     ``staged[feed]`` has the feed's stored columns, ``_change_type`` and the load
-    in ``_commit_version``.
+    in ``_commit_version``.  With ``size_check`` the changed keys are counted and
+    broadcast when bounded (cheap when the changes are stored); without it the
+    join strategy is left to adaptive execution, which avoids evaluating a
+    derived change set twice.
     """
+    bounded = broadcast_if_bounded if size_check else (lambda df: df)
     mcols = master.columns
     lineage = LINEAGE_COLUMNS
     value_cols = [c for c in mcols if c != key and c not in lineage]
@@ -215,7 +222,7 @@ def fold_into_master(
         changes = changes.unionByName(p)
 
     keyed = changes.where(F.col("_k").isNotNull())
-    keys = broadcast_if_bounded(keyed.select(F.col("_k").alias("_mk")).distinct())
+    keys = bounded(keyed.select(F.col("_k").alias("_mk")).distinct())
     current = master.join(keys, master[key] == keys["_mk"], "left_semi").select(
         F.col(key).alias("_mk"), F.struct(*mcols).alias("_m")
     )
@@ -270,7 +277,7 @@ def fold_into_master(
             for c in mcols
         ]
     )
-    changed_keys = broadcast_if_bounded(final.select(F.col("_k").alias("_ck")))
+    changed_keys = bounded(final.select(F.col("_k").alias("_ck")))
     kept = master.join(changed_keys, master[key] == changed_keys["_ck"], "left_anti")
     new_master = kept.unionByName(updated).unionByName(null_inserts)
 

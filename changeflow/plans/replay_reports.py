@@ -107,7 +107,7 @@ def _fold_all(spark: SparkSession, data_dir: str, master: DataFrame | None = Non
         staged[feed] = R.change_feed(classified.accepted, feed, with_preimages=False)
     if master is None:
         master = read_table(spark, data_dir, "emp_master").select(*master_schema().fieldNames())
-    return R.fold_into_master(master, staged)
+    return R.fold_into_master(master, staged, size_check=False)
 
 
 def master_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
