@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changeflow.functions.compare import changed
 from changeflow.model import (
@@ -52,6 +53,10 @@ class Classified:
     rejected: DataFrame  # the input rows of repeated keys
 
 
+def _nullable(dtype: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in dtype.fields])
+
+
 def _stored(feed: FeedSpec) -> list[str]:
     return feed.columns + LINEAGE_COLUMNS
 
@@ -76,14 +81,14 @@ def classify_loads(
     accepted = marked.where(~F.col(REPEATED)).drop(REPEATED)
     rejected = marked.where(F.col(REPEATED)).drop(REPEATED)
 
-    row_type = accepted.select(F.struct(*stored).alias("_r")).schema["_r"].dataType
+    row_type = _nullable(accepted.select(F.struct(*stored).alias("_r")).schema["_r"].dataType)
     null_keys = accepted.where(F.col(key).isNull()).select(
         F.col(load_col), *stored, F.lit(INSERTED).alias(ACTION), F.lit(None).cast(row_type).alias(PRE)
     )
 
     keyed = accepted.where(F.col(key).isNotNull()).select(
         F.col(key).alias("_k"), F.col(load_col).cast("bigint").alias("_load"),
-        F.struct(*stored).alias("_row"), F.lit(False).alias("_prior"),
+        F.struct(*stored).cast(row_type).alias("_row"), F.lit(False).alias("_prior"),
     )
     seq = keyed
     if prior is not None:
