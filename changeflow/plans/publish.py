@@ -68,3 +68,26 @@ def job_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per id, the sorted JSON strings of each row's sub_id and value."""
     return collect_json_by_key(read_table(spark, data_dir, "collect_input"), "id", ["sub_id", "value"])
+
+
+# Reference SQL (DuckDB dialect) for the deterministic jobs above.
+CHANGE_ENRICH_JOIN_SQL = """
+SELECT k.id, k.group_id AS change_group_id, k.event_id AS change_event_id, k._commit_version,
+       m.name, m.email, m.age, m.salary, m.created_at, m.is_active, m.location, m.address1, m.address2,
+       m.city, m.state, m.zip, m.group_id, m.event_id
+FROM key_log k JOIN emp_master m ON k.id = m.id
+"""
+
+MESSAGE_DECODE_SQL = """
+SELECT k.id, k.group_id AS change_group_id, k.event_id AS change_event_id, k._commit_version,
+       m.name, m.email, m.age, m.salary, m.created_at, m.is_active, m.location, m.address1, m.address2,
+       m.city, m.state, m.zip, m.group_id, m.event_id, 'input-topic' AS kafka_topic
+FROM key_log k JOIN emp_master m ON k.id = m.id
+"""
+
+JOB_FLAG_SQL = """
+SELECT id, base,
+       coalesce(regexp_matches(base, '^\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$')
+                AND TRY_CAST(regexp_replace(base, '^\\s+|\\s+$', '', 'g') AS DOUBLE) = 1, false) AS base_flag
+FROM base_input
+"""

@@ -133,3 +133,73 @@ def master_rebuild_from_staging(spark: SparkSession, data_dir: str) -> DataFrame
     joined = finals[0].join(finals[1], "id", "full_outer")
     cols = [c for c in master_schema().fieldNames() if c not in LINEAGE_COLUMNS]
     return joined.select(*cols)
+
+
+# Reference SQL (DuckDB dialect): the replay of each feed written as windows.
+_REPLAY_SQL = """
+WITH e AS (
+  SELECT f.* FROM emp_feed f JOIN feed_loads m ON f.load_no = m.load_no AND m.feed = 'emp'
+), e_rep AS (
+  SELECT load_no, id FROM e WHERE id IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1
+), e_acc AS (
+  SELECT * FROM e WHERE NOT EXISTS (SELECT 1 FROM e_rep r WHERE r.load_no = e.load_no AND r.id = e.id)
+), e_cls AS (
+  SELECT *, CASE WHEN id IS NULL OR lag(load_no) OVER w IS NULL THEN 'insert'
+                 WHEN name IS DISTINCT FROM lag(name) OVER w OR email IS DISTINCT FROM lag(email) OVER w
+                   OR age IS DISTINCT FROM lag(age) OVER w OR salary IS DISTINCT FROM lag(salary) OVER w
+                   OR created_at IS DISTINCT FROM lag(created_at) OVER w
+                   OR is_active IS DISTINCT FROM lag(is_active) OVER w THEN 'update'
+                 ELSE 'unchanged' END AS action
+  FROM e_acc WINDOW w AS (PARTITION BY id ORDER BY load_no)
+), l AS (
+  SELECT f.* FROM emp_location_feed f JOIN feed_loads m ON f.load_no = m.load_no AND m.feed = 'emp_location'
+), l_rep AS (
+  SELECT load_no, id FROM l WHERE id IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1
+), l_acc AS (
+  SELECT * FROM l WHERE NOT EXISTS (SELECT 1 FROM l_rep r WHERE r.load_no = l.load_no AND r.id = l.id)
+), l_cls AS (
+  SELECT *, CASE WHEN id IS NULL OR lag(load_no) OVER w IS NULL THEN 'insert'
+                 WHEN location IS DISTINCT FROM lag(location) OVER w OR address1 IS DISTINCT FROM lag(address1) OVER w
+                   OR address2 IS DISTINCT FROM lag(address2) OVER w OR city IS DISTINCT FROM lag(city) OVER w
+                   OR state IS DISTINCT FROM lag(state) OVER w OR zip IS DISTINCT FROM lag(zip) OVER w THEN 'update'
+                 ELSE 'unchanged' END AS action
+  FROM l_acc WINDOW w AS (PARTITION BY id ORDER BY load_no)
+)"""
+
+LOAD_ACTION_COUNTS_SQL = _REPLAY_SQL + """
+SELECT load_no, 'emp' AS feed, action, count(*) AS n FROM e_cls GROUP BY 1, 3
+UNION ALL SELECT load_no, 'emp', 'rejected', count(*) FROM e WHERE EXISTS
+  (SELECT 1 FROM e_rep r WHERE r.load_no = e.load_no AND r.id = e.id) GROUP BY 1
+UNION ALL SELECT load_no, 'emp_location', action, count(*) FROM l_cls GROUP BY 1, 3
+UNION ALL SELECT load_no, 'emp_location', 'rejected', count(*) FROM l WHERE EXISTS
+  (SELECT 1 FROM l_rep r WHERE r.load_no = l.load_no AND r.id = l.id) GROUP BY 1
+"""
+
+CHANGE_FREQUENCY_PER_KEY_SQL = _REPLAY_SQL + """
+SELECT id, count(*) FILTER (WHERE action = 'insert') AS n_inserts, count(*) FILTER (WHERE action = 'update') AS n_updates,
+       max(load_no) AS last_version
+FROM e_cls WHERE id IS NOT NULL AND action IN ('insert', 'update') GROUP BY id
+"""
+
+TOP_CHURN_KEYS_SQL = _REPLAY_SQL + """
+, f AS (
+  SELECT id, count(*) FILTER (WHERE action = 'update') AS n_updates
+  FROM e_cls WHERE id IS NOT NULL AND action IN ('insert', 'update') GROUP BY id
+)
+SELECT CAST(rank AS INTEGER) AS rank, id, n_updates FROM (
+  SELECT row_number() OVER (ORDER BY n_updates DESC, id ASC) AS rank, id, n_updates FROM f
+) WHERE rank <= 10
+"""
+
+MASTER_REBUILD_FROM_STAGING_SQL = _REPLAY_SQL + """
+, ef AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY load_no DESC) AS rn
+                 FROM e_cls WHERE id IS NOT NULL AND action IN ('insert', 'update')) WHERE rn = 1
+), lf AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY load_no DESC) AS rn
+                 FROM l_cls WHERE id IS NOT NULL AND action IN ('insert', 'update')) WHERE rn = 1
+)
+SELECT coalesce(ef.id, lf.id) AS id, ef.name, ef.email, ef.age, ef.salary, ef.created_at, ef.is_active,
+       lf.location, lf.address1, lf.address2, lf.city, lf.state, lf.zip
+FROM ef FULL JOIN lf ON ef.id = lf.id
+"""

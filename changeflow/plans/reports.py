@@ -276,3 +276,121 @@ def schema_union(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return spark.createDataFrame(rows, out)
 
+
+
+# Reference SQL (DuckDB dialect) for the reports above, over the tables by name.
+BATCH_ROW_COUNT_SQL = "SELECT _commit_version, count(*) AS n FROM key_log GROUP BY 1"
+
+CHANGE_FEED_READ_SQL = """
+WITH v AS (SELECT quantile_disc(_commit_version, 0.5) AS v FROM (SELECT DISTINCT _commit_version FROM key_log))
+SELECT k.* FROM key_log k, v WHERE k._commit_version >= v.v
+"""
+
+CHANGE_FEED_LATEST_SQL = "SELECT * FROM key_log WHERE _commit_version = (SELECT max(_commit_version) FROM key_log)"
+
+KEY_LOG_LATEST_PER_KEY_SQL = """
+SELECT id, group_id, event_id, _commit_version, n_changes FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY _commit_version DESC, _commit_timestamp DESC, event_id DESC) AS rn,
+         count(*) OVER (PARTITION BY id) AS n_changes
+  FROM key_log WHERE id IS NOT NULL
+) WHERE rn = 1
+"""
+
+ORPHAN_LOG_KEYS_SQL = """
+SELECT id, count(*) AS n_rows, min(_commit_version) AS first_version, max(_commit_version) AS last_version
+FROM key_log WHERE id IS NULL OR id NOT IN (SELECT id FROM emp_master WHERE id IS NOT NULL)
+GROUP BY id
+"""
+
+MESSAGES_PER_VERSION_SQL = """
+SELECT k._commit_version, count(*) AS n_logged, count(m.id) AS n_published
+FROM key_log k LEFT JOIN (SELECT DISTINCT id FROM emp_master WHERE id IS NOT NULL) m ON k.id = m.id
+GROUP BY 1
+"""
+
+VALIDATE_PUBLISH_BATCHES_SQL = """
+SELECT _commit_version, count(*) AS n_rows, count(*) FILTER (WHERE id IS NULL) AS n_null_keys FROM key_log GROUP BY 1
+"""
+
+VALIDATE_BATCH_SQL = """
+WITH c AS (
+  SELECT 'emp' AS feed, load_no, count(*) AS n, count(*) FILTER (WHERE id IS NULL) AS nn FROM emp_feed GROUP BY 2
+  UNION ALL
+  SELECT 'emp_location', load_no, count(*), count(*) FILTER (WHERE id IS NULL) FROM emp_location_feed GROUP BY 2
+)
+SELECT m.load_no, m.feed, coalesce(c.n, 0) AS n_rows, coalesce(c.nn, 0) AS n_null_keys, coalesce(c.n, 0) = 0 AS is_empty
+FROM feed_loads m LEFT JOIN c ON m.load_no = c.load_no AND m.feed = c.feed
+"""
+
+DUPLICATE_SOURCE_KEYS_SQL = """
+WITH v AS (
+  SELECT 'emp' AS feed, load_no, id, count(*) AS n FROM emp_feed WHERE id IS NOT NULL
+  GROUP BY load_no, id, name, email, age, salary, created_at, is_active
+  UNION ALL
+  SELECT 'emp_location', load_no, id, count(*) FROM emp_location_feed WHERE id IS NOT NULL
+  GROUP BY load_no, id, location, address1, address2, city, state, zip
+)
+SELECT feed, load_no, id, sum(n)::BIGINT AS n_rows, count(*)::BIGINT AS n_versions, count(*) = 1 AS exact_only
+FROM v GROUP BY feed, load_no, id HAVING sum(n) > 1
+"""
+
+FEED_QUARANTINE_SQL = """
+SELECT 'emp' AS feed, load_no, line_no, id,
+       CASE WHEN id IS NOT NULL AND count(*) OVER (PARTITION BY load_no, id) > 1 THEN 'quarantined' ELSE 'accepted' END AS status
+FROM emp_feed
+UNION ALL
+SELECT 'emp_location', load_no, line_no, id,
+       CASE WHEN id IS NOT NULL AND count(*) OVER (PARTITION BY load_no, id) > 1 THEN 'quarantined' ELSE 'accepted' END
+FROM emp_location_feed
+"""
+
+LATE_LOAD_REPORT_SQL = """
+SELECT load_no, feed, extract_ts, newest_earlier_extract_ts FROM (
+  SELECT *, max(extract_ts) OVER (PARTITION BY feed ORDER BY load_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+         AS newest_earlier_extract_ts
+  FROM feed_loads
+) WHERE extract_ts < newest_earlier_extract_ts
+"""
+
+LOAD_MANIFEST_CHECK_SQL = """
+WITH r AS (
+  SELECT 'emp' AS feed, load_no FROM emp_feed UNION ALL SELECT 'emp_location', load_no FROM emp_location_feed
+), c AS (SELECT feed, load_no, count(*) AS n FROM r GROUP BY 1, 2)
+SELECT m.load_no, 'empty' AS problem, CAST(0 AS BIGINT) AS n FROM feed_loads m
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.load_no = m.load_no AND c.feed = m.feed)
+UNION ALL
+SELECT c.load_no, 'unknown_load', sum(n)::BIGINT FROM c WHERE c.load_no NOT IN (SELECT load_no FROM feed_loads) GROUP BY 1
+UNION ALL
+SELECT c.load_no, 'wrong_feed', sum(n)::BIGINT FROM c JOIN feed_loads m ON c.load_no = m.load_no AND c.feed <> m.feed
+GROUP BY 1
+"""
+
+FEED_COVERAGE_SQL = """
+WITH e AS (SELECT DISTINCT id FROM emp_feed WHERE id IS NOT NULL),
+     l AS (SELECT DISTINCT id FROM emp_location_feed WHERE id IS NOT NULL),
+     a AS (SELECT coalesce(e.id, l.id) AS id, e.id IS NOT NULL AS ie, l.id IS NOT NULL AS il FROM e FULL JOIN l ON e.id = l.id)
+SELECT CASE WHEN ie AND NOT il THEN 'entity_only' WHEN il AND NOT ie THEN 'location_only' ELSE 'both' END AS category,
+       count(*) AS n
+FROM a GROUP BY 1
+UNION ALL
+SELECT 'in_master', count(*) FROM a WHERE id IN (SELECT id FROM emp_master WHERE id IS NOT NULL)
+"""
+
+NEAR_DUPLICATE_KEYS_SQL = """
+WITH ids AS (
+  SELECT id FROM emp_feed UNION SELECT id FROM emp_location_feed UNION SELECT id FROM emp_master UNION SELECT id FROM key_log
+), n AS (
+  SELECT id, upper(regexp_replace(id, '^\\s+|\\s+$', '', 'g')) AS norm_id FROM ids WHERE id IS NOT NULL
+)
+SELECT norm_id, list_sort(list(id)) AS variants, CAST(count(*) AS INTEGER) AS n_variants
+FROM n GROUP BY 1 HAVING count(*) >= 2
+"""
+
+SCHEMA_UNION_SQL = """
+SELECT * FROM (VALUES
+  (1, 'id', 'string'), (2, 'name', 'string'), (3, 'email', 'string'), (4, 'age', 'int'), (5, 'salary', 'double'),
+  (6, 'created_at', 'timestamp'), (7, 'is_active', 'boolean'), (8, 'location', 'string'), (9, 'address1', 'string'),
+  (10, 'address2', 'string'), (11, 'city', 'string'), (12, 'state', 'string'), (13, 'zip', 'string'),
+  (14, 'group_id', 'string'), (15, 'event_id', 'string')
+) AS t(position, column_name, data_type)
+"""

@@ -147,3 +147,36 @@ def merge_rerun_no_change(spark: SparkSession, data_dir: str, load_no: int | Non
     accepted, rejected_again = accepted_and_rejected(spark, data_dir, feed, load_no)
     second = M.match_source(after_first, accepted, feed.key, feed.value_columns)
     return M.action_counts(second, after_first, rejected_again)
+
+
+# Reference SQL (DuckDB dialect) for the first entity load against the master.
+_FIRST_ENTITY_LOAD_SQL = """
+WITH l AS (
+  SELECT min(f.load_no) AS l FROM emp_feed f JOIN feed_loads m ON f.load_no = m.load_no WHERE m.feed = 'emp'
+), src AS (
+  SELECT f.* FROM emp_feed f JOIN l ON f.load_no = l.l
+), rep AS (
+  SELECT id FROM src WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+), acc AS (
+  SELECT * FROM src WHERE id IS NULL OR id NOT IN (SELECT id FROM rep)
+), cls AS (
+  SELECT a.id, t.id AS tid,
+         (a.name IS DISTINCT FROM t.name OR a.email IS DISTINCT FROM t.email OR a.age IS DISTINCT FROM t.age
+          OR a.salary IS DISTINCT FROM t.salary OR a.created_at IS DISTINCT FROM t.created_at
+          OR a.is_active IS DISTINCT FROM t.is_active) AS chg
+  FROM acc a LEFT JOIN emp_master t ON a.id = t.id
+)"""
+
+ENTRY_CHANGE_SUMMARY_SQL = _FIRST_ENTITY_LOAD_SQL + """
+, counts AS (
+  SELECT CASE WHEN tid IS NULL THEN 'insert' WHEN chg THEN 'update' ELSE 'unchanged' END AS action, count(*) AS n
+  FROM cls GROUP BY 1
+  UNION ALL SELECT 'retained', (SELECT count(*) FROM emp_master) - (SELECT count(*) FROM cls WHERE tid IS NOT NULL)
+  UNION ALL SELECT 'rejected', (SELECT count(*) FROM src WHERE id IN (SELECT id FROM rep))
+)
+SELECT action, CAST(n AS BIGINT) AS n FROM counts WHERE n > 0
+"""
+
+ROW_CHANGED_SQL = _FIRST_ENTITY_LOAD_SQL + """
+SELECT id, chg AS changed FROM cls WHERE tid IS NOT NULL
+"""
