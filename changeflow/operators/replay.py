@@ -30,6 +30,7 @@ from changeflow.functions.compare import changed
 from changeflow.model import (
     CHANGE_TYPE,
     COMMIT_VERSION,
+    EVENT_ID,
     INSERT,
     LINEAGE_COLUMNS,
     UPDATE_POSTIMAGE,
@@ -37,12 +38,11 @@ from changeflow.model import (
     FeedSpec,
 )
 from changeflow.operators.quarantine import REPEATED, mark_repeated
-from changeflow.operators.sizing import broadcast_if_bounded
+from changeflow.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_bounded
 
 ACTION = "_action"
 PRE = "_pre"
 INSERTED, UPDATED, UNCHANGED, REJECTED = "insert", "update", "unchanged", "rejected"
-PRIOR_LOAD = -(2**62)  # orders a stored row before every load
 
 
 @dataclass
@@ -77,41 +77,43 @@ def classify_loads(
     """
     key = feed.key
     stored = _stored(feed)
-    marked = mark_repeated(rows, key, load_col)
+    marked = mark_repeated(rows, key, load_col, size_check=size_check)
     accepted = marked.where(~F.col(REPEATED)).drop(REPEATED)
     rejected = marked.where(F.col(REPEATED)).drop(REPEATED)
 
     row_type = _nullable(accepted.select(F.struct(*stored).alias("_r")).schema["_r"].dataType)
-    null_keys = accepted.where(F.col(key).isNull()).select(
-        F.col(load_col), *stored, F.lit(INSERTED).alias(ACTION), F.lit(None).cast(row_type).alias(PRE)
+    # A NULL key never matches: each such row is its own group (keyed by its
+    # event id), so it is an insert, in the same pass as the other rows.
+    seq = accepted.select(
+        F.col(key).alias("_k"),
+        F.when(F.col(key).isNull(), F.col(EVENT_ID)).alias("_nk"),
+        F.col(load_col).alias("_load"),
+        F.struct(*stored).cast(row_type).alias("_row"),
+        F.lit(False).alias("_prior"),
     )
-
-    keyed = accepted.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("_k"), F.col(load_col).cast("bigint").alias("_load"),
-        F.struct(*stored).cast(row_type).alias("_row"), F.lit(False).alias("_prior"),
-    )
-    seq = keyed
     if prior is not None:
-        keys = keyed.select(F.col("_k").alias("_pk")).distinct()
+        keys = accepted.where(F.col(key).isNotNull()).select(F.col(key).alias("_pk")).distinct()
         keys = broadcast_if_bounded(keys) if size_check else keys
         matched = prior.join(keys, prior[key] == keys["_pk"], "left_semi")
-        seq = keyed.unionByName(
+        seq = seq.unionByName(
             matched.select(
-                F.col(key).alias("_k"), F.lit(PRIOR_LOAD).cast("bigint").alias("_load"),
+                F.col(key).alias("_k"), F.lit(None).cast("string").alias("_nk"),
+                F.lit(None).cast(seq.schema["_load"].dataType).alias("_load"),
                 F.struct(*stored).cast(row_type).alias("_row"), F.lit(True).alias("_prior"),
             )
         )
 
     types = {f.name: f.dataType for f in feed.schema.fields}
-    w = Window.partitionBy("_k").orderBy("_load")
-    prev = F.lag("_row").over(w)
+    # Stored rows (NULL load) order before every load.
+    w = Window.partitionBy("_k", "_nk").orderBy(F.col("_load").asc_nulls_first())
+    with_prev = seq.withColumn("_prev", F.lag("_row").over(w))
     diff = changed(
         [F.col("_row")[c] for c in feed.value_columns],
-        [prev[c] for c in feed.value_columns],
+        [F.col("_prev")[c] for c in feed.value_columns],
         [types[c] for c in feed.value_columns],
     )
-    action = F.when(prev.isNull(), F.lit(INSERTED)).when(diff, F.lit(UPDATED)).otherwise(F.lit(UNCHANGED))
-    step1 = seq.withColumn(ACTION, action)
+    action = F.when(F.col("_prev").isNull(), F.lit(INSERTED)).when(diff, F.lit(UPDATED)).otherwise(F.lit(UNCHANGED))
+    step1 = with_prev.withColumn(ACTION, action)
     stored_version = F.when(F.col("_prior") | F.col(ACTION).isin(INSERTED, UPDATED), F.col("_row"))
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     step2 = step1.withColumn(PRE, F.last(stored_version, ignorenulls=True).over(before))
@@ -119,7 +121,7 @@ def classify_loads(
         F.col("_load").alias(load_col), *[F.col("_row")[c].alias(c) for c in stored], ACTION,
         F.when(F.col(ACTION) == INSERTED, F.lit(None).cast(row_type)).otherwise(F.col(PRE)).alias(PRE),
     )
-    return Classified(classified.unionByName(null_keys), rejected)
+    return Classified(classified, rejected)
 
 
 def written(classified: DataFrame) -> DataFrame:
@@ -203,7 +205,6 @@ def fold_into_master(
     join strategy is left to adaptive execution, which avoids evaluating a
     derived change set twice.
     """
-    bounded = broadcast_if_bounded if size_check else (lambda df: df)
     mcols = master.columns
     lineage = LINEAGE_COLUMNS
     value_cols = [c for c in mcols if c != key and c not in lineage]
@@ -227,7 +228,12 @@ def fold_into_master(
         changes = changes.unionByName(p)
 
     keyed = changes.where(F.col("_k").isNotNull())
-    keys = bounded(keyed.select(F.col("_k").alias("_mk")).distinct())
+    keys = keyed.select(F.col("_k").alias("_mk")).distinct()
+    # The changed keys are a subset of the staged keys, so one count bounds both
+    # broadcasts below.
+    small = size_check and keys.limit(DEFAULT_MAX_BROADCAST_ROWS + 1).count() <= DEFAULT_MAX_BROADCAST_ROWS
+    if small:
+        keys = F.broadcast(keys)
     current = master.join(keys, master[key] == keys["_mk"], "left_semi").select(
         F.col(key).alias("_mk"), F.struct(*mcols).alias("_m")
     )
@@ -282,7 +288,9 @@ def fold_into_master(
             for c in mcols
         ]
     )
-    changed_keys = bounded(final.select(F.col("_k").alias("_ck")))
+    changed_keys = final.select(F.col("_k").alias("_ck"))
+    if small:
+        changed_keys = F.broadcast(changed_keys)
     kept = master.join(changed_keys, master[key] == changed_keys["_ck"], "left_anti")
     new_master = kept.unionByName(updated).unionByName(null_inserts)
 

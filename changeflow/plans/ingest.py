@@ -197,6 +197,48 @@ class IngestRun:
         files.write_text(self.spark, self._path("_inflight.json"), json.dumps({"after": committed, "until": int(last)}))
         return committed, int(last)
 
+    def _load_counts(self, feed: FeedSpec, after: int | None, last: int) -> DataFrame:
+        """Per load: inserts and updates (stored changes), rejected rows (stored
+        quarantine) and unchanged rows (the rest of the load), without re-running
+        the classification."""
+        changes = self.changes(feed, after, last).where(F.col(CHANGE_TYPE).isin(INSERT, UPDATE_POSTIMAGE))
+        written = changes.select(
+            F.col(COMMIT_VERSION).alias(LOAD_NO),
+            F.when(F.col(CHANGE_TYPE) == INSERT, F.lit("insert")).otherwise(F.lit("update")).alias("action"),
+            F.lit(-1).alias("_sign"),
+        )
+        quarantine = self.spark.read.schema(self._quarantine_schema(feed)).parquet(self._path(feed.name, "quarantine"))
+        quarantine = quarantine.where(F.col(LOAD_NO) <= last)
+        rows = self.rows[feed.name].where(F.col(LOAD_NO) <= last)
+        if after is not None:
+            quarantine = quarantine.where(F.col(LOAD_NO) > after)
+            rows = rows.where(F.col(LOAD_NO) > after)
+        loads = self.manifest.where(F.col("feed") == feed.name).select(LOAD_NO)
+        rows = rows.join(loads, LOAD_NO, "left_semi")
+        parts = (
+            written.unionByName(quarantine.select(LOAD_NO, F.lit("rejected").alias("action"), F.lit(-1).alias("_sign")))
+            .unionByName(rows.select(LOAD_NO, F.lit("unchanged").alias("action"), F.lit(1).alias("_sign")))
+        )
+        per_load = parts.groupBy(LOAD_NO).agg(
+            F.count_if(F.col("action") == "insert").alias("insert"),
+            F.count_if(F.col("action") == "update").alias("update"),
+            F.count_if(F.col("action") == "rejected").alias("rejected"),
+            F.sum("_sign").alias("unchanged"),
+        )
+        long = per_load.select(
+            LOAD_NO,
+            F.explode(F.map_from_arrays(
+                F.array(*[F.lit(a) for a in ("insert", "update", "rejected", "unchanged")]),
+                F.array(*[F.col(a).cast("bigint") for a in ("insert", "update", "rejected", "unchanged")]),
+            )).alias("action", "n"),
+        )
+        return long.where(F.col("n") > 0).select(F.lit(feed.name).alias("feed"), "action", "n", LOAD_NO)
+
+    def _quarantine_schema(self, feed: FeedSpec) -> T.StructType:
+        fields = [f for f in self.rows[feed.name].schema.fields if f.name != LOAD_NO]
+        return T.StructType(fields + [T.StructField(GROUP_ID, T.StringType()), T.StructField(EVENT_ID, T.StringType()),
+                                      T.StructField(LOAD_NO, T.LongType())])
+
     def run(self, until: int | None = None, stop_after: str | None = None) -> int | None:
         """Apply every pending load (up to ``until``); returns the last load applied."""
         batch = self._plan_batch(until)
@@ -213,9 +255,7 @@ class IngestRun:
                 self._mark(last, step, stop_after)
             step = f"counts.{feed.name}"
             if not self._done(last, step):
-                classified = R.classify_loads(self._stamped(feed, after, last), self.staging(feed, after), feed)
-                counts = R.action_counts(classified, feed.name).select("feed", "action", "n", LOAD_NO)
-                _overwrite_partitions(counts, self._path(feed.name, "counts"), LOAD_NO)
+                _overwrite_partitions(self._load_counts(feed, after, last), self._path(feed.name, "counts"), LOAD_NO)
                 self._mark(last, step, stop_after)
             step = f"snapshot.{feed.name}"
             if not self._done(last, step):
