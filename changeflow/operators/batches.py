@@ -82,3 +82,21 @@ def per_version_validation(changes: DataFrame, key: str = "id", version_col: str
     return changes.groupBy(version_col).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col(key).isNull()).alias("n_null_keys")
     )
+
+
+def check_load_report(report: DataFrame, strict: bool = False) -> list:
+    """Act on a per-load validation report (load_no, feed, n_rows, n_null_keys, is_empty).
+
+    Empty loads are errors: logged, or raised with ``strict``.  NULL keys only
+    warn.  Only the flagged rows (at most one per load) reach the driver.
+    """
+    flagged = report.where(F.col("is_empty") | (F.col("n_null_keys") > 0)).collect()
+    empty = [r for r in flagged if r["is_empty"]]
+    for r in flagged:
+        if r["n_null_keys"]:
+            log.warning("load %s of %s has %d rows with a NULL key", r["load_no"], r["feed"], r["n_null_keys"])
+    for r in empty:
+        log.error("load %s of %s is empty", r["load_no"], r["feed"])
+    if strict and empty:
+        raise EmptyBatchError(f"empty loads: {[r['load_no'] for r in empty]}")
+    return flagged

@@ -48,6 +48,7 @@ from changeflow.model import (
     schema_of,
 )
 from changeflow.operators import replay as R
+from changeflow.operators.batches import check_load_report
 from changeflow.session import new_run_dir, read_table
 from changeflow.sources import feeds, files
 from changeflow.sources.changelog import KeyLog
@@ -239,12 +240,36 @@ class IngestRun:
         return T.StructType(fields + [T.StructField(GROUP_ID, T.StringType()), T.StructField(EVENT_ID, T.StringType()),
                                       T.StructField(LOAD_NO, T.LongType())])
 
+    def _validate(self, after: int | None, last: int) -> None:
+        """Log the batch's empty loads as errors and its NULL keys as warnings."""
+        parts = []
+        for feed in self.feeds:
+            rows = self.rows[feed.name].where(F.col(LOAD_NO) <= last)
+            if after is not None:
+                rows = rows.where(F.col(LOAD_NO) > after)
+            parts.append(rows.groupBy(LOAD_NO).agg(
+                F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col(self.key).isNull()).alias("n_null_keys")
+            ).withColumn("feed", F.lit(feed.name)))
+        counts = parts[0]
+        for p in parts[1:]:
+            counts = counts.unionByName(p)
+        loads = self.manifest.where(F.col("feed").isin(*[f.name for f in self.feeds]) & (F.col(LOAD_NO) <= last))
+        if after is not None:
+            loads = loads.where(F.col(LOAD_NO) > after)
+        report = loads.select(LOAD_NO, "feed").join(counts, [LOAD_NO, "feed"], "left").select(
+            LOAD_NO, "feed", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+            F.coalesce("n_null_keys", F.lit(0)).alias("n_null_keys"),
+            (F.coalesce("n_rows", F.lit(0)) == 0).alias("is_empty"),
+        )
+        check_load_report(report)
+
     def run(self, until: int | None = None, stop_after: str | None = None) -> int | None:
         """Apply every pending load (up to ``until``); returns the last load applied."""
         batch = self._plan_batch(until)
         if batch is None:
             return self.committed()
         after, last = batch
+        self._validate(after, last)
         for feed in self.feeds:
             step = f"stage.{feed.name}"
             if not self._done(last, step):

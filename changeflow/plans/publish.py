@@ -70,7 +70,7 @@ def job_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     return collect_json_by_key(read_table(spark, data_dir, "collect_input"), "id", ["sub_id", "value"])
 
 
-# Reference SQL (DuckDB dialect) for the deterministic jobs above.
+# Check SQL (DuckDB dialect) stating the expected result for the deterministic jobs above.
 CHANGE_ENRICH_JOIN_SQL = """
 SELECT k.id, k.group_id AS change_group_id, k.event_id AS change_event_id, k._commit_version,
        m.name, m.email, m.age, m.salary, m.created_at, m.is_active, m.location, m.address1, m.address2,

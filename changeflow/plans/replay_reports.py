@@ -135,7 +135,7 @@ def master_rebuild_from_staging(spark: SparkSession, data_dir: str) -> DataFrame
     return joined.select(*cols)
 
 
-# Reference SQL (DuckDB dialect): the replay of each feed written as windows.
+# Check SQL (DuckDB dialect) stating the expected result: the replay of each feed written as windows.
 _REPLAY_SQL = """
 WITH e AS (
   SELECT f.* FROM emp_feed f JOIN feed_loads m ON f.load_no = m.load_no AND m.feed = 'emp'

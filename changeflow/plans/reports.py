@@ -142,13 +142,15 @@ def validate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     loads = feeds.manifest(spark, data_dir).select(feeds.LOAD_NO, "feed")
     joined = loads.join(counts, [feeds.LOAD_NO, "feed"], "left")
-    return joined.select(
+    report = joined.select(
         feeds.LOAD_NO,
         "feed",
         F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
         F.coalesce("n_null_keys", F.lit(0)).cast("bigint").alias("n_null_keys"),
         (F.coalesce("n_rows", F.lit(0)) == 0).alias("is_empty"),
     )
+    batches.check_load_report(report)  # empty loads are errors, NULL keys warn
+    return report
 
 
 def duplicate_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +280,7 @@ def schema_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) for the reports above, over the tables by name.
+# Check SQL (DuckDB dialect) stating the expected result for the reports above, over the tables by name.
 BATCH_ROW_COUNT_SQL = "SELECT _commit_version, count(*) AS n FROM key_log GROUP BY 1"
 
 CHANGE_FEED_READ_SQL = """

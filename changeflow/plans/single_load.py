@@ -149,7 +149,7 @@ def merge_rerun_no_change(spark: SparkSession, data_dir: str, load_no: int | Non
     return M.action_counts(second, after_first, rejected_again)
 
 
-# Reference SQL (DuckDB dialect) for the first entity load against the master.
+# Check SQL (DuckDB dialect) stating the expected result for the first entity load against the master.
 _FIRST_ENTITY_LOAD_SQL = """
 WITH l AS (
   SELECT min(f.load_no) AS l FROM emp_feed f JOIN feed_loads m ON f.load_no = m.load_no WHERE m.feed = 'emp'

@@ -1,4 +1,4 @@
-"""Sequential reference for the feed replay: apply loads one by one with dicts.
+"""Sequential model of the feed replay: apply loads one by one with dicts.
 
 Slow and single-machine on purpose; tests use it on small tables to check the
 set-based replay.

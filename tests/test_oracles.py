@@ -1,4 +1,4 @@
-"""Each deterministic job equals its reference SQL run by DuckDB on the same tables."""
+"""Each deterministic job equals its check SQL run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -37,6 +37,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_job_matches_reference_sql(spark, request, which, job, sql):
+def test_job_matches_check_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql)

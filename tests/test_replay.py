@@ -1,4 +1,4 @@
-"""The set-based replay equals applying the loads one by one (sequential reference)."""
+"""The set-based replay equals applying the loads one by one (sequential model)."""
 
 from __future__ import annotations
 
