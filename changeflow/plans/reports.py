@@ -183,6 +183,18 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def quarantine_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load of either feed: rows, rows set aside for repeated keys, and their share."""
+    status = feed_quarantine(spark, data_dir)
+    per_load = status.groupBy("feed", feeds.LOAD_NO).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("status") == "quarantined").alias("n_quarantined")
+    )
+    return per_load.select(
+        "feed", feeds.LOAD_NO, "n_rows", "n_quarantined",
+        F.round(F.col("n_quarantined") / F.col("n_rows"), 6).alias("quarantined_share"),
+    )
+
+
 def late_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads whose extract is older than one already applied earlier for the same feed."""
     loads = feeds.manifest(spark, data_dir)
@@ -346,6 +358,13 @@ SELECT 'emp_location', load_no, line_no, id,
 FROM emp_location_feed
 """
 
+QUARANTINE_PER_LOAD_SQL = """
+WITH s AS (""" + FEED_QUARANTINE_SQL.strip() + """)
+SELECT feed, load_no, count(*) AS n_rows, count(*) FILTER (WHERE status = 'quarantined') AS n_quarantined,
+       round(count(*) FILTER (WHERE status = 'quarantined') / count(*), 6) AS quarantined_share
+FROM s GROUP BY feed, load_no
+"""
+
 LATE_LOAD_REPORT_SQL = """
 SELECT load_no, feed, extract_ts, newest_earlier_extract_ts FROM (
   SELECT *, max(extract_ts) OVER (PARTITION BY feed ORDER BY load_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

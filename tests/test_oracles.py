@@ -21,6 +21,7 @@ CASES = [
     (reports.duplicate_source_keys, reports.DUPLICATE_SOURCE_KEYS_SQL),
     (reports.feed_quarantine, reports.FEED_QUARANTINE_SQL),
     (reports.late_load_report, reports.LATE_LOAD_REPORT_SQL),
+    (reports.quarantine_per_load, reports.QUARANTINE_PER_LOAD_SQL),
     (reports.load_manifest_check, reports.LOAD_MANIFEST_CHECK_SQL),
     (reports.feed_coverage, reports.FEED_COVERAGE_SQL),
     (reports.near_duplicate_keys, reports.NEAR_DUPLICATE_KEYS_SQL),
