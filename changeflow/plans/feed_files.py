@@ -52,3 +52,16 @@ def ingest_files(spark: SparkSession, typed: DataFrame, feed: FeedSpec = ENTITY_
     snapshot_path = f"{root}/{feed.name}/snapshot"
     R.next_snapshot(None, changes, feed).write.mode("overwrite").parquet(snapshot_path)
     return spark.read.schema(feed.stored_schema).parquet(snapshot_path)
+
+
+# Check SQL (DuckDB dialect) stating the expected result of csv_header_check.
+CSV_HEADER_CHECK_SQL = """
+SELECT file_name,
+       CASE WHEN starts_with(file_name, 'emp_location_') THEN 'emp_location' ELSE 'emp' END AS feed,
+       line AS header,
+       list_transform(string_split(line, ','), lambda x: lower(trim(x))) =
+         CASE WHEN starts_with(file_name, 'emp_location_')
+              THEN ['id', 'location', 'address1', 'address2', 'city', 'state', 'zip']
+              ELSE ['id', 'name', 'email', 'age', 'salary', 'created_at', 'is_active'] END AS matches
+FROM feed_lines WHERE line_no = 1
+"""

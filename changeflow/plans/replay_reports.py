@@ -203,3 +203,46 @@ SELECT coalesce(ef.id, lf.id) AS id, ef.name, ef.email, ef.age, ef.salary, ef.cr
        lf.location, lf.address1, lf.address2, lf.city, lf.state, lf.zip
 FROM ef FULL JOIN lf ON ef.id = lf.id
 """
+
+_MASTER_FOLD_SQL = _REPLAY_SQL + """
+, c AS (
+  SELECT 'emp' AS feed, load_no, id, action AS stg, name, email, age, salary, created_at, is_active,
+         NULL::VARCHAR AS location, NULL::VARCHAR AS address1, NULL::VARCHAR AS address2, NULL::VARCHAR AS city,
+         NULL::VARCHAR AS state, NULL::VARCHAR AS zip
+  FROM e_cls WHERE action IN ('insert', 'update')
+  UNION ALL
+  SELECT 'emp_location', load_no, id, action, NULL, NULL, NULL, NULL, NULL, NULL,
+         location, address1, address2, city, state, zip
+  FROM l_cls WHERE action IN ('insert', 'update')
+), j AS (
+  SELECT c.feed, c.load_no, c.id, c.stg,
+         m.id IS NULL AND row_number() OVER (PARTITION BY c.id ORDER BY c.load_no) = 1 AS creates,
+         CASE WHEN c.feed = 'emp' THEN
+                c.name IS DISTINCT FROM m.name OR c.email IS DISTINCT FROM m.email OR c.age IS DISTINCT FROM m.age
+                OR c.salary IS DISTINCT FROM m.salary OR c.created_at IS DISTINCT FROM m.created_at
+                OR c.is_active IS DISTINCT FROM m.is_active
+              ELSE
+                c.location IS DISTINCT FROM m.location OR c.address1 IS DISTINCT FROM m.address1
+                OR c.address2 IS DISTINCT FROM m.address2 OR c.city IS DISTINCT FROM m.city
+                OR c.state IS DISTINCT FROM m.state OR c.zip IS DISTINCT FROM m.zip END AS differs
+  FROM c LEFT JOIN emp_master m ON c.id = m.id
+  WHERE c.id IS NOT NULL
+), mc AS (
+  SELECT * FROM j WHERE creates OR stg = 'update' OR differs
+)"""
+
+MASTER_CHANGE_CAPTURE_SQL = _MASTER_FOLD_SQL + """
+SELECT load_no, id, CASE WHEN creates THEN 'insert' ELSE 'update' END AS _change_type FROM mc
+UNION ALL
+SELECT load_no, NULL, 'insert' FROM c WHERE id IS NULL
+"""
+
+MASTER_LINEAGE_AUDIT_SQL = _MASTER_FOLD_SQL + """
+, ids AS (SELECT id FROM emp_master WHERE id IS NOT NULL UNION SELECT id FROM mc)
+, last AS (
+  SELECT id, load_no, feed FROM (
+    SELECT id, load_no, feed, row_number() OVER (PARTITION BY id ORDER BY load_no DESC) AS r FROM mc
+  ) WHERE r = 1
+)
+SELECT ids.id, last.load_no, last.feed FROM ids LEFT JOIN last ON ids.id = last.id
+"""

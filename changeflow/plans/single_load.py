@@ -180,3 +180,14 @@ SELECT action, CAST(n AS BIGINT) AS n FROM counts WHERE n > 0
 ROW_CHANGED_SQL = _FIRST_ENTITY_LOAD_SQL + """
 SELECT id, chg AS changed FROM cls WHERE tid IS NOT NULL
 """
+
+MERGE_RERUN_NO_CHANGE_SQL = _FIRST_ENTITY_LOAD_SQL + """
+, counts AS (
+  SELECT 'insert' AS action, (SELECT count(*) FROM acc WHERE id IS NULL) AS n
+  UNION ALL SELECT 'unchanged', (SELECT count(*) FROM acc WHERE id IS NOT NULL)
+  UNION ALL SELECT 'retained', (SELECT count(*) FROM emp_master) + (SELECT count(*) FROM cls WHERE tid IS NULL)
+                               - (SELECT count(*) FROM acc WHERE id IS NOT NULL)
+  UNION ALL SELECT 'rejected', (SELECT count(*) FROM src WHERE id IN (SELECT id FROM rep))
+)
+SELECT action, CAST(n AS BIGINT) AS n FROM counts WHERE n > 0
+"""

@@ -137,3 +137,50 @@ def append_merge_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     batch.write.mode("append").partitionBy(COMMIT_VERSION).parquet(path)
     merged = spark.read.option("mergeSchema", "true").parquet(path)
     return merged.select("id", GROUP_ID, EVENT_ID, COMMIT_VERSION, "feed")
+
+
+# Check SQL (DuckDB dialect) stating the expected result of the jobs above.
+_MASTER_COLUMNS = ("id, name, email, age, salary, created_at, is_active, location, address1, address2, city, state, zip, "
+                   "group_id, event_id")
+
+TABLE_SNAPSHOT_SCAN_SQL = f"SELECT {_MASTER_COLUMNS} FROM emp_master"
+
+TABLE_REGISTER_SQL = f"SELECT {_MASTER_COLUMNS} FROM emp_master"
+
+SCHEMA_EVOLVE_SQL = """
+SELECT id, name, email, age, salary, created_at, is_active, location, address1, CAST(NULL AS VARCHAR) AS address2,
+       city, state, CAST(NULL AS VARCHAR) AS zip, group_id, event_id
+FROM emp_master
+"""
+
+APPEND_MERGE_SCHEMA_SQL = """
+SELECT id, group_id, event_id, _commit_version, CAST(NULL AS VARCHAR) AS feed FROM key_log
+UNION ALL
+SELECT id, group_id, event_id, _commit_version + 1, 'emp' FROM key_log
+WHERE _commit_version = (SELECT max(_commit_version) FROM key_log)
+"""
+
+TABLE_PROPERTIES_SQL = """
+SELECT * FROM (VALUES ('change_feed_enabled', 'true'), ('deleted_file_retention', '7 days'), ('log_retention', '30 days'))
+AS t(property, value)
+"""
+
+JOB_SCHEMA_SYNC_SQL = """
+WITH cols(table_name, column_name, position, data_type) AS (VALUES
+  ('emp', 'id', 1, 'string'), ('emp', 'name', 2, 'string'), ('emp', 'email', 3, 'string'), ('emp', 'age', 4, 'int'),
+  ('emp', 'salary', 5, 'double'), ('emp', 'created_at', 6, 'timestamp'), ('emp', 'is_active', 7, 'boolean'),
+  ('emp', 'group_id', 8, 'string'), ('emp', 'event_id', 9, 'string'),
+  ('emp_location', 'id', 1, 'string'), ('emp_location', 'location', 2, 'string'),
+  ('emp_location', 'address1', 3, 'string'), ('emp_location', 'address2', 4, 'string'),
+  ('emp_location', 'city', 5, 'string'), ('emp_location', 'state', 6, 'string'), ('emp_location', 'zip', 7, 'string'),
+  ('emp_location', 'group_id', 8, 'string'), ('emp_location', 'event_id', 9, 'string'),
+  ('emp_global', 'id', 1, 'string'), ('emp_global', 'name', 2, 'string'), ('emp_global', 'email', 3, 'string'),
+  ('emp_global', 'age', 4, 'int'), ('emp_global', 'salary', 5, 'double'), ('emp_global', 'created_at', 6, 'timestamp'),
+  ('emp_global', 'is_active', 7, 'boolean'), ('emp_global', 'location', 8, 'string'),
+  ('emp_global', 'address1', 9, 'string'), ('emp_global', 'address2', 10, 'string'), ('emp_global', 'city', 11, 'string'),
+  ('emp_global', 'state', 12, 'string'), ('emp_global', 'zip', 13, 'string'), ('emp_global', 'group_id', 14, 'string'),
+  ('emp_global', 'event_id', 15, 'string'),
+  ('emp_cdc', 'id', 1, 'string'), ('emp_cdc', 'group_id', 2, 'string'), ('emp_cdc', 'event_id', 3, 'string')
+)
+SELECT table_name, column_name, CAST(position AS INTEGER) AS position, data_type, true AS nullable FROM cols
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from changeflow.plans import publish, replay_reports, reports, single_load
+from changeflow.plans import feed_files, publish, replay_reports, reports, single_load, tables
 from tests.compare import assert_same
 
 CASES = [
@@ -33,6 +33,16 @@ CASES = [
     (replay_reports.change_frequency_per_key, replay_reports.CHANGE_FREQUENCY_PER_KEY_SQL),
     (replay_reports.top_churn_keys, replay_reports.TOP_CHURN_KEYS_SQL),
     (replay_reports.master_rebuild_from_staging, replay_reports.MASTER_REBUILD_FROM_STAGING_SQL),
+    (replay_reports.master_change_capture, replay_reports.MASTER_CHANGE_CAPTURE_SQL),
+    (replay_reports.master_lineage_audit, replay_reports.MASTER_LINEAGE_AUDIT_SQL),
+    (single_load.merge_rerun_no_change, single_load.MERGE_RERUN_NO_CHANGE_SQL),
+    (feed_files.csv_header_check, feed_files.CSV_HEADER_CHECK_SQL),
+    (tables.table_snapshot_scan, tables.TABLE_SNAPSHOT_SCAN_SQL),
+    (tables.table_register, tables.TABLE_REGISTER_SQL),
+    (tables.schema_evolve, tables.SCHEMA_EVOLVE_SQL),
+    (tables.append_merge_schema, tables.APPEND_MERGE_SCHEMA_SQL),
+    (tables.table_properties, tables.TABLE_PROPERTIES_SQL),
+    (tables.job_schema_sync, tables.JOB_SCHEMA_SYNC_SQL),
 ]
 
 
