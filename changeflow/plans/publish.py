@@ -91,3 +91,12 @@ SELECT id, base,
                 AND TRY_CAST(regexp_replace(base, '^\\s+|\\s+$', '', 'g') AS DOUBLE) = 1, false) AS base_flag
 FROM base_input
 """
+
+JOB_COLLECT_SQL = """
+SELECT id, list_sort(list(CASE
+    WHEN sub_id IS NULL AND value IS NULL THEN '{}'
+    WHEN value IS NULL THEN json_object('sub_id', sub_id)::VARCHAR
+    WHEN sub_id IS NULL THEN json_object('value', value)::VARCHAR
+    ELSE json_object('sub_id', sub_id, 'value', value)::VARCHAR END)) AS to_json
+FROM collect_input GROUP BY id
+"""

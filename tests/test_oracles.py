@@ -29,6 +29,7 @@ CASES = [
     (publish.change_enrich_join, publish.CHANGE_ENRICH_JOIN_SQL),
     (publish.message_decode, publish.MESSAGE_DECODE_SQL),
     (publish.job_flag, publish.JOB_FLAG_SQL),
+    (publish.job_collect, publish.JOB_COLLECT_SQL),
     (replay_reports.load_action_counts, replay_reports.LOAD_ACTION_COUNTS_SQL),
     (replay_reports.change_frequency_per_key, replay_reports.CHANGE_FREQUENCY_PER_KEY_SQL),
     (replay_reports.top_churn_keys, replay_reports.TOP_CHURN_KEYS_SQL),
