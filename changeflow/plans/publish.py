@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from changeflow.functions import messages as msg
 from changeflow.model import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, master_schema
 from changeflow.operators.enrich import CHANGE_EVENT_ID, CHANGE_GROUP_ID, enrich
+from changeflow.operators.skew import DEFAULT_HOT_KEY_ROWS
 from changeflow.operators.transforms import collect_json_by_key, equality_flag
 from changeflow.session import new_run_dir, read_table
 from changeflow.sources.topics import TopicSink
@@ -21,7 +22,7 @@ def master(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_enrich_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key-log row joined to the current master row with the same key."""
     log = read_table(spark, data_dir, "key_log")
-    return enrich(log, master(spark, data_dir), "id", log_columns=(COMMIT_VERSION,))
+    return enrich(log, master(spark, data_dir), "id", log_columns=(COMMIT_VERSION,), hot_key_rows=DEFAULT_HOT_KEY_ROWS)
 
 
 def message_envelope(spark: SparkSession, data_dir: str, topic: str = msg.DEFAULT_TOPIC) -> DataFrame:
@@ -31,7 +32,8 @@ def message_envelope(spark: SparkSession, data_dir: str, topic: str = msg.DEFAUL
 
 def published_rows(log: DataFrame, master_rows: DataFrame) -> DataFrame:
     """What the publisher sends for log rows: the enriched row in message layout."""
-    return enrich(log, master_rows, "id", log_columns=(CHANGE_TYPE, COMMIT_VERSION, COMMIT_TIMESTAMP))
+    return enrich(log, master_rows, "id", log_columns=(CHANGE_TYPE, COMMIT_VERSION, COMMIT_TIMESTAMP),
+                  hot_key_rows=DEFAULT_HOT_KEY_ROWS)
 
 
 def enriched_schema() -> T.StructType:

@@ -109,3 +109,15 @@ def test_worked_scenario(spark):
     assert got == {"1": (100.0, "Oslo", "g2"), "2": (200.0, None, "g3"), "3": (None, None, "g3"),
                    "4": (None, "Lima", "g2"), "5": (None, None, "g1")}
     assert not any(isinstance(v, float) and math.isnan(v) for v in got)
+
+
+def test_hot_key_split_join_equals_plain_join(spark):
+    from changeflow.operators.skew import join_unique_with_hot_keys
+
+    big = spark.createDataFrame([("h", i) for i in range(50)] + [("a", 1), ("b", 2), (None, 3), ("zz", 4)],
+                                "k string, n long")
+    unique = spark.createDataFrame([("h", "H"), ("a", "A"), ("b", "B"), ("c", "C")], "u string, v string")
+    for how in ("inner", "left"):
+        split = join_unique_with_hot_keys(big, unique, "k", "u", how, min_rows=10)
+        plain = big.join(unique, big["k"] == unique["u"], how)
+        assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
