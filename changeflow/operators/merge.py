@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions.compare import changed
-from changeflow.operators.sizing import broadcast_if_bounded
+from changeflow.operators.sizing import CHECK, broadcast_side
 from changeflow.model import (
     CHANGE_TYPE,
     COMMIT_TIMESTAMP,
@@ -50,7 +50,7 @@ def match_source(
     source: DataFrame,
     key: str,
     compare_cols: list[str],
-    broadcast_keys: bool = True,
+    broadcast: str = CHECK,
 ) -> DataFrame:
     """Classify every source row against the target.
 
@@ -62,8 +62,7 @@ def match_source(
     """
     types = {f.name: f.dataType for f in source.schema.fields}
     keys = source.where(F.col(key).isNotNull()).select(F.col(key).alias("_mk")).distinct()
-    if broadcast_keys:
-        keys = broadcast_if_bounded(keys)
+    keys = broadcast_side(keys, broadcast)
     matched = target.join(keys, target[key] == keys["_mk"], "left_semi")
     t = matched.select(F.col(key).alias("_tk"), F.struct(*target.columns).alias(TGT))
     s = source.select(F.col(key).alias("_sk"), F.struct(*source.columns).alias(SRC))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.operators.sizing import broadcast_if_bounded
+from changeflow.operators.sizing import CHECK, broadcast_side
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
@@ -35,19 +35,19 @@ def repeated_keys(rows: DataFrame, key: str = "id", load_col: str | None = "load
 
 
 def mark_repeated(rows: DataFrame, key: str = "id", load_col: str | None = "load_no",
-                  size_check: bool = True) -> DataFrame:
+                  broadcast: str = CHECK) -> DataFrame:
     """Add boolean ``_repeated``: true for rows whose non-NULL key repeats in its load.
 
-    With ``size_check`` the list of repeated keys is counted and broadcast when
-    bounded, so the (wide) rows are not shuffled for this join.
+    The list of repeated keys is broadcast under the ``broadcast`` policy (see
+    :mod:`changeflow.operators.sizing`), so the (wide) rows need not be shuffled
+    for this join.
     """
     group = [load_col, key] if load_col else [key]
     renamed = [f"_rk{i}" for i in range(len(group))]
     flags = repeated_keys(rows, key, load_col).select(
         *[F.col(c).alias(r) for c, r in zip(group, renamed)], F.lit(True).alias(REPEATED)
     )
-    if size_check:
-        flags = broadcast_if_bounded(flags)
+    flags = broadcast_side(flags, broadcast)
     cond = [F.col(c) == F.col(r) for c, r in zip(group, renamed)]
     joined = rows.join(flags, cond, "left")
     return joined.select(*rows.columns, F.coalesce(F.col(REPEATED), F.lit(False)).alias(REPEATED))

@@ -38,7 +38,7 @@ from changeflow.model import (
     FeedSpec,
 )
 from changeflow.operators.quarantine import REPEATED, mark_repeated
-from changeflow.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_bounded
+from changeflow.operators.sizing import CHECK, broadcast_side, is_bounded
 
 ACTION = "_action"
 PRE = "_pre"
@@ -66,7 +66,7 @@ def classify_loads(
     prior: DataFrame | None,
     feed: FeedSpec,
     load_col: str = "load_no",
-    size_check: bool = True,
+    broadcast: str = CHECK,
 ) -> Classified:
     """Classify the rows of one or more loads of ``feed`` against a prior state.
 
@@ -77,7 +77,7 @@ def classify_loads(
     """
     key = feed.key
     stored = _stored(feed)
-    marked = mark_repeated(rows, key, load_col, size_check=size_check)
+    marked = mark_repeated(rows, key, load_col, broadcast=broadcast)
     accepted = marked.where(~F.col(REPEATED)).drop(REPEATED)
     rejected = marked.where(F.col(REPEATED)).drop(REPEATED)
 
@@ -93,7 +93,7 @@ def classify_loads(
     )
     if prior is not None:
         keys = accepted.where(F.col(key).isNotNull()).select(F.col(key).alias("_pk")).distinct()
-        keys = broadcast_if_bounded(keys) if size_check else keys
+        keys = broadcast_side(keys, broadcast)
         matched = prior.join(keys, prior[key] == keys["_pk"], "left_semi")
         seq = seq.unionByName(
             matched.select(
@@ -157,13 +157,13 @@ def latest_per_key(changes: DataFrame, feed: FeedSpec, version_col: str = COMMIT
     return latest.unionByName(post.where(F.col(feed.key).isNull()).select(*stored))
 
 
-def next_snapshot(prior: DataFrame | None, changes: DataFrame, feed: FeedSpec) -> DataFrame:
+def next_snapshot(prior: DataFrame | None, changes: DataFrame, feed: FeedSpec, broadcast: str = CHECK) -> DataFrame:
     """Staging table after a change feed: prior rows of untouched keys + newest rows."""
     latest = latest_per_key(changes, feed)
     if prior is None:
         return latest
-    touched = broadcast_if_bounded(
-        changes.where(F.col(feed.key).isNotNull()).select(F.col(feed.key).alias("_tk")).distinct()
+    touched = broadcast_side(
+        changes.where(F.col(feed.key).isNotNull()).select(F.col(feed.key).alias("_tk")).distinct(), broadcast
     )
     kept = prior.join(touched, prior[feed.key] == touched["_tk"], "left_anti").select(*_stored(feed))
     return kept.unionByName(latest)
@@ -194,16 +194,16 @@ def fold_into_master(
     staged: dict[FeedSpec, DataFrame],
     key: str = "id",
     load_col: str = "load_no",
-    size_check: bool = True,
+    broadcast: str = CHECK,
 ) -> MasterFold:
     """Apply the staged changes (inserts and post-images) of several feeds, in load
     order, to the wide master; each feed compares and writes only its columns.
 
     ``staged[feed]`` has the feed's stored columns, ``_change_type`` and the load
-    in ``_commit_version``.  With ``size_check`` the changed keys are counted and
-    broadcast when bounded (cheap when the changes are stored); without it the
-    join strategy is left to adaptive execution, which avoids evaluating a
-    derived change set twice.
+    in ``_commit_version``.  The staged keys (and the changed keys, a subset) are
+    broadcast under the ``broadcast`` policy: ``check`` counts them (cheap when
+    the changes are stored), ``planner`` leaves the join to adaptive execution,
+    which avoids evaluating a derived change set twice.
     """
     mcols = master.columns
     lineage = LINEAGE_COLUMNS
@@ -231,7 +231,7 @@ def fold_into_master(
     keys = keyed.select(F.col("_k").alias("_mk")).distinct()
     # The changed keys are a subset of the staged keys, so one count bounds both
     # broadcasts below.
-    small = size_check and keys.limit(DEFAULT_MAX_BROADCAST_ROWS + 1).count() <= DEFAULT_MAX_BROADCAST_ROWS
+    small = is_bounded(keys, broadcast)
     if small:
         keys = F.broadcast(keys)
     current = master.join(keys, master[key] == keys["_mk"], "left_semi").select(

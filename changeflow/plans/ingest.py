@@ -49,6 +49,7 @@ from changeflow.model import (
 )
 from changeflow.operators import replay as R
 from changeflow.operators.batches import check_load_report
+from changeflow.operators.sizing import CHECK
 from changeflow.session import new_run_dir, read_table
 from changeflow.sources import feeds, files
 from changeflow.sources.changelog import KeyLog
@@ -92,6 +93,7 @@ class IngestRun:
         manifest: DataFrame,
         initial_master: DataFrame,
         key: str = "id",
+        broadcast: str = CHECK,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -101,6 +103,7 @@ class IngestRun:
         self.initial_master = initial_master
         self.master_schema = initial_master.schema
         self.key = key
+        self.broadcast = broadcast  # policy for the key lists derived from the batch
         self.key_log = KeyLog(spark, f"{self.root}/key_log", key)
 
     # -- run state ---------------------------------------------------------------
@@ -273,7 +276,8 @@ class IngestRun:
         for feed in self.feeds:
             step = f"stage.{feed.name}"
             if not self._done(last, step):
-                classified = R.classify_loads(self._stamped(feed, after, last), self.staging(feed, after), feed)
+                classified = R.classify_loads(self._stamped(feed, after, last), self.staging(feed, after), feed,
+                                              broadcast=self.broadcast)
                 _overwrite_partitions(R.change_feed(classified.accepted, feed), self._path(feed.name, "changes"),
                                       COMMIT_VERSION)
                 _overwrite_partitions(classified.rejected, self._path(feed.name, "quarantine"), LOAD_NO)
@@ -284,7 +288,8 @@ class IngestRun:
                 self._mark(last, step, stop_after)
             step = f"snapshot.{feed.name}"
             if not self._done(last, step):
-                snap = R.next_snapshot(self.staging(feed, after), self.changes(feed, after, last), feed)
+                snap = R.next_snapshot(self.staging(feed, after), self.changes(feed, after, last), feed,
+                                       broadcast=self.broadcast)
                 snap.write.mode("overwrite").parquet(self._path(feed.name, "snapshot", f"v={last}"))
                 self._mark(last, step, stop_after)
 
@@ -293,7 +298,7 @@ class IngestRun:
             for f in self.feeds
         }
         if not self._done(last, "master"):
-            fold = R.fold_into_master(self.master(after), staged, self.key)
+            fold = R.fold_into_master(self.master(after), staged, self.key, broadcast=self.broadcast)
             fold.master.write.mode("overwrite").parquet(self._path("master", "snapshot", f"v={last}"))
             _overwrite_partitions(fold.changes, self._path("master", "changes"), LOAD_NO)
             self._mark(last, "master", stop_after)

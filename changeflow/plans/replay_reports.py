@@ -27,6 +27,7 @@ from changeflow.model import (
     master_schema,
 )
 from changeflow.operators import replay as R
+from changeflow.operators.sizing import PLANNER
 from changeflow.session import read_table
 from changeflow.sources import feeds
 
@@ -107,7 +108,7 @@ def _fold_all(spark: SparkSession, data_dir: str, master: DataFrame | None = Non
         staged[feed] = R.change_feed(classified.accepted, feed, with_preimages=False)
     if master is None:
         master = read_table(spark, data_dir, "emp_master").select(*master_schema().fieldNames())
-    return R.fold_into_master(master, staged, size_check=False)
+    return R.fold_into_master(master, staged, broadcast=PLANNER)
 
 
 def master_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
