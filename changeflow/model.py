@@ -8,7 +8,7 @@ lineage.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -30,6 +30,7 @@ UPDATE_PREIMAGE = "update_preimage"
 UPDATE_POSTIMAGE = "update_postimage"
 DELETE = "delete"
 
+
 @dataclass(frozen=True)
 class FeedSpec:
     """A keyed feed: its name, key column and declared business schema."""
@@ -37,7 +38,6 @@ class FeedSpec:
     name: str
     schema: T.StructType
     key: str = "id"
-    tags: tuple = field(default=())
 
     @property
     def columns(self) -> list[str]:
@@ -53,13 +53,12 @@ class FeedSpec:
         """Business schema plus lineage: the shape of the feed's staging table."""
         return decorate(self.schema)
 
-    def ddl(self) -> str:
-        return self.schema.simpleString()
 
 def decorate(schema: T.StructType) -> T.StructType:
     """Append the lineage columns to a business schema, unless already present."""
     return union_schemas(schema, T.StructType(LINEAGE_FIELDS))
 
+
 def union_schemas(*schemas: T.StructType) -> T.StructType:
     """Ordered union on column name, ignoring case; the first definition wins."""
     seen: set[str] = set()
@@ -72,6 +71,7 @@ def union_schemas(*schemas: T.StructType) -> T.StructType:
             out.append(T.StructField(f.name, f.dataType, True, f.metadata))
     return T.StructType(out)
 
+
 _TYPES = {
     "string": T.StringType(),
     "int": T.IntegerType(),
@@ -102,18 +102,22 @@ LOCATION_FEED = FeedSpec(
 )
 FEEDS = {ENTITY_FEED.name: ENTITY_FEED, LOCATION_FEED.name: LOCATION_FEED}
 
+
 # Stored table names used by the employee jobs.
 MASTER_TABLE = "emp_global"
 KEY_LOG_TABLE = "emp_cdc"
 
+
 def master_schema(feeds=(ENTITY_FEED, LOCATION_FEED)) -> T.StructType:
     """The wide master: ordered first-wins union of the feeds, then lineage."""
     return decorate(union_schemas(*[f.schema for f in feeds]))
 
+
 def key_log_schema(key: str = "id") -> T.StructType:
     """The key log stores only the key and the lineage of each change."""
     return T.StructType([T.StructField(key, T.StringType(), True)] + LINEAGE_FIELDS)
 
+
 def type_name(dt: T.DataType) -> str:
     """Short SQL name of a type: string, int, double, timestamp, boolean, ..."""
     return dt.simpleString()

@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.lineage import stamp_lineage
 from changeflow.model import (
-    CHANGE_TYPE,
     COMMIT_TIMESTAMP,
-    COMMIT_VERSION,
     ENTITY_FEED,
     EVENT_ID,
     GROUP_ID,

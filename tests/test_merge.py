@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from changeflow.model import FeedSpec, schema_of
 from changeflow.operators import merge as M
