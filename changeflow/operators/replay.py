@@ -38,7 +38,7 @@ from changeflow.model import (
     FeedSpec,
 )
 from changeflow.operators.quarantine import REPEATED, mark_repeated
-from changeflow.operators.sizing import CHECK, broadcast_side, is_bounded
+from changeflow.operators.sizing import BOUNDED, CHECK, PLANNER, broadcast_side, is_bounded
 
 ACTION = "_action"
 PRE = "_pre"
@@ -189,26 +189,31 @@ class MasterFold:
     last_change: DataFrame  # id, load_no, feed of the last load that changed each master row
 
 
-def fold_into_master(
+def flag_master_changes(
     master: DataFrame,
     staged: dict[FeedSpec, DataFrame],
     key: str = "id",
-    load_col: str = "load_no",
     broadcast: str = CHECK,
-) -> MasterFold:
-    """Apply the staged changes (inserts and post-images) of several feeds, in load
-    order, to the wide master; each feed compares and writes only its columns.
+) -> DataFrame:
+    """One row per staged change (inserts and post-images of several feeds) with
+    what it does to the wide master, in load order.
+
+    Columns: ``_k`` (key), ``_load``, ``_feed``, ``_stg`` (staging change type),
+    ``_vals`` (the master's value columns, the other feeds' columns NULL),
+    ``_lin`` (lineage), ``_m`` (the stored master row, NULL when the key has
+    none), ``_creates`` (the change inserts the master row) and ``_mc`` (the
+    change alters the master).  NULL-key changes always insert a new row.
 
     ``staged[feed]`` has the feed's stored columns, ``_change_type`` and the load
-    in ``_commit_version``.  The staged keys (and the changed keys, a subset) are
-    broadcast under the ``broadcast`` policy: ``check`` counts them (cheap when
-    the changes are stored), ``planner`` leaves the join to adaptive execution,
-    which avoids evaluating a derived change set twice.
+    in ``_commit_version``.  The staged keys are broadcast under the
+    ``broadcast`` policy: ``check`` counts them (cheap when the changes are
+    stored), ``planner`` leaves the join to adaptive execution, which avoids
+    evaluating a derived change set twice.
     """
     mcols = master.columns
-    lineage = LINEAGE_COLUMNS
-    value_cols = [c for c in mcols if c != key and c not in lineage]
+    value_cols = [c for c in mcols if c != key and c not in LINEAGE_COLUMNS]
     mtypes = {f.name: f.dataType for f in master.schema.fields}
+    master_row = _nullable(master.select(F.struct(*mcols).alias("_m")).schema["_m"].dataType)
 
     parts = []
     for feed, rows in staged.items():
@@ -220,7 +225,7 @@ def fold_into_master(
             rows.select(
                 F.col(key).alias("_k"), F.col(COMMIT_VERSION).cast("bigint").alias("_load"),
                 F.lit(feed.name).alias("_feed"), F.col(CHANGE_TYPE).alias("_stg"), vals.alias("_vals"),
-                F.struct(*lineage).alias("_lin"),
+                F.struct(*LINEAGE_COLUMNS).alias("_lin"),
             )
         )
     changes = parts[0]
@@ -228,16 +233,11 @@ def fold_into_master(
         changes = changes.unionByName(p)
 
     keyed = changes.where(F.col("_k").isNotNull())
-    keys = keyed.select(F.col("_k").alias("_mk")).distinct()
-    # The changed keys are a subset of the staged keys, so one count bounds both
-    # broadcasts below.
-    small = is_bounded(keys, broadcast)
-    if small:
-        keys = F.broadcast(keys)
+    keys = broadcast_side(keyed.select(F.col("_k").alias("_mk")).distinct(), broadcast)
     current = master.join(keys, master[key] == keys["_mk"], "left_semi").select(
-        F.col(key).alias("_mk"), F.struct(*mcols).alias("_m")
+        F.col(key).alias("_mk"), F.struct(*mcols).cast(master_row).alias("_m")
     )
-    joined = keyed.join(current, F.col("_k") == F.col("_mk"), "left")
+    joined = keyed.join(current, F.col("_k") == F.col("_mk"), "left").drop("_mk")
 
     w = Window.partitionBy("_k").orderBy("_load")
     first = F.row_number().over(w) == 1
@@ -252,44 +252,63 @@ def fold_into_master(
                    else differs.when(F.col("_feed") == feed.name, cmp))
     creates = F.col("_m").isNull() & first
     master_changed = creates | (F.col("_stg") == UPDATE_POSTIMAGE) | ((F.col("_stg") == INSERT) & differs)
-    flagged = joined.select(
-        "*", creates.alias("_creates"), master_changed.alias("_mc")
+    flagged = joined.select("*", creates.alias("_creates"), master_changed.alias("_mc"))
+    null_rows = changes.where(F.col("_k").isNull()).select(
+        "*", F.lit(None).cast(master_row).alias("_m"), F.lit(True).alias("_creates"), F.lit(True).alias("_mc")
     )
+    return flagged.unionByName(null_rows)
+
 
-    # Final row per changed key: each column from the last load that changed it,
-    # else from the stored master row; lineage from the last change overall.
+def apply_master_flags(
+    master: DataFrame,
+    flagged: DataFrame,
+    feed_specs: list[FeedSpec],
+    key: str = "id",
+    load_col: str = "load_no",
+    broadcast_changed: bool = False,
+) -> MasterFold:
+    """The master after the flagged changes, the rows each load changed, and the
+    last change per key.  Each value column comes from the last change that
+    altered it, else from the stored row; lineage from the last change overall.
+    ``broadcast_changed`` broadcasts the changed keys (when the caller proved
+    them bounded) for the anti join that keeps untouched master rows.
+    """
+    mcols = master.columns
+    value_cols = [c for c in mcols if c != key and c not in LINEAGE_COLUMNS]
+    mtypes = {f.name: f.dataType for f in master.schema.fields}
+
+    keyed = flagged.where(F.col("_k").isNotNull())
     aggs = [F.first("_m", ignorenulls=True).alias("_m")]
     for c in value_cols:
-        owners = [f.name for f in staged if c.lower() in {v.lower() for v in f.value_columns}]
+        owners = [f.name for f in feed_specs if c.lower() in {v.lower() for v in f.value_columns}]
         if owners:
             pick = F.when(F.col("_mc") & F.col("_feed").isin(*owners), F.struct("_load", F.col("_vals")[c].alias("v")))
             aggs.append(F.max(pick).alias(f"_c_{c}"))
     aggs.append(F.max(F.when(F.col("_mc"), F.struct("_load", "_lin", "_feed"))).alias("_last"))
-    final = flagged.groupBy("_k").agg(*aggs).where(F.col("_last").isNotNull())
+    final = keyed.groupBy("_k").agg(*aggs).where(F.col("_last").isNotNull())
 
     out_cols = []
     for c in mcols:
         if c == key:
             out_cols.append(F.col("_k").alias(key))
-        elif c in lineage:
+        elif c in LINEAGE_COLUMNS:
             out_cols.append(F.col("_last")["_lin"][c].alias(c))
         elif f"_c_{c}" in final.columns:
-            out_cols.append(
-                F.when(F.col(f"_c_{c}").isNotNull(), F.col(f"_c_{c}")["v"]).otherwise(F.col("_m")[c]).cast(mtypes[c]).alias(c)
-            )
+            value = F.when(F.col(f"_c_{c}").isNotNull(), F.col(f"_c_{c}")["v"]).otherwise(F.col("_m")[c])
+            out_cols.append(value.cast(mtypes[c]).alias(c))
         else:
             out_cols.append(F.col("_m")[c].alias(c))
     updated = final.select(*out_cols)
 
-    null_rows = changes.where(F.col("_k").isNull())
-    null_inserts = null_rows.select(
+    null_inserts = flagged.where(F.col("_k").isNull()).select(
         *[
-            (F.lit(None).cast(mtypes[c]) if c == key else F.col("_lin")[c] if c in lineage else F.col("_vals")[c]).alias(c)
+            (F.lit(None).cast(mtypes[c]) if c == key else F.col("_lin")[c] if c in LINEAGE_COLUMNS
+             else F.col("_vals")[c]).alias(c)
             for c in mcols
         ]
     )
     changed_keys = final.select(F.col("_k").alias("_ck"))
-    if small:
+    if broadcast_changed:
         changed_keys = F.broadcast(changed_keys)
     kept = master.join(changed_keys, master[key] == changed_keys["_ck"], "left_anti")
     new_master = kept.unionByName(updated).unionByName(null_inserts)
@@ -297,8 +316,35 @@ def fold_into_master(
     master_changes = flagged.where(F.col("_mc")).select(
         F.col("_load").alias(load_col), F.col("_k").alias(key),
         F.when(F.col("_creates"), F.lit("insert")).otherwise(F.lit("update")).alias(CHANGE_TYPE),
-    ).unionByName(null_rows.select(F.col("_load").alias(load_col), F.col("_k").alias(key), F.lit("insert").alias(CHANGE_TYPE)))
+    )
     last_change = final.select(
         F.col("_k").alias(key), F.col("_last")["_load"].alias(load_col), F.col("_last")["_feed"].alias("feed")
     )
     return MasterFold(new_master, master_changes, last_change)
+
+
+def fold_into_master(
+    master: DataFrame,
+    staged: dict[FeedSpec, DataFrame],
+    key: str = "id",
+    load_col: str = "load_no",
+    broadcast: str = CHECK,
+) -> MasterFold:
+    """Apply the staged changes (inserts and post-images) of several feeds, in load
+    order, to the wide master; each feed compares and writes only its columns.
+
+    The changed keys are a subset of the staged keys, so one size check covers
+    both broadcasts.
+    """
+    small = is_bounded(staged_keys(staged, key), broadcast)
+    flagged = flag_master_changes(master, staged, key, BOUNDED if small else PLANNER)
+    return apply_master_flags(master, flagged, list(staged), key, load_col, broadcast_changed=small)
+
+
+def staged_keys(staged: dict[FeedSpec, DataFrame], key: str = "id") -> DataFrame:
+    """Distinct non-NULL keys of the staged changes of all feeds."""
+    parts = [rows.select(F.col(key).alias("_sk")) for rows in staged.values()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.where(F.col("_sk").isNotNull()).distinct()

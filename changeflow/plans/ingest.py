@@ -10,6 +10,7 @@ A run keeps its state under one folder (on the cluster's shared storage)::
     <root>/<feed>/quarantine/load_no=N/        rows set aside for repeated keys
     <root>/<feed>/counts/load_no=N/            insert/update/unchanged/rejected counts
     <root>/<feed>/snapshot/v=N/                staging table after load N
+    <root>/master/flags/v=N/                   each staged change and what it does to the master
     <root>/master/snapshot/v=N/                master after load N
     <root>/master/changes/load_no=N/           master rows each load changed
     <root>/key_log/_commit_version=N/          changed keys, one version per load
@@ -49,7 +50,7 @@ from changeflow.model import (
 )
 from changeflow.operators import replay as R
 from changeflow.operators.batches import check_load_report
-from changeflow.operators.sizing import CHECK
+from changeflow.operators.sizing import BOUNDED, CHECK, PLANNER, is_bounded
 from changeflow.session import new_run_dir, read_table
 from changeflow.sources import feeds, files
 from changeflow.sources.changelog import KeyLog
@@ -297,8 +298,15 @@ class IngestRun:
             f: self.changes(f, after, last).where(F.col(CHANGE_TYPE).isin(INSERT, UPDATE_POSTIMAGE))
             for f in self.feeds
         }
+        flags_path = self._path("master", "flags", f"v={last}")
+        small = is_bounded(R.staged_keys(staged, self.key), self.broadcast)
+        flagged = R.flag_master_changes(self.master(after), staged, self.key, BOUNDED if small else PLANNER)
+        if not self._done(last, "master_flags"):
+            flagged.write.mode("overwrite").parquet(flags_path)
+            self._mark(last, "master_flags", stop_after)
         if not self._done(last, "master"):
-            fold = R.fold_into_master(self.master(after), staged, self.key, broadcast=self.broadcast)
+            stored = self.spark.read.schema(flagged.schema).parquet(flags_path)
+            fold = R.apply_master_flags(self.master(after), stored, self.feeds, self.key, broadcast_changed=small)
             fold.master.write.mode("overwrite").parquet(self._path("master", "snapshot", f"v={last}"))
             _overwrite_partitions(fold.changes, self._path("master", "changes"), LOAD_NO)
             self._mark(last, "master", stop_after)

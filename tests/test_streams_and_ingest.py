@@ -78,7 +78,7 @@ def test_publish_error_names_the_topic(spark):
         FailingSink(spark).publish(spark.range(1).selectExpr("'x' AS value"), "t")
 
 
-@pytest.mark.parametrize("stop_after", ["stage.emp", "snapshot.emp", "master", "key_log"])
+@pytest.mark.parametrize("stop_after", ["stage.emp", "snapshot.emp", "master_flags", "master", "key_log"])
 def test_rerun_after_stop_finishes_the_load(spark, sf001, stop_after):
     def run_for(root):
         rows = {f.name: feeds.feed_table(spark, sf001, f) for f in (ENTITY_FEED, LOCATION_FEED)}
