@@ -100,15 +100,46 @@ def top_churn_keys(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     return ranked.select(F.col("rank").cast("int"), "id", "n_updates")
 
 
-def _fold_all(spark: SparkSession, data_dir: str, master: DataFrame | None = None) -> R.MasterFold:
+def _staged_all(spark: SparkSession, data_dir: str) -> dict:
+    """Staged changes (inserts and post-images) of both feeds over the full replay."""
     token = uuid.uuid4().hex
     staged = {}
     for feed in (ENTITY_FEED, LOCATION_FEED):
         classified = R.classify_loads(stamped_rows(spark, data_dir, feed, token), None, feed)
         staged[feed] = R.change_feed(classified.accepted, feed, with_preimages=False)
-    if master is None:
-        master = read_table(spark, data_dir, "emp_master").select(*master_schema().fieldNames())
-    return R.fold_into_master(master, staged, broadcast=PLANNER)
+    return staged
+
+
+def _master(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "emp_master").select(*master_schema().fieldNames())
+
+
+def _fold_all(spark: SparkSession, data_dir: str) -> R.MasterFold:
+    return R.fold_into_master(_master(spark, data_dir), _staged_all(spark, data_dir), broadcast=PLANNER)
+
+
+def master_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per non-NULL key: how many loads changed its master row, the first and last
+    of them, and all of them in order (at most one entry per load)."""
+    flagged = R.flag_master_changes(_master(spark, data_dir), _staged_all(spark, data_dir), broadcast=PLANNER)
+    changes = flagged.where(F.col("_mc") & F.col("_k").isNotNull())
+    return changes.groupBy(F.col("_k").alias("id")).agg(
+        F.count(F.lit(1)).alias("n_changes"),
+        F.min("_load").alias("first_load"),
+        F.max("_load").alias("last_load"),
+        F.sort_array(F.collect_list("_load")).alias("loads"),
+    )
+
+
+def silent_changes_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load: staged changes, master rows it changed, and staged changes that
+    left the master as it was (still logged, so still published)."""
+    flagged = R.flag_master_changes(_master(spark, data_dir), _staged_all(spark, data_dir), broadcast=PLANNER)
+    return flagged.groupBy(F.col("_load").alias(feeds.LOAD_NO), F.col("_feed").alias("feed")).agg(
+        F.count(F.lit(1)).alias("n_staged"),
+        F.count_if(F.col("_mc")).alias("n_master_changed"),
+        F.count_if(~F.col("_mc")).alias("n_silent"),
+    )
 
 
 def master_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,3 +278,19 @@ MASTER_LINEAGE_AUDIT_SQL = _MASTER_FOLD_SQL + """
 )
 SELECT ids.id, last.load_no, last.feed FROM ids LEFT JOIN last ON ids.id = last.id
 """
+
+MASTER_ROW_HISTORY_SQL = _MASTER_FOLD_SQL + """
+SELECT id, count(*) AS n_changes, min(load_no) AS first_load, max(load_no) AS last_load,
+       list_sort(list(load_no)) AS loads
+FROM mc GROUP BY id
+"""
+
+SILENT_CHANGES_PER_LOAD_SQL = _MASTER_FOLD_SQL + """
+, flags AS (
+  SELECT load_no, feed, creates OR stg = 'update' OR differs AS changed FROM j
+  UNION ALL SELECT load_no, feed, true FROM c WHERE id IS NULL
+)
+SELECT load_no, feed, count(*) AS n_staged, count(*) FILTER (WHERE changed) AS n_master_changed,
+       count(*) FILTER (WHERE NOT changed) AS n_silent
+FROM flags GROUP BY load_no, feed
+"""

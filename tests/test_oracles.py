@@ -36,6 +36,8 @@ CASES = [
     (replay_reports.master_rebuild_from_staging, replay_reports.MASTER_REBUILD_FROM_STAGING_SQL),
     (replay_reports.master_change_capture, replay_reports.MASTER_CHANGE_CAPTURE_SQL),
     (replay_reports.master_lineage_audit, replay_reports.MASTER_LINEAGE_AUDIT_SQL),
+    (replay_reports.master_row_history, replay_reports.MASTER_ROW_HISTORY_SQL),
+    (replay_reports.silent_changes_per_load, replay_reports.SILENT_CHANGES_PER_LOAD_SQL),
     (single_load.merge_rerun_no_change, single_load.MERGE_RERUN_NO_CHANGE_SQL),
     (feed_files.csv_header_check, feed_files.CSV_HEADER_CHECK_SQL),
     (tables.table_snapshot_scan, tables.TABLE_SNAPSHOT_SCAN_SQL),

@@ -56,6 +56,22 @@ def test_final_master_and_staging(spark, case):
     assert got == exp
 
 
+def test_master_history_and_silent_changes(spark, case):
+    data_dir, ref = case
+    per_key: dict = {}
+    for load_no, key, _ in ref["master_changes"]:
+        if key is not None:
+            per_key.setdefault(key, []).append(load_no)
+    got = {r.id: list(r.loads) for r in RR.master_row_history(spark, data_dir).collect()}
+    assert got == {k: sorted(v) for k, v in per_key.items()}
+    silent = {(r.load_no, r.feed): (r.n_staged, r.n_master_changed) for r in
+              RR.silent_changes_per_load(spark, data_dir).collect()}
+    staged = Counter((n, f) for n, f, _, _ in ref["staged"])
+    changed = Counter(n for n, _, _ in ref["master_changes"])
+    assert {k: v[0] for k, v in silent.items()} == dict(staged)
+    assert {k[0]: v[1] for k, v in silent.items() if v[1]} == dict(changed)
+
+
 def test_changes_rebuild_staging(spark, sf001):
     """Applying the change feed in version order to an empty table gives the staging table."""
     changes = RR.changes_per_load(spark, sf001)
