@@ -65,10 +65,3 @@ def changed(left: list[Column], right: list[Column], types: list[T.DataType] | N
     A table with no value columns never changes (the test is ``false``).
     """
     return ~equivalent(left, right, types)
-
-
-def struct_equivalent(a: Column, b: Column, dtype: T.StructType) -> Column:
-    """Equivalence of two structs of the same type, field by field."""
-    return equivalent(
-        [a[f.name] for f in dtype.fields], [b[f.name] for f in dtype.fields], [f.dataType for f in dtype.fields]
-    )

@@ -1,9 +1,11 @@
 """Lineage: which load (group_id) and which row (event_id) produced a stored row.
 
-Every load gets one group id: the configured one, else a newly generated id
-shared by all of its rows.  Every row gets its own new event id.  Both are
-random UUIDs, so a stamped batch must be written once and everything else
-derived from that copy; re-evaluating the stamp would produce new ids.
+Every load gets one group id: the configured one, else a generated id shared
+by all of its rows.  Generated group ids are derived from a run token and the
+load number, so they stay one id per load however often the plan is
+evaluated, and a rerun with the same token reproduces them.  Every row gets
+its own new random event id; a stamped batch is therefore written once and
+everything else is derived from that copy.
 """
 
 from __future__ import annotations
@@ -19,36 +21,17 @@ def new_id() -> Column:
     return F.expr("uuid()")
 
 
-def resolve_group_ids(loads: DataFrame, group_col: str = GROUP_ID) -> DataFrame:
-    """Give every load its configured group id, or a new one when none is set."""
-    return loads.withColumn(group_col, F.coalesce(F.col(group_col), new_id()))
-
-
 def stamp_lineage(rows: DataFrame, group_id: Column | str) -> DataFrame:
     """Add ``group_id`` (one value per load) and a fresh ``event_id`` per row."""
     group = F.lit(group_id) if isinstance(group_id, str) else group_id
     return rows.withColumns({GROUP_ID: group, EVENT_ID: new_id()})
 
 
-def stamp_loads(rows: DataFrame, loads: DataFrame, load_col: str = "load_no") -> DataFrame:
-    """Stamp rows of many loads: group id from the (resolved) manifest, event id per row.
-
-    ``loads`` must already carry a non-NULL group id per load (see
-    :func:`resolve_group_ids`) and should be a stored copy, so that the same
-    id is seen by every consumer.
-    """
-    manifest = loads.select(F.col(load_col), F.col(GROUP_ID))
-    return rows.join(manifest, load_col, "left").withColumn(EVENT_ID, new_id()).select(
-        *rows.columns, GROUP_ID, EVENT_ID
-    )
-
-
 def derived_id(token: str, *cols: Column | str) -> Column:
     """A UUID-formatted id derived from a run token and column values.
 
     Unlike :func:`new_id`, it gives the same value every time the plan is
-    evaluated, so a generated group id stays one id per load however often
-    the load's rows are read, and a rerun with the same token reproduces it.
+    evaluated.
     """
     parts = [F.lit(token)] + [(F.col(c) if isinstance(c, str) else c).cast("string") for c in cols]
     h = F.sha2(F.concat_ws("\u001f", *parts), 256)

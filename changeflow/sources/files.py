@@ -20,11 +20,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def has_data(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a completed write (a ``_SUCCESS`` marker)."""
-    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a marker or a properties file), replacing it."""
     fs, p = _fs(spark, path)

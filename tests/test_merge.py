@@ -120,3 +120,21 @@ def test_hot_key_split_join_equals_plain_join(spark):
         split = join_unique_with_hot_keys(big, unique, "k", "u", how, min_rows=10)
         plain = big.join(unique, big["k"] == unique["u"], how)
         assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+
+
+def test_key_only_table_never_changes(spark):
+    feed = FeedSpec("keys", schema_of("id string"))
+    target = spark.createDataFrame([("1", "g", "e")], "id string, group_id string, event_id string")
+    source = spark.createDataFrame([("1", "h", "f"), ("2", "h", "f2")], "id string, group_id string, event_id string")
+    rows = M.match_source(target, source, "id", feed.value_columns).select(F.col("_s.id").alias("id"), "_action")
+    assert {r.id: r._action for r in rows.collect()} == {"1": "unchanged", "2": "insert"}
+
+
+def test_maps_compare_by_entries(spark):
+    schema = "id string, m map<string,int>, s struct<inner: map<string,int>>, group_id string, event_id string"
+    target = spark.createDataFrame([("1", {"a": 1, "b": 2}, ({"x": 1},), "g", "e"),
+                                    ("2", {"a": 1}, ({"x": 1},), "g", "e")], schema)
+    source = spark.createDataFrame([("1", {"b": 2, "a": 1}, ({"x": 1},), "h", "f"),
+                                    ("2", {"a": 2}, ({"x": 1},), "h", "f")], schema)
+    rows = M.match_source(target, source, "id", ["m", "s"]).select(F.col("_s.id").alias("id"), "_action")
+    assert {r.id: r._action for r in rows.collect()} == {"1": "unchanged", "2": "update"}
