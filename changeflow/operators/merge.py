@@ -95,30 +95,41 @@ def written_rows(joined: DataFrame, out_schema: T.StructType, write_cols: list[s
     return joined.where(_is_written(F.col(ACTION))).select(*cols)
 
 
+def apply_classified(
+    target: DataFrame,
+    joined: DataFrame,
+    key: str,
+    write_cols: list[str],
+    broadcast: str = CHECK,
+) -> DataFrame:
+    """The target after a classified batch (see :func:`match_source`).
+
+    ``write_cols`` are taken from the source on insert and update; the target's
+    other columns are kept on update and are NULL on insert.  The result is
+    ``target ANTI JOIN updated keys`` plus the written rows; the updated keys
+    are a subset of the batch's keys and are broadcast under ``broadcast``.
+    """
+    written = written_rows(joined, target.schema, write_cols)
+    updated = broadcast_side(joined.where(F.col(ACTION) == UPDATED).select(F.col(SRC)[key].alias("_uk")), broadcast)
+    kept = target.join(updated, target[key] == updated["_uk"], "left_anti")
+    return kept.unionByName(written)
+
+
 def upsert(
     target: DataFrame,
     source: DataFrame,
     key: str,
     compare_cols: list[str],
     write_cols: list[str] | None = None,
-    joined: DataFrame | None = None,
+    broadcast: str = CHECK,
 ) -> DataFrame:
     """Insert new keys, update matched rows whose compared columns changed, keep the rest.
 
     ``write_cols`` (default: every source column) are taken from the source on
-    insert and update; the target's other columns are kept on update and are
-    NULL on insert.  Source columns outside the target are dropped.  The result
-    is ``target ANTI JOIN updated keys`` plus the written rows, which lets a
-    bounded change set be broadcast against a large target.
+    insert and update.  Source columns outside the target are dropped.
     """
-    if write_cols is None:
-        write_cols = source.columns
-    if joined is None:
-        joined = match_source(target, source, key, compare_cols)
-    written = written_rows(joined, target.schema, write_cols)
-    updated = joined.where(F.col(ACTION) == UPDATED).select(F.col(SRC)[key].alias("_uk"))
-    kept = target.join(updated, target[key] == updated["_uk"], "left_anti")
-    return kept.unionByName(written)
+    joined = match_source(target, source, key, compare_cols, broadcast)
+    return apply_classified(target, joined, key, write_cols or source.columns, broadcast)
 
 
 def change_rows(
@@ -160,17 +171,19 @@ def keep_change_types(changes: DataFrame, types=(INSERT, UPDATE_POSTIMAGE, DELET
     return changes.where(F.col(CHANGE_TYPE).isin(*types))
 
 
-def apply_changes(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def apply_changes(snapshot: DataFrame, changes: DataFrame, key: str, broadcast: str = CHECK) -> DataFrame:
     """Apply one version's filtered change feed to an older snapshot.
 
     Rows whose key has an ``update_postimage`` are replaced, ``insert`` rows are
     added (NULL-key inserts as new rows), ``delete`` rows remove their key and
     everything else is kept.  The changes of one version hold at most one row
     per non-NULL key.  Written as anti join + union so that a small change set
-    can be broadcast against a large snapshot.
+    is broadcast (under ``broadcast``) against a large snapshot.
     """
     cols = snapshot.columns
-    touched = changes.where(F.col(key).isNotNull()).select(F.col(key).alias("_ck")).distinct()
+    touched = broadcast_side(
+        changes.where(F.col(key).isNotNull()).select(F.col(key).alias("_ck")).distinct(), broadcast
+    )
     kept = snapshot.join(touched, snapshot[key] == touched["_ck"], "left_anti")
     added = changes.where(F.col(CHANGE_TYPE).isin(INSERT, UPDATE_POSTIMAGE)).select(*cols)
     return kept.unionByName(added)

@@ -53,9 +53,9 @@ def mark_repeated(rows: DataFrame, key: str = "id", load_col: str | None = "load
     return joined.select(*rows.columns, F.coalesce(F.col(REPEATED), F.lit(False)).alias(REPEATED))
 
 
-def split_repeated(rows: DataFrame, key: str = "id", load_col: str | None = "load_no"):
+def split_repeated(rows: DataFrame, key: str = "id", load_col: str | None = "load_no", broadcast: str = CHECK):
     """Return (accepted, quarantined) rows; each keeps the input's columns."""
-    marked = mark_repeated(rows, key, load_col)
+    marked = mark_repeated(rows, key, load_col, broadcast)
     accepted = marked.where(~F.col(REPEATED)).drop(REPEATED)
     quarantined = marked.where(F.col(REPEATED)).drop(REPEATED)
     return accepted, quarantined

@@ -25,6 +25,7 @@ from changeflow.model import (
 )
 from changeflow.operators import merge as M
 from changeflow.operators.quarantine import split_repeated
+from changeflow.operators.sizing import BOUNDED, CHECK, DEFAULT_MAX_BROADCAST_ROWS
 from changeflow.session import read_table
 from changeflow.sources import feeds
 
@@ -54,20 +55,29 @@ def stamped_load(spark: SparkSession, data_dir: str, feed: FeedSpec, load_no: in
     return stamp_lineage(rows, group_id_for(spark, data_dir, load_no))
 
 
-def accepted_and_rejected(spark: SparkSession, data_dir: str, feed: FeedSpec, load_no: int):
+def load_policy(spark: SparkSession, data_dir: str, feed: FeedSpec, load_no: int) -> str:
+    """Broadcast policy for key lists derived from one load: its row count, checked
+    once, bounds every such list."""
+    n = feeds.one_load(spark, data_dir, feed, load_no).limit(DEFAULT_MAX_BROADCAST_ROWS + 1).count()
+    return BOUNDED if n <= DEFAULT_MAX_BROADCAST_ROWS else CHECK
+
+
+def accepted_and_rejected(spark: SparkSession, data_dir: str, feed: FeedSpec, load_no: int, broadcast: str = CHECK):
     """(accepted rows with lineage, rejected rows) of one load."""
     stamped = stamped_load(spark, data_dir, feed, load_no)
-    accepted, rejected = split_repeated(stamped, feed.key, load_col=None)
+    accepted, rejected = split_repeated(stamped, feed.key, load_col=None, broadcast=broadcast)
     return accepted.select(*feed.columns, *LINEAGE_COLUMNS), rejected
 
 
-def classify_load(spark: SparkSession, data_dir: str, feed: FeedSpec, load_no: int | None = None):
-    """(target, joined, rejected) for one load of ``feed`` against the master."""
+def classify_load(spark: SparkSession, data_dir: str, feed: FeedSpec, load_no: int | None = None,
+                  target: DataFrame | None = None):
+    """(target, joined, rejected, load_no, policy) for one load of ``feed`` against the master."""
     load_no = resolve_load(spark, data_dir, feed, load_no)
-    target = feed_target(spark, data_dir, feed)
-    accepted, rejected = accepted_and_rejected(spark, data_dir, feed, load_no)
-    joined = M.match_source(target, accepted, feed.key, feed.value_columns)
-    return target, joined, rejected, load_no
+    policy = load_policy(spark, data_dir, feed, load_no)
+    target = feed_target(spark, data_dir, feed) if target is None else target
+    accepted, rejected = accepted_and_rejected(spark, data_dir, feed, load_no, policy)
+    joined = M.match_source(target, accepted, feed.key, feed.value_columns, policy)
+    return target, joined, rejected, load_no, policy
 
 
 def entry_change_summary(spark: SparkSession, data_dir: str, load_no: int | None = None) -> DataFrame:
@@ -76,13 +86,13 @@ def entry_change_summary(spark: SparkSession, data_dir: str, load_no: int | None
     insert + update + unchanged + rejected = rows of the load; retained counts
     master rows the load leaves untouched.
     """
-    target, joined, rejected, _ = classify_load(spark, data_dir, ENTITY_FEED, load_no)
+    target, joined, rejected, _, _ = classify_load(spark, data_dir, ENTITY_FEED, load_no)
     return M.action_counts(joined, target, rejected)
 
 
 def row_changed(spark: SparkSession, data_dir: str, load_no: int | None = None) -> DataFrame:
     """For each accepted source key that matches the master: did a business column change?"""
-    _, joined, _, _ = classify_load(spark, data_dir, ENTITY_FEED, load_no)
+    _, joined, _, _, _ = classify_load(spark, data_dir, ENTITY_FEED, load_no)
     return joined.where(F.col(M.TGT).isNotNull()).select(
         F.col(M.SRC)["id"].alias("id"), (F.col(M.ACTION) == M.UPDATED).alias("changed")
     )
@@ -90,14 +100,13 @@ def row_changed(spark: SparkSession, data_dir: str, load_no: int | None = None)
 
 def merge_upsert(spark: SparkSession, data_dir: str, load_no: int | None = None) -> DataFrame:
     """The entity table (master's id, entity columns, lineage) after upserting one load."""
-    target, joined, _, _ = classify_load(spark, data_dir, ENTITY_FEED, load_no)
-    return M.upsert(target, None, ENTITY_FEED.key, ENTITY_FEED.value_columns,
-                    write_cols=target.columns, joined=joined)
+    target, joined, _, _, policy = classify_load(spark, data_dir, ENTITY_FEED, load_no)
+    return M.apply_classified(target, joined, ENTITY_FEED.key, target.columns, policy)
 
 
 def merge_change_capture(spark: SparkSession, data_dir: str, load_no: int | None = None) -> DataFrame:
     """The change feed of one entity upsert: inserts and update pre/post images."""
-    target, joined, _, load_no = classify_load(spark, data_dir, ENTITY_FEED, load_no)
+    target, joined, _, load_no, _ = classify_load(spark, data_dir, ENTITY_FEED, load_no)
     return M.change_rows(joined, target.schema, load_no)
 
 
@@ -110,21 +119,17 @@ def change_type_filter(spark: SparkSession, data_dir: str, load_no: int | None =
 def apply_changes_to_snapshot(spark: SparkSession, data_dir: str, load_no: int | None = None) -> DataFrame:
     """Rebuild the post-load entity snapshot from the old snapshot and the stored
     change feed, without re-reading the source."""
-    target = feed_target(spark, data_dir, ENTITY_FEED)
-    changes = M.keep_change_types(merge_change_capture(spark, data_dir, load_no))
-    return M.apply_changes(target, changes, ENTITY_FEED.key)
+    target, joined, _, load_no, policy = classify_load(spark, data_dir, ENTITY_FEED, load_no)
+    changes = M.keep_change_types(M.change_rows(joined, target.schema, load_no))
+    return M.apply_changes(target, changes, ENTITY_FEED.key, policy)
 
 
 def merge_partial_master(spark: SparkSession, data_dir: str, load_no: int | None = None) -> DataFrame:
     """The wide master after upserting one location load, comparing and writing
     only the location columns and lineage; entity columns stay as they were."""
     feed = LOCATION_FEED
-    load_no = resolve_load(spark, data_dir, feed, load_no)
-    target = master(spark, data_dir)
-    accepted, _ = accepted_and_rejected(spark, data_dir, feed, load_no)
-    joined = M.match_source(target, accepted, feed.key, feed.value_columns)
-    return M.upsert(target, None, feed.key, feed.value_columns,
-                    write_cols=feed.columns + LINEAGE_COLUMNS, joined=joined)
+    target, joined, _, _, policy = classify_load(spark, data_dir, feed, load_no, target=master(spark, data_dir))
+    return M.apply_classified(target, joined, feed.key, feed.columns + LINEAGE_COLUMNS, policy)
 
 
 def lineage_stamp(spark: SparkSession, data_dir: str, load_no: int | None = None) -> DataFrame:
@@ -139,11 +144,10 @@ def merge_rerun_no_change(spark: SparkSession, data_dir: str, load_no: int | Non
     """Apply one entity load, then the same rows again with fresh lineage; return
     the second application's action counts (only NULL-key inserts, no updates)."""
     feed = ENTITY_FEED
-    target, joined, _, load_no = classify_load(spark, data_dir, feed, load_no)
-    after_first = M.upsert(target, None, feed.key, feed.value_columns,
-                           write_cols=target.columns, joined=joined)
-    accepted, rejected_again = accepted_and_rejected(spark, data_dir, feed, load_no)
-    second = M.match_source(after_first, accepted, feed.key, feed.value_columns)
+    target, joined, _, load_no, policy = classify_load(spark, data_dir, feed, load_no)
+    after_first = M.apply_classified(target, joined, feed.key, target.columns, policy)
+    accepted, rejected_again = accepted_and_rejected(spark, data_dir, feed, load_no, policy)
+    second = M.match_source(after_first, accepted, feed.key, feed.value_columns, policy)
     return M.action_counts(second, after_first, rejected_again)
 
 

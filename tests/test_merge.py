@@ -27,7 +27,7 @@ def test_truth_table(spark):
     joined = M.match_source(target, source, "id", FEED.value_columns)
     counts = {r.action: r.n for r in M.action_counts(joined, target).collect()}
     assert counts == {"insert": 2, "update": 1, "unchanged": 1, "retained": 2}
-    out = {(r.id, r.event_id): r for r in M.upsert(target, None, "id", FEED.value_columns, target.columns, joined).collect()}
+    out = {(r.id, r.event_id): r for r in M.apply_classified(target, joined, "id", target.columns).collect()}
     assert out[("1", "e1")].group_id == "g0"          # unchanged keeps old lineage
     assert out[("2", "x2")].v == 2.5                    # update takes source values and lineage
     assert ("3", "e3") in out                           # absence is not a delete
@@ -68,7 +68,7 @@ def test_apply_changes_equals_upsert(spark):
     target = df(spark, [("1", 1.0, "a", "g", "e"), ("2", 2.0, "b", "g", "e2"), (None, 0.0, "z", "g", "e0")])
     source = df(spark, [("1", 1.5, "a", "h", "f"), ("3", 3.0, "c", "h", "f3"), (None, 1.0, "y", "h", "fn")])
     joined = M.match_source(target, source, "id", FEED.value_columns)
-    upserted = M.upsert(target, None, "id", FEED.value_columns, target.columns, joined)
+    upserted = M.apply_classified(target, joined, "id", target.columns)
     applied = M.apply_changes(target, M.keep_change_types(M.change_rows(joined, target.schema, 1)), "id")
     assert sorted(map(tuple, upserted.collect()), key=str) == sorted(map(tuple, applied.collect()), key=str)
 
