@@ -137,3 +137,40 @@ class ChangePublisher:
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Run the publisher until stopped: ``python -m changeflow.streaming.publisher``."""
+    import argparse
+
+    parser = argparse.ArgumentParser(prog="changeflow.streaming.publisher",
+                                     description="Publish logged changes enriched with the master as JSON messages.")
+    parser.add_argument("--key-log", required=True, help="folder of the key log")
+    parser.add_argument("--master", required=True, help="Parquet folder of the current master, re-read per batch")
+    parser.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
+    parser.add_argument("--topic", default=msg.DEFAULT_TOPIC)
+    parser.add_argument("--topics-root", help="folder for file topics (when not writing to Kafka)")
+    parser.add_argument("--kafka-bootstrap", help="bootstrap servers: write with the Kafka connector instead")
+    parser.add_argument("--start", default="earliest", help="earliest, latest or a version number")
+    parser.add_argument("--trigger", default="15 seconds", help="processing-time trigger interval")
+    parser.add_argument("--dead-letter", action="store_true", help="route failed batches to <topic>_batch_errors")
+    args = parser.parse_args(argv)
+
+    spark = SparkSession.builder.appName("changeflow-publisher").getOrCreate()
+    if args.kafka_bootstrap:
+        sink = TopicSink(spark, fmt="kafka", options={"kafka.bootstrap.servers": args.kafka_bootstrap})
+    else:
+        sink = TopicSink(spark, args.topics_root)
+    start = args.start if args.start in ("earliest", "latest") else int(args.start)
+    publisher = ChangePublisher(
+        spark, KeyLog(spark, args.key_log), lambda: spark.read.parquet(args.master), sink, args.checkpoint,
+        topic=args.topic, error_sink=sink if args.dead_letter else None, start=start,
+    )
+    publisher.start_query(processing_time=args.trigger).awaitTermination()
+    return 0
+
+
+if __name__ == "__main__":
+    import sys
+
+    sys.exit(main())
