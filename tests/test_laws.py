@@ -161,3 +161,13 @@ def test_manual_files_equal_sequential_model(spark, tmp_path, sf001):
     exp = Counter(tuple(norm(v[c]) for c in B.ENTITY) for v in ref["staging"]["emp"].values())
     exp.update(tuple(norm(v[c]) for c in B.ENTITY) for v in ref["staging_null"]["emp"])
     assert rows_of(ingest_files(spark, typed), B.ENTITY) == exp
+
+
+def test_partial_master_equals_sequential_model(spark, sf001, model):
+    loads, rows_by_load, master_rows, _ = model
+    first = min(n for n, f in loads if f == "emp_location" and rows_by_load.get(n))
+    ref = B.replay([(first, "emp_location")], rows_by_load, master_rows, feeds=("emp_location",))
+    cols = ["id"] + B.MASTER_VALUES
+    expected = Counter(tuple(norm(k if c == "id" else v.get(c)) for c in cols) for k, v in ref["master"].items())
+    expected.update(tuple(norm(v.get(c)) for c in cols) for v in ref["master_null"])
+    assert rows_of(single_load.merge_partial_master(spark, sf001), cols) == expected
