@@ -60,3 +60,31 @@ def test_master_schema_is_first_wins_union():
     names = master_schema().fieldNames()
     assert names[:7] == ["id", "name", "email", "age", "salary", "created_at", "is_active"]
     assert names[-2:] == ["group_id", "event_id"] and len(names) == 15 and names.count("id") == 1
+
+
+def test_evolve_nested_types_and_name_clashes(spark):
+    from pyspark.sql import types as T
+
+    store = TableStore(spark, new_run_dir(spark, "test_tables"))
+    created = store.create("n", T.StructType([
+        T.StructField("id", T.StringType()),
+        T.StructField("tags", T.ArrayType(T.StringType())),
+        T.StructField("AGE", T.IntegerType()),
+    ]))
+    assert created
+    spark.createDataFrame([("1", ["a"], 3)], "id string, tags array<string>, AGE int").write.mode("append").parquet(
+        store.location("n"))
+    declared = T.StructType([
+        T.StructField("id", T.StringType()),
+        T.StructField("age", T.StringType()),  # same name in another case and type: kept as stored
+        T.StructField("props", T.MapType(T.StringType(), T.IntegerType())),
+        T.StructField("addr", T.StructType([T.StructField("city", T.StringType())])),
+    ])
+    assert store.evolve("n", declared) == ["props", "addr"]
+    assert store.evolve("n", declared) == []
+    df = store.read("n")
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [
+        ("id", "string"), ("tags", "array<string>"), ("AGE", "int"), ("props", "map<string,int>"),
+        ("addr", "struct<city:string>"),
+    ]
+    assert [tuple(r) for r in df.collect()] == [("1", ["a"], 3, None, None)]
