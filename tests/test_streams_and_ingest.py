@@ -105,3 +105,25 @@ def test_rerun_after_stop_finishes_the_load(spark, sf001, stop_after):
     lineage = again.master().where(F.col("id").isNotNull()).select("event_id")
     assert lineage.join(log.select("event_id"), "event_id", "left_anti").count() <= \
         read_table(spark, sf001, "emp_master").count()
+
+
+def test_master_is_read_again_for_every_batch(spark):
+    import json
+
+    root = new_run_dir(spark, "test_pub")
+    log = KeyLog(spark, f"{root}/log")
+    sink = TopicSink(spark, f"{root}/topics")
+    master_path = f"{root}/master"
+    master_df(spark, ["a"]).write.mode("overwrite").parquet(master_path)
+    log.append(log_rows(spark, [("a", "g1", "e1")]), version=1)
+    def make():
+        return ChangePublisher(spark, log, lambda: spark.read.parquet(master_path), sink, f"{root}/ckpt")
+
+    make().run_available()
+    changed = master_df(spark, ["a"]).withColumn("name", F.lit("renamed"))
+    changed.write.mode("overwrite").parquet(f"{root}/master2")
+    master_path = f"{root}/master2"
+    log.append(log_rows(spark, [("a", "g2", "e2")]), version=2)
+    make().run_available()
+    names = {r.change_event_id: json.loads(r.value)["name"] for r in sink.read("input-topic").collect()}
+    assert names == {"e1": "na", "e2": "renamed"}
