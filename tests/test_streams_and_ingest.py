@@ -116,6 +116,7 @@ def test_master_is_read_again_for_every_batch(spark):
     master_path = f"{root}/master"
     master_df(spark, ["a"]).write.mode("overwrite").parquet(master_path)
     log.append(log_rows(spark, [("a", "g1", "e1")]), version=1)
+
     def make():
         return ChangePublisher(spark, log, lambda: spark.read.parquet(master_path), sink, f"{root}/ckpt")
 
