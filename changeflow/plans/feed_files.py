@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changeflow.functions.lineage import derived_id, new_id
 from changeflow.model import ENTITY_FEED, EVENT_ID, GROUP_ID, FeedSpec
@@ -25,9 +26,18 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv.header_check(feed_lines(spark, data_dir))
 
 
-def csv_parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entity data lines that do not fit the declared schema, with the reasons."""
-    return csv.parse_rejects(feed_lines(spark, data_dir), ENTITY_FEED)
+def csv_parse_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Entity data lines that do not fit the declared schema, with the reasons.
+
+    The rejected lines (with their text) are set aside under a fresh folder,
+    partitioned by file, and the stored copy is returned.
+    """
+    root = root or new_run_dir(spark, "rejected_lines")
+    rejects = csv.parse_rejects(feed_lines(spark, data_dir), ENTITY_FEED, with_line=True)
+    rejects.write.mode("overwrite").partitionBy("file_name").parquet(root)
+    schema = T.StructType([T.StructField("line_no", T.IntegerType()), T.StructField("reason", T.StringType()),
+                           T.StructField("line", T.StringType()), T.StructField("file_name", T.StringType())])
+    return spark.read.schema(schema).parquet(root).select("file_name", "line_no", "reason")
 
 
 def ingest_files(spark: SparkSession, typed: DataFrame, feed: FeedSpec = ENTITY_FEED,

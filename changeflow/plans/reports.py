@@ -103,8 +103,15 @@ def messages_per_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_publish_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per version (one micro-batch each): rows and rows with a NULL key."""
-    return batches.per_version_validation(key_log(spark, data_dir))
+    """Per version (one micro-batch each): rows and rows with a NULL key.
+
+    Versions with NULL keys are logged as warnings: those rows are logged but
+    can never be published.  Only the flagged versions reach the driver.
+    """
+    report = batches.per_version_validation(key_log(spark, data_dir))
+    for row in report.where(F.col("n_null_keys") > 0).collect():
+        batches.log.warning("version %s has %d rows with a NULL key", row[COMMIT_VERSION], row["n_null_keys"])
+    return report
 
 
 def batch_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

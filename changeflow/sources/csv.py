@@ -78,17 +78,19 @@ def parse_lines(lines: DataFrame, feed: FeedSpec) -> DataFrame:
     return parsed.select("file_name", "line_no", *[F.col("_t")[c].alias(c) for c in feed.columns])
 
 
-def parse_rejects(lines: DataFrame, feed: FeedSpec) -> DataFrame:
+def parse_rejects(lines: DataFrame, feed: FeedSpec, with_line: bool = False) -> DataFrame:
     """(file_name, line_no, reason) for data lines that do not fit the declared schema.
 
     Reasons: ``short`` / ``long`` (field count), and ``bad_<column>`` when a
-    non-empty field reads as NULL with its declared type.
+    non-empty field reads as NULL with its declared type.  With ``with_line``
+    the line's text is kept too, for setting the lines aside.
     """
     n = len(feed.columns)
     raw_schema = T.StructType([T.StructField(c, T.StringType()) for c in feed.columns])
     rows = data_lines(lines, feed).select(
         "file_name",
         "line_no",
+        "line",
         field_count(F.col("line")).alias("_n"),
         F.from_csv(F.col("line"), _ddl(feed.schema), LINE_OPTIONS).alias("_t"),
         F.from_csv(F.col("line"), _ddl(raw_schema), LINE_OPTIONS).alias("_r"),
@@ -98,6 +100,7 @@ def parse_rejects(lines: DataFrame, feed: FeedSpec) -> DataFrame:
         if not isinstance(f.dataType, T.StringType):
             bad = F.col("_r")[f.name].isNotNull() & F.col("_t")[f.name].isNull()
             reasons.append(F.when(bad, F.lit(f"bad_{f.name}")))
+    extra = ["line"] if with_line else []
     return rows.select(
-        "file_name", "line_no", F.explode(F.filter(F.array(*reasons), lambda r: r.isNotNull())).alias("reason")
+        "file_name", "line_no", F.explode(F.filter(F.array(*reasons), lambda r: r.isNotNull())).alias("reason"), *extra
     )

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions import messages as msg
 from changeflow.model import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION
-from changeflow.operators.batches import error_envelope
+from changeflow.operators.batches import batch_counts, error_envelope
 from changeflow.operators.enrich import CHANGE_EVENT_ID, enrich
 from changeflow.sources import files
 from changeflow.sources.changelog import KeyLog, log_schema
@@ -105,14 +105,17 @@ class ChangePublisher:
 
     def publish_batch(self, batch: DataFrame, batch_id: int) -> None:
         """The foreachBatch body: skip empty batches, enrich, publish, route failures."""
-        if batch.isEmpty():
-            return
+        n, n_null = batch_counts(batch, self.key_log.key)
+        if n == 0:
+            return  # an empty micro-batch is skipped, never published
+        if n_null:
+            log.warning("batch %d has %d logged rows with a NULL key; they cannot be published", batch_id, n_null)
         enriched = self.enrich_batch(batch)
         messages = msg.to_message(enriched, self.topic, keep=KEEP)
         try:
-            n = self.sink.publish(messages, self.topic, batch_id)
-            self.batch_counts[batch_id] = n
-            log.info("published %d messages of batch %d to %s", n, batch_id, self.topic)
+            sent = self.sink.publish(messages, self.topic, batch_id)
+            self.batch_counts[batch_id] = sent
+            log.info("published %d messages for %d logged rows of batch %d to %s", sent, n, batch_id, self.topic)
         except Exception as exc:
             if self.error_sink is None:
                 raise
