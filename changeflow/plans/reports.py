@@ -23,8 +23,8 @@ from changeflow.model import (
     union_schemas,
 )
 from changeflow.operators import batches
-from changeflow.operators.quarantine import with_status
-from changeflow.session import read_table
+from changeflow.operators.quarantine import QUARANTINED, with_status
+from changeflow.session import new_run_dir, read_table
 from changeflow.sources import changelog, feeds
 
 
@@ -180,12 +180,19 @@ def duplicate_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed row of both feeds with status accepted / quarantined."""
+def feed_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every landed row of both feeds with status accepted / quarantined.
+
+    The quarantined rows, with all their columns, are written aside under a
+    fresh folder (``<root>/<feed>/load_no=N``); merges take only accepted rows.
+    """
+    root = root or new_run_dir(spark, "quarantine")
     parts = []
     for feed in (ENTITY_FEED, LOCATION_FEED):
-        rows = feeds.feed_table(spark, data_dir, feed).select(feeds.LOAD_NO, feeds.LINE_NO, "id")
-        parts.append(with_status(rows, "id", feeds.LOAD_NO).select(
+        marked = with_status(feeds.feed_table(spark, data_dir, feed), "id", feeds.LOAD_NO)
+        (marked.where(F.col("status") == QUARANTINED).drop("status")
+         .write.mode("overwrite").partitionBy(feeds.LOAD_NO).parquet(f"{root}/{feed.name}"))
+        parts.append(marked.select(
             F.lit(feed.name).alias("feed"), feeds.LOAD_NO, feeds.LINE_NO, "id", "status"))
     return parts[0].unionByName(parts[1])
 

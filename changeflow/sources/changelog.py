@@ -11,6 +11,7 @@ log is append-only), ``_commit_version`` and ``_commit_timestamp``.
 from __future__ import annotations
 
 import json
+import logging
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from changeflow.model import (
 )
 from changeflow.sources import files
 
+log = logging.getLogger(__name__)
+
 # Properties stored with a key log when it is created.
 KEY_LOG_PROPERTIES = {
     "change_feed_enabled": "true",
@@ -111,7 +114,9 @@ class KeyLog:
             .partitionBy(COMMIT_VERSION)
             .parquet(self.path)
         )
-        return int(obs.get.get("n", 0))
+        n = int(obs.get.get("n", 0))
+        log.info("appended %d rows to the key log at %s", n, self.path)
+        return n
 
     # -- reads -----------------------------------------------------------
     def read(self, merge_schema: bool = False) -> DataFrame:
