@@ -183,7 +183,7 @@ class IngestRun:
         stamped = rows.join(loads.select(LOAD_NO, GROUP_ID), LOAD_NO, "inner")
         return stamped.select(LOAD_NO, feeds.LINE_NO, *feed.columns, GROUP_ID, new_id().alias(EVENT_ID))
 
-    def _plan_batch(self, until: int | None) -> tuple[int | None, int] | None:
+    def _plan_batch(self, until: int | None, max_loads: int | None = None) -> tuple[int | None, int] | None:
         inflight = files.read_text(self.spark, self._path("_inflight.json"))
         committed = self.committed()
         if inflight:
@@ -196,6 +196,8 @@ class IngestRun:
             pending = pending.where(F.col(LOAD_NO) > committed)
         if until is not None:
             pending = pending.where(F.col(LOAD_NO) <= until)
+        if max_loads is not None:
+            pending = pending.select(LOAD_NO).orderBy(LOAD_NO).limit(max_loads)
         last = pending.agg(F.max(LOAD_NO)).first()[0]
         if last is None:
             return None
@@ -267,12 +269,22 @@ class IngestRun:
         )
         check_load_report(report)
 
-    def run(self, until: int | None = None, stop_after: str | None = None) -> int | None:
-        """Apply every pending load (up to ``until``); returns the last load applied."""
-        batch = self._plan_batch(until)
-        if batch is None:
-            return self.committed()
-        after, last = batch
+    def run(self, until: int | None = None, stop_after: str | None = None, max_loads: int | None = None) -> int | None:
+        """Apply every pending load (up to ``until``); returns the last load applied.
+
+        With ``max_loads`` the loads are applied in batches of at most that many,
+        which bounds a key's window (one row per load) during a long backfill.
+        """
+        while True:
+            batch = self._plan_batch(until, max_loads)
+            if batch is None:
+                return self.committed()
+            self._apply_batch(*batch, stop_after)
+            if max_loads is None:
+                return self.committed()
+
+    def _apply_batch(self, after: int | None, last: int, stop_after: str | None) -> int:
+        """Apply the loads in (after, last] as one set-based batch, step by step."""
         self._validate(after, last)
         for feed in self.feeds:
             step = f"stage.{feed.name}"

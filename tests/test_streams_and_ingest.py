@@ -128,3 +128,23 @@ def test_master_is_read_again_for_every_batch(spark):
     make().run_available()
     names = {r.change_event_id: json.loads(r.value)["name"] for r in sink.read("input-topic").collect()}
     assert names == {"e1": "na", "e2": "renamed"}
+
+
+def test_batches_of_loads_equal_one_batch(spark, sf001):
+    rows = {f.name: feeds.feed_table(spark, sf001, f) for f in (ENTITY_FEED, LOCATION_FEED)}
+    master = read_table(spark, sf001, "emp_master").select(*master_schema().fieldNames())
+
+    def run_for():
+        return IngestRun(spark, new_run_dir(spark, "test_ingest"), [ENTITY_FEED, LOCATION_FEED], rows,
+                         feeds.manifest(spark, sf001), master)
+
+    whole, batched = run_for(), run_for()
+    whole.run()
+    batched.run(max_loads=5)
+    assert batched.committed() == whole.committed()
+    business = [c for c in master_schema().fieldNames() if c not in ("group_id", "event_id")]
+    assert batched.master().select(*business).exceptAll(whole.master().select(*business)).count() == 0
+    assert whole.master().select(*business).exceptAll(batched.master().select(*business)).count() == 0
+    assert batched.counts().exceptAll(whole.counts()).count() == 0
+    assert batched.key_log.read().count() == whole.key_log.read().count()
+    assert len(batched.key_log.versions()) == len(whole.key_log.versions())
