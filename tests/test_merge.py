@@ -116,10 +116,17 @@ def test_hot_key_split_join_equals_plain_join(spark):
     big = spark.createDataFrame([("h", i) for i in range(50)] + [("a", 1), ("b", 2), (None, 3), ("zz", 4)],
                                 "k string, n long")
     unique = spark.createDataFrame([("h", "H"), ("a", "A"), ("b", "B"), ("c", "C")], "u string, v string")
+    from changeflow.operators import skew
+
     for how in ("inner", "left"):
-        split = join_unique_with_hot_keys(big, unique, "k", "u", how, min_rows=10)
-        plain = big.join(unique, big["k"] == unique["u"], how)
-        assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+        plain = sorted(map(tuple, big.join(unique, big["k"] == unique["u"], how).collect()), key=str)
+        for min_rows, listed in ((10, 10_000), (1, 10_000), (1, 2), (1000, 10_000)):
+            skew.MAX_LISTED_HOT_KEYS = listed  # exercise listed, broadcast and no-hot-key paths
+            try:
+                split = join_unique_with_hot_keys(big, unique, "k", "u", how, min_rows=min_rows)
+                assert sorted(map(tuple, split.collect()), key=str) == plain
+            finally:
+                skew.MAX_LISTED_HOT_KEYS = 10_000
 
 
 def test_key_only_table_never_changes(spark):
