@@ -148,3 +148,17 @@ def test_batches_of_loads_equal_one_batch(spark, sf001):
     assert batched.counts().exceptAll(whole.counts()).count() == 0
     assert batched.key_log.read().count() == whole.key_log.read().count()
     assert len(batched.key_log.versions()) == len(whole.key_log.versions())
+
+
+def test_empty_batch_is_skipped(spark):
+    root = new_run_dir(spark, "test_pub")
+    log = KeyLog(spark, f"{root}/log")
+    sink = TopicSink(spark, f"{root}/topics")
+    log.append(log_rows(spark, []), version=1)
+    publisher = make_publisher(spark, root, master_df(spark, ["a"]), sink)
+    publisher.run_available()
+    assert publisher.batch_counts == {}
+    log.append(log_rows(spark, [("a", "g2", "e2")]), version=2)
+    publisher = make_publisher(spark, root, master_df(spark, ["a"]), sink)
+    publisher.run_available()
+    assert [r.change_event_id for r in sink.read("input-topic").collect()] == ["e2"]

@@ -88,3 +88,15 @@ def test_evolve_nested_types_and_name_clashes(spark):
         ("addr", "struct<city:string>"),
     ]
     assert [tuple(r) for r in df.collect()] == [("1", ["a"], 3, None, None)]
+
+
+def test_schema_union_ignores_case_and_keeps_the_first_definition():
+    from pyspark.sql import types as T
+
+    from changeflow.model import union_schemas
+
+    a = T.StructType([T.StructField("ID", T.StringType()), T.StructField("x", T.IntegerType())])
+    b = T.StructType([T.StructField("id", T.LongType()), T.StructField("X", T.StringType()),
+                      T.StructField("y", T.DoubleType())])
+    merged = union_schemas(a, b)
+    assert [(f.name, f.dataType.simpleString()) for f in merged.fields] == [("ID", "string"), ("x", "int"), ("y", "double")]
