@@ -82,8 +82,8 @@ def classify_loads(
     rejected = marked.where(F.col(REPEATED)).drop(REPEATED)
 
     row_type = _nullable(accepted.select(F.struct(*stored).alias("_r")).schema["_r"].dataType)
-    # A NULL key never matches: each such row is its own group (keyed by its
-    # event id), so it is an insert, in the same pass as the other rows.
+    # A NULL key never matches, so such a row is always an insert; its event id
+    # spreads NULL-key rows over partitions in the same pass as the other rows.
     seq = accepted.select(
         F.col(key).alias("_k"),
         F.when(F.col(key).isNull(), F.col(EVENT_ID)).alias("_nk"),
@@ -112,7 +112,8 @@ def classify_loads(
         [F.col("_prev")[c] for c in feed.value_columns],
         [types[c] for c in feed.value_columns],
     )
-    action = F.when(F.col("_prev").isNull(), F.lit(INSERTED)).when(diff, F.lit(UPDATED)).otherwise(F.lit(UNCHANGED))
+    first_seen = F.col("_k").isNull() | F.col("_prev").isNull()
+    action = F.when(first_seen, F.lit(INSERTED)).when(diff, F.lit(UPDATED)).otherwise(F.lit(UNCHANGED))
     step1 = with_prev.withColumn(ACTION, action)
     stored_version = F.when(F.col("_prior") | F.col(ACTION).isin(INSERTED, UPDATED), F.col("_row"))
     before = w.rowsBetween(Window.unboundedPreceding, -1)

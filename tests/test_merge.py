@@ -145,3 +145,13 @@ def test_maps_compare_by_entries(spark):
                                     ("2", {"a": 2}, ({"x": 1},), "h", "f")], schema)
     rows = M.match_source(target, source, "id", ["m", "s"]).select(F.col("_s.id").alias("id"), "_action")
     assert {r.id: r._action for r in rows.collect()} == {"1": "unchanged", "2": "update"}
+
+
+def test_null_keys_are_inserts_even_without_event_ids(spark):
+    rows = spark.createDataFrame(
+        [(1, None, 1.0, "a", "g", None), (2, None, 1.0, "a", "g", None), (2, "k", 1.0, "a", "g", None)],
+        "load_no long, id string, v double, s string, group_id string, event_id string",
+    )
+    classified = R.classify_loads(rows, None, FEED)
+    got = sorted(((r.load_no, r.id or "", r._action) for r in classified.accepted.collect()))
+    assert got == [(1, "", "insert"), (2, "", "insert"), (2, "k", "insert")]
