@@ -162,3 +162,20 @@ def test_empty_batch_is_skipped(spark):
     publisher = make_publisher(spark, root, master_df(spark, ["a"]), sink)
     publisher.run_available()
     assert [r.change_event_id for r in sink.read("input-topic").collect()] == ["e2"]
+
+
+def test_lineage_follows_the_manifest(spark, sf001):
+    rows = {ENTITY_FEED.name: feeds.feed_table(spark, sf001, ENTITY_FEED)}
+    master = read_table(spark, sf001, "emp_master").select(*master_schema().fieldNames())
+    run = IngestRun(spark, new_run_dir(spark, "test_ingest"), [ENTITY_FEED], rows, feeds.manifest(spark, sf001), master)
+    run.run()
+    log = run.key_log.read().select("event_id", F.col("group_id").alias("log_group"), "_commit_version")
+    staged = run.staging(ENTITY_FEED).join(log, "event_id")
+    assert staged.where(F.col("group_id") != F.col("log_group")).count() == 0
+    configured = feeds.manifest(spark, sf001).select(F.col("load_no").alias("_commit_version"),
+                                                     F.col("group_id").alias("configured"))
+    with_manifest = log.join(configured, "_commit_version")
+    assert with_manifest.where(F.col("configured").isNotNull() & (F.col("configured") != F.col("log_group"))).count() == 0
+    per_load = with_manifest.groupBy("_commit_version").agg(F.countDistinct("log_group").alias("n"))
+    assert per_load.where(F.col("n") != 1).count() == 0
+    assert log.select("event_id").distinct().count() == log.count()
