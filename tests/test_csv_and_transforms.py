@@ -13,6 +13,7 @@ FOUR = schema_of("id string, name string, age int, ok boolean")
 
 
 def test_csv_rules(spark):
+    # made-up lines for the test: quoted commas, doubled quotes, short, long and empty lines
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     with open(os.path.join(folder, "emp_x.csv"), "w") as fh:
         fh.write('zz,yy,xx,ww\n001,"A ""B"", C",x,TRUE\n2,"",3,1\n3,,4\n4,d,5,false,extra\n\n')
@@ -23,6 +24,7 @@ def test_csv_rules(spark):
 
 
 def test_csv_times_are_utc_whatever_the_session_zone(spark):
+    # made-up employee rows for the test
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     with open(os.path.join(folder, "emp_t.csv"), "w") as fh:
         fh.write("h\nE1,n,e,1,2.0,2020-01-02 03:04:05,true\nE2,n,e,1,2.0,2020-01-02,TRUE\n"
@@ -43,6 +45,7 @@ def lines(spark, rows):
 
 
 def test_header_check(spark):
+    # made-up headers for the test
     df = lines(spark, [
         ("emp_a.csv", 1, "ID, Name ,EMAIL,age,salary,created_at,is_active"),
         ("emp_b.csv", 1, "id,name,email,age,salary,created_at,is_active,department"),
@@ -55,6 +58,7 @@ def test_header_check(spark):
 
 
 def test_parse_rejects(spark):
+    # made-up, deliberately malformed lines for the test
     df = lines(spark, [
         ("emp_a.csv", 1, "id,name,email,age,salary,created_at,is_active"),
         ("emp_a.csv", 2, 'E1,"x, ""y""",e,41.5,1.0,2020-01-01,yes'),

@@ -20,6 +20,7 @@ def df(spark, rows, schema=STORED):
 
 
 def test_truth_table(spark):
+    # made-up rows for the test
     target = df(spark, [("1", 1.0, "a", "g0", "e1"), ("2", 2.0, "b", "g0", "e2"), ("3", 3.0, "c", "g0", "e3"),
                         (None, 9.0, "n", "g0", "e4")])
     source = df(spark, [("1", 1.0, "a", "g1", "x1"), ("2", 2.5, "b", "g1", "x2"), ("4", 4.0, "d", "g1", "x4"),
