@@ -101,3 +101,28 @@ def test_master_from_empty_is_outer_join_of_staging(spark, first, second, entity
     joined = finals[FEED].select("id", "v", "s").join(finals[OTHER].select("id", "t"), "id", "full_outer")
     assert Counter((r.id, norm(r.v), r.s, r.t) for r in folded.collect()) == \
         Counter((r.id, norm(r.v), r.s, r.t) for r in joined.collect())
+
+
+FIELD = st.one_of(
+    st.sampled_from(["", "1", "-2", "41.5", "abc", "true", "FALSE", "yes", "2020-01-02", "2020-01-02 03:04:05",
+                     "2020-01-02T03:04:05Z", "01/02/2020", "NaN", " 7"]),
+    st.text(alphabet='ab ,"', max_size=5).map(lambda t: '"' + t.replace('"', '""') + '"'),
+)
+LINE = st.lists(FIELD, min_size=1, max_size=9).map(",".join).filter(lambda s: s.strip() != "")
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(LINE, min_size=1, max_size=8))
+def test_file_reader_and_line_parser_agree(spark, tmp_path_factory, lines):
+    # made-up CSV lines for the test, many deliberately malformed
+    from changeflow.model import ENTITY_FEED
+    from changeflow.sources import csv
+
+    folder = tmp_path_factory.mktemp("csv")
+    (folder / "emp_x.csv").write_text("h\n" + "".join(line + "\n" for line in lines), encoding="utf-8")
+    from_file = csv.read_typed(spark, str(folder), ENTITY_FEED).drop("file_name")
+    table = spark.createDataFrame([("emp_x.csv", 1, "h")] + [("emp_x.csv", i + 2, line) for i, line in enumerate(lines)],
+                                  "file_name string, line_no int, line string")
+    from_lines = csv.parse_lines(table, ENTITY_FEED).drop("file_name", "line_no")
+    assert Counter(map(lambda r: tuple(norm(v) for v in r), from_file.collect())) == \
+        Counter(map(lambda r: tuple(norm(v) for v in r), from_lines.collect()))
