@@ -183,13 +183,19 @@ class IngestRun:
         stamped = rows.join(loads.select(LOAD_NO, GROUP_ID), LOAD_NO, "inner")
         return stamped.select(LOAD_NO, feeds.LINE_NO, *feed.columns, GROUP_ID, new_id().alias(EVENT_ID))
 
-    def _plan_batch(self, until: int | None, max_loads: int | None = None) -> tuple[int | None, int] | None:
+    def _plan_batch(self, until: int | None, max_loads: int | None = None,
+                    exact: bool = False) -> tuple[int | None, int] | None:
         inflight = files.read_text(self.spark, self._path("_inflight.json"))
         committed = self.committed()
         if inflight:
             batch = json.loads(inflight)
             if committed is None or batch["until"] > committed:
                 return batch["after"], batch["until"]
+        if exact and until is not None:
+            if committed is not None and until <= committed:
+                return None
+            files.write_text(self.spark, self._path("_inflight.json"), json.dumps({"after": committed, "until": until}))
+            return committed, until
         names = [f.name for f in self.feeds]
         pending = self.manifest.where(F.col("feed").isin(*names))
         if committed is not None:
@@ -269,23 +275,28 @@ class IngestRun:
         )
         check_load_report(report)
 
-    def run(self, until: int | None = None, stop_after: str | None = None, max_loads: int | None = None) -> int | None:
+    def run(self, until: int | None = None, stop_after: str | None = None, max_loads: int | None = None,
+            exact: bool = False, validate: bool = True) -> int | None:
         """Apply every pending load (up to ``until``); returns the last load applied.
 
         With ``max_loads`` the loads are applied in batches of at most that many,
         which bounds a key's window (one row per load) during a long backfill.
+        With ``exact`` the batch ends at ``until`` without looking it up in the
+        manifest (the caller knows its newest load, as a stream does), and
+        ``validate=False`` leaves load validation to a caller that already did it.
         """
         while True:
-            batch = self._plan_batch(until, max_loads)
+            batch = self._plan_batch(until, max_loads, exact)
             if batch is None:
                 return self.committed()
-            self._apply_batch(*batch, stop_after)
+            self._apply_batch(*batch, stop_after, validate)
             if max_loads is None:
                 return self.committed()
 
-    def _apply_batch(self, after: int | None, last: int, stop_after: str | None) -> int:
+    def _apply_batch(self, after: int | None, last: int, stop_after: str | None, validate: bool = True) -> int:
         """Apply the loads in (after, last] as one set-based batch, step by step."""
-        self._validate(after, last)
+        if validate:
+            self._validate(after, last)
         for feed in self.feeds:
             step = f"stage.{feed.name}"
             if not self._done(last, step):
