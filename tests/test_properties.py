@@ -126,3 +126,32 @@ def test_file_reader_and_line_parser_agree(spark, tmp_path_factory, lines):
     from_lines = csv.parse_lines(table, ENTITY_FEED).drop("file_name", "line_no")
     assert Counter(map(lambda r: tuple(norm(v) for v in r), from_file.collect())) == \
         Counter(map(lambda r: tuple(norm(v) for v in r), from_lines.collect()))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(target=st.dictionaries(st.sampled_from(["a", "b", "c", "d"]), st.tuples(values, texts), max_size=4),
+       null_targets=st.integers(min_value=0, max_value=2),
+       source=load)
+def test_single_load_upsert_matches_model(spark, target, null_targets, source):
+    from changeflow.operators import merge as M
+    from changeflow.operators.quarantine import split_repeated
+
+    stored = "id string, v double, s string, group_id string, event_id string"
+    tgt_rows = [(k, v, s, "g0", f"t{k}") for k, (v, s) in target.items()] + \
+        [(None, 1.0, "n", "g0", f"tn{i}") for i in range(null_targets)]
+    tgt = spark.createDataFrame(tgt_rows, stored)
+    src = spark.createDataFrame([(k, v, s, "g1", f"s{i}") for i, (k, v, s) in enumerate(source)], stored)
+    accepted, rejected = split_repeated(src, "id", load_col=None)
+    joined = M.match_source(tgt, accepted, "id", FEED.value_columns)
+    after = M.apply_classified(tgt, joined, "id", tgt.columns)
+
+    state, nulls, counts = model([source], target)
+    expected = Counter((k, norm(v), s) for k, (v, s) in state.items()) + Counter((None, norm(v), s) for v, s in nulls)
+    expected += Counter({(None, 1.0, "n"): null_targets}) if null_targets else Counter()
+    assert Counter((r.id, norm(r.v), r.s) for r in after.collect()) == expected
+    got = {r.action: r.n for r in M.action_counts(joined, tgt, rejected).collect()}
+    matched = sum(1 for k, _, _ in source if k is not None and k in target and Counter(x[0] for x in source)[k] == 1)
+    want = {a: counts[(1, a)] for a in ("insert", "update", "unchanged", "rejected") if counts[(1, a)]}
+    if len(tgt_rows) - matched:
+        want["retained"] = len(tgt_rows) - matched
+    assert got == want
