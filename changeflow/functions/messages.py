@@ -20,6 +20,7 @@ JSON_OPTIONS = {"timeZone": "UTC"}
 
 
 def envelope_struct(df: DataFrame, topic: str, publish_time: Column | None = None) -> Column:
+    """The row as a struct, followed by publish time and topic."""
     publish_time = publish_time if publish_time is not None else F.current_timestamp()
     return F.struct(
         *[F.col(c) for c in df.columns],

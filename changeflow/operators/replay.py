@@ -126,6 +126,7 @@ def classify_loads(
 
 
 def written(classified: DataFrame) -> DataFrame:
+    """Classified rows that were stored: inserts and updates."""
     return classified.where(F.col(ACTION).isin(INSERTED, UPDATED))
 
 
@@ -185,6 +186,7 @@ def action_counts(classified: Classified, feed_name: str, load_col: str = "load_
 # -- the shared master -----------------------------------------------------------
 @dataclass
 class MasterFold:
+    """The master after a fold, the master rows each load changed, and the last change per key."""
     master: DataFrame   # the master after the loads
     changes: DataFrame  # load_no, id, _change_type (insert / update) per master row changed
     last_change: DataFrame  # id, load_no, feed of the last load that changed each master row

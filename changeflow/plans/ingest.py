@@ -72,6 +72,7 @@ def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
 
 
 def change_schema(feed: FeedSpec) -> T.StructType:
+    """Stored change-feed layout of a feed: its stored columns, change type and version."""
     return T.StructType(
         list(feed.stored_schema.fields)
         + [T.StructField(CHANGE_TYPE, T.StringType(), True), T.StructField(COMMIT_VERSION, T.LongType(), True)]
@@ -112,6 +113,7 @@ class IngestRun:
         return "/".join([self.root, *parts])
 
     def token(self) -> str:
+        """The run token that seeds generated group ids; created once and kept with the run."""
         path = self._path("_token")
         text = files.read_text(self.spark, path)
         if text:
@@ -121,6 +123,7 @@ class IngestRun:
         return token
 
     def committed(self) -> int | None:
+        """The last load number fully applied, or None before the first batch."""
         text = files.read_text(self.spark, self._path("_committed"))
         return int(text) if text else None
 
@@ -141,12 +144,14 @@ class IngestRun:
         return self.spark.read.schema(feed.stored_schema).parquet(self._path(feed.name, "snapshot", f"v={version}"))
 
     def master(self, version: int | None = None) -> DataFrame:
+        """The master after load ``version`` (default: last committed); the initial master before any batch."""
         version = self.committed() if version is None else version
         if version is None:
             return self.initial_master
         return self.spark.read.schema(self.master_schema).parquet(self._path("master", "snapshot", f"v={version}"))
 
     def changes(self, feed: FeedSpec, after: int | None = None, until: int | None = None) -> DataFrame:
+        """The stored staging change feed of ``feed`` for versions in (after, until]."""
         path = self._path(feed.name, "changes")
         if not files.exists(self.spark, path):
             return self.spark.createDataFrame([], change_schema(feed))
@@ -158,6 +163,7 @@ class IngestRun:
         return df
 
     def counts(self) -> DataFrame:
+        """Recorded (load_no, feed, action, n) of every applied load."""
         parts = [
             self.spark.read.schema(COUNTS_SCHEMA).parquet(self._path(f.name, "counts"))
             for f in self.feeds if files.exists(self.spark, self._path(f.name, "counts"))
@@ -168,6 +174,7 @@ class IngestRun:
         return out.select(LOAD_NO, "feed", "action", "n")
 
     def master_changes(self) -> DataFrame:
+        """Recorded (load_no, id, _change_type) of the master rows each load changed."""
         return self.spark.read.schema(MASTER_CHANGES_SCHEMA).parquet(self._path("master", "changes")).select(
             LOAD_NO, self.key, CHANGE_TYPE
         )

@@ -49,6 +49,7 @@ def batch_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_version(log: DataFrame) -> int:
+    """Median of the distinct versions of a change feed (lower middle when even)."""
     return feeds.median_value(log.select(COMMIT_VERSION).distinct(), COMMIT_VERSION)
 
 

@@ -41,6 +41,7 @@ def feed_target(spark: SparkSession, data_dir: str, feed: FeedSpec) -> DataFrame
 
 
 def resolve_load(spark: SparkSession, data_dir: str, feed: FeedSpec, load_no: int | None) -> int:
+    """The given load number, else the feed's first load with rows."""
     return load_no if load_no is not None else feeds.first_load_with_rows(spark, data_dir, feed)
 
 

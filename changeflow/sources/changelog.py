@@ -39,6 +39,7 @@ PROPERTIES_FILE = "_table_properties.json"
 
 
 def log_schema(key: str = "id") -> T.StructType:
+    """Stored layout of the key log; the version is the partition column."""
     return T.StructType(
         [
             T.StructField(key, T.StringType(), True),

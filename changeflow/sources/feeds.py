@@ -19,6 +19,7 @@ LINE_NO = "line_no"
 
 
 def manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load manifest: one row per landed file."""
     return read_table(spark, data_dir, "feed_loads")
 
 
@@ -28,6 +29,7 @@ def feed_table(spark: SparkSession, data_dir: str, feed: FeedSpec) -> DataFrame:
 
 
 def feed_loads(spark: SparkSession, data_dir: str, feed: FeedSpec) -> DataFrame:
+    """Manifest rows of one feed."""
     return manifest(spark, data_dir).where(F.col("feed") == feed.name)
 
 
@@ -59,6 +61,7 @@ def median_value(df: DataFrame, column: str) -> int:
 
 
 def configured_group_id(spark: SparkSession, data_dir: str, load_no: int) -> str | None:
+    """The group id configured for a load in the manifest, if any."""
     row = manifest(spark, data_dir).where(F.col(LOAD_NO) == load_no).select(GROUP_ID).first()
     return None if row is None else row[0]
 

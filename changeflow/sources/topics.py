@@ -18,6 +18,7 @@ class PublishError(RuntimeError):
 
 
 class TopicSink:
+    """Writes message batches to topics: Kafka, or one Parquet folder per topic and batch id."""
     def __init__(self, spark: SparkSession, root: str | None = None, fmt: str = "parquet",
                  options: dict | None = None):
         self.spark = spark
@@ -49,6 +50,7 @@ class TopicSink:
         return int(obs.get.get("n", 0))
 
     def read(self, topic: str, schema=None) -> DataFrame:
+        """Everything written to a file topic so far."""
         reader = self.spark.read.format(self.fmt)
         if schema is not None:
             reader = reader.schema(schema)

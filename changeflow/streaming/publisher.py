@@ -100,6 +100,7 @@ class ChangePublisher:
         return changes
 
     def enrich_batch(self, batch: DataFrame) -> DataFrame:
+        """Join one micro-batch of logged keys to the master as it stands now."""
         return enrich(batch, self.read_master(), self.key_log.key,
                       log_columns=(CHANGE_TYPE, COMMIT_VERSION, COMMIT_TIMESTAMP))
 
@@ -126,6 +127,7 @@ class ChangePublisher:
             log.warning("batch %d sent to %s: %s", batch_id, self.error_topic, exc)
 
     def start_query(self, available_now: bool = False, processing_time: str = "15 seconds"):
+        """Start the publishing stream (processing-time trigger, or available-now for a bounded run)."""
         writer = (
             self.stream().writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.checkpoint}/offsets")
