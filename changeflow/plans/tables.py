@@ -184,3 +184,29 @@ WITH cols(table_name, column_name, position, data_type) AS (VALUES
 )
 SELECT table_name, column_name, CAST(position AS INTEGER) AS position, data_type, true AS nullable FROM cols
 """
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Sync the declared schemas into a table store: ``python -m changeflow.plans.tables --root DIR``."""
+    import argparse
+    import sys
+
+    parser = argparse.ArgumentParser(prog="changeflow.plans.tables",
+                                     description="Create missing tables and add missing declared columns.")
+    parser.add_argument("--root", required=True, help="folder of the table store on shared storage")
+    parser.add_argument("--database", default="changeflow", help="catalog database for the table names")
+    parser.add_argument("--master", help="Parquet folder of an existing master to store first")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("changeflow-schema-sync").getOrCreate()
+    store = TableStore(spark, args.root, args.database)
+    if args.master and not store.stored(MASTER_TABLE):
+        store.write(MASTER_TABLE, spark.read.parquet(args.master))
+    schema_sync(spark, store).show(100, truncate=False)
+    sys.stdout.flush()
+    return 0
+
+
+if __name__ == "__main__":
+    import sys
+
+    sys.exit(main())
