@@ -17,3 +17,17 @@ def test_runs_a_job_to_parquet(spark, sf001, tmp_path):
     out = str(tmp_path / "flag")
     assert cli.main(["job_flag", sf001, "--out", out]) == 0
     assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf001}/base_input.parquet").count()
+
+
+def test_schema_sync_command_is_idempotent(spark, sf001):
+    from changeflow.plans import tables
+    from changeflow.session import new_run_dir
+    from changeflow.sources.tables import TableStore
+
+    root = new_run_dir(spark, "test_sync")
+    assert tables.main(["--root", root, "--database", "sync_test", "--master", f"{sf001}/emp_master.parquet"]) == 0
+    store = TableStore(spark, root, "sync_test")
+    first = {name: store.schema(name).simpleString() for name in tables.declared_tables()}
+    assert tables.main(["--root", root, "--database", "sync_test"]) == 0
+    assert {name: store.schema(name).simpleString() for name in tables.declared_tables()} == first
+    assert store.read("emp_global").count() == spark.read.parquet(f"{sf001}/emp_master.parquet").count()
