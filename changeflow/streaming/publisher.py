@@ -71,6 +71,7 @@ class ChangePublisher:
         error_sink: TopicSink | None = None,
         start="earliest",
         max_files_per_trigger: int | None = None,
+        hot_key_rows: int | None = None,
     ):
         self.spark = spark
         self.key_log = key_log
@@ -81,6 +82,7 @@ class ChangePublisher:
         self.error_sink = error_sink
         self.start = start
         self.max_files = max_files_per_trigger
+        self.hot_key_rows = hot_key_rows  # split keys logged this often per batch off the join
         self.batch_counts: dict[int, int] = {}
 
     @property
@@ -102,7 +104,7 @@ class ChangePublisher:
     def enrich_batch(self, batch: DataFrame) -> DataFrame:
         """Join one micro-batch of logged keys to the master as it stands now."""
         return enrich(batch, self.read_master(), self.key_log.key,
-                      log_columns=(CHANGE_TYPE, COMMIT_VERSION, COMMIT_TIMESTAMP))
+                      log_columns=(CHANGE_TYPE, COMMIT_VERSION, COMMIT_TIMESTAMP), hot_key_rows=self.hot_key_rows)
 
     def publish_batch(self, batch: DataFrame, batch_id: int) -> None:
         """The foreachBatch body: skip empty batches, enrich, publish, route failures."""
