@@ -39,8 +39,25 @@ def load_rows(spark: SparkSession, data_dir: str, feed: FeedSpec) -> DataFrame:
     return feed_table(spark, data_dir, feed).join(loads, LOAD_NO, "left_semi")
 
 
+# Loads probed one by one before falling back to one aggregate over the feed.
+MAX_LOAD_PROBES = 8
+
+
 def first_load_with_rows(spark: SparkSession, data_dir: str, feed: FeedSpec = ENTITY_FEED) -> int:
-    """The smallest load_no of the feed that has rows."""
+    """The smallest load_no of the feed that has rows.
+
+    The manifest's loads are probed in ascending order with a filtered
+    ``limit(1)``: the filter reaches the Parquet scan, whose row-group
+    statistics skip everything but the matching rows, so the usual answer (the
+    first load) costs almost no reading.  After a few empty loads it falls
+    back to one aggregate over the load column.
+    """
+    rows = feed_table(spark, data_dir, feed).select(LOAD_NO)
+    candidates = [r[0] for r in feed_loads(spark, data_dir, feed).select(LOAD_NO).orderBy(LOAD_NO)
+                  .limit(MAX_LOAD_PROBES).collect()]
+    for load_no in candidates:
+        if rows.where(F.col(LOAD_NO) == load_no).limit(1).count():
+            return int(load_no)
     value = load_rows(spark, data_dir, feed).agg(F.min(LOAD_NO)).first()[0]
     if value is None:
         raise ValueError(f"feed {feed.name} has no load with rows")

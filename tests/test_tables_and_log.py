@@ -100,3 +100,15 @@ def test_schema_union_ignores_case_and_keeps_the_first_definition():
                       T.StructField("y", T.DoubleType())])
     merged = union_schemas(a, b)
     assert [(f.name, f.dataType.simpleString()) for f in merged.fields] == [("ID", "string"), ("x", "int"), ("y", "double")]
+
+
+def test_first_load_with_rows_skips_empty_loads(spark, sf001, odd):
+    from pyspark.sql import functions as F
+
+    from changeflow.model import ENTITY_FEED, LOCATION_FEED
+    from changeflow.sources import feeds
+
+    for data_dir in (sf001, odd):
+        for feed in (ENTITY_FEED, LOCATION_FEED):
+            expected = feeds.load_rows(spark, data_dir, feed).agg(F.min("load_no")).first()[0]
+            assert feeds.first_load_with_rows(spark, data_dir, feed) == expected
