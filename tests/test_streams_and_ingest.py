@@ -179,3 +179,9 @@ def test_lineage_follows_the_manifest(spark, sf001):
     per_load = with_manifest.groupBy("_commit_version").agg(F.countDistinct("log_group").alias("n"))
     assert per_load.where(F.col("n") != 1).count() == 0
     assert log.select("event_id").distinct().count() == log.count()
+
+
+def test_kafka_without_connector_fails_loudly(spark):
+    sink = TopicSink(spark, fmt="kafka", options={"kafka.bootstrap.servers": "localhost:1"})
+    with pytest.raises(PublishError):
+        sink.publish(spark.range(1).selectExpr("'x' AS value"), "t")
