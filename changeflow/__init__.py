@@ -11,4 +11,4 @@ merges and change capture are DataFrame operators whose results are stored as
 plain Parquet.
 """
 
-__all__ = ["model", "session"]
+__version__ = "0.1.0"
