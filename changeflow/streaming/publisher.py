@@ -161,6 +161,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--start", default="earliest", help="earliest, latest or a version number")
     parser.add_argument("--trigger", default="15 seconds", help="processing-time trigger interval")
     parser.add_argument("--dead-letter", action="store_true", help="route failed batches to <topic>_batch_errors")
+    parser.add_argument("--available-now", action="store_true", help="publish what is logged so far, then stop")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("changeflow-publisher").getOrCreate()
@@ -173,7 +174,10 @@ def main(argv: list[str] | None = None) -> int:
         spark, KeyLog(spark, args.key_log), lambda: spark.read.parquet(args.master), sink, args.checkpoint,
         topic=args.topic, error_sink=sink if args.dead_letter else None, start=start,
     )
-    publisher.start_query(processing_time=args.trigger).awaitTermination()
+    if args.available_now:
+        publisher.run_available()
+    else:
+        publisher.start_query(processing_time=args.trigger).awaitTermination()
     return 0
 
 

@@ -31,3 +31,28 @@ def test_schema_sync_command_is_idempotent(spark, sf001):
     assert tables.main(["--root", root, "--database", "sync_test"]) == 0
     assert {name: store.schema(name).simpleString() for name in tables.declared_tables()} == first
     assert store.read("emp_global").count() == spark.read.parquet(f"{sf001}/emp_master.parquet").count()
+
+
+def test_publisher_command_bounded_run(spark):
+
+    from changeflow.model import master_schema
+    from changeflow.session import new_run_dir
+    from changeflow.sources.changelog import KeyLog
+    from changeflow.sources.topics import TopicSink
+    from changeflow.streaming import publisher
+
+    root = new_run_dir(spark, "test_publisher_cli")
+    # made-up master and log rows for the test
+    master = spark.createDataFrame([("a", "n") + (None,) * 11 + ("g", "e")],
+                                   ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in master_schema().fields))
+    master.write.parquet(f"{root}/master")
+    KeyLog(spark, f"{root}/log").append(
+        spark.createDataFrame([("a", "g1", "e1"), ("b", "g1", "e2")], "id string, group_id string, event_id string"),
+        version=1)
+    args = ["--key-log", f"{root}/log", "--master", f"{root}/master", "--checkpoint", f"{root}/ckpt",
+            "--topics-root", f"{root}/topics", "--available-now"]
+    assert publisher.main(args) == 0
+    got = TopicSink(spark, f"{root}/topics").read("input-topic").select("change_event_id").collect()
+    assert [r.change_event_id for r in got] == ["e1"]
+    assert publisher.main(args) == 0  # a rerun publishes nothing new
+    assert TopicSink(spark, f"{root}/topics").read("input-topic").count() == 1
