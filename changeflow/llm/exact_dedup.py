@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -67,7 +67,7 @@ def repeated_fingerprints(digests: DataFrame, slices: int) -> DataFrame:
     return parts.groupBy("first").applyInArrow(_repeated, "fingerprint long")
 
 
-def _fingerprint(digest: F.Column) -> F.Column:
+def _fingerprint(digest: Column) -> Column:
     """The digest's first eight bytes as a signed long."""
     high = F.conv(F.hex(F.substring(digest, 1, 4)), 16, 10).cast("long")
     low = F.conv(F.hex(F.substring(digest, 5, 4)), 16, 10).cast("long")

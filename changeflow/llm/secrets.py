@@ -18,7 +18,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.automaton import Automaton, Builder, compile_patterns
@@ -154,7 +154,7 @@ def find_secrets(
     return rows.mapInArrow(scan, schema).withColumnRenamed("id", id_column)
 
 
-def _joined(spans: F.Column) -> F.Column:
+def _joined(spans: Column) -> Column:
     """kind:start:end of each span, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -163,10 +163,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts of the three base kinds, a hash of their spans, and all spans."""
     found = find_secrets(read_table(spark, data_dir, "documents"))
     base = [rule.kind for rule in BASE_RULES]
-    counts = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in base]
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
         "doc_id",
-        *counts,
+        *map(count_of, base),
         F.sha2(_joined(F.filter("secrets", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         _joined(F.col("secrets")).alias("spans"),
     )
