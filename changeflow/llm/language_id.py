@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.common import text_buffer, text_chunks
+from changeflow.llm.common import broadcast_if_small, text_buffer, text_chunks
 from changeflow.session import read_table
 
 SAMPLE_ROWS = 3000
@@ -104,9 +104,9 @@ class LanguageModel:
 def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None:
     """Fit the trees to a table of (id, text, lang), taking about ``sample_rows`` texts of each language at most."""
     labelled = labelled.where("lang is not null and text is not null")
-    sizes = labelled.groupBy("lang").count().withColumn("share", F.lit(sample_rows) / F.col("count")).drop("count")
+    sizes = labelled.groupBy("lang").agg((F.lit(sample_rows) / F.count(F.lit(1))).alias("share")).checkpoint()
     spread = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
-    picked = labelled.join(sizes, "lang").where(spread < F.col("share")).select("lang", "text")
+    picked = labelled.join(broadcast_if_small(sizes, 64), "lang").where(spread < F.col("share")).select("lang", "text")
     counted = picked.mapInArrow(_count_triples, "lang string, triple long, n long").groupBy("lang", "triple").agg(F.sum("n").alias("n"))
     found = counted.toArrow().to_pandas()
     if found.empty:
