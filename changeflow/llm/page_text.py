@@ -1,14 +1,14 @@
 """Extract the main text of web pages.
 
-A page is cut into blocks of text.  Blocks in menus, headers, footers, sidebars,
+A page is cut into blocks of text.  Blocks in menus, page headers, footers, sidebars,
 notices, adverts, forms and reader comments go, by the element or by the words
 of its class, id or role.  Blocks in an ``article`` or ``main`` element stay,
 even if other pages repeat them.
 
 Markup leaves the rest open.  Those blocks of a host's pages are put one after
 another as streams of tokens and sorted as a suffix array, down to ``RUN``
-tokens.  Runs that several pages hold are boilerplate, and the tokens they cover
-go; what is unique to a page stays.  A large host is taken in groups of pages.
+tokens.  Runs that several pages hold are boilerplate.  A block that they cover by
+more than half goes; what is unique to a page stays.  A large host is taken in groups of pages.
 
 Null pages count as empty.  Pages may repeat, and each row is extracted.
 """
@@ -81,7 +81,8 @@ def page_blocks(page: str) -> list[tuple[str, bool]]:
             mains -= tag in MAIN and mains > 0
         elif tag not in VOID:
             words = {w for found in NAMED.findall(mark[4]) for w in re.split(r"[^a-z]+", "".join(found).lower())} if "=" in mark[4] else ()
-            if (tag in DROPPED or not DROPPED_WORDS.isdisjoint(words)) and tag not in ("html", "body"):
+            own_header = tag == "header" and mains > 0
+            if (tag in DROPPED and not own_header or not DROPPED_WORDS.isdisjoint(words)) and tag not in ("html", "body"):
                 dropped, depth = tag, 1
             mains += tag in MAIN and not dropped
     if not dropped:
@@ -124,15 +125,14 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _keep_unique(group: pa.Table) -> pa.Table:
-    """Drop the repeated tokens from the open blocks of one host's pages."""
+    """Drop those open blocks of one host's pages that repeated runs cover."""
     numbers: dict[str, int] = {"\n": 0}
-    tokens, pages, words = [], [], []
+    tokens, pages = [], []
     every = group.column("blocks").to_pylist()
     for page, blocks in enumerate(every):
         for block in blocks:
             if not block["main"]:
                 own = [*block["text"].split(" "), "\n"]
-                words += own
                 tokens += [numbers.setdefault(w, len(numbers)) for w in own]
                 pages += [page] * len(own)
     covered = repeated_tokens(np.array(tokens, np.int64), np.array(pages, np.int64)).tolist()
@@ -143,7 +143,7 @@ def _keep_unique(group: pa.Table) -> pa.Table:
             text = block["text"]
             if not block["main"]:
                 end = at + text.count(" ") + 1
-                text = " ".join(w for w, gone in zip(words[at:end], covered[at:end]) if not gone)
+                text = "" if 2 * sum(covered[at:end]) > end - at else text
                 at = end + 1
             if text:
                 kept.append(text)
