@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 << 20
@@ -31,6 +31,11 @@ def broadcast_if_small(stored: DataFrame, row_bytes: int, limit: int = BROADCAST
     return F.broadcast(stored) if stored.count() * row_bytes <= limit else stored
 
 
+def held_out(id_column: str, folds: int) -> Column:
+    """Whether a row is kept from training: the checksum of its id leaves 1 when divided by ``folds``; a null id is not."""
+    return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % folds == 1, F.lit(False))
+
+
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string column in one array, and the offsets of its texts; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):

@@ -20,14 +20,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.common import broadcast_if_small, text_buffer, text_chunks
+from changeflow.llm.common import broadcast_if_small, held_out, text_buffer, text_chunks
 from changeflow.session import read_table
 
 SAMPLE_ROWS = 3000
 UNKNOWN = "und"
+FOLDS = 3
 SYMBOLS = 160
 """Most different bytes the trees tell apart; rarer ones share the last symbol."""
 
@@ -114,11 +115,6 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel
     return LanguageModel({lang: (rows["triple"].to_numpy(), rows["n"].to_numpy()) for lang, rows in found.groupby("lang")})
 
 
-def held_out(id_column: str, folds: int = 3) -> Column:
-    """Whether a row is kept from training: the checksum of its id leaves 1 when divided by ``folds``; a null id is not."""
-    return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % folds == 1, F.lit(False))
-
-
 def identify(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> DataFrame:
     """``docs`` with a struct column ``language``: held_out, lang_pred and score.
 
@@ -127,7 +123,7 @@ def identify(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     """
     docs = docs.drop("language")
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
-    model = train(rows.where(~held_out("id")))
+    model = train(rows.where(~held_out("id", FOLDS)))
     if model is None:
         guess = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     else:
@@ -145,7 +141,7 @@ def identify(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
         has_letter = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
         nothing = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
         guess = F.when(has_letter, guess_language(text_column)).otherwise(nothing)
-    return docs.withColumn("language", F.struct(held_out(id_column).alias("held_out"), guess.alias("guess"))).withColumn(
+    return docs.withColumn("language", F.struct(held_out(id_column, FOLDS).alias("held_out"), guess.alias("guess"))).withColumn(
         "language", F.struct("language.held_out", "language.guess.lang_pred", "language.guess.score")
     )
 
