@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from changeflow.llm.common import broadcast_if_small, fresh
 from changeflow.session import read_table
 
 WEIGHTS = (3, 1, 2)
@@ -147,6 +148,18 @@ def plan_mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     return round_copies(joined.withColumn("expected", expected), "id", seed).drop("expected")
 
 
+def mix_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", seed: int = 0) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, each as often as it takes them.
+
+    Rows that repeat an id are all taken as often as the one taken most.
+    """
+    plan = plan_mix(docs, id_column, text_column, source_column, seed)
+    id_name, copies = fresh(docs, "mix_id"), fresh(docs, "mix_copies")
+    taken = plan.where("copies > 0").groupBy(F.col("id").alias(id_name)).agg(F.max("copies").cast("int").alias(copies)).checkpoint()
+    joined = docs.join(broadcast_if_small(taken, 24), F.col(id_column).eqNullSafe(F.col(id_name)))
+    return joined.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes from every document, with its source's size and target."""
     plan = plan_mix(read_table(spark, data_dir, "documents"))
