@@ -240,9 +240,9 @@ def group_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     holders = rows.where("name is not null").groupBy("name").agg(F.min("id").alias("id"), F.first("size").alias("size"))
     members = holders.join(tiles, "name").withColumnRenamed("component", "tile").checkpoint()
     wanted = texts.join(broadcast_if_small(members.select("id").distinct(), 16), "id", "left_semi")
-    arrays = wanted.select("text").mapInArrow(_arrays(length), "name long, ngrams binary").dropDuplicates(["name"])
-    tasks = _tasks(members.select("name", "size", "tile"), percent)
-    links = tasks.join(arrays, "name").groupBy("tile", "task").applyInArrow(_verify(percent), "src long, dst long")
+    arrays = wanted.select("text").mapInArrow(_arrays(length), "name long, ngrams binary")
+    tasks = _tasks(members.select("name", "size", "tile"), percent).checkpoint()
+    links = arrays.join(broadcast_if_small(tasks, 64), "name").groupBy("tile", "task").applyInArrow(_verify(percent), "src long, dst long")
     joined = components(links)
     named = rows.join(joined.withColumnRenamed("id", "name"), "name", "left").withColumn("group", F.coalesce("component", "name"))
     least = named.where("group is not null").groupBy("group").agg(F.min("id").alias("component_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
