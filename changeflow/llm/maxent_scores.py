@@ -40,10 +40,10 @@ WIDTH = 64
 VOCABULARY = WIDTH * (WIDTH - 1)
 OTHER = VOCABULARY
 """The vocabulary number of all words outside the vocabulary; its class is the last one."""
-PAIR_ROWS = 1 << 13
+PAIR_ROWS = 1 << 12
 SAMPLE_ROWS = 2000
-TRAIN_TASKS = 6
-ROUNDS = 4
+TRAIN_TASKS = 4
+ROUNDS = 3
 STEP = 0.3
 BATCH = 2048
 
@@ -225,7 +225,7 @@ def _descend(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, target: n
 
 
 def _improve(weights, table, end: int):
-    """Go through one task's texts by gradient steps from the shared weights; return the weights reached."""
+    """Go through one task's texts by gradient steps from the shared weights; return the change, in half precision."""
 
     def run(group: pa.Table) -> pa.Table:
         own = Weights(*(w.copy() for w in weights.value))
@@ -238,7 +238,8 @@ def _improve(weights, table, end: int):
                 inner = part[numbers[part] != OTHER]
                 if len(inner):
                     _descend(own.words, squares[1], words[inner], numbers[inner] % WIDTH)
-        return pa.table({"classes": [own.classes.tobytes()], "words": [own.words.tobytes()]})
+        classes, words = ((new - old).astype(np.float16).tobytes() for new, old in zip(own, weights.value))
+        return pa.table({"classes": [classes], "words": [words]})
 
     return run
 
@@ -252,10 +253,10 @@ def train(sample: DataFrame, table, weights: Weights, end: int) -> Weights:
         for row in results.toLocalIterator():
             tasks += 1
             for total, raw in zip(sums, row):
-                total += np.frombuffer(raw, np.float32).reshape(total.shape)
+                total += np.frombuffer(raw, np.float16).reshape(total.shape)
         if not tasks:
             return weights
-        weights = Weights(*(s / np.float32(tasks) for s in sums))
+        weights = Weights(*(w + s / np.float32(tasks) for w, s in zip(weights, sums)))
     return weights
 
 
