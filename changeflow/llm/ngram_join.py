@@ -9,9 +9,10 @@ The join finds every link, in these steps:
    share such an n-gram, and are near enough in size, fall into one tile.
 3. A tile with many n-grams is cut into bands of similar size and these into
    blocks.  Each pair of blocks in the same or the next band is one task.
-4. Within a task, hashed bitmaps bound the overlap of two sets from above.  Only
-   pairs that could reach the threshold, and are not yet in one group, have
-   their sorted arrays intersected.
+4. Hashed bitmaps bound the overlap of two sets from above.  A first pass over
+   the tiles ships bitmaps alone and splits the tiles into sets that could be
+   linked.  Only these ship their sorted arrays, and only pairs that pass the
+   bound and are not yet in one group have them intersected.
 
 Texts with fewer words than ``length`` count as one n-gram; texts without words
 (null ones too) link with nothing.  n-grams and sets are told apart by 64-bit
@@ -37,8 +38,9 @@ LENGTH = 5
 PERCENT = 75
 REPEATED_ROWS = 1 << 18
 """Most n-grams that the order treats as frequent; this affects speed and not the result."""
-BLOCK_NGRAMS = 1 << 20
-BITMAP_WORDS = 32
+BITMAP_NGRAMS = 1 << 23
+ARRAY_NGRAMS = 1 << 20
+"""N-grams in a block of sets when bitmaps are compared, and when sorted arrays are."""
 
 
 def _sets(texts: pa.Array, length: int) -> list[np.ndarray]:
@@ -141,59 +143,109 @@ def _chain(percent: int):
     return run
 
 
-def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    """A bitmap for each set, with the bit of each n-gram's hash set."""
-    bits = np.zeros((len(sets), BITMAP_WORDS * 64), np.uint8)
-    for row, s in zip(bits, sets):
-        row[(s % np.uint64(BITMAP_WORDS * 64)).astype(np.int64)] = 1
-    return np.packbits(bits, axis=1).view(np.uint64)
+def _bitmap(ngrams: np.ndarray) -> np.ndarray:
+    """A set's hashed bitmap, with at least four bits for each n-gram; the length is a power of two."""
+    bits = np.zeros(max(512, 1 << (4 * len(ngrams) - 1).bit_length()), np.uint8)
+    bits[(ngrams & np.uint64(len(bits) - 1)).astype(np.int64)] = 1
+    return np.packbits(bits).view(np.uint64)
+
+
+def possible_pairs(sizes: np.ndarray, bitmaps: list[np.ndarray], labels: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each set, in order of size, the later sets that could reach the threshold and have another label.
+
+    A bit that only one set has stands for an n-gram that the other lacks, which
+    bounds the overlap.  Bitmaps of twice the length are folded for the comparison.
+    """
+    widths = np.array([len(b) for b in bitmaps])
+    for width in np.unique(widths):
+        near = np.flatnonzero((widths == width) | (widths == 2 * width))
+        table = np.stack([b if len(b) == width else b[:width] | b[width:] for b in map(bitmaps.__getitem__, near)])
+        ends = np.searchsorted(sizes[near], 100 * sizes[near] // percent, side="right")
+        for k in range(int((widths == width).sum())):
+            i = near[k]
+            at = k + 1 + np.flatnonzero(labels[near[k + 1 : ends[k]]] != labels[i])
+            others = near[at]
+            only_one = np.bitwise_count(table[k] & ~table[at]).sum(1, dtype=np.int64)
+            only_other = np.bitwise_count(table[at] & ~table[k]).sum(1, dtype=np.int64)
+            most = np.minimum(sizes[i] - only_one, sizes[others] - only_other)
+            others = others[100 * most >= percent * (sizes[i] + sizes[others] - most)]
+            if len(others):
+                yield int(i), others
+
+
+def _labelled(names: np.ndarray, labels: np.ndarray) -> pa.Table:
+    """A link to the group's first member for each other member."""
+    joined = labels != np.arange(len(labels))
+    return pa.table({"src": names[joined], "dst": names[labels[joined]]})
+
+
+def _sift(percent: int):
+    """Group the sets of one task that could be linked, by their bitmaps alone."""
+
+    def run(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("size", "ascending"), ("name", "ascending")])
+        labels = np.arange(len(group))
+        bitmaps = [np.frombuffer(b.as_py(), np.uint64) for b in group.column("signature")]
+        for i, others in possible_pairs(group.column("size").to_numpy(), bitmaps, labels, percent):
+            join_labels(labels, np.full(len(others), i), others)
+        return _labelled(group.column("name").to_numpy(), labels)
+
+    return run
 
 
 def _verify(percent: int):
-    """Group the sets of one task by links; report each with the smallest name it was joined to."""
+    """Group the sets of one task by links, from their sorted arrays."""
 
     def run(group: pa.Table) -> pa.Table:
         group = group.sort_by([("size", "ascending"), ("name", "ascending")])
-        names = group.column("name").to_numpy()
-        sets = [np.frombuffer(s.as_py(), np.uint64) for s in group.column("ngrams")]
-        sizes, bits, labels = np.array([len(s) for s in sets]), _bitmaps(sets), np.arange(len(sets))
-        for i in range(len(sets) - 1):
-            end = np.searchsorted(sizes, 100 * sizes[i] // percent, side="right")
-            others = i + 1 + np.flatnonzero(labels[i + 1 : end] != labels[i])
-            only_one = np.bitwise_count(bits[i] & ~bits[others]).sum(1, dtype=np.int64)
-            only_other = np.bitwise_count(bits[others] & ~bits[i]).sum(1, dtype=np.int64)
-            most = np.minimum(sizes[i] - only_one, sizes[others] - only_other)
-            others = others[100 * most >= percent * (sizes[i] + sizes[others] - most)]
+        sets = [np.frombuffer(s.as_py(), np.uint64) for s in group.column("signature")]
+        sizes, labels = group.column("size").to_numpy(), np.arange(len(group))
+        for i, others in possible_pairs(sizes, [_bitmap(s) for s in sets], labels, percent):
             for j in others.tolist():
                 if labels[j] != labels[i]:
                     at = np.minimum(np.searchsorted(sets[j], sets[i]), len(sets[j]) - 1)
                     shared = int((sets[j][at] == sets[i]).sum())
                     if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
                         join_labels(labels, np.array([i]), np.array([j]))
-        joined = labels != np.arange(len(labels))
-        return pa.table({"src": names[joined], "dst": names[labels[joined]]})
+        return _labelled(group.column("name").to_numpy(), labels)
 
     return run
 
 
-def _arrays(length: int):
-    """The sorted n-grams of each text as bytes, with the set's name."""
+def _signatures(length: int, sign):
+    """What ``sign`` makes of each text's sorted n-grams, as bytes, with the set's name."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s for s in _sets(batch.column("text"), length) if len(s)]
-            yield pa.record_batch([pa.array([_name(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["name", "ngrams"])
+            names, signed = pa.array([_name(s) for s in sets], pa.int64()), pa.array([sign(s).tobytes() for s in sets], pa.binary())
+            yield pa.record_batch([names, signed], ["name", "signature"])
 
     return run
 
 
-def _tasks(members: DataFrame, percent: int) -> DataFrame:
-    """Deal (name, size, tile) to tasks: a row for each task that a set takes part in."""
+def _compare(texts: DataFrame, members: DataFrame, percent: int, signatures, block: int, compare) -> DataFrame:
+    """Run ``compare`` on the members of each tile; return the components of the links found."""
+    wanted = texts.join(broadcast_if_small(members.select("id").distinct(), 16), "id", "left_semi")
+    signed = wanted.select("text").mapInArrow(signatures, "name long, signature binary")
+    tasks = _tasks(members.select("name", "size", "tile"), percent, block).checkpoint()
+    dealt = signed.join(broadcast_if_small(tasks, 64), "name")
+    return components(dealt.groupBy("tile", "task").applyInArrow(compare, "src long, dst long"))
+
+
+def _with_tiles(holders: DataFrame, joined: DataFrame) -> DataFrame:
+    """The members of all components, with the component as their tile."""
+    every = joined.unionByName(joined.select(F.col("component").alias("id"), "component").distinct())
+    return holders.join(every.select(F.col("id").alias("name"), F.col("component").alias("tile")), "name").checkpoint()
+
+
+def _tasks(members: DataFrame, percent: int, block: int) -> DataFrame:
+    """Deal (name, size, tile) to tasks of about ``block`` n-grams: a row for each task that a set takes part in."""
     width = math.log(100 / percent)
     banded = members.withColumn("band", F.floor(F.log("size") / width).cast("int"))
     whole = members.groupBy("tile").agg(F.sum("size").alias("total"))
-    small = F.col("total") <= BLOCK_NGRAMS
-    blocks = banded.groupBy("tile", "band").agg(F.ceil(F.sum("size") / BLOCK_NGRAMS).cast("int").alias("blocks"))
+    small = F.col("total") <= block
+    blocks = banded.groupBy("tile", "band").agg(F.ceil(F.sum("size") / block).cast("int").alias("blocks"))
     around = [
         blocks.select("tile", (F.col("band") - step).alias("band"), F.col("blocks").alias(name))
         for step, name in ((0, "blocks"), (1, "above"), (-1, "below"))
@@ -235,15 +287,12 @@ def group_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     frequent = spark.sparkContext.broadcast(_frequent(described.where("ngram is not null").select("ngram", "size")))
     slices = 1 << (2 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
     heads = texts.select("text").mapInArrow(_prefixes(length, percent, frequent, slices), "slice long, ngrams binary, names binary, sizes binary")
-    tiles = components(heads.groupBy("slice").applyInArrow(_chain(percent), "src long, dst long"))
-    tiles = tiles.unionByName(tiles.select(F.col("component").alias("id"), "component").distinct()).withColumnRenamed("id", "name")
+    joined = components(heads.groupBy("slice").applyInArrow(_chain(percent), "src long, dst long"))
     holders = rows.where("name is not null").groupBy("name").agg(F.min("id").alias("id"), F.first("size").alias("size"))
-    members = holders.join(tiles, "name").withColumnRenamed("component", "tile").checkpoint()
-    wanted = texts.join(broadcast_if_small(members.select("id").distinct(), 16), "id", "left_semi")
-    arrays = wanted.select("text").mapInArrow(_arrays(length), "name long, ngrams binary")
-    tasks = _tasks(members.select("name", "size", "tile"), percent).checkpoint()
-    links = arrays.join(broadcast_if_small(tasks, 64), "name").groupBy("tile", "task").applyInArrow(_verify(percent), "src long, dst long")
-    joined = components(links)
+    members = _with_tiles(holders, joined)
+    joined = _compare(texts, members, percent, _signatures(length, _bitmap), BITMAP_NGRAMS, _sift(percent))
+    members = _with_tiles(holders, joined)
+    joined = _compare(texts, members, percent, _signatures(length, np.asarray), ARRAY_NGRAMS, _verify(percent))
     named = rows.join(joined.withColumnRenamed("id", "name"), "name", "left").withColumn("group", F.coalesce("component", "name"))
     least = named.where("group is not null").groupBy("group").agg(F.min("id").alias("component_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
     return named.join(least, "group", "left").select(
