@@ -30,7 +30,7 @@ from changeflow.session import read_table
 
 BLANK = "▁"
 LAST = np.int32(2**31 - 1)
-PART_BYTES = 4 << 20
+PART_BYTES = 1 << 20
 UNKNOWN_SURFACE = " ⁇ "
 
 
