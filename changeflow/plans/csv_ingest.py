@@ -10,6 +10,7 @@ the same run.  Usage from the command line::
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from changeflow.model import FEEDS, GROUP_ID, FeedSpec, master_schema
 from changeflow.operators.sizing import broadcast_side
 from changeflow.plans.ingest import IngestRun
-from changeflow.sources import csv, feeds
+from changeflow.sources import csv, feeds, files
 
 
 def files_as_loads(typed: DataFrame, feed: FeedSpec, first_load_no: int) -> tuple[DataFrame, DataFrame]:
@@ -41,12 +42,29 @@ def files_as_loads(typed: DataFrame, feed: FeedSpec, first_load_no: int) -> tupl
 
 def ingest_csv_files(spark: SparkSession, paths, feed: FeedSpec, state: str,
                      initial_master: DataFrame | None = None) -> IngestRun:
-    """Apply CSV files of ``feed`` as new loads of the run stored at ``state``."""
-    probe = IngestRun(spark, state, [feed], {}, spark.createDataFrame([], "load_no long, feed string, group_id string"),
-                      initial_master if initial_master is not None else empty_master(spark))
-    first = (probe.committed() or 0) + 1
+    """Apply CSV files of ``feed`` as new loads of the run stored at ``state``.
+
+    If an earlier call was interrupted, its files are finished first; when they
+    are the files of this call, nothing is left to do.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    master = initial_master if initial_master is not None else empty_master(spark)
+    probe = IngestRun(spark, state, [feed], {}, spark.createDataFrame([], "load_no long, feed string, group_id string"), master)
+    begun = files.read_text(spark, f"{state}/_csv_files.json")
+    begun = json.loads(begun) if begun else None
+    committed = probe.committed() or 0
+    if begun and committed < begun["first"]:
+        run = _apply_files(spark, begun["paths"], feed, state, begun["first"], master)
+        if begun["paths"] == paths:
+            return run
+        committed = run.committed() or committed
+    files.write_text(spark, f"{state}/_csv_files.json", json.dumps({"first": committed + 1, "paths": paths}))
+    return _apply_files(spark, paths, feed, state, committed + 1, master)
+
+
+def _apply_files(spark: SparkSession, paths: list[str], feed: FeedSpec, state: str, first: int, master: DataFrame) -> IngestRun:
     rows, manifest = files_as_loads(csv.read_typed(spark, paths, feed), feed, first)
-    run = IngestRun(spark, state, [feed], {feed.name: rows}, manifest, probe.initial_master)
+    run = IngestRun(spark, state, [feed], {feed.name: rows}, manifest, master)
     run.run()
     return run
 

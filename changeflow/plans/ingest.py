@@ -58,6 +58,10 @@ from changeflow.sources.changelog import KeyLog
 LOAD_NO = feeds.LOAD_NO
 
 
+class LateLoadError(RuntimeError):
+    """A load landed with a smaller number than one that is already applied."""
+
+
 class StopRequested(RuntimeError):
     """Raised by a run asked to stop after a given step (to exercise restarts)."""
 
@@ -150,6 +154,15 @@ class IngestRun:
             return self.initial_master
         return self.spark.read.schema(self.master_schema).parquet(self._path("master", "snapshot", f"v={version}"))
 
+    def current_master(self) -> DataFrame:
+        """The master as it stands: with the rows of the batch being applied, once they are written.
+
+        Changes are logged after that point, so each logged key finds its row here.
+        """
+        inflight = files.read_text(self.spark, self._path("_inflight.json"))
+        until = json.loads(inflight)["until"] if inflight else None
+        return self.master(until if until is not None and self._done(until, "master") else None)
+
     def changes(self, feed: FeedSpec, after: int | None = None, until: int | None = None) -> DataFrame:
         """The stored staging change feed of ``feed`` for versions in (after, until]."""
         path = self._path(feed.name, "changes")
@@ -190,6 +203,20 @@ class IngestRun:
         stamped = rows.join(loads.select(LOAD_NO, GROUP_ID), LOAD_NO, "inner")
         return stamped.select(LOAD_NO, feeds.LINE_NO, *feed.columns, GROUP_ID, new_id().alias(EVENT_ID))
 
+    def _refuse_late_loads(self) -> None:
+        """Raise if a load landed after a load with a larger number was applied."""
+        committed = self.committed()
+        if committed is None:
+            return
+        applied = self.counts().select(LOAD_NO, "feed").distinct()
+        for feed in self.feeds:
+            numbers = self.manifest.where((F.col("feed") == feed.name) & (F.col(LOAD_NO) <= committed))
+            missing = numbers.join(applied, [LOAD_NO, "feed"], "left_anti").select(LOAD_NO)
+            rows = self.rows[feed.name].where(F.col(LOAD_NO) <= committed).select(LOAD_NO)
+            late = sorted(r[0] for r in rows.join(missing, LOAD_NO, "left_semi").distinct().collect())
+            if late:
+                raise LateLoadError(f"{feed.name}: loads {late} landed after load {committed} was applied; give them new numbers")
+
     def _plan_batch(self, until: int | None, max_loads: int | None = None,
                     exact: bool = False) -> tuple[int | None, int] | None:
         inflight = files.read_text(self.spark, self._path("_inflight.json"))
@@ -200,6 +227,7 @@ class IngestRun:
                 return batch["after"], batch["until"]
         if exact and until is not None:
             if committed is not None and until <= committed:
+                self._refuse_late_loads()
                 return None
             files.write_text(self.spark, self._path("_inflight.json"), json.dumps({"after": committed, "until": until}))
             return committed, until
@@ -292,6 +320,8 @@ class IngestRun:
         manifest (the caller knows its newest load, as a stream does), and
         ``validate=False`` leaves load validation to a caller that already did it.
         """
+        if not exact:
+            self._refuse_late_loads()
         while True:
             batch = self._plan_batch(until, max_loads, exact)
             if batch is None:

@@ -36,6 +36,11 @@ def read_inferred(spark: SparkSession, paths) -> DataFrame:
     return df.select(F.col("_metadata.file_name").alias("file_name"), *df.columns)
 
 
+def files_of_feed(rows: DataFrame, feed: FeedSpec) -> DataFrame:
+    """The rows read from files whose name marks them as the feed's; other files are not opened."""
+    return rows.where(feed_of_file(F.col("file_name")) == feed.name)
+
+
 def feed_of_file(file_name: Column) -> Column:
     """Feed of a delivered file from its name: emp_location_* or else emp."""
     return F.when(file_name.startswith("emp_location_"), F.lit("emp_location")).otherwise(F.lit("emp"))
