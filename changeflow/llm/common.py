@@ -7,11 +7,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 << 20
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+
+
+def limit_batches(spark: SparkSession, size: int = BATCH_BYTES) -> None:
+    """Let Arrow batches to Python hold ``size`` bytes at most, so that long texts do not fill a task's memory.
+
+    This sets ``spark.sql.execution.arrow.maxBytesPerBatch`` on the session, unless it is lower.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if not 0 < int(spark.conf.get(name).removesuffix("b")) <= size:
+        spark.conf.set(name, size)
 
 
 def fresh(df: DataFrame, name: str) -> str:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from changeflow.llm import quotient_filter as qf
-from changeflow.llm.common import broadcast_if_small, fresh, text_buffer
+from changeflow.llm.common import broadcast_if_small, fresh, limit_batches, text_buffer
 from changeflow.session import read_table
 
 GROUP_ROW_BYTES = 120
@@ -77,6 +77,7 @@ def _fingerprint(digest: Column) -> Column:
 def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row for each text that several rows share: digest, keep_id, group_size."""
     spark = docs.sparkSession
+    limit_batches(spark)
     wanted = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     slices = min(1 << qf.QUOTIENT_BITS, 1 << (wanted - 1).bit_length())
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn("digest", text_digest("text"))

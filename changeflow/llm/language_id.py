@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.common import broadcast_if_small, held_out, text_buffer, text_chunks
+from changeflow.llm.common import broadcast_if_small, held_out, limit_batches, text_buffer, text_chunks
 from changeflow.session import read_table
 
 SAMPLE_ROWS = 3000
@@ -122,6 +122,7 @@ def identify(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     ones, as 64 bytes of the text's average would give it.  A column named ``language`` is replaced.
     """
     docs = docs.drop("language")
+    limit_batches(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
     model = train(rows.where(~held_out("id", FOLDS)))
     if model is None:

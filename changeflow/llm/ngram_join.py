@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.common import broadcast_if_small, text_chunks
+from changeflow.llm.common import broadcast_if_small, limit_batches, text_chunks
 from changeflow.llm.components import components, join_labels
 from changeflow.llm.words import mix, shingle_sets, word_hashes
 from changeflow.session import read_table
@@ -38,6 +38,8 @@ LENGTH = 5
 PERCENT = 75
 REPEATED_ROWS = 1 << 18
 """Most n-grams that the order treats as frequent; this affects speed and not the result."""
+COUNTED_NGRAMS = 1 << 22
+"""N-grams that a task holds while it looks for repeated ones."""
 BITMAP_NGRAMS = 1 << 23
 ARRAY_NGRAMS = 1 << 20
 """N-grams in a block of sets when bitmaps are compared, and when sorted arrays are."""
@@ -55,22 +57,29 @@ def _name(ngrams: np.ndarray) -> int:
 
 
 def _describe(length: int):
-    """Per text, its set's name and size; per batch, the n-grams that several different sets hold."""
+    """Per text, its set's name and size; and the n-grams that several of a task's sets hold, counted in runs of bounded size."""
+    names = ["id", "name", "size", "ngram"]
+
+    def repeated(sets: dict[int, np.ndarray], kind: pa.DataType) -> pa.RecordBatch:
+        ngrams, seen = np.unique(np.concatenate(list(sets.values())), return_counts=True)
+        ngrams, seen = ngrams[seen > 2].view(np.int64), seen[seen > 2]
+        return pa.record_batch([pa.nulls(len(ngrams), kind), pa.nulls(len(ngrams), pa.int64()), pa.array(seen, pa.int64()), pa.array(ngrams)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        different: dict[int, np.ndarray] = {}
+        held, kind = 0, pa.int64()
         for batch in batches:
+            kind = batch.column("id").type
             sets = _sets(batch.column("text"), length)
-            names = [_name(s) if len(s) else None for s in sets]
-            yield pa.record_batch(
-                [batch.column("id"), pa.array(names, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.nulls(len(sets), pa.int64())],
-                ["id", "name", "size", "ngram"],
-            )
-            different = {name: s for name, s in zip(names, sets) if name is not None}
-            if len(different) > 1:
-                ngrams, seen = np.unique(np.concatenate(list(different.values())), return_counts=True)
-                ngrams, seen = ngrams[seen > 2].view(np.int64), seen[seen > 2]
-                none = pa.nulls(len(ngrams), pa.int64())
-                yield pa.record_batch([none.cast(batch.schema.field("id").type), none, pa.array(seen, pa.int64()), pa.array(ngrams)], ["id", "name", "size", "ngram"])
+            own = [_name(s) if len(s) else None for s in sets]
+            yield pa.record_batch([batch.column("id"), pa.array(own, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.nulls(len(sets), pa.int64())], names)
+            different.update((name, s) for name, s in zip(own, sets) if name is not None)
+            held += sum(map(len, sets))
+            if held > COUNTED_NGRAMS:
+                yield repeated(different, kind)
+                different, held = {}, 0
+        if different:
+            yield repeated(different, kind)
 
     return run
 
@@ -280,6 +289,7 @@ def group_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     component_id is the smallest id that links lead to.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     described = texts.mapInArrow(_describe(length), f"id {kind}, name long, size long, ngram long").checkpoint()

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
-from changeflow.llm.common import text_buffer
+from changeflow.llm.common import limit_batches, text_buffer
 from changeflow.session import read_table
 
 BLANK = "▁"
@@ -242,6 +242,7 @@ def text_parts(texts: pa.Array, size: int = PART_BYTES) -> Iterator[pa.Array]:
 
 
 def _load(spark: SparkSession, model_file: str):
+    limit_batches(spark)
     with open(model_file, "rb") as file:
         return spark.sparkContext.broadcast(PieceModel(file.read()))
 
