@@ -94,12 +94,12 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     )
 
 
-def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``copies``: keep_id, group_size, kept, text_sha256.
+def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", into: str = "copies") -> DataFrame:
+    """``docs`` with a struct column ``into``: keep_id, group_size, kept, text_sha256.
 
     A column of that name in ``docs`` is replaced.
     """
-    docs = docs.drop("copies")
+    docs = docs.drop(into)
     groups = copy_groups(docs, id_column, text_column).checkpoint()
     digest, group = fresh(docs, "digest"), fresh(docs, "copy_group")
     groups = groups.select(F.col("digest").alias(digest), F.struct("keep_id", "group_size").alias(group))
@@ -113,12 +113,13 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         keep.eqNullSafe(own).alias("kept"),
         F.lower(F.hex(digest)).alias("text_sha256"),
     )
-    return joined.select(*docs.columns, marks.alias("copies"))
+    return joined.select(*docs.columns, marks.alias(into))
 
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with its columns."""
-    return mark_copies(docs, id_column, text_column).where("copies.kept").select(*docs.columns)
+    marks = fresh(docs, "copy_marks")
+    return mark_copies(docs, id_column, text_column, marks).where(F.col(marks)["kept"]).select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

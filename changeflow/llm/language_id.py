@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.common import broadcast_if_small, held_out, limit_batches, text_buffer, text_chunks
+from changeflow.llm.common import broadcast_if_small, fresh, held_out, limit_batches, text_buffer, text_chunks
 from changeflow.session import read_table
 
 SAMPLE_ROWS = 3000
@@ -115,13 +115,13 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel
     return LanguageModel({lang: (rows["triple"].to_numpy(), rows["n"].to_numpy()) for lang, rows in found.groupby("lang")})
 
 
-def identify(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> DataFrame:
-    """``docs`` with a struct column ``language``: held_out, lang_pred and score.
+def identify(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang", into: str = "language") -> DataFrame:
+    """``docs`` with a struct column ``into``: held_out, lang_pred and score.
 
     The score is the probability of the predicted language among all learned
-    ones, as 64 bytes of the text's average would give it.  A column named ``language`` is replaced.
+    ones, as 64 bytes of the text's average would give it.  A column of that name is replaced.
     """
-    docs = docs.drop("language")
+    docs = docs.drop(into)
     limit_batches(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
     model = train(rows.where(~held_out("id", FOLDS)))
@@ -142,14 +142,14 @@ def identify(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
         has_letter = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
         nothing = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
         guess = F.when(has_letter, guess_language(text_column)).otherwise(nothing)
-    return docs.withColumn("language", F.struct(held_out(id_column, FOLDS).alias("held_out"), guess.alias("guess"))).withColumn(
-        "language", F.struct("language.held_out", "language.guess.lang_pred", "language.guess.score")
-    )
+    marked = F.struct(held_out(id_column, FOLDS).alias("held_out"), guess["lang_pred"].alias("lang_pred"), guess["score"].alias("score"))
+    return docs.withColumn(into, marked)
 
 
 def drop_unknown(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is in some language."""
-    return identify(docs).where(F.col("language.lang_pred") != UNKNOWN).select(*docs.columns)
+    language = fresh(docs, "language")
+    return identify(docs, into=language).where(F.col(language)["lang_pred"] != UNKNOWN).select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -296,7 +296,7 @@ def _look_up(group: pa.Table) -> pa.Table:
         known = (hashes[at] == tokens).astype(np.int64)
         values = np.log10(np.where(known, counts[at], 0) + 0.5)
     texts, place = np.unique(keys, return_inverse=True)
-    return pa.table({"key": texts, "more_known": np.bincount(place, known, len(texts)).astype(np.int64), "more": np.bincount(place, values, len(texts))})
+    return pa.table({"key": texts, "more_known": np.bincount(place, known, len(texts)).astype(np.int64), "more": np.bincount(place, values, len(texts)).astype(float)})
 
 
 def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
