@@ -136,7 +136,7 @@ def append_merge_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     batch.write.mode("append").partitionBy(COMMIT_VERSION).parquet(path)
     merged = spark.read.option("mergeSchema", "true").parquet(path)
-    return merged.select("id", GROUP_ID, EVENT_ID, COMMIT_VERSION, "feed")
+    return merged.select("id", GROUP_ID, EVENT_ID, F.col(COMMIT_VERSION).cast("bigint").alias(COMMIT_VERSION), "feed")
 
 
 # Check SQL (DuckDB dialect) stating the expected result of the jobs above.
