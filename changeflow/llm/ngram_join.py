@@ -38,7 +38,7 @@ LENGTH = 5
 PERCENT = 75
 REPEATED_ROWS = 1 << 18
 """Most n-grams that the order treats as frequent; this affects speed and not the result."""
-COUNTED_NGRAMS = 1 << 21
+COUNTED_NGRAMS = 1 << 20
 """N-grams that a task holds while it looks for repeated ones."""
 BITMAP_NGRAMS = 1 << 23
 ARRAY_NGRAMS = 1 << 20
