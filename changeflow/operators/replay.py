@@ -154,7 +154,7 @@ def latest_per_key(changes: DataFrame, feed: FeedSpec, version_col: str = COMMIT
     stored = _stored(feed)
     post = changes.where(F.col(CHANGE_TYPE).isin(INSERT, UPDATE_POSTIMAGE))
     keyed = post.where(F.col(feed.key).isNotNull())
-    newest = keyed.groupBy(feed.key).agg(F.max(F.struct(F.col(version_col).alias("_v"), *stored)).alias("_n"))
+    newest = keyed.groupBy(feed.key).agg(F.max_by(F.struct(*stored), version_col).alias("_n"))
     latest = newest.select(*[F.col("_n")[c].alias(c) for c in stored])
     return latest.unionByName(post.where(F.col(feed.key).isNull()).select(*stored))
 
@@ -285,8 +285,8 @@ def apply_master_flags(
     for c in value_cols:
         owners = [f.name for f in feed_specs if c.lower() in {v.lower() for v in f.value_columns}]
         if owners:
-            pick = F.when(F.col("_mc") & F.col("_feed").isin(*owners), F.struct("_load", F.col("_vals")[c].alias("v")))
-            aggs.append(F.max(pick).alias(f"_c_{c}"))
+            written_in = F.when(F.col("_mc") & F.col("_feed").isin(*owners), F.col("_load"))
+            aggs.append(F.max_by(F.struct(F.col("_vals")[c].alias("v")), written_in).alias(f"_c_{c}"))
     aggs.append(F.max(F.when(F.col("_mc"), F.struct("_load", "_lin", "_feed"))).alias("_last"))
     final = keyed.groupBy("_k").agg(*aggs).where(F.col("_last").isNotNull())
 

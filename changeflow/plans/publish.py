@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from changeflow.functions import messages as msg
 from changeflow.model import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, master_schema
+from changeflow.operators.batches import validate_batch
 from changeflow.operators.enrich import CHANGE_EVENT_ID, CHANGE_GROUP_ID, enrich
 from changeflow.operators.skew import DEFAULT_HOT_KEY_ROWS
 from changeflow.operators.transforms import collect_json_by_key, equality_flag
@@ -53,9 +54,10 @@ def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_batch(spark: SparkSession, data_dir: str, topic: str = msg.DEFAULT_TOPIC,
                   sink: TopicSink | None = None) -> DataFrame:
-    """Publish every master row as a JSON message to ``topic``; returns what was written."""
+    """Publish every master row as a JSON message to ``topic``; returns what was written.  An empty master is refused."""
     sink = sink or TopicSink(spark, new_run_dir(spark, "topics"))
     rows = master(spark, data_dir)
+    validate_batch(rows, name=f"batch for {topic}")
     messages = msg.to_message(rows, topic, keep=["id"])
     sink.publish(messages, topic, batch_id=0)
     return sink.read(topic, T.StructType([T.StructField("id", T.StringType()), T.StructField("value", T.StringType())])).select("id", "value")

@@ -26,7 +26,7 @@ from changeflow.model import (
 from changeflow.operators import merge as M
 from changeflow.operators.quarantine import split_repeated
 from changeflow.operators.sizing import BOUNDED, CHECK, DEFAULT_MAX_BROADCAST_ROWS
-from changeflow.session import read_table
+from changeflow.session import new_run_dir, read_table
 from changeflow.sources import feeds
 
 
@@ -121,8 +121,9 @@ def apply_changes_to_snapshot(spark: SparkSession, data_dir: str, load_no: int |
     """Rebuild the post-load entity snapshot from the old snapshot and the stored
     change feed, without re-reading the source."""
     target, joined, _, load_no, policy = classify_load(spark, data_dir, ENTITY_FEED, load_no)
-    changes = M.keep_change_types(M.change_rows(joined, target.schema, load_no))
-    return M.apply_changes(target, changes, ENTITY_FEED.key, policy)
+    stored = f"{new_run_dir(spark, 'changes')}/{load_no}"
+    M.keep_change_types(M.change_rows(joined, target.schema, load_no)).write.parquet(stored)
+    return M.apply_changes(target, spark.read.parquet(stored), ENTITY_FEED.key, policy)
 
 
 def merge_partial_master(spark: SparkSession, data_dir: str, load_no: int | None = None) -> DataFrame:

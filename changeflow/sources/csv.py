@@ -3,8 +3,9 @@
 Files have a header line that is skipped (columns bind by position to the
 declared schema), fields split on commas outside double quotes, ``""`` inside
 quotes is a quote, empty and quoted-empty fields are NULL, short rows are
-padded with NULL and long rows cut.  Times without a zone are read as UTC
-whatever the session time zone.  Unparseable fields read as NULL.
+padded with NULL and long rows cut.  Times have one of three forms (a date, a
+date and time, or both joined by ``T`` and followed by ``Z``) and are read as
+UTC whatever the session time zone.  Unparseable fields read as NULL.
 
 The same parser backs three entry points: :func:`read_typed` over files,
 and :func:`parse_rejects` / :func:`header_check` over a table of raw lines
@@ -24,10 +25,34 @@ READ_OPTIONS = {"header": "true", "escape": '"', "timeZone": "UTC", "mode": "PER
 LINE_OPTIONS = {"escape": '"', "timeZone": "UTC", "mode": "PERMISSIVE"}
 
 
+DATE, TIME = r"\d{4}-\d{2}-\d{2}", r"\d{2}:\d{2}:\d{2}"
+
+
+def utc_time(text: Column) -> Column:
+    """The time that a field states in one of the three accepted forms, else NULL."""
+    stated = (
+        F.when(text.rlike(rf"\A{DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
+        .when(text.rlike(rf"\A{DATE} {TIME}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"\A{DATE}T{TIME}Z\z"), text)
+    )
+    return stated.try_cast("timestamp")
+
+
+def _times_as_text(schema: T.StructType) -> T.StructType:
+    """The schema for Spark's reader, which would accept more forms of times than a feed may have."""
+    return T.StructType([T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.TimestampType) else f.dataType) for f in schema.fields])
+
+
+def _typed(field: T.StructField, read: Column) -> Column:
+    """A column read by ``_times_as_text``, with its declared type."""
+    return utc_time(read) if isinstance(field.dataType, T.TimestampType) else read
+
+
 def read_typed(spark: SparkSession, paths, feed: FeedSpec) -> DataFrame:
     """Read CSV files with the feed's declared schema; adds the source ``file_name``."""
-    df = spark.read.schema(feed.schema).options(**READ_OPTIONS).csv(paths)
-    return df.select(F.col("_metadata.file_name").alias("file_name"), *feed.columns)
+    df = spark.read.schema(_times_as_text(feed.schema)).options(**READ_OPTIONS).csv(paths)
+    columns = [_typed(f, F.col(f.name)).alias(f.name) for f in feed.schema.fields]
+    return df.select(F.col("_metadata.file_name").alias("file_name"), *columns)
 
 
 def read_inferred(spark: SparkSession, paths) -> DataFrame:
@@ -78,9 +103,9 @@ def data_lines(lines: DataFrame, feed: FeedSpec) -> DataFrame:
 def parse_lines(lines: DataFrame, feed: FeedSpec) -> DataFrame:
     """Parse data lines with the declared schema: file_name, line_no and typed columns."""
     parsed = data_lines(lines, feed).select(
-        "file_name", "line_no", F.from_csv(F.col("line"), _ddl(feed.schema), LINE_OPTIONS).alias("_t")
+        "file_name", "line_no", F.from_csv(F.col("line"), _ddl(_times_as_text(feed.schema)), LINE_OPTIONS).alias("_t")
     )
-    return parsed.select("file_name", "line_no", *[F.col("_t")[c].alias(c) for c in feed.columns])
+    return parsed.select("file_name", "line_no", *[_typed(f, F.col("_t")[f.name]).alias(f.name) for f in feed.schema.fields])
 
 
 def parse_rejects(lines: DataFrame, feed: FeedSpec, with_line: bool = False) -> DataFrame:
@@ -97,13 +122,13 @@ def parse_rejects(lines: DataFrame, feed: FeedSpec, with_line: bool = False) ->
         "line_no",
         "line",
         field_count(F.col("line")).alias("_n"),
-        F.from_csv(F.col("line"), _ddl(feed.schema), LINE_OPTIONS).alias("_t"),
+        F.from_csv(F.col("line"), _ddl(_times_as_text(feed.schema)), LINE_OPTIONS).alias("_t"),
         F.from_csv(F.col("line"), _ddl(raw_schema), LINE_OPTIONS).alias("_r"),
     )
     reasons = [F.when(F.col("_n") < n, F.lit("short")), F.when(F.col("_n") > n, F.lit("long"))]
     for f in feed.schema.fields:
         if not isinstance(f.dataType, T.StringType):
-            bad = F.col("_r")[f.name].isNotNull() & F.col("_t")[f.name].isNull()
+            bad = F.col("_r")[f.name].isNotNull() & _typed(f, F.col("_t")[f.name]).isNull()
             reasons.append(F.when(bad, F.lit(f"bad_{f.name}")))
     extra = ["line"] if with_line else []
     return rows.select(

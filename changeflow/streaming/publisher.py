@@ -25,6 +25,7 @@ from changeflow.functions import messages as msg
 from changeflow.model import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION
 from changeflow.operators.batches import batch_counts, error_envelope
 from changeflow.operators.enrich import CHANGE_EVENT_ID, enrich
+from changeflow.operators.skew import DEFAULT_HOT_KEY_ROWS
 from changeflow.sources import files
 from changeflow.sources.changelog import KeyLog, log_schema
 from changeflow.sources.topics import TopicSink
@@ -71,7 +72,7 @@ class ChangePublisher:
         error_sink: TopicSink | None = None,
         start="earliest",
         max_files_per_trigger: int | None = None,
-        hot_key_rows: int | None = None,
+        hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
     ):
         self.spark = spark
         self.key_log = key_log
@@ -160,6 +161,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--kafka-bootstrap", help="bootstrap servers: write with the Kafka connector instead")
     parser.add_argument("--start", default="earliest", help="earliest, latest or a version number")
     parser.add_argument("--trigger", default="15 seconds", help="processing-time trigger interval")
+    parser.add_argument("--max-files", type=int, help="most key-log files in one batch, to limit the first batch of a long log")
     parser.add_argument("--dead-letter", action="store_true", help="route failed batches to <topic>_batch_errors")
     parser.add_argument("--available-now", action="store_true", help="publish what is logged so far, then stop")
     args = parser.parse_args(argv)
@@ -173,6 +175,7 @@ def main(argv: list[str] | None = None) -> int:
     publisher = ChangePublisher(
         spark, KeyLog(spark, args.key_log), lambda: spark.read.parquet(args.master), sink, args.checkpoint,
         topic=args.topic, error_sink=sink if args.dead_letter else None, start=start,
+        max_files_per_trigger=args.max_files,
     )
     if args.available_now:
         publisher.run_available()

@@ -57,6 +57,20 @@ def test_header_check(spark):
                    "emp_location_c.csv": ("emp_location", True), "emp_d.csv": ("emp", False)}
 
 
+def test_only_three_forms_of_times_are_read(spark):
+    # made-up employee rows for the test, most with times that a feed may not have
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    times = ["2024", "2024-01", "10:20", "2024-01-05 10:20", "2024-13-05", "2024-01-05", "2024-01-05 10:20:30", "2024-01-05T10:20:30Z"]
+    lines = [f"E{i},n,e,1,2.0,{time},true" for i, time in enumerate(times)]
+    with open(os.path.join(folder, "emp_t.csv"), "w") as fh:
+        fh.write("\n".join(["h", *lines]) + "\n")
+    read = csv.read_typed(spark, folder, ENTITY_FEED).where("created_at is not null")
+    assert sorted(r.id for r in read.collect()) == ["E5", "E6", "E7"]
+    raw = spark.createDataFrame([("emp_t.csv", i + 2, line) for i, line in enumerate(lines)], "file_name string, line_no int, line string")
+    rejects = csv.parse_rejects(raw, ENTITY_FEED).collect()
+    assert sorted((r.line_no, r.reason) for r in rejects) == [(n, "bad_created_at") for n in range(2, 7)]
+
+
 def test_parse_rejects(spark):
     # made-up, deliberately malformed lines for the test
     df = lines(spark, [

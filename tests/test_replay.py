@@ -7,7 +7,10 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import types as T
 
+from changeflow.model import FeedSpec
+from changeflow.operators import replay
 from changeflow.plans import replay_reports as RR
 from tests import bruteforce as B
 
@@ -90,3 +93,25 @@ def test_top_churn_is_ranked(spark, sf001):
     assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
     keys = [(-r.n_updates, r.id) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_replay_of_a_map_column(spark):
+    tags = T.MapType(T.StringType(), T.IntegerType())
+    feed = FeedSpec("tagged", T.StructType().add("id", "string").add("tags", tags))
+    columns = "load_no long, id string, tags map<string,int>, group_id string, event_id string"
+    rows = spark.createDataFrame(
+        [
+            (1, "a", {"x": 1, "y": 2}, "g1", "e1"),
+            (1, "b", {"x": 1}, "g1", "e2"),
+            (2, "a", {"y": 2, "x": 1}, "g2", "e3"),
+            (2, "b", {"x": 2}, "g2", "e4"),
+        ],
+        columns,
+    )
+    classified = replay.classify_loads(rows, None, feed)
+    changes = replay.change_feed(classified.accepted, feed, with_preimages=False)
+    expected = {"a": ({"x": 1, "y": 2}, "e1"), "b": ({"x": 2}, "e4")}
+    assert {r.id: (r.tags, r.event_id) for r in replay.next_snapshot(None, changes, feed).collect()} == expected
+    master = spark.createDataFrame([], columns.partition(", ")[2])
+    folded = replay.fold_into_master(master, {feed: changes}).master
+    assert {r.id: (r.tags, r.event_id) for r in folded.collect()} == expected
