@@ -25,6 +25,11 @@ def limit_batches(spark: SparkSession, size: int = BATCH_BYTES) -> None:
         spark.conf.set(name, size)
 
 
+def release_memory() -> None:
+    """Give back memory that Arrow holds for reuse; a Python worker outlives its jobs and would keep it."""
+    pa.default_memory_pool().release_unused()
+
+
 def fresh(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it in any letter case."""
     taken = {c.lower() for c in df.columns}

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.common import broadcast_if_small, limit_batches, text_chunks
+from changeflow.llm.common import broadcast_if_small, limit_batches, release_memory, text_chunks
 from changeflow.llm.components import components, join_labels
 from changeflow.llm.words import mix, shingle_sets, word_hashes
 from changeflow.session import read_table
@@ -47,6 +47,7 @@ ARRAY_NGRAMS = 1 << 20
 
 def _sets(texts: pa.Array, length: int) -> list[np.ndarray]:
     """The sorted n-gram hashes of each text."""
+    release_memory()
     return [s for _, _, data, offsets in text_chunks(texts) for s in shingle_sets(*word_hashes(data, offsets), length)]
 
 
@@ -135,6 +136,7 @@ def _chain(percent: int):
     """Link the sets that share an n-gram of their heads, each with the next larger one if near enough in size."""
 
     def run(group: pa.Table) -> pa.Table:
+        release_memory()
         ngrams, names, sizes = (
             np.frombuffer(b"".join(group.column(c).to_pylist()), kind) for c, kind in (("ngrams", np.uint64), ("names", np.int64), ("sizes", np.int32))
         )
@@ -192,6 +194,7 @@ def _sift(percent: int):
     """Group the sets of one task that could be linked, by their bitmaps alone."""
 
     def run(group: pa.Table) -> pa.Table:
+        release_memory()
         group = group.sort_by([("size", "ascending"), ("name", "ascending")])
         labels = np.arange(len(group))
         bitmaps = [np.frombuffer(b.as_py(), np.uint64) for b in group.column("signature")]
@@ -206,6 +209,7 @@ def _verify(percent: int):
     """Group the sets of one task by links, from their sorted arrays."""
 
     def run(group: pa.Table) -> pa.Table:
+        release_memory()
         group = group.sort_by([("size", "ascending"), ("name", "ascending")])
         sets = [np.frombuffer(s.as_py(), np.uint64) for s in group.column("signature")]
         sizes, labels = group.column("size").to_numpy(), np.arange(len(group))

@@ -25,12 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
-from changeflow.llm.common import limit_batches, text_buffer
+from changeflow.llm.common import limit_batches, release_memory, text_buffer
 from changeflow.session import read_table
 
 BLANK = "▁"
 LAST = np.int32(2**31 - 1)
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 19
 UNKNOWN_SURFACE = " ⁇ "
 
 
@@ -237,6 +237,7 @@ def text_parts(texts: pa.Array, size: int = PART_BYTES) -> Iterator[pa.Array]:
     offsets, first = text_buffer(texts)[1], 0
     while first < len(texts):
         end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1)
+        release_memory()
         yield texts.slice(first, end - first)
         first = end
 
