@@ -14,12 +14,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeflow.plans import feed_files, ingest, publish, replay_reports, reports, single_load, tables
+from changeflow.plans import feed_files, ingest, publish, replay_reports, reports, sent_messages, single_load, tables
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job of the library that reads the landed tables of a data folder."""
-    modules = [single_load, reports, replay_reports, ingest, publish, tables, feed_files]
+    modules = [single_load, reports, replay_reports, ingest, publish, sent_messages, tables, feed_files]
     names = {
         single_load: ["entry_change_summary", "row_changed", "merge_upsert", "merge_change_capture",
                       "change_type_filter", "apply_changes_to_snapshot", "merge_partial_master", "lineage_stamp",
@@ -36,6 +36,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         ingest: ["job_ingest_entity", "job_ingest_location", "job_ingest_all_feeds", "job_ingest_rerun_after_stop"],
         publish: ["change_enrich_join", "message_envelope", "message_decode", "publish_batch", "job_flag",
                   "job_collect"],
+        sent_messages: ["publish_lag", "job_publish_missing_changes"],
         tables: ["table_snapshot_scan", "table_register", "table_properties", "schema_evolve", "job_schema_sync",
                  "change_log_append", "append_merge_schema"],
         feed_files: ["csv_header_check", "csv_parse_rejects"],

@@ -16,7 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.operators.sizing import CHECK, broadcast_side
+from changeflow.operators.sizing import (
+    BOUNDED,
+    CHECK,
+    DEFAULT_MAX_BROADCAST_ROWS,
+    PLANNER,
+    broadcast_if_bounded,
+    broadcast_side,
+    is_bounded,
+)
+from changeflow.operators.skew import DEFAULT_HOT_KEY_ROWS
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
@@ -34,23 +43,33 @@ def repeated_keys(rows: DataFrame, key: str = "id", load_col: str | None = "load
     )
 
 
-def mark_repeated(rows: DataFrame, key: str = "id", load_col: str | None = "load_no",
-                  broadcast: str = CHECK) -> DataFrame:
+def mark_repeated(rows: DataFrame, key: str = "id", load_col: str | None = "load_no", broadcast: str = CHECK,
+                  max_rows: int = DEFAULT_MAX_BROADCAST_ROWS, hot_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Add boolean ``_repeated``: true for rows whose non-NULL key repeats in its load.
 
     The list of repeated keys is broadcast under the ``broadcast`` policy (see
     :mod:`changeflow.operators.sizing`), so the (wide) rows need not be shuffled
-    for this join.
+    for this join.  If the list has more than ``max_rows`` keys, only the keys
+    with ``hot_rows`` rows or more in a load are broadcast, and the rows of the
+    other keys are shuffled.  NULL keys, which never repeat, stay out of the shuffle.
     """
     group = [load_col, key] if load_col else [key]
     renamed = [f"_rk{i}" for i in range(len(group))]
-    flags = repeated_keys(rows, key, load_col).select(
-        *[F.col(c).alias(r) for c, r in zip(group, renamed)], F.lit(True).alias(REPEATED)
-    )
-    flags = broadcast_side(flags, broadcast)
     cond = [F.col(c) == F.col(r) for c, r in zip(group, renamed)]
-    joined = rows.join(flags, cond, "left")
-    return joined.select(*rows.columns, F.coalesce(F.col(REPEATED), F.lit(False)).alias(REPEATED))
+    repeated = repeated_keys(rows, key, load_col)
+
+    def listed(keys: DataFrame) -> DataFrame:
+        return keys.select(*[F.col(c).alias(r) for c, r in zip(group, renamed)], F.lit(True).alias(REPEATED))
+
+    def marked(some: DataFrame, flags: DataFrame) -> DataFrame:
+        return some.join(flags, cond, "left").select(*rows.columns, F.coalesce(F.col(REPEATED), F.lit(False)).alias(REPEATED))
+
+    if broadcast != CHECK or is_bounded(listed(repeated), CHECK, max_rows):
+        return marked(rows, broadcast_side(listed(repeated), PLANNER if broadcast == PLANNER else BOUNDED))
+    hot = broadcast_if_bounded(listed(repeated.where(F.col("n_rows") >= hot_rows)))
+    settled = marked(rows, hot).where(F.col(key).isNull() | F.col(REPEATED))
+    others = rows.where(F.col(key).isNotNull()).join(hot, cond, "left_anti")
+    return settled.unionByName(marked(others, listed(repeated)))
 
 
 def split_repeated(rows: DataFrame, key: str = "id", load_col: str | None = "load_no", broadcast: str = CHECK):

@@ -200,10 +200,9 @@ def feed_quarantine(spark: SparkSession, data_dir: str, root: str | None = None)
 
 def quarantine_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load of either feed: rows, rows set aside for repeated keys, and their share."""
-    status = feed_quarantine(spark, data_dir)
-    per_load = status.groupBy("feed", feeds.LOAD_NO).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("status") == "quarantined").alias("n_quarantined")
-    )
+    per_key = _both_feeds(spark, data_dir).groupBy("feed", feeds.LOAD_NO, "id").agg(F.count(F.lit(1)).alias("n"))
+    set_aside = F.when(F.col("id").isNotNull() & (F.col("n") > 1), F.col("n")).otherwise(0)
+    per_load = per_key.groupBy("feed", feeds.LOAD_NO).agg(F.sum("n").alias("n_rows"), F.sum(set_aside).alias("n_quarantined"))
     return per_load.select(
         "feed", feeds.LOAD_NO, "n_rows", "n_quarantined",
         F.round(F.col("n_quarantined") / F.col("n_rows"), 6).alias("quarantined_share"),

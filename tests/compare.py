@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "feed_loads", "emp_feed", "emp_location_feed", "emp_master", "key_log", "feed_lines",
-    "base_input", "collect_input",
+    "base_input", "collect_input", "topic_messages",
 ]
 
 
