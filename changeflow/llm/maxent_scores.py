@@ -4,11 +4,15 @@ All training tokens are counted.  The most frequent words form the model's
 vocabulary, in classes of equal numbers of words.  A word's probability is that
 of its class times that of the word in its class.  Both are softmaxes over sums
 of weights, picked by the last word, the word before it (a skip) and the hash
-of both.  All other words share one class, where a word's own count decides.
+of both.  All other words share one class, where a word's own count decides; as
+last or skipped words they pick weights by their hash.  The hashed tables have
+as many rows as there are words or pairs to tell apart, up to ``MOST_ROWS``,
+since every task holds them.
 
-Training starts from the counts.  In each round, every task goes through its
-share of a sample by gradient steps from the shared weights, and the tasks'
-weights are averaged.
+Training starts from the counts and takes in all texts that are not held out.
+They are dealt to parts of about ``PART_TOKENS`` tokens.  In each round, every
+part is gone through by gradient steps from the shared weights.  Each row of
+weights then moves by the mean change of the parts that used it.
 
 Words are runs of characters other than blank, tab and line breaks, with A to Z
 in lower case; each text has an end token, so an empty or null text scores as
@@ -29,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.common import held_out, text_chunks
+from changeflow.llm.common import held_out, limit_batches, text_chunks
 from changeflow.llm.words import mix, word_hashes
 from changeflow.session import read_table
 
@@ -40,9 +44,14 @@ WIDTH = 64
 VOCABULARY = WIDTH * (WIDTH - 1)
 OTHER = VOCABULARY
 """The vocabulary number of all words outside the vocabulary; its class is the last one."""
-PAIR_ROWS = 1 << 12
-SAMPLE_ROWS = 2000
+MOST_ROWS = 1 << 14
+PART_TOKENS = 1 << 23
 TRAIN_TASKS = 4
+"""The least number of parts."""
+SLICE_ROWS = 256
+"""Weight rows whose changes are averaged together."""
+PAIR_SHARE = 64
+"""One in so many different pairs is counted, picked by hash."""
 ROUNDS = 3
 STEP = 0.3
 BATCH = 2048
@@ -141,11 +150,30 @@ class Weights(NamedTuple):
     classes: np.ndarray
     words: np.ndarray
 
+    @property
+    def pairs(self) -> int:
+        """Rows for hashed pairs, in either table."""
+        return len(self.words) - WIDTH
+
+    @property
+    def contexts(self) -> int:
+        """Rows for last words, and as many for skipped ones."""
+        return (len(self.classes) - self.pairs - 1) // 2
+
+
+def table_rows(different: int) -> int:
+    """Rows of a hashed table for so many different keys: a power of two."""
+    return min(MOST_ROWS, 1 << max(different - 1, 0).bit_length())
+
 
 class WordTable:
-    """Frequent words by hash: their place in the vocabulary and the logarithm of their count."""
+    """Frequent words by hash: their place in the vocabulary and the logarithm of their count.
 
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray):
+    ``rare_rows`` is the number of contexts that the words outside the vocabulary are hashed to.
+    """
+
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, rare_rows: int = 1):
+        self.rare_rows = rare_rows
         numbers = np.minimum(np.arange(len(hashes)), OTHER)
         order = np.argsort(hashes)
         self.hashes, self.numbers = hashes[order], numbers[order].astype(np.int32)
@@ -159,49 +187,63 @@ class WordTable:
         found = self.hashes[at] == tokens
         return np.where(found, self.numbers[at], OTHER), np.where(found, self.logs[at], 0.0), found
 
+    def contexts(self, tokens: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """What each token counts as for the words after it: its vocabulary number, or one from ``OTHER`` on by its hash."""
+        return np.where(numbers == OTHER, OTHER + (tokens % np.uint64(self.rare_rows)).astype(np.int64), numbers)
 
-def start_weights(counts: np.ndarray, total: int) -> Weights:
+
+def start_weights(counts: np.ndarray, total: int, rare_rows: int, pair_rows: int) -> Weights:
     """Weights with which the model gives each vocabulary word its share of all training tokens."""
     known = np.zeros(VOCABULARY)
     known[: len(counts[:VOCABULARY])] = counts[:VOCABULARY]
     by_class = known.reshape(-1, WIDTH) + 0.5 / WIDTH
     mass = np.r_[by_class.sum(1), max(total - known.sum(), 0) + 0.5]
-    classes = np.zeros((2 * (VOCABULARY + 1) + PAIR_ROWS + 1, WIDTH), np.float32)
+    classes = np.zeros((2 * (VOCABULARY + rare_rows) + pair_rows + 1, WIDTH), np.float32)
     classes[-1] = np.log(mass / mass.sum())
-    words = np.zeros((PAIR_ROWS + WIDTH, WIDTH), np.float32)
-    words[PAIR_ROWS:-1] = np.log(by_class / by_class.sum(1, keepdims=True))
+    words = np.zeros((pair_rows + WIDTH, WIDTH), np.float32)
+    words[pair_rows:-1] = np.log(by_class / by_class.sum(1, keepdims=True))
     return Weights(classes, words)
 
 
-def features(numbers: np.ndarray, borders: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of class weights and of word weights for each token; texts start after two end tokens."""
-    last, skip = np.empty_like(numbers), np.empty_like(numbers)
-    last[1:], skip[2:] = numbers[:-1], numbers[:-2]
+def words_before(contexts: np.ndarray, borders: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Contexts of the last word and of the one before it, for each token; texts start after two end tokens."""
+    last, skip = np.empty_like(contexts), np.empty_like(contexts)
+    last[1:], skip[2:] = contexts[:-1], contexts[:-2]
     starts = borders[:-1]
     last[starts] = skip[starts] = end
     skip[starts[np.diff(borders) > 1] + 1] = end
-    pair = mix((last * (OTHER + 1) + skip).astype(np.uint64)) % np.uint64(PAIR_ROWS)
-    vocabulary = OTHER + 1
-    classes = np.stack([last, vocabulary + skip, 2 * vocabulary + pair.astype(np.int64), np.full(len(last), 2 * vocabulary + PAIR_ROWS)], 1)
-    in_class = mix((last * WIDTH + numbers // WIDTH).astype(np.uint64)) % np.uint64(PAIR_ROWS)
-    return classes, np.stack([in_class.astype(np.int64), PAIR_ROWS + numbers // WIDTH], 1)
+    return last, skip
+
+
+def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix((first << 32 | second).astype(np.uint64))
+
+
+def features(weights: Weights, contexts: np.ndarray, borders: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of class weights and of word weights for each token."""
+    last, skip = words_before(contexts, borders, end)
+    own_class = np.minimum(contexts, OTHER) // WIDTH
+    pair, in_class = ((_pair(last, x) % np.uint64(weights.pairs)).astype(np.int64) for x in (skip, own_class))
+    every = weights.contexts
+    classes = np.stack([last, every + skip, 2 * every + pair, np.full(len(last), 2 * every + weights.pairs)], 1)
+    return classes, np.stack([in_class, weights.pairs + own_class], 1)
 
 
 def _shares(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Softmax of the summed weight rows."""
-    sums = table[rows[:, 0]]
+    sums = table.take(rows[:, 0], 0)
     for k in range(1, rows.shape[1]):
-        sums += table[rows[:, k]]
+        sums += table.take(rows[:, k], 0)
     sums -= sums.max(1, keepdims=True)
     np.exp(sums, out=sums)
     sums /= sums.sum(1, keepdims=True)
     return sums
 
 
-def token_scores(weights: Weights, numbers: np.ndarray, borders: np.ndarray, end: int) -> np.ndarray:
+def token_scores(weights: Weights, contexts: np.ndarray, borders: np.ndarray, end: int) -> np.ndarray:
     """log10 probability of each token's vocabulary number."""
-    out = np.zeros(len(numbers))
-    classes, words = features(numbers, borders, end)
+    out, numbers = np.zeros(len(contexts)), np.minimum(contexts, OTHER)
+    classes, words = features(weights, contexts, borders, end)
     for at in range(0, len(numbers), BATCH):
         part = slice(at, at + BATCH)
         own = numbers[part]
@@ -215,48 +257,95 @@ def _descend(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, target: n
     """One gradient step for the given tokens, with a step per row that shrinks as its gradients add up."""
     slope = _shares(table, rows)
     slope[np.arange(len(target)), target] -= 1
-    touched, place = np.unique(rows[:, :-1], return_inverse=True)
-    place = place.reshape(len(rows), -1)
-    order = np.argsort(place.ravel(), kind="stable")
-    starts = np.searchsorted(place.ravel()[order], np.arange(len(touched)))
-    change = np.add.reduceat(np.repeat(slope, place.shape[1], axis=0)[order], starts, axis=0)
+    used = rows[:, :-1].T.ravel()
+    order = np.argsort(used)
+    used = used[order]
+    starts = np.flatnonzero(np.r_[True, used[1:] != used[:-1]])
+    touched = used[starts]
+    change = np.add.reduceat(slope.take(order % len(rows), 0), starts, axis=0)
     squares[touched] += (change**2).mean(1)
     table[touched] -= STEP * change / np.sqrt(squares[touched] + 1e-2)[:, None]
 
 
-def _improve(weights, table, end: int):
-    """Go through one task's texts by gradient steps from the shared weights; return the change, in half precision."""
+def _number(table):
+    """Each run of texts as the contexts of its tokens, with the borders of the texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, tokens, borders in tokens_of(batch.column("text")):
+                contexts = table.value.contexts(tokens, table.value.find(tokens)[0]).astype(np.uint16)
+                yield pa.record_batch([pa.array([x.tobytes()], pa.binary()) for x in (contexts, borders.astype(np.int64))], ["contexts", "borders"])
+
+    return run
+
+
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for contexts, borders in zip(batch.column("contexts"), batch.column("borders")):
+            yield np.frombuffer(contexts.as_py(), np.uint16).astype(np.int64), np.frombuffer(borders.as_py(), np.int64)
+
+
+def count_pairs(numbered: DataFrame, end: int) -> int:
+    """About how many different pairs of a last and a skipped word there are."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for contexts, borders in _numbered(batches):
+            pairs = _pair(*words_before(contexts, borders, end))
+            yield pa.record_batch([pa.array(np.unique(pairs[pairs >> np.uint64(32) & np.uint64(PAIR_SHARE - 1) == 0]).view(np.int64))], ["pair"])
+
+    return PAIR_SHARE * numbered.mapInArrow(pick, "pair long").agg(F.approx_count_distinct("pair")).first()[0]
 
-    def run(group: pa.Table) -> pa.Table:
+
+def _improve(weights, end: int):
+    """Go through one part by gradient steps from the shared weights; return the changes of the rows used, in half precision."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Weights(*(w.copy() for w in weights.value))
         squares = [np.zeros(len(w), np.float32) for w in own]
-        for _, _, tokens, borders in tokens_of(group.column("text").combine_chunks()):
-            numbers = table.value.find(tokens)[0]
-            classes, words = features(numbers, borders, end)
+        for contexts, borders in _numbered(batches):
+            numbers = np.minimum(contexts, OTHER)
+            classes, words = features(own, contexts, borders, end)
             for part in np.array_split(np.random.default_rng(0).permutation(len(numbers)), len(numbers) // BATCH + 1):
                 _descend(own.classes, squares[0], classes[part], numbers[part] // WIDTH)
                 inner = part[numbers[part] != OTHER]
                 if len(inner):
                     _descend(own.words, squares[1], words[inner], numbers[inner] % WIDTH)
-        classes, words = ((new - old).astype(np.float16).tobytes() for new, old in zip(own, weights.value))
-        return pa.table({"classes": [classes], "words": [words]})
+        for k, (new, old, seen) in enumerate(zip(own, weights.value, squares)):
+            for first in range(0, len(new), SLICE_ROWS):
+                used = np.flatnonzero(seen[first : first + SLICE_ROWS])
+                if len(used):
+                    change = (new[first + used] - old[first + used]).astype(np.float16)
+                    packed = [pa.array([x.tobytes()], pa.binary()) for x in (used.astype(np.int16), change)]
+                    yield pa.record_batch([pa.array([k], pa.int32()), pa.array([first], pa.int32()), *packed], ["kind", "first", "used", "change"])
 
     return run
 
 
-def train(sample: DataFrame, table, weights: Weights, end: int) -> Weights:
-    """Fit the weights to a small stored table of (part, text) in rounds of local steps and averaging."""
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean change of each row in one slice of a weight table, over the parts that used it."""
+    sums, parts, place = np.zeros((SLICE_ROWS, WIDTH), np.float32), np.zeros((SLICE_ROWS, 1), np.float32), []
+    for batch in batches:
+        place = place or [batch.column(c)[:1] for c in ("kind", "first")]
+        for used, change in zip(batch.column("used"), batch.column("change")):
+            rows = np.frombuffer(used.as_py(), np.int16)
+            sums[rows] += np.frombuffer(change.as_py(), np.float16).reshape(-1, WIDTH)
+            parts[rows] += 1
+    yield pa.record_batch([*place, pa.array([(sums / np.maximum(parts, 1)).tobytes()], pa.binary())], ["kind", "first", "change"])
+
+
+def train(parts: DataFrame, weights: Weights, end: int) -> Weights:
+    """Fit the weights to a stored table of (contexts, borders), each partition a part, in rounds of local steps and averaging.
+
+    This changes ``weights``.
+    """
     for _ in range(ROUNDS):
-        shared = sample.sparkSession.sparkContext.broadcast(weights)
-        results = sample.groupBy("part").applyInArrow(_improve(shared, table, end), "classes binary, words binary")
-        sums, tasks = [np.zeros_like(w) for w in weights], 0
-        for row in results.toLocalIterator():
-            tasks += 1
-            for total, raw in zip(sums, row):
-                total += np.frombuffer(raw, np.float16).reshape(total.shape)
-        if not tasks:
-            return weights
-        weights = Weights(*(w + s / np.float32(tasks) for w, s in zip(weights, sums)))
+        shared = parts.sparkSession.sparkContext.broadcast(weights)
+        changes = parts.mapInArrow(_improve(shared, end), "kind int, first int, used binary, change binary")
+        means = changes.groupBy("kind", "first").applyInArrow(_average, "kind int, first int, change binary")
+        for row in means.checkpoint().toLocalIterator():
+            own = weights[row.kind][row.first : row.first + SLICE_ROWS]
+            own += np.frombuffer(row.change, np.float32).reshape(-1, WIDTH)[: len(own)]
+        shared.destroy()
     return weights
 
 
@@ -269,7 +358,7 @@ def _score(table, weights, end: int, slices: int):
             for first, stop, tokens, borders in tokens_of(batch.column("text")):
                 numbers, logs, found = table.value.find(tokens)
                 starts, keys = borders[:-1], key + np.arange(stop - first)
-                own = np.where(numbers == OTHER, logs, 0.0) + token_scores(weights.value, numbers, borders, end)
+                own = np.where(numbers == OTHER, logs, 0.0) + token_scores(weights.value, table.value.contexts(tokens, numbers), borders, end)
                 sums = [np.add.reduceat(x, starts) for x in (found.astype(np.int64), (numbers == OTHER).astype(np.int64), logs, own)]
                 rows = batch.slice(first, stop - first)
                 columns = [pa.array(keys), rows.column("id"), rows.column("held_out"), pa.array(np.diff(borders)), *map(pa.array, sums)]
@@ -307,18 +396,20 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     checksum of 1 modulo ``FOLDS`` are held out from all learning.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), held_out(id_column, FOLDS).alias("held_out"))
     learned = rows.where("not held_out")
     slices = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = count_words(learned.select("text"), slices).checkpoint()
     words, total = (x or 0 for x in counts.agg(F.sum("words"), F.sum("tokens")).first())
     hashes, numbers = frequent_words(counts)
-    table = spark.sparkContext.broadcast(WordTable(hashes, numbers))
-    end = int(table.value.find(np.array([END]))[0][0])
-    mix_id = F.xxhash64("id")
-    share = SAMPLE_ROWS / max(learned.count(), 1)
-    sample = learned.where(F.pmod(mix_id, F.lit(1 << 30)) < share * (1 << 30)).select(F.pmod(F.xxhash64(mix_id), F.lit(TRAIN_TASKS)).alias("part"), "text").checkpoint()
-    weights = spark.sparkContext.broadcast(train(sample, table, start_weights(numbers, total), end))
+    table = WordTable(hashes, numbers, table_rows(words - VOCABULARY))
+    end = int(table.contexts(np.array([END]), table.find(np.array([END]))[0])[0])
+    table = spark.sparkContext.broadcast(table)
+    numbered = learned.select("text").mapInArrow(_number(table), "contexts binary, borders binary")
+    parts = numbered.repartition(max(TRAIN_TASKS, -(-total // PART_TOKENS))).checkpoint()
+    start = start_weights(numbers, total, table.value.rare_rows, table_rows(count_pairs(parts, end)))
+    weights = spark.sparkContext.broadcast(train(parts, start, end))
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"key long, id {kind}, held_out boolean, n_tokens long, n_known long, n_other long, base double, own double, {PACKED}"
     scored = rows.mapInArrow(_score(table, weights, end, slices), schema).checkpoint()

@@ -115,6 +115,14 @@ def test_scores_by_counts(docs):
     assert {r.train_tokens for r in found} == {total} and all(r.score < 0 for r in found)
 
 
+def test_scores_learn_word_order_from_all_texts(spark):
+    # made-up texts: each of 2,000 pairs of words stands in four texts only
+    rows = [(i, f"u{i % 2000} v{i % 2000} " * 8) for i in range(8000)]
+    found = maxent_scores.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).where("held_out").collect()
+    gains = sorted((r.score - r.base_score) / r.n_tokens for r in found)
+    assert gains[len(gains) // 20] > 0.5
+
+
 def test_shards_are_equal_runs(docs):
     placed = hilbert_shards.curve_shards(docs.select("doc_id", "source", F.length("text").alias("size")), ["source", "size"], "doc_id", 4)
     slots: dict[int, list[int]] = {}
