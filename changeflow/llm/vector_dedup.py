@@ -4,8 +4,10 @@ Equal vectors are folded into one first.  Every vector belongs to the cell of
 its nearest centre.  Two vectors above the threshold may lie on both sides of a
 border, so a vector also visits each later cell whose border is within the
 greatest distance that such a pair can have.  That makes the result complete,
-whatever the centres are.  Within a cell, blocks of vectors are multiplied in
-single precision, and products near the threshold are computed again in double.
+whatever the centres are.  A cell's own vectors and its visitors are cut into
+blocks of about ``CELL_ROWS``, and each pair of blocks is one task, so a crowded
+cell is spread over many tasks.  Blocks are multiplied in single precision, and
+products near the threshold are computed again in double.
 
 The centres are fitted to ``SAMPLE_ROWS`` vectors at most.  Vectors link with
 nothing if they are null, zero, hold a null or non-finite component, or are not
@@ -73,7 +75,7 @@ def _place(centres: np.ndarray, reach: float):
 
 
 def _compare(threshold: float):
-    """Count the links of one block's vectors, and label linked vectors with the smallest id of their group."""
+    """Count the links within a block or between two, and label linked vectors with the smallest id of their group."""
 
     def run(group: pa.Table) -> pa.Table:
         group = group.sort_by("id")
@@ -83,18 +85,20 @@ def _compare(threshold: float):
         single = exact.astype(np.float32)
         links, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
         own = np.flatnonzero(mine)
+        within = group.column("first")[0] == group.column("second")[0]
+        others = own if within else np.flatnonzero(~mine)
         for first in range(0, len(own), BLOCK):
             block = own[first : first + BLOCK]
-            row, other = np.nonzero(single[block] @ single.T >= threshold - 1e-4)
-            row = block[row]
+            row, other = np.nonzero(single[block] @ single[others].T >= threshold - 1e-4)
+            row, other = block[row], others[other]
             unsure = np.flatnonzero(row != other)
             close = np.concatenate(
                 [np.einsum("ij,ij->i", exact[row[part]], exact[other[part]]) >= threshold for part in np.array_split(unsure, len(unsure) // 50_000 + 1)]
             )
             row, other = row[unsure[close]], other[unsure[close]]
             np.add.at(links, row, weights[other])
-            guest = ~mine[other]
-            np.add.at(links, other[guest], weights[row[guest]])
+            if not within:
+                np.add.at(links, other, weights[row])
             join_labels(labels, row, other)
         found = links > 0
         return pa.table({"id": ids[found], "links": links[found], "label": ids[labels[found]]})
@@ -102,6 +106,22 @@ def _compare(threshold: float):
     return run
 
 
+def _block_pairs(placed: DataFrame) -> DataFrame:
+    """Deal each cell's vectors to blocks: a row for each pair of blocks that a vector takes part in.
+
+    Own vectors fill the first blocks and visitors the others; visitors do not meet each other.
+    """
+    own, guests = (F.ceil(F.count_if(x) / CELL_ROWS) for x in (F.col("own"), ~F.col("own")))
+    blocks = placed.groupBy("cell").agg(own.alias("own_blocks"), guests.alias("guest_blocks")).where("own_blocks > 0")
+    mix = F.xxhash64("id")
+    home = F.when(F.col("own"), F.pmod(mix, "own_blocks")).otherwise(F.col("own_blocks") + F.pmod(mix, "guest_blocks"))
+    met = F.col("own_blocks") + F.when(F.col("own"), F.col("guest_blocks")).otherwise(0)
+    dealt = placed.join(F.broadcast(blocks), "cell").withColumn("home", home)
+    spread = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), met - 1)))
+    first, second = F.least("home", "other"), F.greatest("home", "other")
+    return spread.select("cell", first.alias("first"), second.alias("second"), "id", "copies", "vector", (first == F.col("home")).alias("mine"))
+
+
 def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Links and components of a table of (id: long, vector: array): id, n_links, component_id.
 
@@ -125,11 +145,7 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     centres = fit_centres(_matrix(sample), min(cells, len(sample)))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in classes.schema)
     placed = classes.mapInArrow(_place(centres, math.sqrt(2 - 2 * threshold)), f"{schema}, cell int, own boolean").checkpoint()
-    blocks = placed.where("own").groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / CELL_ROWS).cast("int").alias("blocks"))
-    dealt = placed.join(F.broadcast(blocks), "cell").withColumn("home", F.when(F.col("own"), F.pmod(F.xxhash64("id"), F.col("blocks"))).otherwise(F.col("blocks") - 1))
-    spread = dealt.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("home").cast("long"))))
-    spread = spread.select("cell", "block", "id", "copies", "vector", (F.col("own") & (F.col("home") == F.col("block"))).alias("mine"))
-    compared = spread.groupBy("cell", "block").applyInArrow(_compare(threshold), "id long, links long, label long").checkpoint()
+    compared = _block_pairs(placed).groupBy("cell", "first", "second").applyInArrow(_compare(threshold), "id long, links long, label long").checkpoint()
     joined = components(compared.select(F.col("id").alias("src"), F.col("label").alias("dst")))
     totals = compared.groupBy("id").agg(F.sum("links").alias("links"))
     found = classes.join(totals, "id", "left").join(joined, "id", "left").where("copies > 1 or links is not null")

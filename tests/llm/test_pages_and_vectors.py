@@ -34,3 +34,23 @@ def test_vectors(spark, monkeypatch):
     found = vector_dedup.mark_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found.collect()} == want
     assert vector_dedup.mark_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_crowded_cells_are_spread_over_tasks(spark, monkeypatch):
+    compare = vector_dedup._compare
+
+    def watched(threshold):
+        run = compare(threshold)
+
+        def checked(group):
+            assert len(group) <= 160
+            return run(group)
+
+        return checked
+
+    monkeypatch.setattr(vector_dedup, "CELL_ROWS", 40)
+    monkeypatch.setattr(vector_dedup, "_compare", watched)
+    rng = np.random.default_rng(6)
+    vectors = np.concatenate([1 + rng.normal(size=(400, 8)) * 0.02, rng.normal(size=(50, 8))]).tolist()
+    found = vector_dedup.mark_duplicates(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")).collect()
+    assert all(r.n_links >= 399 and r.component_id == 0 for r in found if r.vec_id < 400)
