@@ -7,14 +7,17 @@ even if other pages repeat them.
 
 Markup leaves the rest open.  Those blocks of a host's pages are put one after
 another as streams of tokens and sorted as a suffix array, down to ``RUN``
-tokens.  Runs that several pages hold are boilerplate.  A block that they cover by
-more than half goes; what is unique to a page stays.  A large host is taken in groups of pages.
+tokens.  A large host is taken in groups of pages, and the pages that hold a run
+are summed over all groups.  Runs that several pages of the host hold are
+boilerplate.  A block that they cover by more than half goes; what is unique to
+a page stays.
 
 Null pages count as empty.  Pages may repeat, and each row is extracted.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -91,16 +94,15 @@ def page_blocks(page: str) -> list[tuple[str, bool]]:
     return blocks
 
 
-def repeated_tokens(tokens: np.ndarray, pages: np.ndarray, run: int = RUN, least: int = LEAST_PAGES) -> np.ndarray:
-    """Which tokens lie in a run of ``run`` tokens that ``least`` pages hold.
+def page_runs(tokens: np.ndarray, pages: np.ndarray, run: int = RUN) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of ``run`` tokens within a page: where each one starts, its number, and how many pages hold each number.
 
     Suffixes are ranked by their first token, and then by twice as many each
     round, until suffixes of one rank agree in ``run`` tokens.
     """
     size, depth = len(tokens), 1
-    covered = np.zeros(size + run, bool)
     if size < run:
-        return covered[:size]
+        return (np.empty(0, np.int64),) * 3
     rank = np.unique(tokens, return_inverse=True)[1] + 1
     while depth < run:
         step = min(depth, run - depth)
@@ -109,12 +111,26 @@ def repeated_tokens(tokens: np.ndarray, pages: np.ndarray, run: int = RUN, least
         depth += step
     whole = np.flatnonzero(pages[: size - run + 1] == pages[run - 1 :])
     order = whole[np.lexsort((pages[whole], rank[whole]))]
-    new_page = np.r_[True, (rank[order][1:] != rank[order][:-1]) | (pages[order][1:] != pages[order][:-1])]
-    held = np.bincount(rank[order], new_page, minlength=int(rank.max()) + 1)
-    starts = order[held[rank[order]] >= least]
-    for k in range(run):
-        covered[starts + k] = True
-    return covered[:size]
+    number = np.unique(rank[order], return_inverse=True)[1]
+    new_page = np.r_[True, (number[1:] != number[:-1]) | (pages[order][1:] != pages[order][:-1])][: len(order)]
+    return order, number, np.bincount(number, new_page).astype(np.int64)
+
+
+def _open_runs(every: list[list[dict]]) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of the open blocks of some pages: the number of tokens, the runs as in ``page_runs``, and a hash of each number's words."""
+    numbers: dict[str, int] = {"\n": 0}
+    words, pages = [], []
+    for page, blocks in enumerate(every):
+        for block in blocks:
+            if not block["main"]:
+                own = [*block["text"].split(" "), "\n"]
+                words += own
+                pages += [page] * len(own)
+    tokens = np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int64)
+    starts, number, held = page_runs(tokens, np.array(pages, np.int64))
+    first = starts[np.unique(number, return_index=True)[1]].tolist()
+    names = [hashlib.blake2b(" ".join(words[at : at + RUN]).encode(), digest_size=8).digest() for at in first]
+    return len(words), starts, number, held, np.frombuffer(b"".join(names), np.int64)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,19 +140,22 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([*batch.columns[:-1], pa.array(blocks, kind)], [*batch.schema.names[:-1], "blocks"])
 
 
-def _keep_unique(group: pa.Table) -> pa.Table:
-    """Drop those open blocks of one host's pages that repeated runs cover."""
-    numbers: dict[str, int] = {"\n": 0}
-    tokens, pages = [], []
+def _count_runs(group: pa.Table) -> pa.Table:
+    """How many of a group's pages hold each run of their open blocks."""
+    _, _, _, held, names = _open_runs(group.column("blocks").to_pylist())
+    place = [pa.array([group.column(c)[0].as_py()] * len(names), group.schema.field(c).type) for c in ("host", "part")]
+    return pa.table([*place, pa.array(names), pa.array(held)], ["host", "part", "run", "pages"])
+
+
+def _keep_unique(group: pa.Table, repeats: pa.Table) -> pa.Table:
+    """Drop those open blocks of a group's pages that the host's repeated runs cover."""
     every = group.column("blocks").to_pylist()
-    for page, blocks in enumerate(every):
-        for block in blocks:
-            if not block["main"]:
-                own = [*block["text"].split(" "), "\n"]
-                tokens += [numbers.setdefault(w, len(numbers)) for w in own]
-                pages += [page] * len(own)
-    covered = repeated_tokens(np.array(tokens, np.int64), np.array(pages, np.int64)).tolist()
-    at, texts = 0, []
+    size, starts, number, _, names = _open_runs(every)
+    starts = starts[np.isin(names, repeats.column("run").to_numpy())[number]]
+    covers = np.zeros(size, bool)
+    for k in range(RUN):
+        covers[starts + k] = True
+    covered, at, texts = covers.tolist(), 0, []
     for blocks in every:
         kept = []
         for block in blocks:
@@ -148,7 +167,7 @@ def _keep_unique(group: pa.Table) -> pa.Table:
             if text:
                 kept.append(text)
         texts.append("\n".join(kept))
-    return pa.table([*group.select(group.column_names[:2]).columns, pa.array(texts, pa.string())], [*group.column_names[:2], "text"])
+    return pa.table([*group.select(["id", "url"]).columns, pa.array(texts, pa.string())], ["id", "url", "text"])
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -161,8 +180,12 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     left = parsed.where(is_open).withColumn("host", host).checkpoint()
     sizes = left.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / GROUP_PAGES).alias("groups"))
-    dealt = left.join(sizes, "host").withColumn("part", F.pmod(F.xxhash64("id", "url"), F.col("groups")))
-    cleaned = dealt.select("id", "url", "blocks", "host", "part").groupBy("host", "part").applyInArrow(_keep_unique, f"id {kind}, url string, text string")
+    dealt = left.join(sizes, "host").withColumn("part", F.pmod(F.xxhash64("id", "url"), F.col("groups"))).select("id", "url", "blocks", "host", "part")
+    runs = dealt.groupBy("host", "part").applyInArrow(_count_runs, "host string, part long, run long, pages long").checkpoint()
+    common = runs.groupBy("host", "run").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    repeats = runs.join(common, ["host", "run"], "left_semi").select("host", "part", "run")
+    groups = dealt.groupBy("host", "part").cogroup(repeats.groupBy("host", "part"))
+    cleaned = groups.applyInArrow(_keep_unique, f"id {kind}, url string, text string")
     return settled.unionByName(cleaned).select(F.col("id").alias(id_column), F.col("url").alias(url_column), "text")
 
 

@@ -17,6 +17,15 @@ def test_pages(spark):
     assert found == {0: "T & U\none two three\nfour", 1: "", 2: ""} | {i: f"story number {i} of {i * i} is told here" for i in range(10, 15)}
 
 
+def test_notices_are_counted_over_the_whole_host(spark, monkeypatch):
+    # made-up pages: 4 of 60 hold the notice, and groups have about 3 pages
+    monkeypatch.setattr(page_text, "GROUP_PAGES", 3)
+    notice = "<div>all our shops stay closed on the first of may</div>"
+    pages = [(i, f"https://c.example/{i}", f"<div>report {i} tells of day {i * i} only</div>" + notice * (i % 15 == 0)) for i in range(60)]
+    found = page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"report {i} tells of day {i * i} only" for i in range(60)}
+
+
 def test_vectors(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "CELL_ROWS", 40)
     rng = np.random.default_rng(4)
