@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.common import broadcast_if_small, fresh, held_out, limit_batches, text_buffer, text_chunks
@@ -115,6 +115,11 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel
     return LanguageModel({lang: (rows["triple"].to_numpy(), rows["n"].to_numpy()) for lang, rows in found.groupby("lang")})
 
 
+def has_letter(text_column: str) -> Column:
+    """Whether a text has a letter; a null text has none."""
+    return F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang", into: str = "language") -> DataFrame:
     """``docs`` with a struct column ``into``: held_out, lang_pred and score.
 
@@ -139,17 +144,17 @@ def identify(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
             best = np.take(np.array(model.languages, object), bits.argmin(1))
             return pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(1 / np.exp2(-gap).sum(1))], ["lang_pred", "score"])
 
-        has_letter = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
         nothing = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-        guess = F.when(has_letter, guess_language(text_column)).otherwise(nothing)
+        guess = F.when(has_letter(text_column), guess_language(text_column)).otherwise(nothing)
     marked = F.struct(held_out(id_column, FOLDS).alias("held_out"), guess["lang_pred"].alias("lang_pred"), guess["score"].alias("score"))
     return docs.withColumn(into, marked)
 
 
 def drop_unknown(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in some language."""
+    """The rows of ``docs`` whose text is in some language, be it one that could not be learned: texts with a letter."""
     language = fresh(docs, "language")
-    return identify(docs, into=language).where(F.col(language)["lang_pred"] != UNKNOWN).select(*docs.columns)
+    in_some = (F.col(language)["lang_pred"] != UNKNOWN) | has_letter("text")
+    return identify(docs, into=language).where(in_some).select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -164,6 +164,12 @@ def test_languages_of_held_out_texts(spark):
     assert all(r.held_out == (zlib.crc32(str(i).encode()) % 3 == 1) and 0 <= r.score <= 1 for i, r in found.items())
 
 
+def test_texts_without_any_language_label_are_kept(spark):
+    rows = [(1, "a walk by the river", None), (2, None, None), (3, "12 !?", None), (4, "é", None)]
+    kept = language_id.drop_unknown(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
 @pytest.mark.parametrize("apply", [exact_dedup.drop_copies, ngram_join.drop_near_copies, language_id.drop_unknown, source_mix.mix_documents, secrets.find_secrets, maxent_scores.score_texts])
 def test_empty_tables(spark, apply):
     assert apply(spark.createDataFrame([], SCHEMA)).count() == 0
