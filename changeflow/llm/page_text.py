@@ -12,7 +12,8 @@ are summed over all groups.  Runs that several pages of the host hold are
 boilerplate.  A block that they cover by more than half goes; what is unique to
 a page stays.
 
-Null pages count as empty.  Pages may repeat, and each row is extracted.
+Null pages count as empty.  Pages may repeat, and each row is extracted; pages of
+a host with equal blocks count as one page when runs are counted.
 """
 
 from __future__ import annotations
@@ -167,7 +168,7 @@ def _keep_unique(group: pa.Table, repeats: pa.Table) -> pa.Table:
             if text:
                 kept.append(text)
         texts.append("\n".join(kept))
-    return pa.table([*group.select(["id", "url"]).columns, pa.array(texts, pa.string())], ["id", "url", "text"])
+    return pa.table([*group.select(["host", "content"]).columns, pa.array(texts, pa.string())], ["host", "content", "text"])
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -178,14 +179,16 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     is_open = F.exists("blocks", lambda b: ~b["main"])
     settled = parsed.where(~is_open).select("id", "url", F.array_join("blocks.text", "\n").alias("text"))
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    left = parsed.where(is_open).withColumn("host", host).checkpoint()
-    sizes = left.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / GROUP_PAGES).alias("groups"))
-    dealt = left.join(sizes, "host").withColumn("part", F.pmod(F.xxhash64("id", "url"), F.col("groups"))).select("id", "url", "blocks", "host", "part")
+    left = parsed.where(is_open).withColumn("host", host).withColumn("content", F.xxhash64("blocks")).checkpoint()
+    different = left.select("host", "content", "blocks").dropDuplicates(["host", "content"])
+    sizes = different.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / GROUP_PAGES).alias("groups"))
+    dealt = different.join(sizes, "host").select("host", "content", "blocks", F.pmod("content", "groups").alias("part"))
     runs = dealt.groupBy("host", "part").applyInArrow(_count_runs, "host string, part long, run long, pages long").checkpoint()
     common = runs.groupBy("host", "run").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
     repeats = runs.join(common, ["host", "run"], "left_semi").select("host", "part", "run")
     groups = dealt.groupBy("host", "part").cogroup(repeats.groupBy("host", "part"))
-    cleaned = groups.applyInArrow(_keep_unique, f"id {kind}, url string, text string")
+    texts = groups.applyInArrow(_keep_unique, "host string, content long, text string")
+    cleaned = left.select("host", "content", "id", "url").join(texts, ["host", "content"]).select("id", "url", "text")
     return settled.unionByName(cleaned).select(F.col("id").alias(id_column), F.col("url").alias(url_column), "text")
 
 

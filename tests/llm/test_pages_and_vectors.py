@@ -26,6 +26,14 @@ def test_notices_are_counted_over_the_whole_host(spark, monkeypatch):
     assert {r.page_id: r.text for r in found} == {i: f"report {i} tells of day {i * i} only" for i in range(60)}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    # a made-up page under five addresses
+    page = "<div>the old mill by the river was sold to a baker</div>"
+    pages = [(i, f"https://d.example/{i}", page) for i in range(5)]
+    found = page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert [r.text for r in found] == ["the old mill by the river was sold to a baker"] * 5
+
+
 def test_vectors(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "CELL_ROWS", 40)
     rng = np.random.default_rng(4)
