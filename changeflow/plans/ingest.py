@@ -15,6 +15,10 @@ A run keeps its state under one folder (on the cluster's shared storage)::
     <root>/master/changes/load_no=N/           master rows each load changed
     <root>/key_log/_commit_version=N/          changed keys, one version per load
 
+A corrected table has a snapshot under the version of its correction (see
+:mod:`changeflow.plans.corrections`).  A table's state at version N is its newest
+snapshot up to N.
+
 All pending loads are applied as one batch by the set-based replay
 (:mod:`changeflow.operators.replay`), which gives the result of applying them
 one at a time in load order.  Changes are written first, and staging, master
@@ -113,12 +117,12 @@ class IngestRun:
         self.key_log = KeyLog(spark, f"{self.root}/key_log", key)
 
     # -- run state ---------------------------------------------------------------
-    def _path(self, *parts: str) -> str:
+    def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
     def token(self) -> str:
         """The run token that seeds generated group ids; created once and kept with the run."""
-        path = self._path("_token")
+        path = self.path("_token")
         text = files.read_text(self.spark, path)
         if text:
             return text.strip()
@@ -128,44 +132,77 @@ class IngestRun:
 
     def committed(self) -> int | None:
         """The last load number fully applied, or None before the first batch."""
-        text = files.read_text(self.spark, self._path("_committed"))
+        text = files.read_text(self.spark, self.path("_committed"))
         return int(text) if text else None
 
-    def _done(self, until: int, step: str) -> bool:
-        return files.exists(self.spark, self._path("_steps", str(until), step))
+    def _inflight(self) -> dict | None:
+        """The batch or correction that was begun but not committed, if any."""
+        text, committed = files.read_text(self.spark, self.path("_inflight.json")), self.committed()
+        batch = json.loads(text) if text else None
+        return batch if batch and (committed is None or batch["until"] > committed) else None
+
+    def begin_correction(self, name: str) -> int:
+        """The version of a correction, after that of the last load; the same again if the correction was interrupted.
 
-    def _mark(self, until: int, step: str, stop_after: str | None) -> None:
-        files.write_text(self.spark, self._path("_steps", str(until), step), "done")
+        Loads that land later need greater numbers than a correction's version.
+        """
+        batch = self._inflight()
+        if batch is None:
+            committed = self.committed() or 0
+            if self.manifest.where(F.col(LOAD_NO) == committed + 1).limit(1).count():
+                raise RuntimeError(f"load {committed + 1} has the next version; apply it before a correction")
+            batch = {"after": committed, "until": committed + 1, "correction": name}
+            files.write_text(self.spark, self.path("_inflight.json"), json.dumps(batch))
+        if batch.get("correction") != name:
+            raise RuntimeError(f"{batch.get('correction', 'a batch of loads')} was interrupted; run it again before {name}")
+        return batch["until"]
+
+    def commit(self, version: int) -> None:
+        """Make ``version`` the state that readers see."""
+        files.write_text(self.spark, self.path("_committed"), str(version))
+
+    def applied_loads(self) -> int | None:
+        """The last load applied; the versions of corrections do not count."""
+        last = self.committed()
+        return None if last is None else self.manifest.where(F.col(LOAD_NO) <= last).agg(F.max(LOAD_NO)).first()[0]
+
+    def done(self, until: int, step: str) -> bool:
+        return files.exists(self.spark, self.path("_steps", str(until), step))
+
+    def mark(self, until: int, step: str, stop_after: str | None = None) -> None:
+        files.write_text(self.spark, self.path("_steps", str(until), step), "done")
         if stop_after == step:
             raise StopRequested(f"stopped after step {step} of the batch ending at load {until}")
 
     # -- stored tables -----------------------------------------------------------
+    def _snapshot(self, table: str, version: int | None) -> str | None:
+        """Folder of the table's newest snapshot up to ``version`` (default: last committed), if there is one."""
+        version = self.committed() if version is None else version
+        stored = [int(name[2:]) for name in files.list_dirs(self.spark, self.path(table, "snapshot")) if name.startswith("v=")]
+        known = [v for v in stored if version is not None and v <= version]
+        return self.path(table, "snapshot", f"v={max(known)}") if known else None
+
     def staging(self, feed: FeedSpec, version: int | None = None) -> DataFrame | None:
         """The feed's staging table after load ``version`` (default: last committed)."""
-        version = self.committed() if version is None else version
-        if version is None:
-            return None
-        return self.spark.read.schema(feed.stored_schema).parquet(self._path(feed.name, "snapshot", f"v={version}"))
+        path = self._snapshot(feed.name, version)
+        return self.spark.read.schema(feed.stored_schema).parquet(path) if path else None
 
     def master(self, version: int | None = None) -> DataFrame:
         """The master after load ``version`` (default: last committed); the initial master before any batch."""
-        version = self.committed() if version is None else version
-        if version is None:
-            return self.initial_master
-        return self.spark.read.schema(self.master_schema).parquet(self._path("master", "snapshot", f"v={version}"))
+        path = self._snapshot("master", version)
+        return self.spark.read.schema(self.master_schema).parquet(path) if path else self.initial_master
 
     def current_master(self) -> DataFrame:
         """The master as it stands: with the rows of the batch being applied, once they are written.
 
         Changes are logged after that point, so each logged key finds its row here.
         """
-        inflight = files.read_text(self.spark, self._path("_inflight.json"))
-        until = json.loads(inflight)["until"] if inflight else None
-        return self.master(until if until is not None and self._done(until, "master") else None)
+        batch = self._inflight()
+        return self.master(batch["until"] if batch and self.done(batch["until"], "master") else None)
 
     def changes(self, feed: FeedSpec, after: int | None = None, until: int | None = None) -> DataFrame:
         """The stored staging change feed of ``feed`` for versions in (after, until]."""
-        path = self._path(feed.name, "changes")
+        path = self.path(feed.name, "changes")
         if not files.exists(self.spark, path):
             return self.spark.createDataFrame([], change_schema(feed))
         df = self.spark.read.schema(change_schema(feed)).parquet(path)
@@ -178,22 +215,29 @@ class IngestRun:
     def counts(self) -> DataFrame:
         """Recorded (load_no, feed, action, n) of every applied load."""
         parts = [
-            self.spark.read.schema(COUNTS_SCHEMA).parquet(self._path(f.name, "counts"))
-            for f in self.feeds if files.exists(self.spark, self._path(f.name, "counts"))
+            self.spark.read.schema(COUNTS_SCHEMA).parquet(self.path(f.name, "counts"))
+            for f in self.feeds if files.exists(self.spark, self.path(f.name, "counts"))
         ]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out.select(LOAD_NO, "feed", "action", "n")
 
+    def quarantine(self, feed: FeedSpec) -> DataFrame:
+        """Rows set aside for repeated keys, with their lineage."""
+        return self.spark.read.schema(self._quarantine_schema(feed)).parquet(self.path(feed.name, "quarantine"))
+
     def master_changes(self) -> DataFrame:
         """Recorded (load_no, id, _change_type) of the master rows each load changed."""
-        return self.spark.read.schema(MASTER_CHANGES_SCHEMA).parquet(self._path("master", "changes")).select(
+        return self.spark.read.schema(MASTER_CHANGES_SCHEMA).parquet(self.path("master", "changes")).select(
             LOAD_NO, self.key, CHANGE_TYPE
         )
 
     # -- applying loads ----------------------------------------------------------
-    def _stamped(self, feed: FeedSpec, after: int | None, until: int) -> DataFrame:
+    def stamped(self, feed: FeedSpec, after: int | None, until: int) -> DataFrame:
+        if EVENT_ID in self.rows[feed.name].columns:  # rows that were stamped before
+            rows = self.rows[feed.name].where(F.col(LOAD_NO) <= until)
+            return rows.select(LOAD_NO, feeds.LINE_NO, *feed.columns, GROUP_ID, EVENT_ID)
         loads = resolve_group_ids_derived(self.manifest.where(F.col("feed") == feed.name), self.token())
         loads = loads.where(F.col(LOAD_NO) <= until)
         rows = self.rows[feed.name].where(F.col(LOAD_NO) <= until)
@@ -218,18 +262,17 @@ class IngestRun:
                 raise LateLoadError(f"{feed.name}: loads {late} landed after load {committed} was applied; give them new numbers")
 
     def _plan_batch(self, until: int | None, max_loads: int | None = None,
-                    exact: bool = False) -> tuple[int | None, int] | None:
-        inflight = files.read_text(self.spark, self._path("_inflight.json"))
-        committed = self.committed()
-        if inflight:
-            batch = json.loads(inflight)
-            if committed is None or batch["until"] > committed:
-                return batch["after"], batch["until"]
+                    exact: bool = False, correction: str | None = None) -> tuple[int | None, int] | None:
+        batch, committed = self._inflight(), self.committed()
+        if batch:
+            if batch.get("correction") != correction:
+                raise RuntimeError(f"{batch.get('correction', 'a batch of loads')} was interrupted; run it again first")
+            return batch["after"], batch["until"]
         if exact and until is not None:
             if committed is not None and until <= committed:
                 self._refuse_late_loads()
                 return None
-            files.write_text(self.spark, self._path("_inflight.json"), json.dumps({"after": committed, "until": until}))
+            files.write_text(self.spark, self.path("_inflight.json"), json.dumps({"after": committed, "until": until}))
             return committed, until
         names = [f.name for f in self.feeds]
         pending = self.manifest.where(F.col("feed").isin(*names))
@@ -242,7 +285,7 @@ class IngestRun:
         last = pending.agg(F.max(LOAD_NO)).first()[0]
         if last is None:
             return None
-        files.write_text(self.spark, self._path("_inflight.json"), json.dumps({"after": committed, "until": int(last)}))
+        files.write_text(self.spark, self.path("_inflight.json"), json.dumps({"after": committed, "until": int(last)}))
         return committed, int(last)
 
     def _load_counts(self, feed: FeedSpec, after: int | None, last: int) -> DataFrame:
@@ -255,8 +298,7 @@ class IngestRun:
             F.when(F.col(CHANGE_TYPE) == INSERT, F.lit("insert")).otherwise(F.lit("update")).alias("action"),
             F.lit(-1).alias("_sign"),
         )
-        quarantine = self.spark.read.schema(self._quarantine_schema(feed)).parquet(self._path(feed.name, "quarantine"))
-        quarantine = quarantine.where(F.col(LOAD_NO) <= last)
+        quarantine = self.quarantine(feed).where(F.col(LOAD_NO) <= last)
         rows = self.rows[feed.name].where(F.col(LOAD_NO) <= last)
         if after is not None:
             quarantine = quarantine.where(F.col(LOAD_NO) > after)
@@ -283,7 +325,7 @@ class IngestRun:
         return long.where(F.col("n") > 0).select(F.lit(feed.name).alias("feed"), "action", "n", LOAD_NO)
 
     def _quarantine_schema(self, feed: FeedSpec) -> T.StructType:
-        fields = [f for f in self.rows[feed.name].schema.fields if f.name != LOAD_NO]
+        fields = [f for f in self.rows[feed.name].schema.fields if f.name not in (LOAD_NO, GROUP_ID, EVENT_ID)]
         return T.StructType(fields + [T.StructField(GROUP_ID, T.StringType()), T.StructField(EVENT_ID, T.StringType()),
                                       T.StructField(LOAD_NO, T.LongType())])
 
@@ -311,7 +353,7 @@ class IngestRun:
         check_load_report(report)
 
     def run(self, until: int | None = None, stop_after: str | None = None, max_loads: int | None = None,
-            exact: bool = False, validate: bool = True) -> int | None:
+            exact: bool = False, validate: bool = True, correction: str | None = None) -> int | None:
         """Apply every pending load (up to ``until``); returns the last load applied.
 
         With ``max_loads`` the loads are applied in batches of at most that many,
@@ -319,11 +361,12 @@ class IngestRun:
         With ``exact`` the batch ends at ``until`` without looking it up in the
         manifest (the caller knows its newest load, as a stream does), and
         ``validate=False`` leaves load validation to a caller that already did it.
+        ``correction`` names the correction whose rows this run applies as a load.
         """
         if not exact:
             self._refuse_late_loads()
         while True:
-            batch = self._plan_batch(until, max_loads, exact)
+            batch = self._plan_batch(until, max_loads, exact, correction)
             if batch is None:
                 return self.committed()
             self._apply_batch(*batch, stop_after, validate)
@@ -336,52 +379,52 @@ class IngestRun:
             self._validate(after, last)
         for feed in self.feeds:
             step = f"stage.{feed.name}"
-            if not self._done(last, step):
-                classified = R.classify_loads(self._stamped(feed, after, last), self.staging(feed, after), feed,
+            if not self.done(last, step):
+                classified = R.classify_loads(self.stamped(feed, after, last), self.staging(feed, after), feed,
                                               broadcast=self.broadcast)
-                _overwrite_partitions(R.change_feed(classified.accepted, feed), self._path(feed.name, "changes"),
+                _overwrite_partitions(R.change_feed(classified.accepted, feed), self.path(feed.name, "changes"),
                                       COMMIT_VERSION)
-                _overwrite_partitions(classified.rejected, self._path(feed.name, "quarantine"), LOAD_NO)
-                self._mark(last, step, stop_after)
+                _overwrite_partitions(classified.rejected, self.path(feed.name, "quarantine"), LOAD_NO)
+                self.mark(last, step, stop_after)
             step = f"counts.{feed.name}"
-            if not self._done(last, step):
-                _overwrite_partitions(self._load_counts(feed, after, last), self._path(feed.name, "counts"), LOAD_NO)
-                self._mark(last, step, stop_after)
+            if not self.done(last, step):
+                _overwrite_partitions(self._load_counts(feed, after, last), self.path(feed.name, "counts"), LOAD_NO)
+                self.mark(last, step, stop_after)
             step = f"snapshot.{feed.name}"
-            if not self._done(last, step):
+            if not self.done(last, step):
                 snap = R.next_snapshot(self.staging(feed, after), self.changes(feed, after, last), feed,
                                        broadcast=self.broadcast)
-                snap.write.mode("overwrite").parquet(self._path(feed.name, "snapshot", f"v={last}"))
-                self._mark(last, step, stop_after)
+                snap.write.mode("overwrite").parquet(self.path(feed.name, "snapshot", f"v={last}"))
+                self.mark(last, step, stop_after)
 
         staged = {
             f: self.changes(f, after, last).where(F.col(CHANGE_TYPE).isin(INSERT, UPDATE_POSTIMAGE))
             for f in self.feeds
         }
-        flags_path = self._path("master", "flags", f"v={last}")
+        flags_path = self.path("master", "flags", f"v={last}")
         small = is_bounded(R.staged_keys(staged, self.key), self.broadcast)
         flagged = R.flag_master_changes(self.master(after), staged, self.key, BOUNDED if small else PLANNER)
-        if not self._done(last, "master_flags"):
+        if not self.done(last, "master_flags"):
             flagged.write.mode("overwrite").parquet(flags_path)
-            self._mark(last, "master_flags", stop_after)
-        if not self._done(last, "master"):
+            self.mark(last, "master_flags", stop_after)
+        if not self.done(last, "master"):
             stored = self.spark.read.schema(flagged.schema).parquet(flags_path)
             fold = R.apply_master_flags(self.master(after), stored, self.feeds, self.key, broadcast_changed=small)
-            fold.master.write.mode("overwrite").parquet(self._path("master", "snapshot", f"v={last}"))
-            _overwrite_partitions(fold.changes, self._path("master", "changes"), LOAD_NO)
-            self._mark(last, "master", stop_after)
-        if not self._done(last, "key_log"):
+            fold.master.write.mode("overwrite").parquet(self.path("master", "snapshot", f"v={last}"))
+            _overwrite_partitions(fold.changes, self.path("master", "changes"), LOAD_NO)
+            self.mark(last, "master", stop_after)
+        if not self.done(last, "key_log"):
             logged = None
             for f, rows in staged.items():
                 part = rows.select(self.key, GROUP_ID, EVENT_ID, COMMIT_VERSION)
                 logged = part if logged is None else logged.unionByName(part)
             self.key_log.append(logged)
-            self._mark(last, "key_log", stop_after)
-        files.write_text(self.spark, self._path("_committed"), str(last))
+            self.mark(last, "key_log", stop_after)
+        self.commit(last)
         return last
 
 
-def _run_for(spark: SparkSession, data_dir: str, feed_specs: list[FeedSpec], root: str | None = None) -> IngestRun:
+def run_for(spark: SparkSession, data_dir: str, feed_specs: list[FeedSpec], root: str | None = None) -> IngestRun:
     rows = {f.name: feeds.feed_table(spark, data_dir, f) for f in feed_specs}
     master = read_table(spark, data_dir, "emp_master").select(*master_schema().fieldNames())
     return IngestRun(
@@ -392,21 +435,21 @@ def _run_for(spark: SparkSession, data_dir: str, feed_specs: list[FeedSpec], roo
 def job_ingest_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every entity load to the entity staging table, the master and the key log;
     returns the final entity staging table."""
-    run = _run_for(spark, data_dir, [ENTITY_FEED])
+    run = run_for(spark, data_dir, [ENTITY_FEED])
     run.run()
     return run.staging(ENTITY_FEED)
 
 
 def job_ingest_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every location load; returns the final location staging table."""
-    run = _run_for(spark, data_dir, [LOCATION_FEED])
+    run = run_for(spark, data_dir, [LOCATION_FEED])
     run.run()
     return run.staging(LOCATION_FEED)
 
 
 def job_ingest_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply both feeds' loads interleaved in load order; returns the final master."""
-    run = _run_for(spark, data_dir, [ENTITY_FEED, LOCATION_FEED])
+    run = run_for(spark, data_dir, [ENTITY_FEED, LOCATION_FEED])
     run.run()
     return run.master()
 
@@ -414,11 +457,11 @@ def job_ingest_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_ingest_rerun_after_stop(spark: SparkSession, data_dir: str, stop_after: str = "snapshot.emp") -> DataFrame:
     """Stop an ingest run after one step, run it again, and return the final master."""
     root = new_run_dir(spark, "ingest")
-    first = _run_for(spark, data_dir, [ENTITY_FEED, LOCATION_FEED], root)
+    first = run_for(spark, data_dir, [ENTITY_FEED, LOCATION_FEED], root)
     try:
         first.run(stop_after=stop_after)
     except StopRequested:
         pass
-    second = _run_for(spark, data_dir, [ENTITY_FEED, LOCATION_FEED], root)
+    second = run_for(spark, data_dir, [ENTITY_FEED, LOCATION_FEED], root)
     second.run()
     return second.master()
