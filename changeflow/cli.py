@@ -14,12 +14,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeflow.plans import feed_files, ingest, publish, replay_reports, reports, sent_messages, single_load, tables
+from changeflow.plans import corrections, feed_files, history, ingest, ingest_audit, publish, replay_reports, reports, sent_messages, similar_employees, single_load, tables
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job of the library that reads the landed tables of a data folder."""
-    modules = [single_load, reports, replay_reports, ingest, publish, sent_messages, tables, feed_files]
+    modules = [single_load, reports, replay_reports, ingest, corrections, history, ingest_audit, similar_employees, publish,
+               sent_messages, tables, feed_files]
     names = {
         single_load: ["entry_change_summary", "row_changed", "merge_upsert", "merge_change_capture",
                       "change_type_filter", "apply_changes_to_snapshot", "merge_partial_master", "lineage_stamp",
@@ -34,6 +35,10 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
                          "master_lineage_audit", "master_rebuild_from_staging", "master_row_history",
                          "silent_changes_per_load"],
         ingest: ["job_ingest_entity", "job_ingest_location", "job_ingest_all_feeds", "job_ingest_rerun_after_stop"],
+        corrections: ["job_withdraw_load", "job_repair_late_loads", "job_release_quarantine"],
+        history: ["job_build_master_history", "job_expire_old_versions"],
+        ingest_audit: ["job_ingest_publish_audit"],
+        similar_employees: ["same_employee_candidates"],
         publish: ["change_enrich_join", "message_envelope", "message_decode", "publish_batch", "job_flag",
                   "job_collect"],
         sent_messages: ["publish_lag", "job_publish_missing_changes"],
