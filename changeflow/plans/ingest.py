@@ -233,6 +233,15 @@ class IngestRun:
             LOAD_NO, self.key, CHANGE_TYPE
         )
 
+    def master_flags(self) -> DataFrame:
+        """Every staged change of the applied loads and what it did to the master (see ``flag_master_changes``)."""
+        applied = [v for v in files.list_dirs(self.spark, self.path("master", "flags")) if int(v[2:]) <= (self.committed() or 0)]
+        nothing = {f: self.changes(f).limit(0) for f in self.feeds}
+        schema = R.flag_master_changes(self.initial_master.limit(0), nothing, self.key, PLANNER).schema
+        if not applied:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[self.path("master", "flags", v) for v in applied])
+
     # -- applying loads ----------------------------------------------------------
     def stamped(self, feed: FeedSpec, after: int | None, until: int) -> DataFrame:
         if EVENT_ID in self.rows[feed.name].columns:  # rows that were stamped before
