@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from changeflow.llm import page_text, vector_dedup
 
@@ -17,6 +18,48 @@ def test_pages(spark):
     assert found == {0: "T & U\none two three\nfour", 1: "", 2: ""} | {i: f"story number {i} of {i * i} is told here" for i in range(10, 15)}
 
 
+MAIN_TEXT = "the mill by the river was sold"
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    # made-up layouts around the same text
+    ('<div class="page has-sidebar"><article>{}</article></div>', MAIN_TEXT),
+    ('<article class="post comments-open">{}</article>', MAIN_TEXT),
+    ('<div id="search-results"><main>{}</main></div>', MAIN_TEXT),
+    ("<article><p class='share'>Share it<p>{}</article>", MAIN_TEXT),
+    ("<ul><li class=ad>x<li>kept item</ul><p>{}", f"kept item\n{MAIN_TEXT}"),
+    ("<p title=it's>{}</p><p>we don't go</p><p>last</p>", f"{MAIN_TEXT}\nwe don't go\nlast"),
+    ("<form class=sidebar><nav>menu</nav><main>{}</main></form>", MAIN_TEXT),
+    ("<article>{}</article><section id=comments><article>first!</article></section>", MAIN_TEXT),
+    ("<table class=x><tr><td class=menu>a<td>{}<tr><td>b</table>", f"{MAIN_TEXT}\nb"),
+    ("<p>{}<span class=cookie-banner>we use cookies</span><a title='a > b' href=x> to a&amp;b</a> 1 < 2", f"{MAIN_TEXT} to a&b 1 < 2"),
+    ("<article><header class=post-header><h1>T</h1></header><select><option>1<option>2</select>{}</article>", f"T\n{MAIN_TEXT}"),
+    ("</div></p><div><p>{}</div></span><!-- <p>no</p> --><script>'<p>'</script><div class='footer'>end", MAIN_TEXT),
+])
+def test_layouts_keep_the_main_text(page, text):
+    blocks = page_text.page_blocks(page.format(MAIN_TEXT))
+    assert "\n".join(t for t, place in blocks if place != page_text.RULED) == text
+
+
+def test_odd_page_tables(spark):
+    # made-up pages: repeated ids, one very long page, deeply nested and unclosed tags
+    long = "<div>" * 20000 + "<p>word " * 20000
+    table = [(1, "https://e.example/a", "<p>one</p>"), (1, "https://e.example/a", "<p>one</p>"), (1, None, "<p>two"), (2, "https://e.example/b", long)]
+    rows = spark.createDataFrame(table, "page_id long, url string, html string")
+    found = sorted((r.page_id, r.text) for r in page_text.extract_text(rows).collect())
+    assert [f[:2] for f in found[:3]] == [(1, "one"), (1, "one"), (1, "two")]
+    assert found[3] == (2, "\n".join(["word"] * 20000))
+    assert page_text.extract_text(rows.limit(0)).count() == 0
+
+
+def test_footers_teach_what_unmarked_blocks_repeat(spark):
+    # made-up pages: the notice has markup on some pages of the host only
+    notice = "all prices of this shop include the tax of the day"
+    pages = [(i, f"https://f.example/{i}", f"<article>story {i}</article><{tag}>{notice}</{tag}>") for i, tag in enumerate(["footer", "footer", "div"])]
+    found = page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {(r.page_id, r.text, r.n_repeated) for r in found} == {(i, f"story {i}", len(notice)) for i in range(3)}
+
+
 def test_notices_are_counted_over_the_whole_host(spark, monkeypatch):
     # made-up pages: 4 of 60 hold the notice, and groups have about 3 pages
     monkeypatch.setattr(page_text, "GROUP_PAGES", 3)
