@@ -11,8 +11,8 @@ repeat consists of repeated runs, so more depth would not cover more.  A large
 host is taken in groups of pages, and the pages that hold a run are summed over
 all groups.
 
-Of what is unique to a page, reader comments, changing adverts and the like go by
-their markup: menus, page headers, footers, sidebars, notices, forms and so on, by
+Reader comments, changing adverts and the like are unique to a page and go by their
+markup, as do all menus, page headers, footers, sidebars, notices, forms and so on, by
 the element or by its class, id or role.  These parts also go within the main part.
 An element around the whole main part never counts as one of them.
 
@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.common import broadcast_if_small, limit_batches
-from changeflow.session import read_table
+from changeflow.session import new_run_dir, read_table
 
 RUN = 6
 LEAST_PAGES = 3
@@ -286,34 +286,46 @@ def _mark_repeated(group: pa.Table, repeats: pa.Table) -> pa.Table:
     return pa.table([*group.select(["host", "content"]).columns, pa.array(marks, pa.list_(pa.bool_()))], ["host", "content", "repeated"])
 
 
+def _host_repeats(parsed: DataFrame) -> DataFrame:
+    """The blocks that a host repeats, of its different pages with open blocks: host, content, repeated.
+
+    Runs are counted over all blocks outside the main parts, on all pages of the host.
+    """
+    outside = F.filter("blocks", lambda b: b["place"] != IN_MAIN)["text"]
+    different = parsed.select("host", "content", outside.alias("outside"), "open").where(F.size("outside") > 0).dropDuplicates(["host", "content"])
+    sizes = different.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / GROUP_PAGES).alias("groups")).checkpoint()
+    dealt = different.join(broadcast_if_small(sizes, HOST_BYTES), "host").withColumn("part", F.pmod("content", "groups")).drop("groups")
+    runs = dealt.drop("open").groupBy("host", "part").applyInArrow(_count_runs, "host string, part long, run long, pages long").checkpoint()
+    common = runs.groupBy("host", "run").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    repeats = runs.join(common, ["host", "run"], "left_semi").select("host", "part", "run")
+    groups = dealt.where("open").drop("open").groupBy("host", "part").cogroup(repeats.groupBy("host", "part"))
+    return groups.applyInArrow(_mark_repeated, "host string, content long, repeated array<boolean>")
+
+
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """For each page: its id, url, main text, and ``n_repeated``, the characters outside its main part that the host repeats."""
-    limit_batches(pages.sparkSession)
+    """For each page: its id, url and main text."""
+    spark = pages.sparkSession
+    limit_batches(spark)
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
     kind = rows.schema["id"].dataType.simpleString()
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     parsed = rows.mapInArrow(_parse, f"id {kind}, url string, blocks array<struct<text:string,place:int,at:int>>")
-    parsed = parsed.withColumns({"host": host, "content": F.xxhash64("blocks")}).checkpoint()
-    outside = F.filter("blocks", lambda b: b["place"] != IN_MAIN)
-    different = parsed.select("host", "content", outside["text"].alias("outside")).where(F.size("outside") > 0).dropDuplicates(["host", "content"])
-    sizes = different.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / GROUP_PAGES).alias("groups")).checkpoint()
-    dealt = different.join(broadcast_if_small(sizes, HOST_BYTES), "host").select("host", "content", "outside", F.pmod("content", "groups").alias("part"))
-    runs = dealt.groupBy("host", "part").applyInArrow(_count_runs, "host string, part long, run long, pages long").checkpoint()
-    common = runs.groupBy("host", "run").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
-    repeats = runs.join(common, ["host", "run"], "left_semi").select("host", "part", "run")
-    groups = dealt.groupBy("host", "part").cogroup(repeats.groupBy("host", "part"))
-    marks = groups.applyInArrow(_mark_repeated, "host string, content long, repeated array<boolean>")
-    marked = parsed.join(marks, ["host", "content"], "left")
+    parsed = parsed.withColumns({"host": host, "content": F.xxhash64("blocks"), "open": F.exists("blocks", lambda b: b["place"] == OPEN)})
+    folder = new_run_dir(spark, "pages")
+    parsed.write.parquet(folder)
+    stored = spark.read.schema(parsed.schema).parquet(folder)
 
-    def repeated(block: Column) -> Column:
-        return F.coalesce(F.get("repeated", block["at"]), F.lit(False))
+    def text(keep) -> Column:
+        return F.array_join(F.filter("blocks", keep)["text"], "\n").alias("text")
 
-    kept = F.filter("blocks", lambda b: (b["place"] == IN_MAIN) | (b["place"] == OPEN) & ~repeated(b))
-    n_repeated = F.aggregate(F.filter("blocks", repeated), F.lit(0).cast("long"), lambda n, b: n + F.char_length(b["text"]))
-    return marked.select(F.col("id").alias(id_column), F.col("url").alias(url_column), F.array_join(kept["text"], "\n").alias("text"), n_repeated.alias("n_repeated"))
+    # Markup settles most pages; only the others meet the marks of their hosts.
+    settled = stored.where(~F.col("open")).select("id", "url", text(lambda b: b["place"] == IN_MAIN))
+    marked = stored.where("open").join(_host_repeats(stored), ["host", "content"])
+    cleaned = marked.select("id", "url", text(lambda b: (b["place"] == IN_MAIN) | (b["place"] == OPEN) & ~F.get("repeated", b["at"])))
+    return settled.unionByName(cleaned).select(F.col("id").alias(id_column), F.col("url").alias(url_column), "text")
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every page, its length in characters, and how many characters the host's repeats took."""
+    """The main text of every page, and its length in characters."""
     pages = extract_text(read_table(spark, data_dir, "pages"))
-    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"), "n_repeated")
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
