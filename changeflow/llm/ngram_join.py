@@ -3,12 +3,15 @@
 The join finds every link, in these steps:
 
 1. Texts with the same set fold into one, named by a hash of the set.
-2. Linked sets must share one of the first ``(1 - threshold)`` of their n-grams
-   in any order that holds for all texts.  The order here puts n-grams that
-   repeat often last, so common passages bring few texts together.  Sets that
-   share such an n-gram, and are near enough in size, fall into one tile.
+2. The sets that hold each n-gram are counted.  Linked sets must share one of the
+   first ``(1 - threshold)`` of their n-grams in any order that holds for all
+   texts.  The order here goes by these counts, so n-grams of one set come first
+   and common passages last.  A set with many n-grams of its own is out at once.
+   Sets that share one of the first n-grams, and are near enough in size, fall
+   into one tile.
 3. A tile with many n-grams is cut into bands of similar size and these into
-   blocks.  Each pair of blocks in the same or the next band is one task.
+   blocks.  Each pair of blocks in the same or the next band is one task, which
+   compares only sets of different blocks.
 4. Hashed bitmaps bound the overlap of two sets from above.  A first pass over
    the tiles ships bitmaps alone and splits the tiles into sets that could be
    linked.  Only these ship their sorted arrays, and only pairs that pass the
@@ -37,7 +40,9 @@ from changeflow.session import read_table
 LENGTH = 5
 PERCENT = 75
 REPEATED_ROWS = 1 << 18
-"""Most n-grams that the order treats as frequent; this affects speed and not the result."""
+"""Most n-grams that count as frequent without a list of the sets that hold them; this affects speed and not the result."""
+SLICE_NGRAMS = 1 << 21
+"""N-grams whose holders one task counts."""
 COUNTED_NGRAMS = 1 << 20
 """N-grams that a task holds while it looks for repeated ones."""
 BITMAP_NGRAMS = 1 << 23
@@ -100,34 +105,116 @@ def _frequent(counts: DataFrame) -> np.ndarray:
     return np.sort(totals.where(level >= least).select("ngram").toArrow().column(0).to_numpy().view(np.uint64))
 
 
-def _prefixes(length: int, percent: int, frequent, slices: int):
-    """Deal the first n-grams of each set to slices of the hash range, packed in arrays."""
-    shift = np.uint64(64 - (slices - 1).bit_length())
+def _pack(part: np.ndarray, owner: np.ndarray, ngrams: np.ndarray, sets: list[np.ndarray], marks: np.ndarray | None = None) -> pa.Table:
+    """One row for each part: what ``sets`` says of each owner in it, how many n-grams the owner has there, and these n-grams.
+
+    ``ngrams`` have 40 bits and are sorted by owner; ``marks`` has a byte for each.
+    """
+    order = np.argsort(part, kind="stable")
+    part, owner, ngrams = part[order], owner[order], ngrams[order]
+    runs = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])][: len(part)])
+    counts = np.diff(np.r_[runs, len(part)]).astype(np.uint32)
+    first = np.flatnonzero(np.r_[True, part[runs][1:] != part[runs][:-1]][: len(runs)])
+    ends = np.r_[first[1:], len(runs)]
+    own = [s[owner[runs]] for s in (*sets,)] + [counts]
+    data = [ngrams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]] + ([] if marks is None else [marks[order]])
+    borders = np.r_[runs, len(part)]
+    columns = [pa.array([x[i:j].tobytes() for i, j in zip(first, ends)], pa.binary()) for x in own]
+    columns += [pa.array([x[borders[i] : borders[j]].tobytes() for i, j in zip(first, ends)], pa.binary()) for x in data]
+    return pa.table([pa.array(part[runs][first].astype(np.int64)), *columns], ["slice", "names", "sizes", "rest", "counts", "ngrams", "marks"][: len(columns) + 1])
+
+
+def _unpack(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]:
+    """Names, sizes and rests of the sets of packed rows; and each n-gram, the place of its set, and its mark."""
+    kinds = {"names": np.int64, "sizes": np.int32, "rest": np.int32, "counts": np.uint32, "ngrams": np.uint8, "marks": np.uint8}
+    found = {c: np.frombuffer(b"".join(group.column(c).to_pylist()), kind) for c, kind in kinds.items() if c in group.column_names}
+    names, first, place = np.unique(found["names"], return_index=True, return_inverse=True)
+    ngrams = np.zeros((len(found["ngrams"]) // 5, 8), np.uint8)
+    ngrams[:, :5] = found["ngrams"].reshape(-1, 5)
+    owner = np.repeat(place, found["counts"])
+    return names, found["sizes"][first], found["rest"][first], ngrams.view("<u8").ravel(), owner, found.get("marks")
+
+
+def _deal(length: int, percent: int, frequent, bits: int):
+    """Deal the n-grams of each set to 2**``bits`` slices of the hash range.
+
+    Frequent n-grams come last in the order, so a set deals them only if it has
+    too few others.  ``rest`` is the number of first n-grams less those dealt.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = frequent.value
+        common, seen = frequent.value, set()
         for batch in batches:
-            sets = {_name(s): s for s in _sets(batch.column("text"), length) if len(s)}
-            heads = []
-            for s in sets.values():
+            names, sizes, rest, dealt = [], [], [], []
+            for s in _sets(batch.column("text"), length):
+                if not len(s) or (name := _name(s)) in seen:
+                    continue
+                seen.add(name)
                 taken = len(s) - -(-percent * len(s) // 100) + 1
-                if len(common):
-                    late = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s
-                    s = np.concatenate([s[~late], s[late]])
-                heads.append(s[:taken])
-            if not heads:
+                late = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s if len(common) else np.zeros(len(s), bool)
+                own = np.concatenate([s[~late], s[late][: max(0, taken - int((~late).sum()))]])
+                names.append(name)
+                sizes.append(len(s))
+                rest.append(taken - len(own))
+                dealt.append(own)
+            if not names:
                 continue
-            counts = [len(h) for h in heads]
-            ngrams = np.concatenate(heads)
-            order = np.argsort(ngrams)
-            ngrams = ngrams[order]
-            names = np.repeat(np.fromiter(sets, np.int64), counts)[order]
-            sizes = np.repeat(np.array([len(s) for s in sets.values()], np.int32), counts)[order]
-            part = (ngrams >> shift).astype(np.int64) if slices > 1 else np.zeros(len(ngrams), np.int64)
-            starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-            ends = np.r_[starts[1:], len(part)]
-            packed = [pa.array([x[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()) for x in (ngrams, names, sizes)]
-            yield pa.record_batch([pa.array(part[starts]), *packed], ["slice", "ngrams", "names", "sizes"])
+            ngrams = np.concatenate(dealt)
+            part = (ngrams >> np.uint64(64 - bits)).astype(np.uint32) if bits else np.zeros(len(ngrams), np.uint32)
+            sets = [np.array(names, np.int64), np.array(sizes, np.int32), np.array(rest, np.int32)]
+            yield from _pack(part, np.repeat(np.arange(len(names)), [len(d) for d in dealt]), ngrams << np.uint64(bits) >> np.uint64(24), sets).to_batches()
+
+    return run
+
+
+def _count_holders(frequent, bits: int):
+    """Send the n-grams of a slice that several sets hold back to these sets, marked by how many do; frequent ones get the last mark."""
+
+    def run(group: pa.Table) -> pa.Table:
+        release_memory()
+        names, sizes, rest, ngrams, owner, _ = _unpack(group)
+        order = np.lexsort((owner, ngrams))
+        ngrams, owner = ngrams[order], owner[order]
+        once = np.r_[True, (ngrams[1:] != ngrams[:-1]) | (owner[1:] != owner[:-1])]  # copies of a text deal the same set
+        ngrams, owner = ngrams[once], owner[once]
+        starts = np.flatnonzero(np.r_[True, ngrams[1:] != ngrams[:-1]])
+        holders = np.diff(np.r_[starts, len(ngrams)])
+        marks = np.minimum(254, np.ceil(np.log2(holders) * 8)).astype(np.uint8)
+        common = frequent.value
+        here = int(group.column("slice")[0].as_py())
+        common = common[common >> np.uint64(64 - bits) == here] if bits else common
+        marks[np.isin(ngrams[starts], common << np.uint64(bits) >> np.uint64(24))] = 255
+        several = np.repeat(holders > 1, holders)
+        ngrams, owner, marks = ngrams[several], owner[several], np.repeat(marks, holders)[several]
+        order = np.argsort(owner, kind="stable")
+        home = (names.view(np.uint64) >> np.uint64(64 - bits)).astype(np.uint32) if bits else np.zeros(len(names), np.uint32)
+        packed = _pack(home[owner[order]], owner[order], ngrams[order], [names, sizes, rest], marks[order])
+        return packed.rename_columns(["home", *packed.column_names[1:]]).append_column("slice", pa.array([here] * len(packed), pa.int64()))
+
+    return run
+
+
+def _first_ngrams(slices: int):
+    """The first n-grams of the sets of one home, packed for ``_chain``: unique ones are gone, the others go by the number of their holders."""
+
+    def run(group: pa.Table) -> pa.Table:
+        release_memory()
+        names, sizes, rest, ngrams, owner, marks = _unpack(group)
+        dealt = [int(np.frombuffer(c.as_py(), np.uint32).sum()) for c in group.column("counts")]
+        ngrams = np.repeat(group.column("slice").to_numpy().astype(np.uint64), dealt) << np.uint64(40) | ngrams
+        order = np.lexsort((ngrams, marks, owner))
+        ngrams, owner = ngrams[order], owner[order]
+        held = np.bincount(owner, minlength=len(names))
+        place = np.arange(len(owner)) - np.repeat(np.cumsum(held) - held, held)
+        first = place < (rest + held)[owner]
+        ngrams, owner = ngrams[first], owner[first]
+        part = (mix(ngrams) % np.uint64(slices)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        part, ngrams, owner = part[order], ngrams[order], owner[order]
+        starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][: len(part)])
+        ends = np.r_[starts[1:], len(part)][: len(starts)]
+        packed = [pa.array([x[i:j].tobytes() for i, j in zip(starts, ends)], pa.binary()) for x in (ngrams, names[owner], sizes[owner])]
+        return pa.table([pa.array(part[starts], pa.int64()), *packed], ["slice", "ngrams", "names", "sizes"])
 
     return run
 
@@ -161,9 +248,11 @@ def _bitmap(ngrams: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.uint64)
 
 
-def possible_pairs(sizes: np.ndarray, bitmaps: list[np.ndarray], labels: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+def possible_pairs(sizes: np.ndarray, bitmaps: list[np.ndarray], labels: np.ndarray, percent: int, sides: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """For each set, in order of size, the later sets that could reach the threshold and have another label.
 
+    Sets of side 0 or 1 meet only those of the other side; sets of side -1 meet all.
+
     A bit that only one set has stands for an n-gram that the other lacks, which
     bounds the overlap.  Bitmaps of twice the length are folded for the comparison.
     """
@@ -174,7 +263,8 @@ def possible_pairs(sizes: np.ndarray, bitmaps: list[np.ndarray], labels: np.ndar
         ends = np.searchsorted(sizes[near], 100 * sizes[near] // percent, side="right")
         for k in range(int((widths == width).sum())):
             i = near[k]
-            at = k + 1 + np.flatnonzero(labels[near[k + 1 : ends[k]]] != labels[i])
+            later = near[k + 1 : ends[k]]
+            at = k + 1 + np.flatnonzero((labels[later] != labels[i]) & ((sides[later] != sides[i]) | (sides[i] < 0)))
             others = near[at]
             only_one = np.bitwise_count(table[k] & ~table[at]).sum(1, dtype=np.int64)
             only_other = np.bitwise_count(table[at] & ~table[k]).sum(1, dtype=np.int64)
@@ -198,7 +288,7 @@ def _sift(percent: int):
         group = group.sort_by([("size", "ascending"), ("name", "ascending")])
         labels = np.arange(len(group))
         bitmaps = [np.frombuffer(b.as_py(), np.uint64) for b in group.column("signature")]
-        for i, others in possible_pairs(group.column("size").to_numpy(), bitmaps, labels, percent):
+        for i, others in possible_pairs(group.column("size").to_numpy(), bitmaps, labels, percent, group.column("side").to_numpy()):
             join_labels(labels, np.full(len(others), i), others)
         return _labelled(group.column("name").to_numpy(), labels)
 
@@ -213,7 +303,7 @@ def _verify(percent: int):
         group = group.sort_by([("size", "ascending"), ("name", "ascending")])
         sets = [np.frombuffer(s.as_py(), np.uint64) for s in group.column("signature")]
         sizes, labels = group.column("size").to_numpy(), np.arange(len(group))
-        for i, others in possible_pairs(sizes, [_bitmap(s) for s in sets], labels, percent):
+        for i, others in possible_pairs(sizes, [_bitmap(s) for s in sets], labels, percent, group.column("side").to_numpy()):
             for j in others.tolist():
                 if labels[j] != labels[i]:
                     at = np.minimum(np.searchsorted(sets[j], sets[i]), len(sets[j]) - 1)
@@ -253,7 +343,10 @@ def _with_tiles(holders: DataFrame, joined: DataFrame) -> DataFrame:
 
 
 def _tasks(members: DataFrame, percent: int, block: int) -> DataFrame:
-    """Deal (name, size, tile) to tasks of about ``block`` n-grams: a row for each task that a set takes part in."""
+    """Deal (name, size, tile) to tasks of about ``block`` n-grams: a row for each task that a set takes part in.
+
+    ``side`` tells the two blocks of a task apart; it is -1 if there is only one.
+    """
     width = math.log(100 / percent)
     banded = members.withColumn("band", F.floor(F.log("size") / width).cast("int"))
     whole = members.groupBy("tile").agg(F.sum("size").alias("total"))
@@ -275,15 +368,18 @@ def _tasks(members: DataFrame, percent: int, block: int) -> DataFrame:
 
         def task(other: Column) -> Column:
             first, second = (own, other) if low > 0 else (other, own)
+            side = F.lit(0 if low > 0 else 1)
             if low == 0:
                 first, second = F.least(own, other), F.greatest(own, other)
-            return F.struct(band.alias("band"), F.lit(abs(low)).alias("step"), first.alias("first"), second.alias("second"))
+                side = F.when(own == other, F.lit(-1)).otherwise((own > other).cast("int"))
+            return F.struct(band.alias("band"), F.lit(abs(low)).alias("step"), first.alias("first"), second.alias("second"), side.alias("side"))
 
-        return F.when(F.coalesce(count, F.lit(0)) > 0, F.transform(steps, task)).otherwise(F.array().cast("array<struct<band:int,step:int,first:int,second:int>>"))
+        return F.when(F.coalesce(count, F.lit(0)) > 0, F.transform(steps, task)).otherwise(F.array().cast("array<struct<band:int,step:int,first:int,second:int,side:int>>"))
 
-    one = F.array(F.struct(F.lit(0).alias("band"), F.lit(0).alias("step"), F.lit(0).alias("first"), F.lit(0).alias("second")))
+    one = F.array(F.struct(*[F.lit(0).alias(c) for c in ("band", "step", "first", "second")], F.lit(-1).alias("side")))
     every = F.concat(pairs("blocks", 0), pairs("above", 1), pairs("below", -1))
-    return dealt.select("name", "size", "tile", F.explode(F.when(small, one).otherwise(every)).alias("task"))
+    tasks = dealt.select("name", "size", "tile", F.explode(F.when(small, one).otherwise(every)).alias("task"))
+    return tasks.select("name", "size", "tile", F.col("task").dropFields("side").alias("task"), "task.side")
 
 
 def group_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH, percent: int = PERCENT) -> DataFrame:
@@ -299,8 +395,13 @@ def group_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     described = texts.mapInArrow(_describe(length), f"id {kind}, name long, size long, ngram long").checkpoint()
     rows = described.where("ngram is null").select("id", "name", "size")
     frequent = spark.sparkContext.broadcast(_frequent(described.where("ngram is not null").select("ngram", "size")))
-    slices = 1 << (2 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
-    heads = texts.select("text").mapInArrow(_prefixes(length, percent, frequent, slices), "slice long, ngrams binary, names binary, sizes binary")
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    bits = max(0, math.ceil(math.log2(max(total, 1) / SLICE_NGRAMS)))
+    packed = "names binary, sizes binary, rest binary, counts binary, ngrams binary"
+    dealt = texts.select("text").mapInArrow(_deal(length, percent, frequent, bits), f"slice long, {packed}")
+    shared = dealt.groupBy("slice").applyInArrow(_count_holders(frequent, bits), f"home long, {packed}, marks binary, slice long")
+    slices = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << bits)
+    heads = shared.groupBy("home").applyInArrow(_first_ngrams(slices), "slice long, ngrams binary, names binary, sizes binary")
     joined = components(heads.groupBy("slice").applyInArrow(_chain(percent), "src long, dst long"))
     holders = rows.where("name is not null").groupBy("name").agg(F.min("id").alias("id"), F.first("size").alias("size"))
     members = _with_tiles(holders, joined)

@@ -55,7 +55,11 @@ def test_exact_copies(docs):
     assert kept.columns == docs.columns and {r.copies for r in kept.collect()} == {"own"}
 
 
-def test_near_copies(docs):
+@pytest.mark.parametrize("task_ngrams", [None, 500])
+def test_near_copies(docs, monkeypatch, task_ngrams):
+    if task_ngrams:
+        for name in ("SLICE_NGRAMS", "BITMAP_NGRAMS", "ARRAY_NGRAMS"):
+            monkeypatch.setattr(ngram_join, name, task_ngrams)
     rows = [r for r in docs.collect() if r.doc_id is not None]
     sets = []
     for r in rows:
