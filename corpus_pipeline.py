@@ -2,7 +2,7 @@
 
 The stages run in order, each over all that the one before it kept:
 
-1. drop documents whose text is in no language,
+1. drop documents whose text is in none of the corpus's languages,
 2. keep one of each group of equal texts,
 3. keep one of each group of near-equal texts,
 4. take documents so that the sources reach their target weights,
@@ -23,8 +23,8 @@ from changeflow.session import new_run_dir, read_table
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents whose language is unknown: texts that are null or have no letter."""
-    return language_id.drop_unknown(docs)
+    """Drop the documents that are in none of the corpus's languages, and name the language of the others."""
+    return language_id.keep_languages(docs)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

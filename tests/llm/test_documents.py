@@ -8,8 +8,9 @@ import random
 import re
 import zlib
 from collections import Counter
-from math import log10
+from math import log2, log10
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -168,12 +169,56 @@ def test_languages_of_held_out_texts(spark):
     assert all(r.held_out == (zlib.crc32(str(i).encode()) % 3 == 1) and 0 <= r.score <= 1 for i, r in found.items())
 
 
+def test_code_lengths_match_a_plain_coder():
+    rng = random.Random(9)
+    trained = {lang: ["".join(rng.choices(letters, k=60)) for _ in range(8)] for lang, letters in {"aa": "abc é", "bb": "abcd", "cc": "xyz a"}.items()}
+    depth = language_id.DEPTH
+    counts = {lang: Counter((t[i - depth : i + 1]) for text in own for t in [b"\n" * depth + text.encode()] for i in range(depth, len(t))) for lang, own in trained.items()}
+    rows = [(i, int.from_bytes(w, "big"), n) for i, lang in enumerate(sorted(counts)) for w, n in counts[lang].items()]
+    model = language_id.LanguageModel(sorted(counts), *(np.array(c) for c in zip(*rows)))
+    shallow = language_id.LanguageModel(sorted(counts), *(np.array(c) for c in zip(*rows)), cells=1000)
+    assert len(model.levels) == depth + 1 and 1 < len(shallow.levels) < depth + 1
+
+    def plain(text: str, lang: str, depth: int) -> float:
+        data, bits = b"\n" * language_id.DEPTH + text.encode(), 0.0
+        for i in range(language_id.DEPTH, len(data)):
+            for k in range(depth, -1, -1):
+                after = Counter()
+                for w, n in counts[lang].items():
+                    if w[-1 - k : -1] == data[i - k : i]:
+                        after[w[-1]] += n
+                if after[data[i]]:
+                    bits += log2((after.total() + len(+after)) / after[data[i]])
+                    break
+                if +after:
+                    bits += log2((after.total() + len(+after)) / len(+after))
+            else:
+                bits += 8
+        return bits
+
+    samples = ["abcabc", "", None, "é", "xyz", "\n", "q" * 20, "a", trained["bb"][0]]
+    for model in (model, shallow):
+        want = [[plain(t or "", lang, len(model.levels) - 1) for lang in sorted(counts)] for t in samples]
+        assert np.allclose(model.text_bits(pa.array(samples, pa.string())), want, atol=1e-3)
+
+
+def test_only_texts_in_known_languages_stay(spark):
+    rng = random.Random(3)
+    rows = [(i, " ".join(rng.choices("the cat sat on a mat with his old hat".split(), k=20)), "en" if i % 2 else None) for i in range(100)]
+    rows += [(200 + i, " ".join(rng.choices("der hund und die katze im haus".split(), k=20)), "de") for i in range(50)]
+    rows += [(300, "語" * 40, None), (301, None, "en"), (302, "12", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.lang for r in language_id.keep_languages(docs).collect()}
+    assert kept == {i: "en" for i in range(100)} | {200 + i: "de" for i in range(50)}
+    assert {r.lang for r in language_id.keep_languages(docs, ["de"]).collect()} == {"de"}
+
+
 def test_texts_without_any_language_label_are_kept(spark):
     rows = [(1, "a walk by the river", None), (2, None, None), (3, "12 !?", None), (4, "é", None)]
-    kept = language_id.drop_unknown(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    kept = language_id.keep_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
 
 
-@pytest.mark.parametrize("apply", [exact_dedup.drop_copies, ngram_join.drop_near_copies, language_id.drop_unknown, source_mix.mix_documents, secrets.find_secrets, maxent_scores.score_texts])
+@pytest.mark.parametrize("apply", [exact_dedup.drop_copies, ngram_join.drop_near_copies, language_id.keep_languages, source_mix.mix_documents, secrets.find_secrets, maxent_scores.score_texts])
 def test_empty_tables(spark, apply):
     assert apply(spark.createDataFrame([], SCHEMA)).count() == 0
