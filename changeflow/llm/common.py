@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 32 << 20
 CHUNK_BYTES = 1 << 18
 BATCH_BYTES = 4 << 20
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
+"""Returns freed memory to the system; only some C libraries have it."""
 
 
 def limit_batches(spark: SparkSession, size: int = BATCH_BYTES) -> None:
@@ -26,8 +29,10 @@ def limit_batches(spark: SparkSession, size: int = BATCH_BYTES) -> None:
 
 
 def release_memory() -> None:
-    """Give back memory that Arrow holds for reuse; a Python worker outlives its jobs and would keep it."""
+    """Give back memory that Arrow and the C library hold for reuse; a Python worker outlives its jobs and would keep it."""
     pa.default_memory_pool().release_unused()
+    if _TRIM is not None:
+        _TRIM(0)
 
 
 def fresh(df: DataFrame, name: str) -> str:

@@ -12,7 +12,6 @@ whenever an equal text has one.
 
 from __future__ import annotations
 
-import hashlib
 import string
 from collections.abc import Iterator
 
@@ -20,21 +19,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from changeflow.llm import quotient_filter as qf
-from changeflow.llm.common import broadcast_if_small, fresh, limit_batches, text_buffer
+from changeflow.llm.common import broadcast_if_small, fresh, limit_batches
 from changeflow.session import read_table
 
 GROUP_ROW_BYTES = 120
 
 
-@F.arrow_udf(BinaryType())
-def text_digest(texts: pa.Array) -> pa.Array:
-    """SHA-256 of each text with A to Z in lower case."""
-    data, offsets = text_buffer(texts)
-    raw = data.tobytes().lower()
-    return pa.array([hashlib.sha256(raw[a:b]).digest() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())], pa.binary())
+def normalised(text: Column | str) -> Column:
+    """The text with A to Z in lower case; null counts as empty."""
+    return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def text_digest(text: Column | str) -> Column:
+    """SHA-256 of the normalised text."""
+    return F.unhex(F.sha2(normalised(text).cast("binary"), 256))
 
 
 def _count_partition(number: int):
@@ -85,9 +85,8 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     candidates = rows.withColumn("fingerprint", _fingerprint(F.col("digest"))).join(
         broadcast_if_small(repeated, 16), "fingerprint", "left_semi"
     )
-    same_bytes = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     return (
-        candidates.groupBy("digest", same_bytes.alias("text"))
+        candidates.groupBy("digest", normalised("text").alias("text"))
         .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .where("group_size > 1")
         .select("digest", "keep_id", "group_size")

@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.common import broadcast_if_small, fresh, held_out, limit_batches, text_buffer, text_chunks
+from changeflow.llm.common import broadcast_if_small, fresh, held_out, limit_batches, release_memory, text_buffer, text_chunks
 from changeflow.session import read_table
 
 DEPTH = 4
@@ -167,12 +167,16 @@ def identify(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
             lengths = np.maximum(np.diff(text_buffer(texts)[1]), 1)
             gap = (bits - bits.min(1, keepdims=True)) * np.minimum(1, 64 / lengths)[:, None]
             best = np.take(np.array(model.languages, object), bits.argmin(1))
+            release_memory()
             columns = [pa.array(best, pa.string()), pa.array(1 / np.exp2(-gap).sum(1)), pa.array(bits.min(1) / lengths)]
             return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "byte_bits"])
 
-        guess = F.when(has_letter(text_column), guess_language(text_column)).otherwise(nothing)
-    marked = F.struct(held_out(id_column, FOLDS).alias("held_out"), guess["lang_pred"].alias("lang_pred"), guess["score"].alias("score"), guess["byte_bits"].alias("byte_bits"))
-    return docs.withColumn(into, marked)
+        # Marked so that a filter on the result does not make Spark predict twice.
+        guess = F.when(has_letter(text_column), guess_language.asNondeterministic()(text_column)).otherwise(nothing)
+    column = fresh(docs, "guess")
+    guessed = docs.withColumn(column, guess)
+    marked = F.struct(held_out(id_column, FOLDS).alias("held_out"), *[F.col(column)[c].alias(c) for c in ("lang_pred", "score", "byte_bits")])
+    return guessed.select(*docs.columns, marked.alias(into))
 
 
 def keep_languages(docs: DataFrame, languages: list[str] | None = None) -> DataFrame:

@@ -41,7 +41,7 @@ LENGTH = 5
 PERCENT = 75
 REPEATED_ROWS = 1 << 18
 """Most n-grams that count as frequent without a list of the sets that hold them; this affects speed and not the result."""
-SLICE_NGRAMS = 1 << 21
+SLICE_NGRAMS = 1 << 20
 """N-grams whose holders one task counts."""
 COUNTED_NGRAMS = 1 << 20
 """N-grams that a task holds while it looks for repeated ones."""
