@@ -9,9 +9,10 @@ blocks of about ``CELL_ROWS``, and each pair of blocks is one task, so a crowded
 cell is spread over many tasks.  Blocks are multiplied in single precision, and
 products near the threshold are computed again in double.
 
-The centres are fitted to ``SAMPLE_ROWS`` vectors at most.  Vectors link with
-nothing if they are null, zero, hold a null or non-finite component, or are not
-of the most common length.
+The centres are fitted to ``SAMPLE_ROWS`` vectors of each length at most.  Only
+vectors of equal length are compared, and a length with few vectors has one cell.
+Vectors link with nothing if they are null, zero, or hold a null or non-finite
+component.  Rows that repeat an id count as copies of each other.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.llm.common import broadcast_if_small
 from changeflow.llm.components import components, join_labels
+from changeflow.operators.skew import join_unique_with_hot_keys
 from changeflow.session import read_table
 
 THRESHOLD = 0.95
@@ -55,21 +58,25 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _place(centres: np.ndarray, reach: float):
-    """Send each vector to its own cell and, as a visitor, to later cells within ``reach``."""
-    gaps = np.linalg.norm(centres[:, None] - centres[None], axis=2)
+def _place(books: dict[int, np.ndarray], reach: float):
+    """Send each vector to its own cell and, as a visitor, to later cells within ``reach``; ``books`` has the centres for each length."""
+    gaps = {length: np.linalg.norm(centres[:, None] - centres[None], axis=2) for length, centres in books.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            near = _matrix(batch.column("vector")) @ centres.T
-            own = near.argmax(1)
-            visits = near.max(1, keepdims=True) - near <= reach * gaps[own] + 1e-9
-            visits &= np.arange(len(centres)) >= own[:, None]
-            row, cell = np.nonzero(visits)
-            taken = batch.take(pa.array(row))
-            yield pa.record_batch([*taken.columns, pa.array(cell, pa.int32()), pa.array(own[row] == cell)], [*batch.schema.names, "cell", "own"])
+            lengths = batch.column("length").to_numpy()
+            for length in np.unique(lengths).tolist():
+                part = batch.take(pa.array(np.flatnonzero(lengths == length)))
+                if length in books:
+                    near = _matrix(part.column("vector")) @ books[length].T
+                    own = near.argmax(1)
+                    visits = near.max(1, keepdims=True) - near <= reach * gaps[length][own] + 1e-9
+                    visits &= np.arange(near.shape[1]) >= own[:, None]
+                    row, cell = np.nonzero(visits)
+                else:
+                    row, cell, own = np.arange(len(part)), np.zeros(len(part), np.int64), np.zeros(len(part), np.int64)
+                taken = part.take(pa.array(row))
+                yield pa.record_batch([*taken.columns, pa.array(cell, pa.int32()), pa.array(own[row] == cell)], [*batch.schema.names, "cell", "own"])
 
     return run
 
@@ -112,14 +119,28 @@ def _block_pairs(placed: DataFrame) -> DataFrame:
     Own vectors fill the first blocks and visitors the others; visitors do not meet each other.
     """
     own, guests = (F.ceil(F.count_if(x) / CELL_ROWS) for x in (F.col("own"), ~F.col("own")))
-    blocks = placed.groupBy("cell").agg(own.alias("own_blocks"), guests.alias("guest_blocks")).where("own_blocks > 0")
+    blocks = placed.groupBy("length", "cell").agg(own.alias("own_blocks"), guests.alias("guest_blocks")).where("own_blocks > 0")
     mix = F.xxhash64("id")
     home = F.when(F.col("own"), F.pmod(mix, "own_blocks")).otherwise(F.col("own_blocks") + F.pmod(mix, "guest_blocks"))
     met = F.col("own_blocks") + F.when(F.col("own"), F.col("guest_blocks")).otherwise(0)
-    dealt = placed.join(F.broadcast(blocks), "cell").withColumn("home", home)
+    dealt = placed.join(broadcast_if_small(blocks.checkpoint(), 64), ["length", "cell"]).withColumn("home", home)
     spread = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), met - 1)))
     first, second = F.least("home", "other"), F.greatest("home", "other")
-    return spread.select("cell", first.alias("first"), second.alias("second"), "id", "copies", "vector", (first == F.col("home")).alias("mine"))
+    return spread.select("length", "cell", first.alias("first"), second.alias("second"), "id", "copies", "vector", (first == F.col("home")).alias("mine"))
+
+
+def _centres(classes: DataFrame, rows: int) -> np.ndarray:
+    """Centres for ``rows`` vectors of one length."""
+    picked = classes.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < SAMPLE_ROWS / rows * (1 << 30)).orderBy("id").limit(SAMPLE_ROWS)
+    sample = picked.select("vector").toArrow().column(0)
+    if not len(sample):
+        sample = classes.select("vector").limit(1).toArrow().column(0)
+    return fit_centres(_matrix(sample), min(MOST_CELLS, math.ceil(rows / CELL_ROWS), len(sample)))
+
+
+def _vector_key(vector: str) -> Column:
+    """96 bits that stand for a vector, so that joins need not carry it."""
+    return F.concat_ws(" ", F.xxhash64(vector), F.hash(vector))
 
 
 def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -130,31 +151,24 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     usable = vectors.where(F.size("vector") > 0).where(
         F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     )
-    classes = usable.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")).checkpoint()
-    lengths = classes.groupBy(F.size("vector").alias("length")).agg(F.sum("copies").alias("n"), F.count(F.lit(1)).alias("rows"))
-    common = lengths.orderBy(F.desc("n"), "length").first()
-    if common is None:
-        return vectors.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id")).limit(0)
-    classes = classes.where(F.size("vector") == common.length)
-    cells = min(MOST_CELLS, math.ceil(common.rows / CELL_ROWS))
-    share = SAMPLE_ROWS / common.rows
-    picked = classes.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30)).orderBy("id").limit(SAMPLE_ROWS)
-    sample = picked.select("vector").toArrow().column(0)
-    if not len(sample):
-        sample = classes.select("vector").limit(1).toArrow().column(0)
-    centres = fit_centres(_matrix(sample), min(cells, len(sample)))
+    classes = usable.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")).withColumn("length", F.size("vector")).checkpoint()
+    # At most one in CELL_ROWS vectors has a length that needs centres.
+    crowded = classes.groupBy("length").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > CELL_ROWS).collect()
+    books = {r["length"]: _centres(classes.where(F.col("length") == r["length"]), r["rows"]) for r in crowded}
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in classes.schema)
-    placed = classes.mapInArrow(_place(centres, math.sqrt(2 - 2 * threshold)), f"{schema}, cell int, own boolean").checkpoint()
-    compared = _block_pairs(placed).groupBy("cell", "first", "second").applyInArrow(_compare(threshold), "id long, links long, label long").checkpoint()
+    placed = classes.mapInArrow(_place(books, math.sqrt(2 - 2 * threshold)), f"{schema}, cell int, own boolean").checkpoint()
+    tasks = _block_pairs(placed).groupBy("length", "cell", "first", "second")
+    compared = tasks.applyInArrow(_compare(threshold), "id long, links long, label long").checkpoint()
     joined = components(compared.select(F.col("id").alias("src"), F.col("label").alias("dst")))
     totals = compared.groupBy("id").agg(F.sum("links").alias("links"))
     found = classes.join(totals, "id", "left").join(joined, "id", "left").where("copies > 1 or links is not null")
     found = found.select(
-        "vector",
+        _vector_key("vector").alias("found_key"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"),
     )
-    return usable.join(found, "vector").select("id", "n_links", "component_id")
+    keyed = usable.select("id", _vector_key("vector").alias("key"))
+    return join_unique_with_hot_keys(keyed, found.checkpoint(), "key", "found_key").select("id", "n_links", "component_id")
 
 
 def mark_duplicates(rows: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", threshold: float = THRESHOLD) -> DataFrame:

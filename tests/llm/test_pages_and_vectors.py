@@ -91,6 +91,16 @@ def test_vectors(spark, monkeypatch):
     for _ in unit:
         labels = np.array([labels[row].min() for row in near])
     want = {i: (int(n) - 1, int(c), c == i) for i, (n, c) in enumerate(zip(near.sum(1), labels))} | {1000 + i: (0, 1000 + i, True) for i in range(len(odd))}
+    # 50 more vectors of another length, and one length with two copies
+    shorter = np.repeat(rng.normal(size=(10, 3)), 5, 0)
+    rows += [(2000 + i, v.tolist()) for i, v in enumerate(shorter)] + [(3000, [1.0, 2.0]), (3001, [1.0, 2.0])]
+    unit = shorter / np.linalg.norm(shorter, axis=1, keepdims=True)
+    near = (unit.astype(np.float32) @ unit.astype(np.float32).T) >= 0.95
+    labels = np.arange(len(unit))
+    for _ in unit:
+        labels = np.array([labels[row].min() for row in near])
+    want |= {2000 + i: (int(n) - 1, 2000 + int(c), c == i) for i, (n, c) in enumerate(zip(near.sum(1), labels))}
+    want |= {3000: (1, 3000, True), 3001: (1, 3000, False)}
     found = vector_dedup.mark_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found.collect()} == want
     assert vector_dedup.mark_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
