@@ -12,6 +12,7 @@ whenever an equal text has one.
 
 from __future__ import annotations
 
+import hashlib
 import string
 from collections.abc import Iterator
 
@@ -19,31 +20,34 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from changeflow.llm import quotient_filter as qf
-from changeflow.llm.common import broadcast_if_small, fresh, limit_batches
+from changeflow.llm.common import broadcast_if_small, fresh, limit_batches, text_buffer
 from changeflow.session import read_table
 
 GROUP_ROW_BYTES = 120
 
 
-def normalised(text: Column | str) -> Column:
-    """The text with A to Z in lower case; null counts as empty."""
-    return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+def _digests(texts: pa.Array) -> list[bytes]:
+    """SHA-256 of each text with A to Z in lower case; null counts as empty."""
+    data, offsets = text_buffer(texts)
+    raw = data.tobytes().lower()
+    return [hashlib.sha256(raw[a:b]).digest() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
 
 
-def text_digest(text: Column | str) -> Column:
-    """SHA-256 of the normalised text."""
-    return F.unhex(F.sha2(normalised(text).cast("binary"), 256))
+@F.arrow_udf(BinaryType())
+def text_digest(texts: pa.Array) -> pa.Array:
+    return pa.array(_digests(texts), pa.binary())
 
 
 def _count_partition(number: int):
-    """Fill one quotient filter with a partition's digests and return it in ``number`` slices."""
+    """Fill one quotient filter with the fingerprints of a partition's texts and return it in ``number`` slices."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = [np.empty(0, np.uint64)]
         for batch in batches:
-            raw = b"".join(d[:8] for d in batch.column(0).to_pylist())
+            raw = b"".join(d[:8] for d in _digests(batch.column(0)))
             seen.append(np.frombuffer(raw, ">u8").astype(np.uint64))
         parts = qf.slices(qf.build(np.concatenate(seen)), number)
         packed = [p.packed() for p in parts]
@@ -61,9 +65,9 @@ def _repeated(group: pa.Table) -> pa.Table:
     return pa.table({"fingerprint": merged.fingerprints()[merged.counts > 1].astype(np.int64)})
 
 
-def repeated_fingerprints(digests: DataFrame, slices: int) -> DataFrame:
-    """The first eight bytes, as a long, of every digest that occurs more than once in the one-column table."""
-    parts = digests.mapInArrow(_count_partition(slices), "first long, runs binary, remainders binary, counts binary")
+def repeated_fingerprints(texts: DataFrame, slices: int) -> DataFrame:
+    """The first eight bytes, as a long, of every digest that occurs more than once in the one-column table of texts."""
+    parts = texts.mapInArrow(_count_partition(slices), "first long, runs binary, remainders binary, counts binary")
     return parts.groupBy("first").applyInArrow(_repeated, "fingerprint long")
 
 
@@ -81,12 +85,13 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     wanted = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     slices = min(1 << qf.QUOTIENT_BITS, 1 << (wanted - 1).bit_length())
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn("digest", text_digest("text"))
-    repeated = repeated_fingerprints(rows.select("digest"), slices).checkpoint()
+    repeated = repeated_fingerprints(rows.select("text"), slices).checkpoint()
     candidates = rows.withColumn("fingerprint", _fingerprint(F.col("digest"))).join(
         broadcast_if_small(repeated, 16), "fingerprint", "left_semi"
     )
+    same_bytes = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     return (
-        candidates.groupBy("digest", normalised("text").alias("text"))
+        candidates.groupBy("digest", same_bytes.alias("text"))
         .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .where("group_size > 1")
         .select("digest", "keep_id", "group_size")
