@@ -43,6 +43,12 @@ def fresh(df: DataFrame, name: str) -> str:
     return name
 
 
+def whole_row(df: DataFrame, *replaced: str) -> Column:
+    """A struct of all columns of ``df`` but those named in ``replaced``, in any letter case."""
+    names = {c.lower() for c in replaced}
+    return F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in df.columns if c.lower() not in names])
+
+
 def broadcast_if_small(stored: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Mark a stored table for broadcast if its counted rows fit ``limit`` bytes.
 

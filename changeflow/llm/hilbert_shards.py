@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from changeflow.llm.common import whole_row
 from changeflow.session import read_table
 
 BITS = 3
@@ -86,11 +87,12 @@ def _as_number(df: DataFrame, column: str) -> Column:
 def curve_shards(rows: DataFrame, dimensions: list[str], id_column: str, shards: int, bits: int = BITS) -> DataFrame:
     """``rows`` with ``shard`` and ``slot``: equal runs, at most one row apart, along the Hilbert curve.
 
-    ``rows`` is stored once, so it should hold the metadata and not the texts.
+    Columns of these names are replaced.  ``rows`` is stored once, so it should
+    hold the metadata and not the texts.
     """
     numbers = [F.coalesce(_as_number(rows, c), F.lit(float("-inf"))).alias(f"number_{i}") for i, c in enumerate(dimensions)]
     fractions = [k / (1 << bits) for k in range(1, 1 << bits)]
-    stored = rows.select(F.struct("*").alias("row"), F.xxhash64(id_column).alias("mix"), F.col(id_column).alias("id"), *numbers).checkpoint()
+    stored = rows.select(whole_row(rows, "shard", "slot").alias("row"), F.xxhash64(id_column).alias("mix"), F.col(id_column).alias("id"), *numbers).checkpoint()
     cuts = stored.agg(*(F.percentile_approx(f"number_{i}", fractions, 10_000).alias(f"cuts_{i}") for i in range(len(dimensions))))
 
     def cuts_below(i: int) -> Column:

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changeflow.llm.common import broadcast_if_small, fresh
+from changeflow.llm.common import broadcast_if_small, fresh, whole_row
 from changeflow.session import read_table
 
 WEIGHTS = (3, 1, 2)
@@ -94,12 +94,12 @@ def _settle(groups: DataFrame, schema: str) -> DataFrame:
 def round_copies(rows: DataFrame, id_column: str, seed: int = 0) -> DataFrame:
     """Settle ``expected`` copies of each row to whole ones: ``rows`` with a column ``copies``.
 
-    ``rows`` has the columns source, size and expected.  It is stored once, so
+    A column of that name is replaced.  ``rows`` has the columns source, size and expected.  It is stored once, so
     it should hold no texts.
     """
     whole = F.floor(F.col("expected") + SURE)
     stored = rows.select(
-        F.struct("*").alias("row"),
+        whole_row(rows, "copies").alias("row"),
         F.col("source").alias("source"),
         whole.alias("whole"),
         F.greatest(F.col("expected") - whole, F.lit(0.0)).alias("p"),

@@ -129,7 +129,10 @@ def test_scores_learn_word_order_from_all_texts(spark):
 
 
 def test_shards_are_equal_runs(docs):
-    placed = hilbert_shards.curve_shards(docs.select("doc_id", "source", F.length("text").alias("size")), ["source", "size"], "doc_id", 4)
+    own = F.lit("own")
+    rows = docs.select("doc_id", "source", F.length("text").alias("size"), own.alias("Shard"), own.alias("slot"))
+    placed = hilbert_shards.curve_shards(rows, ["source", "size"], "doc_id", 4)
+    assert placed.columns == ["doc_id", "source", "size", "shard", "slot"]
     slots: dict[int, list[int]] = {}
     for r in placed.collect():
         slots.setdefault(r.shard, []).append(r.slot)
@@ -159,6 +162,13 @@ def test_mix_comes_near_its_targets(docs):
     assert Counter(plan) == Counter(source_mix.plan_mix(docs).collect())
 
 
+def test_copies_replace_a_column_of_that_name(spark):
+    rows = spark.range(50).selectExpr("id", "'a' as source", "10 as size", "1.5 as expected", "'own' as copies")
+    found = source_mix.round_copies(rows, "id")
+    assert found.columns == ["id", "source", "size", "expected", "copies"]
+    assert sum(r.copies for r in found.collect()) == 75
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(1)
     sounds = {"aa": "ba ke lo mi".split(), "bb": "sch ung ein ver".split()}
