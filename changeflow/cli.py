@@ -14,13 +14,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeflow.plans import corrections, feed_files, history, ingest, ingest_audit, publish, replay_reports, reports, sent_messages, similar_employees, single_load, tables
+from changeflow.plans import corrections, erasure, feed_files, history, ingest, ingest_audit, publish, replay_reports, reports, resync, sent_messages, similar_employees, single_load, split_keys, tables
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job of the library that reads the landed tables of a data folder."""
     modules = [single_load, reports, replay_reports, ingest, corrections, history, ingest_audit, similar_employees, publish,
-               sent_messages, tables, feed_files]
+               sent_messages, tables, feed_files, split_keys, erasure, resync]
     names = {
         single_load: ["entry_change_summary", "row_changed", "merge_upsert", "merge_change_capture",
                       "change_type_filter", "apply_changes_to_snapshot", "merge_partial_master", "lineage_stamp",
@@ -44,6 +44,9 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         sent_messages: ["publish_lag", "job_publish_missing_changes"],
         tables: ["table_snapshot_scan", "table_register", "table_properties", "schema_evolve", "job_schema_sync",
                  "change_log_append", "append_merge_schema"],
+        split_keys: ["job_merge_split_employees"],
+        erasure: ["job_erase_former_employees"],
+        resync: ["job_resync_consumer"],
         feed_files: ["csv_header_check", "csv_parse_rejects"],
     }
     return {name: getattr(module, name) for module in modules for name in names[module]}

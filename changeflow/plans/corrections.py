@@ -90,12 +90,12 @@ def _correct(run: IngestRun, name: str, keys: DataFrame, loads: DataFrame, remov
     return changes
 
 
-def _withdrawn(run: IngestRun) -> list[int]:
+def withdrawn_loads(run: IngestRun) -> list[int]:
     """Loads that were taken back."""
     return [int(name.removeprefix("withdraw-").removesuffix(".done")) for name in files.list_files(run.spark, run.path("corrections")) if name.startswith("withdraw-")]
 
 
-def _refuse_after(run: IngestRun, *kinds: str) -> None:
+def refuse_after(run: IngestRun, *kinds: str) -> None:
     """Raise if a finished correction would be lost when the loads are replayed in their order."""
     lost = [name.removesuffix(".done") for name in files.list_files(run.spark, run.path("corrections")) if name.startswith(kinds)]
     if lost:
@@ -109,13 +109,13 @@ def withdraw_load(run: IngestRun, load_no: int) -> DataFrame:
     delete for keys that only this load brought.  Keys that the load does not
     list cannot change.  NULL-key rows that it inserted go too.
     """
-    _refuse_after(run, "release-", "late-loads-")
+    refuse_after(run, "release-", "late-loads-", "joined-keys-")
     listed = {r["feed"] for r in run.manifest.where(F.col(LOAD_NO) == load_no).collect()}
     feed = next((f for f in run.feeds if f.name in listed), None)
     if feed is None or load_no > (run.committed() or 0):
         raise ValueError(f"the run has applied no load {load_no}")
     keys = run.rows[feed.name].where((F.col(LOAD_NO) == load_no) & F.col(run.key).isNotNull()).select(run.key).distinct()
-    others = run.manifest.where(~F.col(LOAD_NO).isin(load_no, *_withdrawn(run))).select(LOAD_NO, F.col(LOAD_NO).alias(PLACE))
+    others = run.manifest.where(~F.col(LOAD_NO).isin(load_no, *withdrawn_loads(run))).select(LOAD_NO, F.col(LOAD_NO).alias(PLACE))
     unkeyed = run.changes(feed).where((F.col(COMMIT_VERSION) == load_no) & F.col(run.key).isNull())
     return _correct(run, f"withdraw-{load_no}", keys, others, unkeyed.select(EVENT_ID))
 
@@ -126,8 +126,8 @@ def repair_late_loads(run: IngestRun, extracts: DataFrame) -> DataFrame:
     ``extracts`` has load_no, feed and extract_ts.  Only keys of late loads can
     differ: those whose extract is older than one that their feed had applied.
     """
-    _refuse_after(run, "release-")
-    applied = extracts.where(F.col(LOAD_NO) <= (run.committed() or 0)).where(~F.col(LOAD_NO).isin(_withdrawn(run)))
+    refuse_after(run, "release-", "joined-keys-")
+    applied = extracts.where(F.col(LOAD_NO) <= (run.committed() or 0)).where(~F.col(LOAD_NO).isin(withdrawn_loads(run)))
     before = Window.partitionBy("feed").orderBy(LOAD_NO).rowsBetween(Window.unboundedPreceding, -1)
     late = applied.withColumn("_newest", F.max("extract_ts").over(before)).where("extract_ts < _newest").select(LOAD_NO, "feed")
     keys = None
@@ -145,10 +145,10 @@ def newest_set_aside(run: IngestRun, feed: FeedSpec) -> DataFrame:
     A key's rows in one load are all accepted or all set aside, so the key is
     released unless a later load lists it too.
     """
-    rows = run.quarantine(feed).where(~F.col(LOAD_NO).isin(_withdrawn(run)))
+    rows = run.quarantine(feed).where(~F.col(LOAD_NO).isin(withdrawn_loads(run)))
     newest = F.max_by(F.struct(*rows.columns), F.struct(LOAD_NO, feeds.LINE_NO, EVENT_ID)).alias("_row")
     held = rows.groupBy(F.col(run.key).alias("_k")).agg(newest)
-    loads = run.manifest.where((F.col("feed") == feed.name) & ~F.col(LOAD_NO).isin(_withdrawn(run))).select(LOAD_NO)
+    loads = run.manifest.where((F.col("feed") == feed.name) & ~F.col(LOAD_NO).isin(withdrawn_loads(run))).select(LOAD_NO)
     listed = of_keys(run.rows[feed.name].where(F.col(LOAD_NO) <= run.committed()), held.select("_k"), run.key).join(F.broadcast(loads), LOAD_NO, "left_semi")
     last = listed.groupBy(F.col(run.key).alias("_l")).agg(F.max(LOAD_NO).alias("_last"))
     return held.join(last, F.col("_k") == F.col("_l")).where(F.col("_row")[LOAD_NO] == F.col("_last")).select("_row.*")
@@ -171,7 +171,8 @@ def release_quarantine(run: IngestRun) -> None:
     files.write_text(run.spark, run.path("corrections", f"{name}.done"), str(version))
 
 
-def _all_feeds(spark: SparkSession, data_dir: str) -> IngestRun:
+def all_feeds(spark: SparkSession, data_dir: str) -> IngestRun:
+    """A run of both feeds with all loads applied."""
     run = run_for(spark, data_dir, [ENTITY_FEED, LOCATION_FEED])
     run.run()
     return run
@@ -179,7 +180,7 @@ def _all_feeds(spark: SparkSession, data_dir: str) -> IngestRun:
 
 def job_withdraw_load(spark: SparkSession, data_dir: str, load_no: int | None = None) -> DataFrame:
     """Apply all loads, then take one entity load back (default: the largest); returns the corrected master rows."""
-    run = _all_feeds(spark, data_dir)
+    run = all_feeds(spark, data_dir)
     if load_no is None:
         sizes = feeds.load_rows(spark, data_dir, ENTITY_FEED).groupBy(LOAD_NO).agg(F.count(F.lit(1)).alias("n"))
         load_no = sizes.orderBy(F.desc("n"), LOAD_NO).first()[LOAD_NO]
@@ -188,13 +189,13 @@ def job_withdraw_load(spark: SparkSession, data_dir: str, load_no: int | None =
 
 def job_repair_late_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all loads, then restore what late loads overwrote with older extracts; returns the corrected master rows."""
-    run = _all_feeds(spark, data_dir)
+    run = all_feeds(spark, data_dir)
     changes = repair_late_loads(run, feeds.manifest(spark, data_dir).select(LOAD_NO, "feed", "extract_ts"))
     return changes.drop(*LINEAGE_COLUMNS, CHANGE_TYPE)
 
 
 def job_release_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all loads, then the newest rows that they had set aside; returns the master."""
-    run = _all_feeds(spark, data_dir)
+    run = all_feeds(spark, data_dir)
     release_quarantine(run)
     return run.master().select(*master_schema().fieldNames())
