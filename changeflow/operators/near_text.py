@@ -6,6 +6,9 @@ text with up to ``d`` characters left out.  Pairs are sought among rows that sha
 a variant of the first text.  If more than ``CROWDED`` rows do, as with a
 placeholder address, they must share one of the second text as well.  Each pair
 found is then measured.
+
+A row has about as many variants as its text has characters, which size estimates
+do not see.  Joins of variants are therefore always shuffled, never broadcast.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CROWDED = 64
+SHUFFLED = "merge"
 
 
 def variants(text: Column, distance: int) -> Column:
@@ -38,12 +42,12 @@ def near_pairs(rows: DataFrame, key: str, first: str, second: str, distance: int
     groups = texts.select("first", "second").distinct().withColumn("group", F.xxhash64("first", "second")).checkpoint()
     keyed = groups.select("*", F.explode(variants(F.col("first"), distance)).alias("variant"))
     sizes = keyed.groupBy("variant").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = keyed.join(sizes, "variant")
+    shared = keyed.hint(SHUFFLED).join(sizes.hint(SHUFFLED), "variant")
     few = shared.where(F.col("n") <= crowded).withColumn("other", F.lit(0).cast("long"))
     many = shared.where(F.col("n") > crowded).withColumn("other", F.explode(variants(F.col("second"), distance)))
     blocks = few.unionByName(many).select("variant", "other", "first", "second")
     sides = [blocks.select("variant", "other", F.col("first").alias(f"first_{s}"), F.col("second").alias(f"second_{s}")) for s in "ab"]
-    both = sides[0].join(sides[1], ["variant", "other"])
+    both = sides[0].hint(SHUFFLED).join(sides[1].hint(SHUFFLED), ["variant", "other"])
     measured = [F.levenshtein(F.col(f"{c}_a"), F.col(f"{c}_b"), distance).alias(f"{c}_distance") for c in ("first", "second")]
     ordered = F.struct("first_a", "second_a") < F.struct("first_b", "second_b")
     names = ["first_a", "second_a", "first_b", "second_b"]
@@ -53,5 +57,5 @@ def near_pairs(rows: DataFrame, key: str, first: str, second: str, distance: int
     same = groups.select(F.col("first").alias("first_a"), F.col("second").alias("second_a"), F.col("first").alias("first_b"), F.col("second").alias("second_b"), zero.alias("first_distance"), zero.alias("second_distance"))
     links = close.unionByName(turned).unionByName(same)
     ends = [texts.select(F.col("key").alias(f"key_{s}"), F.col("first").alias(f"first_{s}"), F.col("second").alias(f"second_{s}")) for s in "ab"]
-    pairs = links.join(ends[0], ["first_a", "second_a"]).join(ends[1], ["first_b", "second_b"])
+    pairs = links.join(ends[0].hint(SHUFFLED), ["first_a", "second_a"]).join(ends[1].hint(SHUFFLED), ["first_b", "second_b"])
     return pairs.where("key_a < key_b").select("key_a", "key_b", "first_distance", "second_distance")

@@ -133,3 +133,10 @@ def test_similar_employees_match_all_pairs(spark, distance, crowded):
     pairs = {(a[0], b[0], edits(a[1], b[1]), edits(a[2], b[2])) for a in plain for b in plain if a[0] < b[0]}
     assert len(found) == len(set(found))
     assert {tuple(r) for r in found} == {p for p in pairs if max(p[2:]) <= distance}
+
+
+def test_variants_of_texts_are_never_broadcast(spark):
+    people = spark.range(50).selectExpr("concat('E', id) AS id", "concat('name ', id) AS name", "concat(id, '@a.io') AS email")
+    plan = similar_employees(people)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [variant" in plan
+    assert "BroadcastHashJoin [variant" not in plan
