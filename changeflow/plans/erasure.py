@@ -28,7 +28,7 @@ from changeflow.functions import messages as msg
 from changeflow.model import CHANGE_TYPE, COMMIT_VERSION, DELETE, KEY_LOG_TABLE, MASTER_TABLE, schema_of
 from changeflow.operators.sizing import broadcast_side
 from changeflow.plans.corrections import all_feeds
-from changeflow.plans.ingest import LOAD_NO, IngestRun
+from changeflow.plans.ingest import IngestRun
 from changeflow.plans.resync import publish_changes
 from changeflow.session import new_run_dir
 from changeflow.sources import files
@@ -53,13 +53,13 @@ def stored_tables(run: IngestRun) -> list[Stored]:
     def versions(*parts: str) -> list[str]:
         return ["/".join([*parts, name]) for name in files.list_dirs(run.spark, run.path(*parts)) if "=" in name]
 
-    found = [Stored("key_log", run.key_log.read().schema, run.key, COMMIT_VERSION),
-             Stored("master/changes", run.master_changes().schema, run.key, LOAD_NO)]
+    found = [Stored("key_log", run.key_log.read().schema, run.key, COMMIT_VERSION)]
+    found += [Stored(path, run.master_changes().schema, run.key) for path in versions("master", "changes")]
     found += [Stored(path, run.master_schema, run.key) for path in versions("master", "snapshot")]
     found += [Stored(path, run.master_flags().schema, "_k") for path in versions("master", "flags")]
     for feed in run.feeds:
-        found.append(Stored(f"{feed.name}/changes", run.changes(feed).schema, run.key, COMMIT_VERSION))
-        found.append(Stored(f"{feed.name}/quarantine", run.quarantine(feed).schema, run.key, LOAD_NO))
+        found += [Stored(path, run.changes(feed).schema, run.key) for path in versions(feed.name, "changes")]
+        found += [Stored(path, run.quarantine(feed).schema, run.key) for path in versions(feed.name, "quarantine")]
         found += [Stored(path, feed.stored_schema, run.key) for path in versions(feed.name, "snapshot")]
     for version in versions("corrections"):
         for table in files.list_dirs(run.spark, run.path(version)):

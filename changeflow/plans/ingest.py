@@ -6,15 +6,18 @@ A run keeps its state under one folder (on the cluster's shared storage)::
     <root>/_inflight.json                loads of the batch being applied
     <root>/_committed                    last load number fully applied
     <root>/_steps/<until>/<step>         one marker per finished step
-    <root>/<feed>/changes/_commit_version=N/   staging change feed (with pre-images)
-    <root>/<feed>/quarantine/load_no=N/        rows set aside for repeated keys
-    <root>/<feed>/counts/load_no=N/            insert/update/unchanged/rejected counts
+    <root>/<feed>/changes/v=N/                 staging change feed (with pre-images)
+    <root>/<feed>/quarantine/v=N/              rows set aside for repeated keys
+    <root>/<feed>/counts/v=N/                  insert/update/unchanged/rejected counts
     <root>/<feed>/snapshot/v=N/                staging table after load N
     <root>/master/flags/v=N/                   each staged change and what it does to the master
     <root>/master/snapshot/v=N/                master after load N
-    <root>/master/changes/load_no=N/           master rows each load changed
+    <root>/master/changes/v=N/                 master rows each load changed
     <root>/key_log/_commit_version=N/          changed keys, one version per load
 
+Folders ``v=N`` belong to the batch that ended with load N and hold all of its
+loads, so the number of files does not grow with the number of loads.
+
 A corrected table has a snapshot under the version of its correction (see
 :mod:`changeflow.plans.corrections`).  A table's state at version N is its newest
 snapshot up to N.
@@ -24,9 +27,8 @@ All pending loads are applied as one batch by the set-based replay
 one at a time in load order.  Changes are written first, and staging, master
 and key log are derived from that stored copy, so random event ids are drawn
 once.  Every step leaves a marker; a rerun finishes the batch in flight,
-skipping finished steps, and never applies a committed load again.  Version
-folders are written with dynamic partition overwrite, so a retried step
-replaces its own output.
+skipping finished steps, and never applies a committed load again.  A retried
+step replaces its own output.
 """
 
 from __future__ import annotations
@@ -70,15 +72,6 @@ class StopRequested(RuntimeError):
     """Raised by a run asked to stop after a given step (to exercise restarts)."""
 
 
-def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
-
-
 def change_schema(feed: FeedSpec) -> T.StructType:
     """Stored change-feed layout of a feed: its stored columns, change type and version."""
     return T.StructType(
@@ -175,6 +168,16 @@ class IngestRun:
             raise StopRequested(f"stopped after step {step} of the batch ending at load {until}")
 
     # -- stored tables -----------------------------------------------------------
+    def _write_batch(self, rows: DataFrame, until: int, *parts: str) -> None:
+        """Store the rows of the batch that ends with load ``until``."""
+        rows.write.mode("overwrite").parquet(self.path(*parts, f"v={until}"))
+
+    def _read_batches(self, schema: T.StructType, *parts: str, after: int | None = None) -> DataFrame:
+        """The stored rows of all batches that hold loads after ``after``."""
+        stored = [name for name in files.list_dirs(self.spark, self.path(*parts)) if name.startswith("v=")]
+        paths = [self.path(*parts, name) for name in stored if after is None or int(name[2:]) > after]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def _snapshot(self, table: str, version: int | None) -> str | None:
         """Folder of the table's newest snapshot up to ``version`` (default: last committed), if there is one."""
         version = self.committed() if version is None else version
@@ -202,10 +205,7 @@ class IngestRun:
 
     def changes(self, feed: FeedSpec, after: int | None = None, until: int | None = None) -> DataFrame:
         """The stored staging change feed of ``feed`` for versions in (after, until]."""
-        path = self.path(feed.name, "changes")
-        if not files.exists(self.spark, path):
-            return self.spark.createDataFrame([], change_schema(feed))
-        df = self.spark.read.schema(change_schema(feed)).parquet(path)
+        df = self._read_batches(change_schema(feed), feed.name, "changes", after=after)
         if after is not None:
             df = df.where(F.col(COMMIT_VERSION) > after)
         if until is not None:
@@ -214,24 +214,19 @@ class IngestRun:
 
     def counts(self) -> DataFrame:
         """Recorded (load_no, feed, action, n) of every applied load."""
-        parts = [
-            self.spark.read.schema(COUNTS_SCHEMA).parquet(self.path(f.name, "counts"))
-            for f in self.feeds if files.exists(self.spark, self.path(f.name, "counts"))
-        ]
+        parts = [self._read_batches(COUNTS_SCHEMA, f.name, "counts") for f in self.feeds]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out.select(LOAD_NO, "feed", "action", "n")
 
-    def quarantine(self, feed: FeedSpec) -> DataFrame:
+    def quarantine(self, feed: FeedSpec, after: int | None = None) -> DataFrame:
         """Rows set aside for repeated keys, with their lineage."""
-        return self.spark.read.schema(self._quarantine_schema(feed)).parquet(self.path(feed.name, "quarantine"))
+        return self._read_batches(self._quarantine_schema(feed), feed.name, "quarantine", after=after)
 
     def master_changes(self) -> DataFrame:
         """Recorded (load_no, id, _change_type) of the master rows each load changed."""
-        return self.spark.read.schema(MASTER_CHANGES_SCHEMA).parquet(self.path("master", "changes")).select(
-            LOAD_NO, self.key, CHANGE_TYPE
-        )
+        return self._read_batches(MASTER_CHANGES_SCHEMA, "master", "changes").select(LOAD_NO, self.key, CHANGE_TYPE)
 
     def master_flags(self) -> DataFrame:
         """Every staged change of the applied loads and what it did to the master (see ``flag_master_changes``)."""
@@ -307,7 +302,7 @@ class IngestRun:
             F.when(F.col(CHANGE_TYPE) == INSERT, F.lit("insert")).otherwise(F.lit("update")).alias("action"),
             F.lit(-1).alias("_sign"),
         )
-        quarantine = self.quarantine(feed).where(F.col(LOAD_NO) <= last)
+        quarantine = self.quarantine(feed, after).where(F.col(LOAD_NO) <= last)
         rows = self.rows[feed.name].where(F.col(LOAD_NO) <= last)
         if after is not None:
             quarantine = quarantine.where(F.col(LOAD_NO) > after)
@@ -391,13 +386,12 @@ class IngestRun:
             if not self.done(last, step):
                 classified = R.classify_loads(self.stamped(feed, after, last), self.staging(feed, after), feed,
                                               broadcast=self.broadcast)
-                _overwrite_partitions(R.change_feed(classified.accepted, feed), self.path(feed.name, "changes"),
-                                      COMMIT_VERSION)
-                _overwrite_partitions(classified.rejected, self.path(feed.name, "quarantine"), LOAD_NO)
+                self._write_batch(R.change_feed(classified.accepted, feed), last, feed.name, "changes")
+                self._write_batch(classified.rejected, last, feed.name, "quarantine")
                 self.mark(last, step, stop_after)
             step = f"counts.{feed.name}"
             if not self.done(last, step):
-                _overwrite_partitions(self._load_counts(feed, after, last), self.path(feed.name, "counts"), LOAD_NO)
+                self._write_batch(self._load_counts(feed, after, last), last, feed.name, "counts")
                 self.mark(last, step, stop_after)
             step = f"snapshot.{feed.name}"
             if not self.done(last, step):
@@ -420,7 +414,7 @@ class IngestRun:
             stored = self.spark.read.schema(flagged.schema).parquet(flags_path)
             fold = R.apply_master_flags(self.master(after), stored, self.feeds, self.key, broadcast_changed=small)
             fold.master.write.mode("overwrite").parquet(self.path("master", "snapshot", f"v={last}"))
-            _overwrite_partitions(fold.changes, self.path("master", "changes"), LOAD_NO)
+            self._write_batch(fold.changes, last, "master", "changes")
             self.mark(last, "master", stop_after)
         if not self.done(last, "key_log"):
             logged = None
