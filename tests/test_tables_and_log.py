@@ -112,3 +112,11 @@ def test_first_load_with_rows_skips_empty_loads(spark, sf001, odd):
         for feed in (ENTITY_FEED, LOCATION_FEED):
             expected = feeds.load_rows(spark, data_dir, feed).agg(F.min("load_no")).first()[0]
             assert feeds.first_load_with_rows(spark, data_dir, feed) == expected
+
+
+def test_each_logged_version_has_one_file(spark):
+    log = KeyLog(spark, new_run_dir(spark, "test_log"))
+    changes = spark.range(0, 400, 1, 8).selectExpr("concat('E', id) AS id", "'g' AS group_id", "string(id) AS event_id", "id % 10 AS _commit_version")
+    assert log.append(changes) == 400
+    assert log.versions() == list(range(10))
+    assert len(log.read().inputFiles()) == 10
