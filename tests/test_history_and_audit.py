@@ -15,6 +15,7 @@ from changeflow.model import ENTITY_FEED, LOCATION_FEED, MASTER_TABLE
 from changeflow.plans import history, ingest_audit
 from changeflow.plans.ingest import run_for
 from changeflow.plans.similar_employees import similar_employees
+from changeflow.sources import files
 from tests import bruteforce as B
 from tests.test_corrections import norm
 
@@ -43,6 +44,13 @@ def as_of(odd, version) -> dict[str, Counter]:
     return out
 
 
+def test_a_batch_of_loads_has_one_folder_in_each_table(spark, applied):
+    batches = set(files.list_dirs(spark, applied.path("master", "snapshot")))
+    assert applied.counts().select("load_no").distinct().count() > len(batches) > 1
+    for table in ("emp/changes", "emp/quarantine", "emp/counts", "emp_location/changes", "master/changes"):
+        assert set(files.list_dirs(spark, applied.path(table))) == batches
+
+
 def test_every_version_reads_as_the_loads_left_it(spark, odd, applied):
     store = history.VersionStore(applied)
     columns = B.FEED_COLUMNS | {MASTER_TABLE: ["id", *B.MASTER_VALUES]}
@@ -70,6 +78,9 @@ def test_every_version_reads_as_the_loads_left_it(spark, odd, applied):
         shown = [v for n, v in kept if n == name]
         for r in store.states(name).select("from_load", "to_load").distinct().collect():
             assert any((r["from_load"] or -1) <= v and (r["to_load"] is None or v < r["to_load"]) for v in shown)
+    for name in columns:  # one copy holds all states that are left, whatever the number of loads
+        copies = [f"{store.root}/{name}/{copy}" for copy in files.list_dirs(spark, f"{store.root}/{name}")]
+        assert sum(spark.read.schema(store.schemas[name]).parquet(copy).limit(1).count() for copy in copies) == 1
     again = history.expire_versions(store, listed, now, days).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, left))
 
