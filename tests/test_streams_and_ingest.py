@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
 from changeflow.model import ENTITY_FEED, LOCATION_FEED, master_schema
-from changeflow.plans.ingest import IngestRun, StopRequested
+from changeflow.plans.ingest import IngestRun, StopRequested, run_together
 from changeflow.session import new_run_dir, read_table
 from changeflow.sources import feeds
 from changeflow.sources.changelog import KeyLog
@@ -185,3 +187,19 @@ def test_kafka_without_connector_fails_loudly(spark):
     sink = TopicSink(spark, fmt="kafka", options={"kafka.bootstrap.servers": "localhost:1"})
     with pytest.raises(PublishError):
         sink.publish(spark.range(1).selectExpr("'x' AS value"), "t")
+
+
+def test_independent_steps_run_side_by_side(spark):
+    both, done = Barrier(2), []
+
+    def fail():
+        both.wait(30)  # passes only while the other step runs
+        raise ValueError("first step")
+
+    def count():
+        both.wait(30)
+        done.append(spark.range(3).count())
+
+    with pytest.raises(ValueError, match="first step"):
+        run_together(spark, fail, count)
+    assert done == [3]
