@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeflow.model import ENTITY_FEED, LOCATION_FEED, master_schema
+from changeflow.plans import ingest
 from changeflow.plans.ingest import IngestRun, StopRequested, run_together
 from changeflow.session import new_run_dir, read_table
-from changeflow.sources import feeds
+from changeflow.sources import feeds, files
 from changeflow.sources.changelog import KeyLog
 from changeflow.sources.topics import FailingSink, PublishError, TopicSink
 from changeflow.streaming.publisher import ChangePublisher
@@ -203,3 +204,11 @@ def test_independent_steps_run_side_by_side(spark):
     with pytest.raises(ValueError, match="first step"):
         run_together(spark, fail, count)
     assert done == [3]
+
+
+def test_a_run_has_its_token_before_steps_run_side_by_side(spark, sf001, monkeypatch):
+    monkeypatch.setattr(ingest, "run_together", lambda *_: 1 / 0)
+    run = ingest.run_for(spark, sf001, [ENTITY_FEED, LOCATION_FEED])
+    with pytest.raises(ZeroDivisionError):
+        run.run()
+    assert files.exists(spark, run.path("_token"))
