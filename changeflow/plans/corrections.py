@@ -15,6 +15,8 @@ calling it again, and calling a finished one again changes nothing.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,25 +26,31 @@ from changeflow.model import CHANGE_TYPE, COMMIT_VERSION, ENTITY_FEED, EVENT_ID,
 from changeflow.operators import replay as R
 from changeflow.operators.corrections import apply_corrections, corrections, of_keys
 from changeflow.operators.sizing import PLANNER
-from changeflow.plans.ingest import LOAD_NO, IngestRun, run_for
+from changeflow.plans.ingest import LOAD_NO, IngestRun, run_for, run_together
 from changeflow.sources import feeds, files
 
 PLACE = "_place"
 
 
-def replay_keys(run: IngestRun, keys: DataFrame, loads: DataFrame) -> tuple[dict[FeedSpec, DataFrame], DataFrame]:
+def replay_keys(run: IngestRun, keys: DataFrame, loads: DataFrame, folder: str) -> tuple[dict[FeedSpec, DataFrame], DataFrame]:
     """Staging rows and master rows of ``keys`` if only ``loads`` had come, in the order of their ``_place``.
 
     ``loads`` has load_no and _place.  Every load of the run is scanned, but only
-    rows of the keys are shuffled.
+    rows of the keys are shuffled.  The replayed changes are stored under ``folder``,
+    as both the staging rows and the master rows come from them.
     """
-    staged, staging = {}, {}
+    staged, replays = {}, []
     for feed in run.feeds:
         rows = of_keys(run.stamped(feed, None, run.committed()), keys, run.key)
         placed = rows.join(F.broadcast(loads), LOAD_NO).drop(LOAD_NO)
         classified = R.classify_loads(placed, None, feed, load_col=PLACE, broadcast=PLANNER)
-        staged[feed] = R.change_feed(classified.accepted, feed, load_col=PLACE, with_preimages=False)
-        staging[feed] = R.latest_per_key(staged[feed], feed)
+        replayed = R.change_feed(classified.accepted, feed, load_col=PLACE, with_preimages=False)
+        path = f"{folder}/replayed_{feed.name}"
+        replays.append(partial(replayed.write.mode("overwrite").parquet, path))
+        staged[feed] = (replayed.schema, path)
+    run_together(run.spark, *replays)
+    staged = {feed: run.spark.read.schema(schema).parquet(path) for feed, (schema, path) in staged.items()}
+    staging = {feed: R.latest_per_key(rows, feed) for feed, rows in staged.items()}
     start = of_keys(run.initial_master, keys, run.key)
     return staging, R.fold_into_master(start, staged, run.key, broadcast=PLANNER).master
 
@@ -65,12 +73,14 @@ def _correct(run: IngestRun, name: str, keys: DataFrame, loads: DataFrame, remov
     held = {feed.name: run.staging(feed) for feed in run.feeds} | {"master": run.master()}
     held = {table: rows if rows is not None else run.spark.createDataFrame([], schemas[table]) for table, rows in held.items()}
     if not run.done(version, "corrections"):
-        staging, master = replay_keys(run, keys, loads)
+        folder = run.path("corrections", f"{COMMIT_VERSION}={version}")
+        keys.write.mode("overwrite").parquet(f"{folder}/keys")  # found once, and used for every table
+        keys = run.spark.read.schema(keys.schema).parquet(f"{folder}/keys")
+        staging, master = replay_keys(run, keys, loads, folder)
         wanted = {feed.name: rows for feed, rows in staging.items()} | {"master": master}
-        for table, rows in wanted.items():
-            found = corrections(of_keys(held[table], keys, run.key), rows, run.key)
-            lineage = {GROUP_ID: derived_id(run.token(), F.lit(name)), EVENT_ID: derived_id(run.token(), F.lit(name), run.key)}
-            found.withColumns(lineage).write.mode("overwrite").parquet(run.path("corrections", f"{COMMIT_VERSION}={version}", table))
+        lineage = {GROUP_ID: derived_id(run.token(), F.lit(name)), EVENT_ID: derived_id(run.token(), F.lit(name), run.key)}
+        found = {table: corrections(of_keys(held[table], keys, run.key), rows, run.key).withColumns(lineage) for table, rows in wanted.items()}
+        run_together(run.spark, *[partial(rows.write.mode("overwrite").parquet, f"{folder}/{table}") for table, rows in found.items()])
         run.mark(version, "corrections")
     for table, rows in held.items():
         if not run.done(version, table):

@@ -117,3 +117,13 @@ def test_an_interrupted_correction_comes_first(spark, odd, monkeypatch):
     C.withdraw_load(run, load)
     run.run()
     assert master_of(run) != before
+
+
+def test_a_replay_reads_the_feeds_once_for_all_tables(spark, odd):
+    run = applied(spark, odd)
+    run.rows["emp"].where(F.col("id").isNotNull()).select("id").distinct().write.parquet(run.path("keys"))
+    keys = spark.read.parquet(run.path("keys"))
+    loads = run.manifest.select("load_no", F.col("load_no").alias(C.PLACE))
+    staging, master = C.replay_keys(run, keys, loads, run.path("replay"))
+    for table in (*staging.values(), master):
+        assert not [path for path in table.inputFiles() if "_feed.parquet" in path]
