@@ -16,10 +16,15 @@ The master is folded the same way.  For one feed, a staging *update* always
 changes the master (the master's columns of that feed equal the staging row
 it replaces), while a staging *insert* changes it only when its values differ
 from the master's columns of that feed (NULL when the key has no master row).
+
+Both folds mark, in the window that they need anyway, the change that leaves a
+key's newest row.  The next tables are then read from the stored changes, with
+no further shuffle or aggregate of whole rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,6 +47,7 @@ from changeflow.operators.sizing import BOUNDED, CHECK, PLANNER, broadcast_side,
 
 ACTION = "_action"
 PRE = "_pre"
+NEWEST = "_newest"
 INSERTED, UPDATED, UNCHANGED, REJECTED = "insert", "update", "unchanged", "rejected"
 
 
@@ -49,7 +55,7 @@ INSERTED, UPDATED, UNCHANGED, REJECTED = "insert", "update", "unchanged", "rejec
 class Classified:
     """Accepted rows with their action and pre-image, and the rejected rows."""
 
-    accepted: DataFrame  # load, stored columns, _action, _pre
+    accepted: DataFrame  # load, stored columns, _action, _pre, _newest
     rejected: DataFrame  # the input rows of repeated keys
 
 
@@ -72,8 +78,9 @@ def classify_loads(
 
     ``rows`` carry ``load_col``, the feed's columns and lineage; ``prior`` is the
     staging table before the first of these loads (None when empty).  Each
-    accepted row gets ``_action`` (insert, update, unchanged) and ``_pre``, the
-    stored row it replaces (NULL for inserts).
+    accepted row gets ``_action`` (insert, update, unchanged), ``_pre``, the
+    stored row it replaces (NULL for inserts), and ``_newest``, whether it is the
+    row that these loads leave for its key.
     """
     key = feed.key
     stored = _stored(feed)
@@ -118,9 +125,11 @@ def classify_loads(
     stored_version = F.when(F.col("_prior") | F.col(ACTION).isin(INSERTED, UPDATED), F.col("_row"))
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     step2 = step1.withColumn(PRE, F.last(stored_version, ignorenulls=True).over(before))
-    classified = step2.where(~F.col("_prior")).select(
+    writes = F.when(F.col(ACTION).isin(INSERTED, UPDATED), F.col("_load"))
+    newest = F.coalesce(writes == F.max(writes).over(Window.partitionBy("_k", "_nk")), F.lit(False))
+    classified = step2.withColumn(NEWEST, newest).where(~F.col("_prior")).select(
         F.col("_load").alias(load_col), *[F.col("_row")[c].alias(c) for c in stored], ACTION,
-        F.when(F.col(ACTION) == INSERTED, F.lit(None).cast(row_type)).otherwise(F.col(PRE)).alias(PRE),
+        F.when(F.col(ACTION) == INSERTED, F.lit(None).cast(row_type)).otherwise(F.col(PRE)).alias(PRE), NEWEST,
     )
     return Classified(classified, rejected)
 
@@ -131,27 +140,36 @@ def written(classified: DataFrame) -> DataFrame:
 
 
 def change_feed(classified: DataFrame, feed: FeedSpec, load_col: str = "load_no",
-                with_preimages: bool = True) -> DataFrame:
-    """Staging change feed: insert rows, update pre/post images, version = load."""
+                with_preimages: bool = True, mark_newest: bool = False) -> DataFrame:
+    """Staging change feed: insert rows, update pre/post images, version = load.
+
+    ``mark_newest`` adds ``_newest``, true for the change that leaves its key's newest row.
+    """
     stored = _stored(feed)
     post = F.struct(*[F.col(c) for c in stored])
 
-    def image(row: Column, kind: str) -> Column:
-        return F.struct(*[row[c].alias(c) for c in stored], F.lit(kind).alias(CHANGE_TYPE))
+    def image(row: Column, kind: str, newest: Column) -> Column:
+        return F.struct(*[row[c].alias(c) for c in stored], F.lit(kind).alias(CHANGE_TYPE), newest.alias(NEWEST))
 
-    pair = [image(F.col(PRE), UPDATE_PREIMAGE)] if with_preimages else []
-    images = F.when(F.col(ACTION) == INSERTED, F.array(image(post, INSERT))).otherwise(
-        F.array(*pair, image(post, UPDATE_POSTIMAGE))
+    pair = [image(F.col(PRE), UPDATE_PREIMAGE, F.lit(False))] if with_preimages else []
+    images = F.when(F.col(ACTION) == INSERTED, F.array(image(post, INSERT, F.col(NEWEST)))).otherwise(
+        F.array(*pair, image(post, UPDATE_POSTIMAGE, F.col(NEWEST)))
     )
     return written(classified).select(F.col(load_col).cast("bigint").alias(COMMIT_VERSION), F.inline(images)).select(
-        *stored, CHANGE_TYPE, COMMIT_VERSION
+        *stored, CHANGE_TYPE, COMMIT_VERSION, *([NEWEST] if mark_newest else [])
     )
 
 
 def latest_per_key(changes: DataFrame, feed: FeedSpec, version_col: str = COMMIT_VERSION) -> DataFrame:
     """The state that a change feed (inserts and post-images) leaves: per non-NULL
-    key its newest row, plus every NULL-key insert as its own row."""
+    key its newest row, plus every NULL-key insert as its own row.
+
+    A feed of one batch with ``_newest`` is only filtered; otherwise the newest
+    rows are found by version.
+    """
     stored = _stored(feed)
+    if NEWEST in changes.columns:
+        return changes.where(NEWEST).select(*stored)
     post = changes.where(F.col(CHANGE_TYPE).isin(INSERT, UPDATE_POSTIMAGE))
     keyed = post.where(F.col(feed.key).isNotNull())
     newest = keyed.groupBy(feed.key).agg(F.max_by(F.struct(*stored), version_col).alias("_n"))
@@ -164,9 +182,8 @@ def next_snapshot(prior: DataFrame | None, changes: DataFrame, feed: FeedSpec, b
     latest = latest_per_key(changes, feed)
     if prior is None:
         return latest
-    touched = broadcast_side(
-        changes.where(F.col(feed.key).isNotNull()).select(F.col(feed.key).alias("_tk")).distinct(), broadcast
-    )
+    keys = (latest if NEWEST in changes.columns else changes).where(F.col(feed.key).isNotNull()).select(F.col(feed.key).alias("_tk"))
+    touched = broadcast_side(keys if NEWEST in changes.columns else keys.distinct(), broadcast)
     kept = prior.join(touched, prior[feed.key] == touched["_tk"], "left_anti").select(*_stored(feed))
     return kept.unionByName(latest)
 
@@ -203,15 +220,18 @@ def flag_master_changes(
 
     Columns: ``_k`` (key), ``_load``, ``_feed``, ``_stg`` (staging change type),
     ``_vals`` (the master's value columns, the other feeds' columns NULL),
-    ``_lin`` (lineage), ``_m`` (the stored master row, NULL when the key has
-    none), ``_creates`` (the change inserts the master row) and ``_mc`` (the
-    change alters the master).  NULL-key changes always insert a new row.
+    ``_lin`` (lineage), ``_m`` (the stored master row, with the key's first
+    change; NULL when the key has none), ``_creates`` (the change inserts the
+    master row), ``_mc`` (the change alters the master) and ``_now`` (the master
+    row that all changes leave, with the last change that altered it).  In that
+    row each value column comes from the last change that altered it, else from
+    the stored row.  NULL-key changes always insert a new row.
 
     ``staged[feed]`` has the feed's stored columns, ``_change_type`` and the load
     in ``_commit_version``.  The staged keys are broadcast under the
     ``broadcast`` policy: ``check`` counts them (cheap when the changes are
-    stored), ``planner`` leaves the join to adaptive execution, which avoids
-    evaluating a derived change set twice.
+    stored), ``planner`` joins the whole master, which avoids evaluating a
+    derived change set twice.
     """
     mcols = master.columns
     value_cols = [c for c in mcols if c != key and c not in LINEAGE_COLUMNS]
@@ -236,14 +256,16 @@ def flag_master_changes(
         changes = changes.unionByName(p)
 
     keyed = changes.where(F.col("_k").isNotNull())
-    keys = broadcast_side(keyed.select(F.col("_k").alias("_mk")).distinct(), broadcast)
-    current = master.join(keys, master[key] == keys["_mk"], "left_semi").select(
-        F.col(key).alias("_mk"), F.struct(*mcols).cast(master_row).alias("_m")
-    )
+    current = master
+    if broadcast != PLANNER:
+        keys = broadcast_side(keyed.select(F.col("_k").alias("_mk")).distinct(), broadcast)
+        current = master.join(keys, master[key] == keys["_mk"], "left_semi")
+    current = current.select(F.col(key).alias("_mk"), F.struct(*mcols).cast(master_row).alias("_m"))
     joined = keyed.join(current, F.col("_k") == F.col("_mk"), "left").drop("_mk")
 
     w = Window.partitionBy("_k").orderBy("_load")
-    first = F.row_number().over(w) == 1
+    joined = joined.withColumn("_n", F.row_number().over(w))
+    first = F.col("_n") == 1
     differs = None
     for feed in staged:
         cmp = changed(
@@ -256,8 +278,33 @@ def flag_master_changes(
     creates = F.col("_m").isNull() & first
     master_changed = creates | (F.col("_stg") == UPDATE_POSTIMAGE) | ((F.col("_stg") == INSERT) & differs)
     flagged = joined.select("*", creates.alias("_creates"), master_changed.alias("_mc"))
+
+    def row(value: Callable[[str], Column]) -> Column:
+        columns = [F.col("_k") if c == key else F.col("_lin")[c] if c in LINEAGE_COLUMNS else value(c) for c in mcols]
+        return F.struct(*[v.cast(mtypes[c]).alias(c) for c, v in zip(mcols, columns)]).cast(master_row)
+
+    # A column's value is that of the last change by a feed that has the column.
+    all_changes = Window.partitionBy("_k")
+    owners = {c: tuple(f.name for f in staged if c.lower() in {v.lower() for v in f.value_columns}) for c in value_cols}
+    places = {names: f"_of{i}" for i, names in enumerate(dict.fromkeys(names for names in owners.values() if names))}
+    last = F.max(F.when(F.col("_mc"), F.struct("_load", "_lin", "_feed", "_n"))).over(all_changes)
+    flagged = flagged.withColumns({"_last": last} | {
+        place: F.max_by("_vals", F.when(F.col("_mc") & F.col("_feed").isin(*names), F.col("_load"))).over(all_changes)
+        for names, place in places.items()
+    })
+
+    def newest(column: str) -> Column:
+        if not owners[column]:
+            return F.col("_m")[column]
+        written_in = F.col(places[owners[column]])
+        return F.when(written_in.isNotNull(), written_in[column]).otherwise(F.col("_m")[column])
+
+    now = F.when(F.col("_mc") & (F.col("_n") == F.col("_last")["_n"]), row(newest)).alias("_now")
+    earliest = F.col("_load") == F.min("_load").over(all_changes)
+    flagged = flagged.select(*changes.columns, F.when(earliest, F.col("_m")).alias("_m"), "_creates", "_mc", now)
     null_rows = changes.where(F.col("_k").isNull()).select(
-        "*", F.lit(None).cast(master_row).alias("_m"), F.lit(True).alias("_creates"), F.lit(True).alias("_mc")
+        "*", F.lit(None).cast(master_row).alias("_m"), F.lit(True).alias("_creates"), F.lit(True).alias("_mc"),
+        row(lambda c: F.col("_vals")[c]).alias("_now"),
     )
     return flagged.unionByName(null_rows)
 
@@ -265,64 +312,28 @@ def flag_master_changes(
 def apply_master_flags(
     master: DataFrame,
     flagged: DataFrame,
-    feed_specs: list[FeedSpec],
     key: str = "id",
     load_col: str = "load_no",
     broadcast_changed: bool = False,
 ) -> MasterFold:
     """The master after the flagged changes, the rows each load changed, and the
-    last change per key.  Each value column comes from the last change that
-    altered it, else from the stored row; lineage from the last change overall.
-    ``broadcast_changed`` broadcasts the changed keys (when the caller proved
-    them bounded) for the anti join that keeps untouched master rows.
+    last change per key.  ``broadcast_changed`` broadcasts the changed keys (when
+    the caller proved them bounded) for the anti join that keeps untouched master
+    rows.
     """
-    mcols = master.columns
-    value_cols = [c for c in mcols if c != key and c not in LINEAGE_COLUMNS]
-    mtypes = {f.name: f.dataType for f in master.schema.fields}
-
-    keyed = flagged.where(F.col("_k").isNotNull())
-    aggs = [F.first("_m", ignorenulls=True).alias("_m")]
-    for c in value_cols:
-        owners = [f.name for f in feed_specs if c.lower() in {v.lower() for v in f.value_columns}]
-        if owners:
-            written_in = F.when(F.col("_mc") & F.col("_feed").isin(*owners), F.col("_load"))
-            aggs.append(F.max_by(F.struct(F.col("_vals")[c].alias("v")), written_in).alias(f"_c_{c}"))
-    aggs.append(F.max(F.when(F.col("_mc"), F.struct("_load", "_lin", "_feed"))).alias("_last"))
-    final = keyed.groupBy("_k").agg(*aggs).where(F.col("_last").isNotNull())
-
-    out_cols = []
-    for c in mcols:
-        if c == key:
-            out_cols.append(F.col("_k").alias(key))
-        elif c in LINEAGE_COLUMNS:
-            out_cols.append(F.col("_last")["_lin"][c].alias(c))
-        elif f"_c_{c}" in final.columns:
-            value = F.when(F.col(f"_c_{c}").isNotNull(), F.col(f"_c_{c}")["v"]).otherwise(F.col("_m")[c])
-            out_cols.append(value.cast(mtypes[c]).alias(c))
-        else:
-            out_cols.append(F.col("_m")[c].alias(c))
-    updated = final.select(*out_cols)
-
-    null_inserts = flagged.where(F.col("_k").isNull()).select(
-        *[
-            (F.lit(None).cast(mtypes[c]) if c == key else F.col("_lin")[c] if c in LINEAGE_COLUMNS
-             else F.col("_vals")[c]).alias(c)
-            for c in mcols
-        ]
-    )
-    changed_keys = final.select(F.col("_k").alias("_ck"))
+    final = flagged.where(F.col("_now").isNotNull())
+    keyed = final.where(F.col("_k").isNotNull())
+    changed_keys = keyed.select(F.col("_k").alias("_ck"))
     if broadcast_changed:
         changed_keys = F.broadcast(changed_keys)
     kept = master.join(changed_keys, master[key] == changed_keys["_ck"], "left_anti")
-    new_master = kept.unionByName(updated).unionByName(null_inserts)
+    new_master = kept.unionByName(final.select("_now.*"))
 
     master_changes = flagged.where(F.col("_mc")).select(
         F.col("_load").alias(load_col), F.col("_k").alias(key),
         F.when(F.col("_creates"), F.lit("insert")).otherwise(F.lit("update")).alias(CHANGE_TYPE),
     )
-    last_change = final.select(
-        F.col("_k").alias(key), F.col("_last")["_load"].alias(load_col), F.col("_last")["_feed"].alias("feed")
-    )
+    last_change = keyed.select(F.col("_k").alias(key), F.col("_load").alias(load_col), F.col("_feed").alias("feed"))
     return MasterFold(new_master, master_changes, last_change)
 
 
@@ -341,7 +352,7 @@ def fold_into_master(
     """
     small = is_bounded(staged_keys(staged, key), broadcast)
     flagged = flag_master_changes(master, staged, key, BOUNDED if small else PLANNER)
-    return apply_master_flags(master, flagged, list(staged), key, load_col, broadcast_changed=small)
+    return apply_master_flags(master, flagged, key, load_col, broadcast_changed=small)
 
 
 def staged_keys(staged: dict[FeedSpec, DataFrame], key: str = "id") -> DataFrame:

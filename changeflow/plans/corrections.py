@@ -43,8 +43,8 @@ def replay_keys(run: IngestRun, keys: DataFrame, loads: DataFrame, folder: str)
     for feed in run.feeds:
         rows = of_keys(run.stamped(feed, None, run.committed()), keys, run.key)
         placed = rows.join(F.broadcast(loads), LOAD_NO).drop(LOAD_NO)
-        classified = R.classify_loads(placed, None, feed, load_col=PLACE, broadcast=PLANNER)
-        replayed = R.change_feed(classified.accepted, feed, load_col=PLACE, with_preimages=False)
+        classified = R.classify_loads(placed, None, feed, load_col=PLACE)
+        replayed = R.change_feed(classified.accepted, feed, load_col=PLACE, with_preimages=False, mark_newest=True)
         path = f"{folder}/replayed_{feed.name}"
         replays.append(partial(replayed.write.mode("overwrite").parquet, path))
         staged[feed] = (replayed.schema, path)

@@ -58,7 +58,7 @@ def stored_tables(run: IngestRun) -> list[Stored]:
     found += [Stored(path, run.master_schema, run.key) for path in versions("master", "snapshot")]
     found += [Stored(path, run.master_flags().schema, "_k") for path in versions("master", "flags")]
     for feed in run.feeds:
-        found += [Stored(path, run.changes(feed).schema, run.key) for path in versions(feed.name, "changes")]
+        found += [Stored(path, run.stored_change_schema(feed), run.key) for path in versions(feed.name, "changes")]
         found += [Stored(path, run.quarantine(feed).schema, run.key) for path in versions(feed.name, "quarantine")]
         found += [Stored(path, feed.stored_schema, run.key) for path in versions(feed.name, "snapshot")]
     for version in versions("corrections"):

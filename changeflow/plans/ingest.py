@@ -223,9 +223,16 @@ class IngestRun:
         batch = self._inflight()
         return self.master(batch["until"] if batch and self.done(batch["until"], "master") else None)
 
+    def stored_change_schema(self, feed: FeedSpec) -> T.StructType:
+        """The change feed as the run stores it: it also marks the change that leaves a key's newest row."""
+        return T.StructType([*change_schema(feed).fields, T.StructField(R.NEWEST, T.BooleanType())])
+
+    def _stored_changes(self, feed: FeedSpec, after: int | None) -> DataFrame:
+        return self._read_batches(self.stored_change_schema(feed), feed.name, "changes", after=after)
+
     def changes(self, feed: FeedSpec, after: int | None = None, until: int | None = None) -> DataFrame:
         """The stored staging change feed of ``feed`` for versions in (after, until]."""
-        df = self._read_batches(change_schema(feed), feed.name, "changes", after=after)
+        df = self._stored_changes(feed, after).drop(R.NEWEST)
         if after is not None:
             df = df.where(F.col(COMMIT_VERSION) > after)
         if until is not None:
@@ -426,7 +433,7 @@ class IngestRun:
         if not self.done(last, step):
             classified = R.classify_loads(self.stamped(feed, after, last), self.staging(feed, after), feed,
                                           broadcast=self.broadcast)
-            together(partial(self._write_batch, R.change_feed(classified.accepted, feed), last, feed.name, "changes"),
+            together(partial(self._write_batch, R.change_feed(classified.accepted, feed, mark_newest=True), last, feed.name, "changes"),
                      partial(self._write_batch, classified.rejected, last, feed.name, "quarantine"))
             self.mark(last, step, stop_after)
 
@@ -439,7 +446,7 @@ class IngestRun:
     def _next_staging(self, feed: FeedSpec, after: int | None, last: int, stop_after: str | None) -> None:
         step = f"snapshot.{feed.name}"
         if not self.done(last, step):
-            snap = R.next_snapshot(self.staging(feed, after), self.changes(feed, after, last), feed,
+            snap = R.next_snapshot(self.staging(feed, after), self._stored_changes(feed, after), feed,
                                    broadcast=self.broadcast)
             self._write_batch(snap, last, feed.name, "snapshot")
             self.mark(last, step, stop_after)
@@ -455,7 +462,7 @@ class IngestRun:
             self._write_batch(flagged, last, "master", "flags")
             self.mark(last, "master_flags", stop_after)
         stored = self.spark.read.schema(flagged.schema).parquet(self.path("master", "flags", f"v={last}"))
-        fold = R.apply_master_flags(self.master(after), stored, self.feeds, self.key, broadcast_changed=small)
+        fold = R.apply_master_flags(self.master(after), stored, self.key, broadcast_changed=small)
         together(partial(self._write_batch, fold.master, last, "master", "snapshot"),
                  partial(self._write_batch, fold.changes, last, "master", "changes"))
         self.mark(last, "master", stop_after)

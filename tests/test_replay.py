@@ -115,3 +115,28 @@ def test_replay_of_a_map_column(spark):
     master = spark.createDataFrame([], columns.partition(", ")[2])
     folded = replay.fold_into_master(master, {feed: changes}).master
     assert {r.id: (r.tags, r.event_id) for r in folded.collect()} == expected
+
+
+def test_next_tables_are_read_from_the_stored_changes_without_a_shuffle(spark, tmp_path):
+    """The stored changes mark each key's newest row, so neither table is aggregated again."""
+    feed = FeedSpec("named", T.StructType().add("id", "string").add("name", "string"))
+    stored = "id string, name string, group_id string, event_id string"
+    rows = spark.createDataFrame(
+        [(1, "a", "old", "g1", "e1"), (2, "a", "new", "g2", "e2"), (3, "a", "new", "g3", "e3"),
+         (1, "b", "kept", "g1", "e4"), (1, None, "unkeyed", "g1", "e5"), (2, None, "unkeyed", "g2", "e6")],
+        f"load_no long, {stored}",
+    )
+    master = spark.createDataFrame([("a", "before", "g0", "e7"), ("c", "untouched", "g0", "e8")], stored)
+    changes = replay.change_feed(replay.classify_loads(rows, None, feed).accepted, feed, mark_newest=True)
+    changes.write.parquet(f"{tmp_path}/changes")
+    changes = spark.read.parquet(f"{tmp_path}/changes")
+    posted = changes.where("_change_type != 'update_preimage'")
+    replay.flag_master_changes(master, {feed: posted}).write.parquet(f"{tmp_path}/flags")
+    staging = replay.next_snapshot(None, changes, feed)
+    folded = replay.apply_master_flags(master, spark.read.parquet(f"{tmp_path}/flags"), broadcast_changed=True).master
+    newest = [("a", "new", "e2"), ("b", "kept", "e4"), (None, "unkeyed", "e5"), (None, "unkeyed", "e6")]
+    assert Counter((r.id, r.name, r.event_id) for r in staging.collect()) == Counter(newest)
+    assert Counter((r.id, r.name, r.event_id) for r in folded.collect()) == Counter([*newest, ("c", "untouched", "e8")])
+    for table in (staging, folded):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning" not in plan and "Aggregate" not in plan
