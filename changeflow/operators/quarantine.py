@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from changeflow.operators.sizing import (
     BOUNDED,
     CHECK,
-    DEFAULT_MAX_BROADCAST_ROWS,
+    MAX_REPEATED_KEYS,
     PLANNER,
     broadcast_if_bounded,
     broadcast_side,
@@ -44,7 +44,7 @@ def repeated_keys(rows: DataFrame, key: str = "id", load_col: str | None = "load
 
 
 def mark_repeated(rows: DataFrame, key: str = "id", load_col: str | None = "load_no", broadcast: str = CHECK,
-                  max_rows: int = DEFAULT_MAX_BROADCAST_ROWS, hot_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+                  max_rows: int = MAX_REPEATED_KEYS, hot_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Add boolean ``_repeated``: true for rows whose non-NULL key repeats in its load.
 
     The list of repeated keys is broadcast under the ``broadcast`` policy (see

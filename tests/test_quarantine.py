@@ -6,6 +6,7 @@ from collections import Counter
 
 from changeflow.model import ENTITY_FEED
 from changeflow.operators.quarantine import REPEATED, mark_repeated
+from changeflow.operators.sizing import broadcast_side
 from changeflow.sources import feeds
 
 
@@ -17,3 +18,9 @@ def test_long_list_marks_the_same_rows(spark, sf001):
         split = mark_repeated(rows, max_rows=0, hot_rows=hot_rows)
         assert split.columns == [*rows.columns, REPEATED]
         assert Counter(map(tuple, split.collect())) == short
+
+
+def test_long_key_lists_are_not_broadcast(spark):
+    """Every broadcast passes through the driver, so only short lists are marked for it."""
+    short, long = (broadcast_side(spark.range(n))._jdf.queryExecution().analyzed().toString() for n in (200_000, 200_001))
+    assert "broadcast" in short and "broadcast" not in long
