@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions.compare import changed
+from changeflow.functions.lineage import new_id
 from changeflow.model import (
     CHANGE_TYPE,
     COMMIT_VERSION,
@@ -76,7 +77,8 @@ def classify_loads(
 ) -> Classified:
     """Classify the rows of one or more loads of ``feed`` against a prior state.
 
-    ``rows`` carry ``load_col``, the feed's columns and lineage; ``prior`` is the
+    ``rows`` carry ``load_col``, the feed's columns and lineage.  Rows without an
+    ``event_id`` get a new one after the shuffle, which need not carry it then.  ``prior`` is the
     staging table before the first of these loads (None when empty).  Each
     accepted row gets ``_action`` (insert, update, unchanged), ``_pre``, the
     stored row it replaces (NULL for inserts), and ``_newest``, whether it is the
@@ -87,13 +89,18 @@ def classify_loads(
     marked = mark_repeated(rows, key, load_col, broadcast=broadcast)
     accepted = marked.where(~F.col(REPEATED)).drop(REPEATED)
     rejected = marked.where(F.col(REPEATED)).drop(REPEATED)
+    stamped = EVENT_ID in rows.columns
+    if not stamped:
+        accepted = accepted.withColumn(EVENT_ID, F.lit(None).cast("string"))
+        rejected = rejected.withColumn(EVENT_ID, new_id())
 
     row_type = _nullable(accepted.select(F.struct(*stored).alias("_r")).schema["_r"].dataType)
-    # A NULL key never matches, so such a row is always an insert; its event id
-    # spreads NULL-key rows over partitions in the same pass as the other rows.
+    # A NULL key never matches, so such a row is always an insert; its event id or
+    # values spread NULL-key rows over partitions in the same pass as the other rows.
+    spread = F.col(EVENT_ID) if stamped else F.hash(*[F.col(c).cast("string") for c in feed.value_columns]).cast("string")
     seq = accepted.select(
         F.col(key).alias("_k"),
-        F.when(F.col(key).isNull(), F.col(EVENT_ID)).alias("_nk"),
+        F.when(F.col(key).isNull(), spread).alias("_nk"),
         F.col(load_col).alias("_load"),
         F.struct(*stored).cast(row_type).alias("_row"),
         F.lit(False).alias("_prior"),
@@ -110,6 +117,10 @@ def classify_loads(
             )
         )
 
+    if not stamped:
+        seq = seq.repartition("_k", "_nk").withColumn(
+            "_row", F.col("_row").withField(EVENT_ID, F.coalesce(F.col("_row")[EVENT_ID], new_id())))
+
     types = {f.name: f.dataType for f in feed.schema.fields}
     # Stored rows (NULL load) order before every load.
     w = Window.partitionBy("_k", "_nk").orderBy(F.col("_load").asc_nulls_first())
@@ -126,7 +137,8 @@ def classify_loads(
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     step2 = step1.withColumn(PRE, F.last(stored_version, ignorenulls=True).over(before))
     writes = F.when(F.col(ACTION).isin(INSERTED, UPDATED), F.col("_load"))
-    newest = F.coalesce(writes == F.max(writes).over(Window.partitionBy("_k", "_nk")), F.lit(False))
+    last_write = F.max(writes).over(Window.partitionBy("_k", "_nk"))
+    newest = F.col("_k").isNull() | F.coalesce(writes == last_write, F.lit(False))
     classified = step2.withColumn(NEWEST, newest).where(~F.col("_prior")).select(
         F.col("_load").alias(load_col), *[F.col("_row")[c].alias(c) for c in stored], ACTION,
         F.when(F.col(ACTION) == INSERTED, F.lit(None).cast(row_type)).otherwise(F.col(PRE)).alias(PRE), NEWEST,

@@ -140,3 +140,16 @@ def test_next_tables_are_read_from_the_stored_changes_without_a_shuffle(spark, t
     for table in (staging, folded):
         plan = table._jdf.queryExecution().executedPlan().toString()
         assert "Exchange hashpartitioning" not in plan and "Aggregate" not in plan
+
+
+def test_rows_without_event_ids_get_new_ones_after_the_shuffle(spark):
+    feed = FeedSpec("named", T.StructType().add("id", "string").add("name", "string"))
+    rows = spark.createDataFrame(
+        [(1, "a", "old", "g1"), (2, "a", "new", "g2"), (1, None, "same", "g1"), (2, None, "same", "g2"), (1, "r", "x", "g1"), (1, "r", "y", "g1")],
+        "load_no long, id string, name string, group_id string",
+    )
+    classified = replay.classify_loads(rows, None, feed)
+    newest = replay.next_snapshot(None, replay.change_feed(classified.accepted, feed, mark_newest=True), feed).collect()
+    assert Counter((r.id, r.name, r.group_id) for r in newest) == Counter([("a", "new", "g2"), (None, "same", "g1"), (None, "same", "g2")])
+    ids = [r.event_id for r in [*newest, *classified.rejected.collect()]]
+    assert None not in ids and len(set(ids)) == 5
