@@ -29,6 +29,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +46,9 @@ REPEATED_ROWS = 1 << 18
 SLICE_NGRAMS = 1 << 20
 """N-grams whose holders one task counts."""
 COUNTED_NGRAMS = 1 << 20
-"""N-grams that a task holds while it looks for repeated ones."""
+"""N-grams that a task holds while it looks for repeated ones, and while it deals them."""
+MOST_SETS = 1 << 16
+"""Most sets that a task deals in one run."""
 BITMAP_NGRAMS = 1 << 23
 ARRAY_NGRAMS = 1 << 20
 """N-grams in a block of sets when bitmaps are compared, and when sorted arrays are."""
@@ -105,34 +109,35 @@ def _frequent(counts: DataFrame) -> np.ndarray:
     return np.sort(totals.where(level >= least).select("ngram").toArrow().column(0).to_numpy().view(np.uint64))
 
 
-def _pack(part: np.ndarray, owner: np.ndarray, ngrams: np.ndarray, sets: list[np.ndarray], marks: np.ndarray | None = None) -> pa.Table:
-    """One row for each part: what ``sets`` says of each owner in it, how many n-grams the owner has there, and these n-grams.
+def _packed(rows: np.ndarray, owner: np.ndarray, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
+    """Order n-grams by ``rows`` and pack them: the order, the different rows, and for each its owners and n-grams.
 
-    ``ngrams`` have 40 bits and are sorted by owner; ``marks`` has a byte for each.
+    An owner is a set's place in its run, in two bytes; an n-gram has 40 bits.
     """
-    order = np.argsort(part, kind="stable")
-    part, owner, ngrams = part[order], owner[order], ngrams[order]
-    runs = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])][: len(part)])
-    counts = np.diff(np.r_[runs, len(part)]).astype(np.uint32)
-    first = np.flatnonzero(np.r_[True, part[runs][1:] != part[runs][:-1]][: len(runs)])
-    ends = np.r_[first[1:], len(runs)]
-    own = [s[owner[runs]] for s in (*sets,)] + [counts]
-    data = [ngrams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]] + ([] if marks is None else [marks[order]])
-    borders = np.r_[runs, len(part)]
-    columns = [pa.array([x[i:j].tobytes() for i, j in zip(first, ends)], pa.binary()) for x in own]
-    columns += [pa.array([x[borders[i] : borders[j]].tobytes() for i, j in zip(first, ends)], pa.binary()) for x in data]
-    return pa.table([pa.array(part[runs][first].astype(np.int64)), *columns], ["slice", "names", "sizes", "rest", "counts", "ngrams", "marks"][: len(columns) + 1])
-
-
-def _unpack(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]:
-    """Names, sizes and rests of the sets of packed rows; and each n-gram, the place of its set, and its mark."""
-    kinds = {"names": np.int64, "sizes": np.int32, "rest": np.int32, "counts": np.uint32, "ngrams": np.uint8, "marks": np.uint8}
-    found = {c: np.frombuffer(b"".join(group.column(c).to_pylist()), kind) for c, kind in kinds.items() if c in group.column_names}
-    names, first, place = np.unique(found["names"], return_index=True, return_inverse=True)
-    ngrams = np.zeros((len(found["ngrams"]) // 5, 8), np.uint8)
-    ngrams[:, :5] = found["ngrams"].reshape(-1, 5)
-    owner = np.repeat(place, found["counts"])
-    return names, found["sizes"][first], found["rest"][first], ngrams.view("<u8").ravel(), owner, found.get("marks")
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]][: len(rows)])
+    data = [owner[order].astype("<u2"), ngrams[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]]
+    return order, rows[starts], [_cut(x, starts) for x in data]
+
+
+def _cut(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of each run of ``values``."""
+    return pa.array([values[i:j].tobytes() for i, j in zip(starts, np.r_[starts[1:], len(values)])], pa.binary())
+
+
+def _unpacked(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the owner and the n-gram of everything packed."""
+    owners = [np.frombuffer(x.as_py(), "<u2") for x in group.column("owners")]
+    ngrams = np.frombuffer(b"".join(group.column("ngrams").to_pylist()), np.uint8).reshape(-1, 5)
+    wide = np.zeros((len(ngrams), 8), np.uint8)
+    wide[:, :5] = ngrams
+    return np.repeat(np.arange(len(owners)), [len(x) for x in owners]), np.concatenate([np.empty(0, "<u2"), *owners]), wide.view("<u8").ravel()
+
+
+PACKED = ["slice", "home", "owners", "ngrams", "marks", "sets"]
+PACKED_SCHEMA = "slice long, home long, owners binary, ngrams binary, marks binary, sets binary"
+SET = np.dtype([("name", "<i8"), ("size", "<i4"), ("rest", "<i4")])
 
 
 def _deal(length: int, percent: int, frequent, bits: int):
@@ -140,12 +145,25 @@ def _deal(length: int, percent: int, frequent, bits: int):
 
     Frequent n-grams come last in the order, so a set deals them only if it has
     too few others.  ``rest`` is the number of first n-grams less those dealt.
+
+    A task deals its sets in runs.  What is known of a run's sets goes out once,
+    through any slice, so that an n-gram only carries the place of its set.
     """
 
+    def dealt(home: int, sets: list[tuple[int, int, int]], ngrams: list[np.ndarray]) -> pa.RecordBatch:
+        owner, ngrams = np.repeat(np.arange(len(sets)), [len(x) for x in ngrams]), np.concatenate(ngrams)
+        part = (ngrams >> np.uint64(64 - bits)).astype(np.uint16 if bits <= 16 else np.uint32) if bits else np.zeros(len(ngrams), np.uint16)
+        _, slices, packed = _packed(part, owner, ngrams << np.uint64(bits) >> np.uint64(24))
+        through = int(mix(np.array([home], np.uint64))[0]) % (1 << bits)
+        columns = [pa.array([*slices.tolist(), through], pa.int64()), pa.array([home] * (len(slices) + 1), pa.int64())]
+        columns += [pa.array([*x.to_pylist(), None], pa.binary()) for x in packed]
+        columns += [pa.nulls(len(slices) + 1, pa.binary()), pa.array([None] * len(slices) + [np.array(sets, SET).tobytes()], pa.binary())]
+        return pa.record_batch(columns, PACKED)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, seen = frequent.value, set()
+        home, held, sets, ngrams = TaskContext.get().partitionId() << 32, 0, [], []
         for batch in batches:
-            names, sizes, rest, dealt = [], [], [], []
             for s in _sets(batch.column("text"), length):
                 if not len(s) or (name := _name(s)) in seen:
                     continue
@@ -153,30 +171,33 @@ def _deal(length: int, percent: int, frequent, bits: int):
                 taken = len(s) - -(-percent * len(s) // 100) + 1
                 late = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s if len(common) else np.zeros(len(s), bool)
                 own = np.concatenate([s[~late], s[late][: max(0, taken - int((~late).sum()))]])
-                names.append(name)
-                sizes.append(len(s))
-                rest.append(taken - len(own))
-                dealt.append(own)
-            if not names:
-                continue
-            ngrams = np.concatenate(dealt)
-            part = (ngrams >> np.uint64(64 - bits)).astype(np.uint32) if bits else np.zeros(len(ngrams), np.uint32)
-            sets = [np.array(names, np.int64), np.array(sizes, np.int32), np.array(rest, np.int32)]
-            yield from _pack(part, np.repeat(np.arange(len(names)), [len(d) for d in dealt]), ngrams << np.uint64(bits) >> np.uint64(24), sets).to_batches()
+                sets.append((name, len(s), taken - len(own)))
+                ngrams.append(own)
+                held += len(own)
+                if held >= COUNTED_NGRAMS or len(sets) == MOST_SETS:
+                    yield dealt(home, sets, ngrams)
+                    home, held, sets, ngrams = home + 1, 0, [], []
+        if sets:
+            yield dealt(home, sets, ngrams)
 
     return run
 
 
 def _count_holders(frequent, bits: int):
-    """Send the n-grams of a slice that several sets hold back to these sets, marked by how many do; frequent ones get the last mark."""
+    """Send the n-grams of a slice that several sets hold back to these sets, marked by how many do; frequent ones get the last mark.
+
+    Copies of a text in different runs count as several sets.
+    """
 
     def run(group: pa.Table) -> pa.Table:
         release_memory()
-        names, sizes, rest, ngrams, owner, _ = _unpack(group)
-        order = np.lexsort((owner, ngrams))
-        ngrams, owner = ngrams[order], owner[order]
-        once = np.r_[True, (ngrams[1:] != ngrams[:-1]) | (owner[1:] != owner[:-1])]  # copies of a text deal the same set
-        ngrams, owner = ngrams[once], owner[once]
+        known = group.filter(pc.is_valid(group.column("sets")))
+        group = group.filter(pc.is_null(group.column("sets")))
+        if not len(group):
+            return known
+        row, owner, ngrams = _unpacked(group)
+        order = np.argsort(ngrams, kind="stable")
+        row, owner, ngrams = row[order], owner[order], ngrams[order]
         starts = np.flatnonzero(np.r_[True, ngrams[1:] != ngrams[:-1]])
         holders = np.diff(np.r_[starts, len(ngrams)])
         marks = np.minimum(254, np.ceil(np.log2(holders) * 8)).astype(np.uint8)
@@ -185,35 +206,37 @@ def _count_holders(frequent, bits: int):
         common = common[common >> np.uint64(64 - bits) == here] if bits else common
         marks[np.isin(ngrams[starts], common << np.uint64(bits) >> np.uint64(24))] = 255
         several = np.repeat(holders > 1, holders)
-        ngrams, owner, marks = ngrams[several], owner[several], np.repeat(marks, holders)[several]
-        order = np.argsort(owner, kind="stable")
-        home = (names.view(np.uint64) >> np.uint64(64 - bits)).astype(np.uint32) if bits else np.zeros(len(names), np.uint32)
-        packed = _pack(home[owner[order]], owner[order], ngrams[order], [names, sizes, rest], marks[order])
-        return packed.rename_columns(["home", *packed.column_names[1:]]).append_column("slice", pa.array([here] * len(packed), pa.int64()))
+        marks = np.repeat(marks, holders)[several]
+        order, rows, packed = _packed(row[several], owner[several], ngrams[several])
+        marked = _cut(marks[order], np.searchsorted(row[several][order], rows))
+        homes = group.column("home").to_numpy()[rows]
+        shared = pa.table([pa.array([here] * len(rows), pa.int64()), pa.array(homes, pa.int64()), *packed, marked, pa.nulls(len(rows), pa.binary())], PACKED)
+        return pa.concat_tables([known.cast(shared.schema), shared])
 
     return run
 
 
 def _first_ngrams(slices: int):
-    """The first n-grams of the sets of one home, packed for ``_chain``: unique ones are gone, the others go by the number of their holders."""
+    """The first n-grams of the sets of one run, packed for ``_chain``: unique ones are gone, the others go by the number of their holders."""
 
     def run(group: pa.Table) -> pa.Table:
         release_memory()
-        names, sizes, rest, ngrams, owner, marks = _unpack(group)
-        dealt = [int(np.frombuffer(c.as_py(), np.uint32).sum()) for c in group.column("counts")]
-        ngrams = np.repeat(group.column("slice").to_numpy().astype(np.uint64), dealt) << np.uint64(40) | ngrams
+        sets = np.frombuffer(b"".join(group.column("sets").drop_null().to_pylist()), SET)
+        group = group.filter(pc.is_null(group.column("sets")))
+        row, owner, ngrams = _unpacked(group)
+        marks = np.frombuffer(b"".join(group.column("marks").to_pylist()), np.uint8)
+        ngrams = group.column("slice").to_numpy().astype(np.uint64)[row] << np.uint64(40) | ngrams
         order = np.lexsort((ngrams, marks, owner))
         ngrams, owner = ngrams[order], owner[order]
-        held = np.bincount(owner, minlength=len(names))
+        held = np.bincount(owner, minlength=len(sets))
         place = np.arange(len(owner)) - np.repeat(np.cumsum(held) - held, held)
-        first = place < (rest + held)[owner]
+        first = place < (sets["rest"] + held)[owner]
         ngrams, owner = ngrams[first], owner[first]
         part = (mix(ngrams) % np.uint64(slices)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         part, ngrams, owner = part[order], ngrams[order], owner[order]
         starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][: len(part)])
-        ends = np.r_[starts[1:], len(part)][: len(starts)]
-        packed = [pa.array([x[i:j].tobytes() for i, j in zip(starts, ends)], pa.binary()) for x in (ngrams, names[owner], sizes[owner])]
+        packed = [_cut(x, starts) for x in (ngrams, sets["name"][owner], sets["size"][owner])]
         return pa.table([pa.array(part[starts], pa.int64()), *packed], ["slice", "ngrams", "names", "sizes"])
 
     return run
@@ -397,9 +420,8 @@ def group_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     frequent = spark.sparkContext.broadcast(_frequent(described.where("ngram is not null").select("ngram", "size")))
     total = rows.agg(F.sum("size")).first()[0] or 0
     bits = max(0, math.ceil(math.log2(max(total, 1) / SLICE_NGRAMS)))
-    packed = "names binary, sizes binary, rest binary, counts binary, ngrams binary"
-    dealt = texts.select("text").mapInArrow(_deal(length, percent, frequent, bits), f"slice long, {packed}")
-    shared = dealt.groupBy("slice").applyInArrow(_count_holders(frequent, bits), f"home long, {packed}, marks binary, slice long")
+    dealt = texts.select("text").mapInArrow(_deal(length, percent, frequent, bits), PACKED_SCHEMA)
+    shared = dealt.groupBy("slice").applyInArrow(_count_holders(frequent, bits), PACKED_SCHEMA)
     slices = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << bits)
     heads = shared.groupBy("home").applyInArrow(_first_ngrams(slices), "slice long, ngrams binary, names binary, sizes binary")
     joined = components(heads.groupBy("slice").applyInArrow(_chain(percent), "src long, dst long"))

@@ -76,6 +76,24 @@ def test_near_copies(docs, monkeypatch, task_ngrams):
     assert found == Counter((r.doc_id, len(s), label) for r, s, label in zip(rows, sets, labels))
 
 
+def test_near_copies_in_many_runs_of_sets(docs, monkeypatch):
+    whole = Counter(tuple(r) for r in ngram_join.group_texts(docs).collect())
+    for name, value in {"SLICE_NGRAMS": 100, "COUNTED_NGRAMS": 300, "MOST_SETS": 7}.items():
+        monkeypatch.setattr(ngram_join, name, value)
+    assert Counter(tuple(r) for r in ngram_join.group_texts(docs).collect()) == whole
+
+
+def test_dealing_ngrams_takes_few_bytes_in_many_slices(spark):
+    texts = spark.range(2000).selectExpr("array_join(transform(sequence(1, 100), x -> hash(id, x)), ' ') AS text").repartition(1)
+    nothing = spark.sparkContext.broadcast(np.empty(0, np.uint64))
+    sizes = {}
+    for bits in (0, 8):
+        dealt = texts.mapInArrow(ngram_join._deal(5, 75, nothing, bits), ngram_join.PACKED_SCHEMA)
+        held = [F.sum(F.coalesce(F.octet_length(c), F.lit(0))) for c, kind in dealt.dtypes if kind == "binary"]
+        sizes[bits] = sum(x or 0 for x in dealt.agg(*held).first())
+    assert sizes[8] == sizes[0] < 8 * 2000 * 96
+
+
 def test_secrets_match_regular_expressions(spark):
     # made-up credentials for the test
     parts = ["password", "Token", "api_key", "=", ":", " ", "'", "AKIA", "0123456789ab", "deadbeef", "ABCDEFGH", "é", "😀", "_", "?", "a"]
