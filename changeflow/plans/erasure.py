@@ -10,9 +10,11 @@ The landed feed tables are not changed.  A correction that replays their loads w
 bring erased keys back.
 
 A stored table is rewritten only if it holds one of the keys.  What stays is first
-copied to ``<root>/erasing``; the copy replaces the table, and is then emptied.  The
-file ``<root>/_erasing.json`` names the tables whose copies are complete, so that an
-interrupted replacement starts again from the copy.
+copied to ``<root>/erasing``.  Then the table is emptied and the copy's files move into
+it, so no row is written twice; only the key log, one folder for each load, is written
+from its copy.  The file ``<root>/_erasing.json`` names the tables whose copies are
+complete, and a copy's marker ``_emptied`` says that its table was emptied, so that an
+interrupted replacement goes on from the copy.
 """
 
 from __future__ import annotations
@@ -68,19 +70,28 @@ def stored_tables(run: IngestRun) -> list[Stored]:
     return found
 
 
+def _move_rows(run: IngestRun, copy: str, table: str) -> None:
+    """Replace the table's files by those of the copy; after an interruption, move the files that are left."""
+    if not files.exists(run.spark, f"{copy}/_emptied"):
+        run.spark.createDataFrame([], run.spark.read.parquet(copy).schema).write.mode("overwrite").parquet(table)
+        files.write_text(run.spark, f"{copy}/_emptied", "done")
+    for name in files.list_files(run.spark, copy):
+        if name.endswith(".parquet"):
+            files.move_file(run.spark, f"{copy}/{name}", f"{table}/{name}")
+
+
 def _replace(run: IngestRun) -> None:
     """Replace the tables whose copies are complete, and empty the copies."""
     text = files.read_text(run.spark, run.path("_erasing.json"))
     for place, (path, partition, emptied) in enumerate(json.loads(text) if text else []):
         copy = run.path("erasing", str(place))
-        rows = run.spark.read.parquet(copy)
-        writer = rows.write.mode("overwrite")
         if partition:
-            writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(run.path(path))
+            rows = run.spark.read.parquet(copy)
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(run.path(path))
             for value in emptied:
                 rows.drop(partition).limit(0).write.mode("overwrite").parquet(run.path(path, f"{partition}={value}"))
         else:
-            writer.parquet(run.path(path))
+            _move_rows(run, copy, run.path(path))
     files.write_text(run.spark, run.path("_erasing.json"), "[]")
     for name in files.list_dirs(run.spark, run.path("erasing")):
         run.spark.createDataFrame([], "nothing string").write.mode("overwrite").parquet(run.path("erasing", name))

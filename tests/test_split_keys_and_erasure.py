@@ -13,6 +13,7 @@ from changeflow.plans import erasure, split_keys
 from changeflow.plans.corrections import all_feeds, withdraw_load
 from changeflow.plans.ingest import IngestRun
 from changeflow.session import new_run_dir
+from changeflow.sources import files
 from changeflow.sources.topics import TopicSink
 from tests import bruteforce as B
 from tests.test_corrections import master_of, values
@@ -130,3 +131,25 @@ def test_an_interrupted_erasure_is_finished(spark, odd, monkeypatch):
     assert gone in stored_ids(run)
     erasure.erase_keys(run, keys, sink, batch_id=1)
     assert gone not in stored_ids(run) and run.master().count() == rows - 1
+
+
+def test_an_erasure_writes_each_row_once_and_can_stop_between_files(spark, odd, monkeypatch):
+    run = all_feeds(spark, odd)
+    gone, rows = run.master().where("id IS NOT NULL").agg({"id": "min"}).first()[0], run.master().count()
+    keys, sink = spark.createDataFrame([(gone,)], "id string"), TopicSink(spark, new_run_dir(spark, "topics"))
+    move, moved = files.move_file, []
+
+    def move_some(session, source, target):
+        if len(moved) == 3:
+            raise OSError("stopped")
+        moved.append(target)
+        move(session, source, target)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(files, "move_file", move_some)
+        with pytest.raises(OSError, match="stopped"):
+            erasure.erase_keys(run, keys, sink)
+    assert len(moved) == 3
+    erasure.erase_keys(run, keys, sink, batch_id=1)
+    assert gone not in stored_ids(run) and run.master().count() == rows - 1
+    assert all(files.exists(spark, path) for path in moved)
