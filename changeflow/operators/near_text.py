same_employee_candidates: make and shuffle the variants of a text once

Symptom: The search for similar employees made every variant of every email twice and shuffled both copies, one of them with the texts.
Evidence: Over the sf0.1 tables the query wrote 80 MB of shuffle data and read 119 MB. A task used up to 118 MB, although only a few variants belong to more than one row.
Fix: Variants are shuffled once, with a number for the row, and counted where they meet. Only rows that share a variant get their texts back. Rows in crowded and in small groups take the same path, so the count is not repeated.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2353 -> 1704 s, shuffle 10.87 -> 6.73 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 5.36 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 671 -> 438 MB; at 6 GB of input CPU 10928 -> 7312 s, shuffle 66.81 -> 43.66 GB, spill 10.12 -> 0.00 GB, read 33.78 -> 32.65 GB, longest task 175 -> 84 s, peak JVM execution memory of a task 2248 -> 671 MB; with hot keys, at 1 GB of input CPU 2342 -> 1766 s, shuffle 10.54 -> 6.55 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 5.25 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 671 -> 438 MB.

@@ -8,12 +8,14 @@ placeholder address, they must share one of the second text as well.  Each pair
 found is then measured.
 
 A row has about as many variants as its text has characters, which size estimates
-do not see.  Joins of variants are therefore always shuffled, never broadcast.
+do not see.  Joins of variants are therefore always shuffled, never broadcast.  The
+variants are made and shuffled once, with a number in place of the texts, as most of
+them belong to one row only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CROWDED = 64
@@ -39,13 +41,12 @@ def near_pairs(rows: DataFrame, key: str, first: str, second: str, distance: int
     """
     texts = rows.select(F.col(key).alias("key"), F.col(first).alias("first"), F.col(second).alias("second")).where("first <> '' and second <> ''")
     # Equal texts are compared once, whatever the number of keys that hold them.
-    groups = texts.select("first", "second").distinct().withColumn("group", F.xxhash64("first", "second")).checkpoint()
-    keyed = groups.select("*", F.explode(variants(F.col("first"), distance)).alias("variant"))
-    sizes = keyed.groupBy("variant").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = keyed.hint(SHUFFLED).join(sizes.hint(SHUFFLED), "variant")
-    few = shared.where(F.col("n") <= crowded).withColumn("other", F.lit(0).cast("long"))
-    many = shared.where(F.col("n") > crowded).withColumn("other", F.explode(variants(F.col("second"), distance)))
-    blocks = few.unionByName(many).select("variant", "other", "first", "second")
+    groups = texts.select("first", "second").distinct().withColumn("group", F.monotonically_increasing_id()).checkpoint()
+    keyed = groups.select("group", F.explode(variants(F.col("first"), distance)).alias("variant"))
+    sized = keyed.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("variant"))).where("n > 1")
+    shared = sized.hint(SHUFFLED).join(groups.hint(SHUFFLED), "group")
+    others = F.when(F.col("n") > crowded, variants(F.col("second"), distance)).otherwise(F.array(F.lit(0).cast("long")))
+    blocks = shared.select("variant", F.explode(others).alias("other"), "first", "second")
     sides = [blocks.select("variant", "other", F.col("first").alias(f"first_{s}"), F.col("second").alias(f"second_{s}")) for s in "ab"]
     both = sides[0].hint(SHUFFLED).join(sides[1].hint(SHUFFLED), ["variant", "other"])
     measured = [F.levenshtein(F.col(f"{c}_a"), F.col(f"{c}_b"), distance).alias(f"{c}_distance") for c in ("first", "second")]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import json
 import random
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -151,3 +152,19 @@ def test_variants_of_texts_are_never_broadcast(spark):
     plan = similar_employees(people)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [variant" in plan
     assert "BroadcastHashJoin [variant" not in plan
+
+
+def test_variants_are_made_and_shuffled_once(spark):
+    people = spark.range(50).selectExpr("concat('E', id) AS id", "concat('name ', id) AS name", "concat(id, '@a.io') AS email")
+    side = similar_employees(people)._jdf.queryExecution().executedPlan().toString().split("SortMergeJoin [variant")[1].split("SortMergeJoin [variant")[0]
+    shuffled = re.findall(r"hashpartitioning\(variant#\d+L, \d+\)", side)
+    assert len(shuffled) == 2, side  # once for each side of the join, which are alike and so read the same shuffle
+    assert "keys=[variant" not in side
+
+
+def test_similar_employees_with_repeated_ids_and_missing_texts(spark):
+    # made-up people
+    table = [("A", "ann li", "ann@a.io")] * 2 + [("B", "ann lo", "ann@a.io"), (None, "ann li", "ann@a.io"), ("C", None, "ann@a.io"), ("D", "ann li", " ")]
+    people = spark.createDataFrame(table, "id string, name string, email string")
+    assert [tuple(r) for r in similar_employees(people).collect()] == [("A", "B", 1, 0)] * 2
+    assert similar_employees(people.limit(0)).collect() == []
