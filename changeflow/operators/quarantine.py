@@ -44,7 +44,8 @@ def repeated_keys(rows: DataFrame, key: str = "id", load_col: str | None = "load
 
 
 def mark_repeated(rows: DataFrame, key: str = "id", load_col: str | None = "load_no", broadcast: str = CHECK,
-                  max_rows: int = MAX_REPEATED_KEYS, hot_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+                  max_rows: int = MAX_REPEATED_KEYS, hot_rows: int = DEFAULT_HOT_KEY_ROWS,
+                  repeated: DataFrame | None = None) -> DataFrame:
     """Add boolean ``_repeated``: true for rows whose non-NULL key repeats in its load.
 
     The list of repeated keys is broadcast under the ``broadcast`` policy (see
@@ -52,11 +53,13 @@ def mark_repeated(rows: DataFrame, key: str = "id", load_col: str | None = "load
     for this join.  If the list has more than ``max_rows`` keys, only the keys
     with ``hot_rows`` rows or more in a load are broadcast, and the rows of the
     other keys are shuffled.  NULL keys, which never repeat, stay out of the shuffle.
+    The list is needed several times; ``repeated`` may be a stored copy of what
+    :func:`repeated_keys` finds in ``rows``, which are then not read for it again.
     """
     group = [load_col, key] if load_col else [key]
     renamed = [f"_rk{i}" for i in range(len(group))]
     cond = [F.col(c) == F.col(r) for c, r in zip(group, renamed)]
-    repeated = repeated_keys(rows, key, load_col)
+    repeated = repeated_keys(rows, key, load_col) if repeated is None else repeated
 
     def listed(keys: DataFrame) -> DataFrame:
         return keys.select(*[F.col(c).alias(r) for c, r in zip(group, renamed)], F.lit(True).alias(REPEATED))

@@ -74,6 +74,7 @@ def classify_loads(
     feed: FeedSpec,
     load_col: str = "load_no",
     broadcast: str = CHECK,
+    repeated: DataFrame | None = None,
 ) -> Classified:
     """Classify the rows of one or more loads of ``feed`` against a prior state.
 
@@ -82,11 +83,12 @@ def classify_loads(
     staging table before the first of these loads (None when empty).  Each
     accepted row gets ``_action`` (insert, update, unchanged), ``_pre``, the
     stored row it replaces (NULL for inserts), and ``_newest``, whether it is the
-    row that these loads leave for its key.
+    row that these loads leave for its key.  ``repeated`` may list the keys that
+    repeat within a load (see :func:`mark_repeated`).
     """
     key = feed.key
     stored = _stored(feed)
-    marked = mark_repeated(rows, key, load_col, broadcast=broadcast)
+    marked = mark_repeated(rows, key, load_col, broadcast=broadcast, repeated=repeated)
     accepted = marked.where(~F.col(REPEATED)).drop(REPEATED)
     rejected = marked.where(F.col(REPEATED)).drop(REPEATED)
     stamped = EVENT_ID in rows.columns

@@ -25,25 +25,28 @@ from changeflow.functions.lineage import derived_id
 from changeflow.model import CHANGE_TYPE, COMMIT_VERSION, ENTITY_FEED, EVENT_ID, GROUP_ID, LINEAGE_COLUMNS, LOCATION_FEED, FeedSpec, master_schema
 from changeflow.operators import replay as R
 from changeflow.operators.corrections import apply_corrections, corrections, of_keys
-from changeflow.operators.sizing import PLANNER
-from changeflow.plans.ingest import LOAD_NO, IngestRun, run_for, run_together
+from changeflow.operators.quarantine import repeated_keys
+from changeflow.operators.sizing import BOUNDED, CHECK, PLANNER, is_bounded
+from changeflow.plans.ingest import LOAD_NO, IngestRun, run_for, run_together, store
 from changeflow.sources import feeds, files
 
 PLACE = "_place"
 
 
-def replay_keys(run: IngestRun, keys: DataFrame, loads: DataFrame, folder: str) -> tuple[dict[FeedSpec, DataFrame], DataFrame]:
+def replay_keys(run: IngestRun, keys: DataFrame, loads: DataFrame, folder: str, broadcast: str = CHECK) -> tuple[dict[FeedSpec, DataFrame], DataFrame]:
     """Staging rows and master rows of ``keys`` if only ``loads`` had come, in the order of their ``_place``.
 
     ``loads`` has load_no and _place.  Every load of the run is scanned, but only
     rows of the keys are shuffled.  The replayed changes are stored under ``folder``,
-    as both the staging rows and the master rows come from them.
+    as both the staging rows and the master rows come from them.  ``broadcast`` is
+    the policy for ``keys``.
     """
     staged, replays = {}, []
     for feed in run.feeds:
-        rows = of_keys(run.stamped(feed, None, run.committed()), keys, run.key)
+        rows = of_keys(run.stamped(feed, None, run.committed()), keys, run.key, broadcast)
         placed = rows.join(F.broadcast(loads), LOAD_NO).drop(LOAD_NO)
-        classified = R.classify_loads(placed, None, feed, load_col=PLACE)
+        repeated = store(repeated_keys(placed, feed.key, PLACE), f"{folder}/repeated_{feed.name}")
+        classified = R.classify_loads(placed, None, feed, load_col=PLACE, repeated=repeated)
         replayed = R.change_feed(classified.accepted, feed, load_col=PLACE, with_preimages=False, mark_newest=True)
         path = f"{folder}/replayed_{feed.name}"
         replays.append(partial(replayed.write.mode("overwrite").parquet, path))
@@ -51,7 +54,7 @@ def replay_keys(run: IngestRun, keys: DataFrame, loads: DataFrame, folder: str)
     run_together(run.spark, *replays)
     staged = {feed: run.spark.read.schema(schema).parquet(path) for feed, (schema, path) in staged.items()}
     staging = {feed: R.latest_per_key(rows, feed) for feed, rows in staged.items()}
-    start = of_keys(run.initial_master, keys, run.key)
+    start = of_keys(run.initial_master, keys, run.key, broadcast)
     return staging, R.fold_into_master(start, staged, run.key, broadcast=PLANNER).master
 
 
@@ -76,10 +79,11 @@ def _correct(run: IngestRun, name: str, keys: DataFrame, loads: DataFrame, remov
         folder = run.path("corrections", f"{COMMIT_VERSION}={version}")
         keys.write.mode("overwrite").parquet(f"{folder}/keys")  # found once, and used for every table
         keys = run.spark.read.schema(keys.schema).parquet(f"{folder}/keys")
-        staging, master = replay_keys(run, keys, loads, folder)
+        broadcast = BOUNDED if is_bounded(keys) else PLANNER
+        staging, master = replay_keys(run, keys, loads, folder, broadcast)
         wanted = {feed.name: rows for feed, rows in staging.items()} | {"master": master}
         lineage = {GROUP_ID: derived_id(run.token(), F.lit(name)), EVENT_ID: derived_id(run.token(), F.lit(name), run.key)}
-        found = {table: corrections(of_keys(held[table], keys, run.key), rows, run.key).withColumns(lineage) for table, rows in wanted.items()}
+        found = {table: corrections(of_keys(held[table], keys, run.key, broadcast), rows, run.key).withColumns(lineage) for table, rows in wanted.items()}
         run_together(run.spark, *[partial(rows.write.mode("overwrite").parquet, f"{folder}/{table}") for table, rows in found.items()])
         run.mark(version, "corrections")
     for table, rows in held.items():

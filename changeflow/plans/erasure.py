@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from changeflow.functions import messages as msg
 from changeflow.model import CHANGE_TYPE, COMMIT_VERSION, DELETE, KEY_LOG_TABLE, MASTER_TABLE, schema_of
+from changeflow.operators.quarantine import repeated_keys
 from changeflow.operators.sizing import broadcast_side
 from changeflow.plans.corrections import all_feeds
 from changeflow.plans.ingest import IngestRun
@@ -60,6 +61,8 @@ def stored_tables(run: IngestRun) -> list[Stored]:
     found += [Stored(path, run.master_schema, run.key) for path in versions("master", "snapshot")]
     found += [Stored(path, run.master_flags().schema, "_k") for path in versions("master", "flags")]
     for feed in run.feeds:
+        repeated = repeated_keys(run.rows[feed.name], feed.key).schema
+        found += [Stored(path, repeated, run.key) for path in versions(feed.name, "repeated")]
         found += [Stored(path, run.stored_change_schema(feed), run.key) for path in versions(feed.name, "changes")]
         found += [Stored(path, run.quarantine(feed).schema, run.key) for path in versions(feed.name, "quarantine")]
         found += [Stored(path, feed.stored_schema, run.key) for path in versions(feed.name, "snapshot")]

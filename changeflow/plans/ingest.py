@@ -6,6 +6,7 @@ A run keeps its state under one folder (on the cluster's shared storage)::
     <root>/_inflight.json                loads of the batch being applied
     <root>/_committed                    last load number fully applied
     <root>/_steps/<until>/<step>         one marker per finished step
+    <root>/<feed>/repeated/v=N/                keys that repeat within a load
     <root>/<feed>/changes/v=N/                 staging change feed (with pre-images)
     <root>/<feed>/quarantine/v=N/              rows set aside for repeated keys
     <root>/<feed>/counts/v=N/                  insert/update/unchanged/rejected counts
@@ -60,6 +61,7 @@ from changeflow.model import (
 )
 from changeflow.operators import replay as R
 from changeflow.operators.batches import check_load_report
+from changeflow.operators.quarantine import repeated_keys
 from changeflow.operators.sizing import BOUNDED, CHECK, PLANNER, is_bounded
 from changeflow.session import new_run_dir, read_table
 from changeflow.sources import feeds, files
@@ -104,6 +106,12 @@ def run_together(spark: SparkSession, *steps: Callable[[], None]) -> None:
         step.result()
 
 
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows that are used several times; returns the stored copy."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class IngestRun:
     """Apply feed loads, in load order, to staging tables, the master and the key log."""
 
@@ -432,8 +440,10 @@ class IngestRun:
         """Store the batch's staging changes and the rows that it sets aside."""
         step = f"stage.{feed.name}"
         if not self.done(last, step):
-            classified = R.classify_loads(self.stamped(feed, after, last), self.staging(feed, after), feed,
-                                          broadcast=self.broadcast)
+            rows, repeated = self.stamped(feed, after, last), None
+            if self.broadcast == CHECK:  # a small batch is read again sooner than its keys are stored
+                repeated = store(repeated_keys(rows, feed.key), self.path(feed.name, "repeated", f"v={last}"))
+            classified = R.classify_loads(rows, self.staging(feed, after), feed, broadcast=self.broadcast, repeated=repeated)
             together(partial(self._write_batch, R.change_feed(classified.accepted, feed, mark_newest=True), last, feed.name, "changes"),
                      partial(self._write_batch, classified.rejected, last, feed.name, "quarantine"))
             self.mark(last, step, stop_after)

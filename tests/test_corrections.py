@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeflow.model import ENTITY_FEED, LOCATION_FEED
+from changeflow.operators import replay as R
 from changeflow.plans import corrections as C
 from changeflow.plans.ingest import run_for
 from tests import bruteforce as B
@@ -127,3 +128,18 @@ def test_a_replay_reads_the_feeds_once_for_all_tables(spark, odd):
     staging, master = C.replay_keys(run, keys, loads, run.path("replay"))
     for table in (*staging.values(), master):
         assert not [path for path in table.inputFiles() if "_feed.parquet" in path]
+
+
+def test_loads_are_searched_for_repeated_keys_once(spark, odd, monkeypatch):
+    classify, plans = R.classify_loads, []
+
+    def noted(*args, **options):
+        found = classify(*args, **options)
+        plans.extend(rows._jdf.queryExecution().executedPlan().toString() for rows in (found.accepted, found.rejected))
+        return found
+
+    monkeypatch.setattr(R, "classify_loads", noted)
+    run = applied(spark, odd)
+    C.repair_late_loads(run, spark.read.parquet(f"{odd}/feed_loads.parquet").select("load_no", "feed", "extract_ts"))
+    assert len(plans) == 8
+    assert not [plan for plan in plans if "Aggregate" in plan]
