@@ -100,22 +100,23 @@ def _replace(run: IngestRun) -> None:
         run.spark.createDataFrame([], "nothing string").write.mode("overwrite").parquet(run.path("erasing", name))
 
 
-def _erase_stored(run: IngestRun, keys: DataFrame) -> None:
-    """Take the rows of ``keys`` (one column) out of every stored table."""
-    listed, replaced = broadcast_side(keys.select(F.col(keys.columns[0]).alias("_erased"))), []
+def _erase_stored(run: IngestRun, listed: DataFrame) -> None:
+    """Take the rows of the keys in ``_erased`` out of every stored table."""
+    replaced = []
     for table in stored_tables(run):
         rows = run.spark.read.schema(table.schema).parquet(run.path(table.path))
         erased = rows.join(listed, F.col(table.key) == F.col("_erased"), "left_semi")
-        values = []
-        if table.partition:  # one value for each load
-            values = [r[0] for r in erased.select(table.partition).distinct().collect()]
+        values, emptied = [], []
+        if table.partition:  # one value for each load, and whether it keeps rows
+            marked = rows.join(listed, F.col(table.key) == F.col("_erased"), "left").groupBy(table.partition)
+            counted = marked.agg(F.count("_erased").alias("n"), F.count(F.lit(1)).alias("n_rows")).where("n > 0").collect()
+            values, emptied = [r[0] for r in counted], sorted(r[0] for r in counted if r["n"] == r["n_rows"])
             rows = rows.where(F.col(table.partition).isin(values))
         if not (values if table.partition else erased.limit(1).count()):
             continue
         copy = run.path("erasing", str(len(replaced)))
         rows.join(listed, F.col(table.key) == F.col("_erased"), "left_anti").write.mode("overwrite").parquet(copy)
-        left = {r[0] for r in run.spark.read.parquet(copy).select(table.partition).distinct().collect()} if table.partition else set()
-        replaced.append((table.path, table.partition, sorted(set(values) - left)))
+        replaced.append((table.path, table.partition, emptied))
     files.write_text(run.spark, run.path("_erasing.json"), json.dumps(replaced))
     _replace(run)
 
@@ -129,10 +130,10 @@ def erase_keys(run: IngestRun, keys: DataFrame, sink: TopicSink, topic: str = ms
     _replace(run)
     folder = new_run_dir(run.spark, "erasure")
     keys.select(F.col(keys.columns[0]).alias("_erased")).where("_erased IS NOT NULL").distinct().write.parquet(f"{folder}/keys")
-    listed = run.spark.read.parquet(f"{folder}/keys")
+    listed = broadcast_side(run.spark.read.parquet(f"{folder}/keys"))  # counted once for all tables
     current = {feed.name: run.staging(feed) for feed in run.feeds} | {MASTER_TABLE: run.master(), KEY_LOG_TABLE: run.key_log.read()}
     for name, rows in current.items():
-        held = rows.join(broadcast_side(listed), F.col(run.key) == F.col("_erased"), "left_semi")
+        held = rows.join(listed, F.col(run.key) == F.col("_erased"), "left_semi")
         counted = held.groupBy(F.col(run.key).alias("id")).agg(F.count(F.lit(1)).alias("n_rows"))
         counted.select(F.lit(name).alias("table_name"), "id", "n_rows").write.mode("append").parquet(f"{folder}/report")
     report = run.spark.read.schema(REPORT_SCHEMA).parquet(f"{folder}/report")

@@ -6,6 +6,7 @@ A run keeps its state under one folder (on the cluster's shared storage)::
     <root>/_inflight.json                loads of the batch being applied
     <root>/_committed                    last load number fully applied
     <root>/_steps/<until>/<step>         one marker per finished step
+    <root>/sizes/v=N/                          rows and NULL keys of each load
     <root>/<feed>/repeated/v=N/                keys that repeat within a load
     <root>/<feed>/changes/v=N/                 staging change feed (with pre-images)
     <root>/<feed>/quarantine/v=N/              rows set aside for repeated keys
@@ -328,10 +329,10 @@ class IngestRun:
         files.write_text(self.spark, self.path("_inflight.json"), json.dumps({"after": committed, "until": int(last)}))
         return committed, int(last)
 
-    def _load_counts(self, feed: FeedSpec, after: int | None, last: int) -> DataFrame:
+    def _load_counts(self, feed: FeedSpec, sizes: DataFrame, after: int | None, last: int) -> DataFrame:
         """Per load: inserts and updates (stored changes), rejected rows (stored
-        quarantine) and unchanged rows (the rest of the load), without re-running
-        the classification."""
+        quarantine) and unchanged rows (the rest of the load's size), without
+        re-running the classification."""
         changes = self.changes(feed, after, last).where(F.col(CHANGE_TYPE).isin(INSERT, UPDATE_POSTIMAGE))
         written = changes.select(
             F.col(COMMIT_VERSION).alias(LOAD_NO),
@@ -339,15 +340,13 @@ class IngestRun:
             F.lit(-1).alias("_sign"),
         )
         quarantine = self.quarantine(feed, after).where(F.col(LOAD_NO) <= last)
-        rows = self.rows[feed.name].where(F.col(LOAD_NO) <= last)
         if after is not None:
             quarantine = quarantine.where(F.col(LOAD_NO) > after)
-            rows = rows.where(F.col(LOAD_NO) > after)
         loads = self.manifest.where(F.col("feed") == feed.name).select(LOAD_NO)
-        rows = rows.join(loads, LOAD_NO, "left_semi")
+        rows = sizes.where(F.col("feed") == feed.name).join(loads, LOAD_NO, "left_semi")
         parts = (
             written.unionByName(quarantine.select(LOAD_NO, F.lit("rejected").alias("action"), F.lit(-1).alias("_sign")))
-            .unionByName(rows.select(LOAD_NO, F.lit("unchanged").alias("action"), F.lit(1).alias("_sign")))
+            .unionByName(rows.select(LOAD_NO, F.lit("unchanged").alias("action"), F.col("n_rows").alias("_sign")))
         )
         per_load = parts.groupBy(LOAD_NO).agg(
             F.count_if(F.col("action") == "insert").alias("insert"),
@@ -369,8 +368,8 @@ class IngestRun:
         return T.StructType(fields + [T.StructField(GROUP_ID, T.StringType()), T.StructField(EVENT_ID, T.StringType()),
                                       T.StructField(LOAD_NO, T.LongType())])
 
-    def _validate(self, after: int | None, last: int) -> None:
-        """Log the batch's empty loads as errors and its NULL keys as warnings."""
+    def _load_sizes(self, after: int | None, last: int) -> DataFrame:
+        """(load_no, n_rows, n_null_keys, feed) of each load in (after, last] that has rows."""
         parts = []
         for feed in self.feeds:
             rows = self.rows[feed.name].where(F.col(LOAD_NO) <= last)
@@ -382,10 +381,14 @@ class IngestRun:
         counts = parts[0]
         for p in parts[1:]:
             counts = counts.unionByName(p)
+        return counts
+
+    def _validate(self, sizes: DataFrame, after: int | None, last: int) -> None:
+        """Log the batch's empty loads as errors and its NULL keys as warnings."""
         loads = self.manifest.where(F.col("feed").isin(*[f.name for f in self.feeds]) & (F.col(LOAD_NO) <= last))
         if after is not None:
             loads = loads.where(F.col(LOAD_NO) > after)
-        report = loads.select(LOAD_NO, "feed").join(counts, [LOAD_NO, "feed"], "left").select(
+        report = loads.select(LOAD_NO, "feed").join(sizes, [LOAD_NO, "feed"], "left").select(
             LOAD_NO, "feed", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
             F.coalesce("n_null_keys", F.lit(0)).alias("n_null_keys"),
             (F.coalesce("n_rows", F.lit(0)) == 0).alias("is_empty"),
@@ -415,12 +418,15 @@ class IngestRun:
 
     def _apply_batch(self, after: int | None, last: int, stop_after: str | None, validate: bool = True) -> int:
         """Apply the loads in (after, last] as one set-based batch, step by step."""
+        sizes = self._load_sizes(after, last)
         if validate:
-            self._validate(after, last)
+            sizes = store(sizes, self.path("sizes", f"v={last}"))
+            self._validate(sizes, after, last)
         together = partial(run_together, self.spark) if stop_after is None else run_in_order
         self.token()  # created before steps that run side by side ask for it
         together(*[partial(self._stage, feed, after, last, stop_after, together) for feed in self.feeds])
-        tables = [partial(step, feed, after, last, stop_after) for feed in self.feeds for step in (self._count, self._next_staging)]
+        tables = [step for feed in self.feeds for step in (
+            partial(self._count, feed, sizes, after, last, stop_after), partial(self._next_staging, feed, after, last, stop_after))]
         staged = {
             f: self.changes(f, after, last).where(F.col(CHANGE_TYPE).isin(INSERT, UPDATE_POSTIMAGE))
             for f in self.feeds
@@ -448,10 +454,10 @@ class IngestRun:
                      partial(self._write_batch, classified.rejected, last, feed.name, "quarantine"))
             self.mark(last, step, stop_after)
 
-    def _count(self, feed: FeedSpec, after: int | None, last: int, stop_after: str | None) -> None:
+    def _count(self, feed: FeedSpec, sizes: DataFrame, after: int | None, last: int, stop_after: str | None) -> None:
         step = f"counts.{feed.name}"
         if not self.done(last, step):
-            self._write_batch(self._load_counts(feed, after, last), last, feed.name, "counts")
+            self._write_batch(self._load_counts(feed, sizes, after, last), last, feed.name, "counts")
             self.mark(last, step, stop_after)
 
     def _next_staging(self, feed: FeedSpec, after: int | None, last: int, stop_after: str | None) -> None:

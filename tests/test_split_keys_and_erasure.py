@@ -153,3 +153,32 @@ def test_an_erasure_writes_each_row_once_and_can_stop_between_files(spark, odd,
     erasure.erase_keys(run, keys, sink, batch_id=1)
     assert gone not in stored_ids(run) and run.master().count() == rows - 1
     assert all(files.exists(spark, path) for path in moved)
+
+
+def test_tables_are_counted_once_for_an_erasure(spark, monkeypatch, tmp_path):
+    """Made-up employees: a load that only lists an erased one leaves an empty version of the key log."""
+    master = spark.createDataFrame([], master_schema())
+    columns = ", ".join(f"{x.name} {x.dataType.simpleString()}" for x in ENTITY_FEED.schema.fields)
+    listed = [(1, 1, "a"), (2, 1, "b"), (2, 2, None), (3, 1, "a"), (3, 2, "b"), (4, 1, "c"), (4, 2, "c")]
+    rows = spark.createDataFrame([(n, line, key, f"name {n}", None, None, None, None, None) for n, line, key in listed], f"load_no long, line_no long, {columns}")
+    manifest = spark.createDataFrame([(n, "emp", None) for n in range(1, 6)], "load_no long, feed string, group_id string")
+    rows.write.parquet(f"{tmp_path}/emp_feed")
+    run = IngestRun(spark, new_run_dir(spark, "ingest"), [ENTITY_FEED], {"emp": spark.read.parquet(f"{tmp_path}/emp_feed")}, manifest, master)
+    counting, plans = run._load_counts, []
+
+    def noted(*args):
+        plans.append(counting(*args))
+        return plans[-1]
+
+    monkeypatch.setattr(run, "_load_counts", noted)
+    run.run()
+    assert not [path for path in plans[0].inputFiles() if "emp_feed" in path]
+    assert {tuple(r) for r in run.counts().collect()} == {(1, "emp", "insert", 1), (2, "emp", "insert", 2), (3, "emp", "update", 2), (4, "emp", "rejected", 2)}
+
+    sides, checked = [], erasure.broadcast_side
+    monkeypatch.setattr(erasure, "broadcast_side", lambda *a: sides.append(a) or checked(*a))
+    keys = spark.createDataFrame([("a",), ("a",), (None,)], "id string")
+    report = erasure.erase_keys(run, keys, TopicSink(spark, new_run_dir(spark, "topics"))).collect()
+    assert len(sides) == 1
+    assert {tuple(r) for r in report} == {("emp", "a", 1), ("emp_global", "a", 1), ("emp_cdc", "a", 2)}
+    assert Counter((r["_commit_version"], r["id"]) for r in run.key_log.read().collect()) == Counter([(2, "b"), (2, None), (3, "b")])
